@@ -1,4 +1,4 @@
-"""Every job that runs on a folder of tables, by name."""
+"""By name: every job that runs on a folder of tables, and every streaming job."""
 
 from __future__ import annotations
 
@@ -22,6 +22,7 @@ from dispatchlens.plans.orders import counts, drilldown, nearest, pickup, status
 from dispatchlens.plans.quality import arrivals, cleanup, poll_log, profiles
 from dispatchlens.plans.reports import backfill, connectivity, custom_windows, discovery, stored
 from dispatchlens.streaming import alerts, devices, ingest, orders, polls
+from dispatchlens.streaming.job import StreamJob
 
 _JOBS = (
     reporting.archive_to_csv_report,
@@ -115,3 +116,15 @@ _JOBS = (
 )
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {job.__name__: job for job in _JOBS}
+
+STREAMS: dict[str, type[StreamJob]] = {
+    "archive_ingest": ingest.ArchiveIngest,
+    "order_report": orders.OrderReport,
+    "order_poll_counts": orders.OrderPollCounts,
+    "poll_dedup": polls.PollDedup,
+    "provider_health": polls.ProviderHealth,
+    "failure_alerts": alerts.FailureAlerts,
+    "silence_alerts": alerts.SilenceAlerts,
+    "device_state": devices.DeviceState,
+    "outages": devices.Outages,
+}

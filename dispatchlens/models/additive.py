@@ -51,5 +51,5 @@ def _fit(estimator: Estimator, rows: DataFrame, label: Column) -> PipelineModel:
     hashing = HashingTF(inputCol="predictors", outputCol="features", numFeatures=HASH_BUCKETS)
     examples = rows.select("predictors", label.cast("double").alias("label"))
     # Laplace's two pseudo-observations keep the fit finite when an outcome, or all data, is absent.
-    prior = rows.sparkSession.range(2, numPartitions=1).select(F.array(), F.col("id").cast("double"))
+    prior = rows.sparkSession.range(2, numPartitions=1).select(F.array(), "id")
     return Pipeline(stages=[hashing, estimator]).fit(examples.union(prior))

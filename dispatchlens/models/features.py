@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dispatchlens.domain import log_timeline, poll_failed
+from dispatchlens.domain import log_timeline, order_timeline, poll_failed, with_latest_status
 from dispatchlens.functions.time import HOUR, MINUTE, TimeWindow, time_offset
 from dispatchlens.operators.probe import JUST_BEFORE, Probe
 from dispatchlens.operators.sweep import Next, Previous
@@ -48,6 +48,12 @@ def with_poll_context(
     return anchors.derive(probe.attach(columns))
 
 
+def order_context(orders: DataFrame, polls: DataFrame, statuses: DataFrame) -> DataFrame:
+    """The orders that have a device and a time, with their latest status and poll context."""
+    with_status = with_latest_status(order_timeline(orders).placed(), statuses)
+    return with_poll_context(with_status, polls).rows
+
+
 def magnitude(amount: Column | str, steps_per_doubling: int = 1) -> Column:
     """An amount's step on a logarithmic scale, or -1 for null."""
     return F.coalesce(F.floor(F.log1p(amount) / F.ln(F.lit(2)) * steps_per_doubling), F.lit(-1))

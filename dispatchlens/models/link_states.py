@@ -29,6 +29,7 @@ SILENT_AFTER = 10 * MINUTE
 MISSED_POLL_AFTER = 2 * MINUTE
 
 NO_POLL, SUCCESS, SUCCESS_AFTER_GAP, NO_RESPONSE, REFUSED, SERVER_ERROR, OTHER_ERROR = range(7)
+POLL_OUTCOMES = range(SUCCESS, OTHER_ERROR + 1)
 OUTCOME_BITS = 3
 PIECE_POLLS = 21
 
@@ -148,7 +149,7 @@ def _expected_counts(model: LinkModel, outcomes: np.ndarray, weights: np.ndarray
         moves += model.transition * (beliefs[place - 1].T @ (onward * poll_weights[place]))
         hindsight[place - 1] = onward @ model.transition.T
     visits = beliefs * hindsight * poll_weights
-    emitted = [visits[outcomes == outcome].sum(axis=0) for outcome in range(SUCCESS, OTHER_ERROR + 1)]
+    emitted = [visits[outcomes == outcome].sum(axis=0) for outcome in POLL_OUTCOMES]
     parts = [visits[0].sum(axis=0), moves, np.transpose(emitted), np.log(chances).sum(0) @ weights]
     return np.concatenate([np.ravel(part) for part in parts])
 

@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispatchlens.domain import AFTER, order_timeline, with_device_labels, with_latest_status
+from dispatchlens.domain import AFTER, with_device_labels
 from dispatchlens.functions.time import moment, time_offset
 from dispatchlens.models.additive import fit_classifier, predictors, with_probability
 from dispatchlens.models.features import (
@@ -16,7 +16,7 @@ from dispatchlens.models.features import (
     TRAINING_CUTOFF,
     failed_tenths,
     magnitude,
-    with_poll_context,
+    order_context,
 )
 from dispatchlens.sources.tables import Tables
 from dispatchlens.storage.scratch import materialize, scratch_path
@@ -26,7 +26,7 @@ def dispatch_examples(
     orders: DataFrame, polls: DataFrame, statuses: DataFrame, devices: DataFrame
 ) -> DataFrame:
     """Each placed order with whether it was ``missed``, and predictors from no later log row."""
-    anchors = with_poll_context(with_latest_status(order_timeline(orders).placed(), statuses), polls)
+    context = order_context(orders, polls, statuses)
     time = F.col("order_creation_time")
     status_age = magnitude(time_offset(time, F.col("status_time")))
     known_at_dispatch = {
@@ -41,7 +41,7 @@ def dispatch_examples(
         **{name: F.col(name) for name in DEVICE_ATTRIBUTES},
     }
     missed = F.coalesce(F.col("until_success") > AFTER.end, F.lit(True))
-    return with_device_labels(anchors.rows, devices, *DEVICE_ATTRIBUTES).select(
+    return with_device_labels(context, devices, *DEVICE_ATTRIBUTES).select(
         "order_id", time, missed.alias("missed"), predictors(known_at_dispatch)
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispatchlens.domain import OFFLINE, ONLINE, UNKNOWN, order_timeline, with_latest_status
+from dispatchlens.domain import OFFLINE, ONLINE, UNKNOWN
 from dispatchlens.functions.time import moment
 from dispatchlens.models.additive import fit_classifier, predictors, with_probability
 from dispatchlens.models.features import (
@@ -15,7 +15,7 @@ from dispatchlens.models.features import (
     TRAINING_CUTOFF,
     failed_tenths,
     magnitude,
-    with_poll_context,
+    order_context,
 )
 from dispatchlens.sources.tables import Tables
 from dispatchlens.storage.scratch import materialize
@@ -23,7 +23,6 @@ from dispatchlens.storage.scratch import materialize
 
 def status_examples(orders: DataFrame, polls: DataFrame, statuses: DataFrame) -> DataFrame:
     """Each placed order with its ``logged_status``, and predictors from the polls on both sides."""
-    anchors = with_poll_context(with_latest_status(order_timeline(orders).placed(), statuses), polls)
     nearest_were_silent = [
         F.col(f"{side}_silence").eqNullSafe(F.col(f"{side}_poll")) for side in ("since", "until")
     ]
@@ -37,7 +36,7 @@ def status_examples(orders: DataFrame, polls: DataFrame, statuses: DataFrame) ->
         **{f"{w.name}_failures": failed_tenths(w) for w in (RECENT, SOON, LAST_HOUR)},
     }
     logged = F.when(F.col("status").isin(ONLINE, OFFLINE), F.col("status")).otherwise(UNKNOWN)
-    return anchors.rows.select(
+    return order_context(orders, polls, statuses).select(
         "order_id", "order_creation_time", logged.alias("logged_status"), predictors(from_polls)
     )
 

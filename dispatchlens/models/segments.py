@@ -28,7 +28,7 @@ def device_segments(spark: SparkSession, data_dir: str, segments: int = 4) -> Da
     ]
     points = materialize(polls.groupBy("device_id").agg(*shares), "trouble-shares")
     assigned = _assign_segments(points, segments)
-    means = assigned.groupBy("segment").agg(*[F.avg(name).alias(f"mean_{name}") for name in TROUBLE])
+    means = assigned.groupBy("segment").agg(*[F.avg(n).alias(f"mean_{n}") for n in TROUBLE])
     distance = F.sqrt(sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in TROUBLE))
     return assigned.join(F.broadcast(means), "segment").select(
         "device_id", *TROUBLE, "segment", distance.alias("distance")

@@ -11,9 +11,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispatchlens.domain import OFFLINE, order_timeline, with_latest_status
+from dispatchlens.domain import OFFLINE
 from dispatchlens.functions.time import DAY, MINUTE
-from dispatchlens.models.features import LAST_HOUR, RECENT, SOON, with_poll_context
+from dispatchlens.models.features import LAST_HOUR, RECENT, SOON, order_context
 from dispatchlens.operators.sweep import SumBefore, Sweep
 from dispatchlens.sources.tables import Tables
 from dispatchlens.storage.scratch import materialize
@@ -40,9 +40,9 @@ def order_traits(orders: DataFrame, polls: DataFrame, statuses: DataFrame) -> Da
         count = F.col(f"poll_{window.name}")
         traits[f"polls_{name}"] = F.log1p(count)
         traits[f"failures_{name}"] = F.col(f"failure_{window.name}") / (count + 1)
-    anchors = with_poll_context(with_latest_status(order_timeline(orders).placed(), statuses), polls)
+    context = order_context(orders, polls, statuses)
     fields = [value.alias(name) for name, value in traits.items()]
-    return anchors.rows.select("order_id", "device_id", F.struct(*fields).alias("traits"))
+    return context.select("order_id", "device_id", F.struct(*fields).alias("traits"))
 
 
 def rank_unusual(described: DataFrame) -> DataFrame:

@@ -11,7 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dispatchlens.functions.columns import named
-from dispatchlens.operators.skew import MAX_HOT_KEYS, SAMPLE_SEED, hot_key_rows, sampling_rate
+from dispatchlens.operators.skew import (
+    MAX_HOT_KEYS,
+    SAMPLE_SEED,
+    hot_key_rows,
+    piece_rows,
+    sampling_rate,
+)
 
 JoinType = Literal["inner", "left", "right", "outer"]
 
@@ -80,7 +86,7 @@ def _salting_plan(
     left_rows, right_rows = (F.count_if(F.col("side") == s) / rate for s in ("left", "right"))
     can_match = F.lit(True) if null_safe else same_keys(keys, keys).isNotNull()
     work = left_rows + right_rows + F.when(can_match, left_rows * right_rows).otherwise(0)
-    salts = F.least(4 * F.col("work") / hot_key_rows(spark), F.lit(SALTS_PER_PARTITION * partitions))
+    salts = F.least(F.col("work") / piece_rows(spark), F.lit(SALTS_PER_PARTITION * partitions))
     smaller_side = F.when(left_rows < right_rows, "left").otherwise("right")
     plan = (
         sample(left_keys, "left")

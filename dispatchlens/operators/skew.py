@@ -24,6 +24,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def piece_rows(spark: SparkSession) -> int:
+    """The size of the pieces that a hot key is split into, unless that makes too many."""
+    return max(1, hot_key_rows(spark) // 4)
+
+
 def sampling_rate(spark: SparkSession) -> float:
     """The share of rows that is enough to size a hot key to within a few percent."""
     return min(1.0, SAMPLES_PER_HOT_KEY / hot_key_rows(spark))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from dispatchlens.operators.joins import same_keys
-from dispatchlens.operators.skew import SAMPLE_SEED, HotKeys, find_hot_keys, hot_key_rows
+from dispatchlens.operators.skew import SAMPLE_SEED, HotKeys, find_hot_keys, piece_rows
 from dispatchlens.storage.scratch import materialize
 
 MAX_SLICES = 32_768
@@ -214,7 +214,7 @@ class Sweep:
 
 def _slice_number(position: Column, hot_rows: DataFrame, row_count: int) -> Column:
     """Cut ``hot_rows`` at sampled quantiles, and count the cuts at or before ``position``."""
-    slice_rows = max(hot_key_rows(hot_rows.sparkSession) / 4, row_count / MAX_SLICES, 1)
+    slice_rows = max(piece_rows(hot_rows.sparkSession), row_count / MAX_SLICES)
     rate = min(1.0, SAMPLES_PER_SLICE / slice_rows)
     sample = (
         hot_rows.select(position.alias("position"))

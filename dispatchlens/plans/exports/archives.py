@@ -31,8 +31,10 @@ def audit_archives(spark: SparkSession, folder: str) -> DataFrame:
         ]
         return F.nullif(F.concat_ws(",", *names), F.lit(""))
 
-    absent = files_where(lambda header, _: header.isNull())
-    short = files_where(lambda header, each: F.size(missing_columns(header_names(header), each)) > 0)
+    def lacks_columns(header: Column, layout: CsvLayout) -> Column:
+        return F.size(missing_columns(header_names(header), layout)) > 0
+
+    absent, short = files_where(lambda header, _: header.isNull()), files_where(lacks_columns)
     is_readable = F.col("headers").isNotNull()
     verdict = (
         F.when(~is_readable, UNREADABLE)

@@ -22,11 +22,13 @@ required(file_name, column_name, kind) AS (
          generate_subscripts(raw_fields, 1) AS position, unnest(raw_fields) AS raw
   FROM split_lines WHERE array_to_string(raw_fields, ',') = raw_line
 ), cells AS (
-  SELECT *, if(starts_with(raw, '"'), replace(substr(raw, 2, length(raw) - 2), '""', '"'), raw) AS text
+  SELECT *, if(starts_with(raw, '"'), replace(substr(raw, 2, length(raw) - 2), '""', '"'), raw)
+              AS text
   FROM raw_cells
 ), header_cells AS (
   SELECT c.file_id, c.file_name, c.width, c.position, c.text AS column_name,
-         if(c.position = min(c.position) OVER (PARTITION BY c.file_id, c.text), r.kind, NULL) AS kind
+         if(c.position = min(c.position) OVER (PARTITION BY c.file_id, c.text), r.kind, NULL)
+           AS kind
   FROM cells c LEFT JOIN required r ON r.file_name = c.file_name AND r.column_name = c.text
   WHERE c.line_no = 1
 ), usable AS (
@@ -57,7 +59,8 @@ required(file_name, column_name, kind) AS (
          CASE WHEN count(position) = 0 THEN 'bad_shape'
               WHEN count(text) FILTER (kind IN ('int', 'bigint')) > count(number) THEN 'bad_integer'
               WHEN count(text) FILTER (kind = 'time') > count(time) THEN 'bad_time'
-              WHEN l.file_name = 'orders.csv' AND count(number) FILTER (column_name = 'order_id') = 0
+              WHEN l.file_name = 'orders.csv'
+                   AND count(number) FILTER (column_name = 'order_id') = 0
               THEN 'no_order_id' END AS reason
   FROM split_lines l
   JOIN usable u ON u.file_id = l.file_id

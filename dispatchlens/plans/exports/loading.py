@@ -137,7 +137,8 @@ def infer_column_types(lines: CsvLines) -> DataFrame:
         "double": value.rlike(r"\A-?[0-9]++(?:\.[0-9]++)?\z"),
         "boolean": value.isin("True", "False"),
     }
-    time_position = by_layout(EXPORT_LAYOUTS, lambda each: F.array_position("names", each.time_column))
+    time_column = by_layout(EXPORT_LAYOUTS, lambda layout: F.lit(layout.time_column))
+    time_position = F.array_position("names", time_column)
     cells = (
         lines.rows.where(F.col("problem").isNull())
         .select("*", F.posexplode("names").alias("index", "column_name"))

@@ -30,9 +30,9 @@ def fleet_failure_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     def product(left: str, right: str) -> Column:
         return F.col(left).cast("decimal(19,0)") * F.col(right)
 
-    is_spike = (F.col("failed_polls") >= MIN_SPIKE_FAILURES) & (
-        product("failed_polls", "baseline_polls") > SPIKE_FACTOR * product("baseline_failed", "polls")
-    )
+    # The two failure rates are compared cross-multiplied, which is exact and needs no division.
+    rate, usual = product("failed_polls", "baseline_polls"), product("baseline_failed", "polls")
+    is_spike = (F.col("failed_polls") >= MIN_SPIKE_FAILURES) & (rate > SPIKE_FACTOR * usual)
     return (
         Tables(spark, data_dir)
         .polls.withColumn("start", period_start("creation_time", PERIOD))

@@ -3,7 +3,8 @@ WITH
 , labelled AS (
   SELECT coalesce(provider, 'UNKNOWN') AS provider, coalesce(model, 'UNKNOWN') AS model,
          device_id, missed, status
-  FROM findings LEFT JOIN (SELECT DISTINCT device_id, provider, model FROM devices) USING (device_id)
+  FROM findings
+  LEFT JOIN (SELECT DISTINCT device_id, provider, model FROM devices) USING (device_id)
   WHERE device_id IS NOT NULL AND order_creation_time IS NOT NULL
 ), grains AS (
   SELECT 'provider_model' AS grain, * FROM labelled

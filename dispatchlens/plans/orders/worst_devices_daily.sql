@@ -7,8 +7,9 @@ WITH
   GROUP BY 1, 2
 )
 SELECT order_date,
-       row_number() OVER (PARTITION BY order_date ORDER BY missed_orders DESC, orders, device_id)::INT
-         AS position,
+       row_number() OVER (
+         PARTITION BY order_date ORDER BY missed_orders DESC, orders, device_id
+       )::INT AS position,
        device_id, missed_orders, orders
 FROM daily
 WHERE missed_orders > 0

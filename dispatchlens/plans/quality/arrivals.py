@@ -23,13 +23,9 @@ DELAYED = TimeWindow("delayed", HOUR, DAY)
 
 def _arrivals(tables: Tables) -> DataFrame:
     """The rows of both logs with their two times."""
-    polls, statuses = (
-        log.select(
-            F.lit(name).alias("table_name"), "seq", "device_id", "creation_time", "received_time"
-        )
-        for name, log in (("polling_events", tables.polls), ("connectivity_status", tables.statuses))
-    )
-    return polls.union(statuses)
+    columns = ["seq", "device_id", "creation_time", "received_time"]
+    polls = tables.polls.select(F.lit("polling_events").alias("table_name"), *columns)
+    return polls.union(tables.statuses.select(F.lit("connectivity_status"), *columns))
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,9 +31,8 @@ def merge_polls(store: Store, name: str, delivery: DataFrame) -> None:
 
     A name that was applied before changes nothing, and the order of deliveries does not matter.
     """
-    polls = delivery.withColumns(
-        {"first_seq": F.col("seq"), "first_received_time": F.col("received_time"), "copies": F.lit(1)}
-    )
+    renames = {"seq": "first_seq", "received_time": "first_received_time"}
+    polls = delivery.withColumnsRenamed(renames).withColumn("copies", F.lit(1))
     aggregates = {"first_seq": F.min, "first_received_time": F.min, "copies": F.sum}
     store.apply(name, 0, lambda: accumulate(store, MERGED_POLLS, polls, aggregates))
 

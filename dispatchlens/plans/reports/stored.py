@@ -172,7 +172,8 @@ def report_late_log_upsert(
 ) -> DataFrame:
     """Store the report as of ``cutoff``, merge in all that arrived later, and return the result."""
     report = StoredReport(Store(spark, scratch_path(spark, "stored-report")))
-    inputs = [split_deliveries(rows, cutoff) for rows in Dataset.from_tables(Tables(spark, data_dir))]
+    dataset = Dataset.from_tables(Tables(spark, data_dir))
+    inputs = [split_deliveries(rows, cutoff) for rows in dataset]
     for name, delivery in zip(("before-cutoff", "after-cutoff"), zip(*inputs)):
         report.apply(name, Dataset(*delivery))
     return report.read()

@@ -112,7 +112,8 @@ class Store:
         unused = []
         for name, parts in self._manifest["parts"].items():
             file_system, folder = locate(f"{self._folder}/{name}")
-            present = {item.base_name for item in file_system.get_file_info(fs.FileSelector(folder))}
+            entries = file_system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+            present = {entry.base_name for entry in entries}
             for part in sorted(present - {part["folder"] for part in parts}):
                 unused.append(posixpath.join(self._folder, name, part))
         return unused
@@ -150,7 +151,9 @@ class Store:
         rows = reader.parquet(*[f"{base}/{part['folder']}" for part in parts])
         return rows if dates is None else rows.where(dates(F.col(_DATE)))
 
-    def _merged(self, table: Table, parts: list[dict], dates: DateFilter | None = None) -> DataFrame:
+    def _merged(
+        self, table: Table, parts: list[dict], dates: DateFilter | None = None
+    ) -> DataFrame:
         """The latest row per key. The oldest part, usually most of the table, is only filtered."""
         if not table.key or len(parts) < 2:
             return self._scan(table, parts, dates).drop(_PART)

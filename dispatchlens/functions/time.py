@@ -43,7 +43,12 @@ class TimeWindow:
 
 def duration(seconds: float) -> Column:
     """A constant length of time, to add to a timestamp or compare with a difference."""
-    return F.expr(f"INTERVAL '{seconds:.6f}' SECOND")
+    return F.expr(duration_sql(seconds))
+
+
+def duration_sql(seconds: float) -> str:
+    """``duration`` as SQL text."""
+    return f"INTERVAL '{seconds:.6f}' SECOND"
 
 
 def moment(text: str) -> Column:

@@ -17,6 +17,7 @@ from dispatchlens.operators.skew import (
     hot_key_rows,
     piece_rows,
     sampling_rate,
+    shuffle_partitions,
 )
 
 JoinType = Literal["inner", "left", "right", "outer"]
@@ -56,7 +57,7 @@ def balanced_join(
     every salt, so each pair still arises exactly once.
     """
     condition = same_keys(left_on, right_on, null_safe)
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(left.sparkSession)
     plan = _salting_plan(left.select(*left_on), right.select(*right_on), partitions, null_safe)
     if plan is None:
         return left.join(right, condition, how)

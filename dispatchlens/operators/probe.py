@@ -14,14 +14,17 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dispatchlens.functions.time import TimeWindow, duration
-from dispatchlens.operators.skew import find_hot_keys
+from dispatchlens.functions.time import TimeWindow, duration_sql
+from dispatchlens.operators.skew import find_hot_keys, shuffle_partitions
 from dispatchlens.operators.sweep import Fold, Next, Previous, SumBefore, Sweep
 from dispatchlens.operators.timeline import Timeline
 
 ANCHOR = "_anchor"
 EDGE = "_edge"
 
+# With more edges than this, anchors are spread over all tasks before they multiply into markers.
+MANY_EDGES = 10
+
 # 0 on an event. On a marker its edge's number, negated if it goes ahead of simultaneous events.
 _MARK = "_mark"
 _TIE = "_tie"
@@ -157,20 +160,6 @@ class Probe:
     def interleave(self, edges: Sequence[Edge]) -> Sweep:
         """The events and the anchors' markers in one sweep; ``is_event`` tells them apart."""
         anchors, events = self._anchors, self._events
-        places = [
-            F.struct(
-                (F.col(edge.column or anchors.time) + duration(edge.seconds)).alias(events.time),
-                F.lit(number if edge.inclusive else -number).alias(_MARK),
-            )
-            for number, edge in enumerate(edges, start=1)
-        ]
-        markers = anchors.rows.select(
-            F.col(anchors.key).alias(events.key),
-            *self._by,
-            F.struct("*").alias(ANCHOR),
-            _splitter(anchors).alias(_SPLITTER),
-            F.inline(F.array(*places)),
-        )
         event_rows = events.rows.withColumns({_MARK: F.lit(0), _SPLITTER: _splitter(events)})
         order = [events.time, _MARK]
         if self._tie_order is not None:
@@ -179,13 +168,34 @@ class Probe:
         anchor_keys = anchors.keys()
         marker_keys = anchor_keys.select(F.explode(F.array_repeat(anchor_keys[0], len(edges))))
         return Sweep.over(
-            event_rows.unionByName(markers, allowMissingColumns=True),
+            event_rows.unionByName(self._marker_rows(edges), allowMissingColumns=True),
             [events.key, *self._by],
             order,
             hot=find_hot_keys(events.keys().union(marker_keys)),
             splitter=_SPLITTER,
         )
 
+    def _marker_rows(self, edges: Sequence[Edge]) -> DataFrame:
+        """The edges are one constant array, so the generated code is small for any number."""
+        anchors, events = self._anchors, self._events
+        bases = list(dict.fromkeys(edge.column or anchors.time for edge in edges))
+        places = [
+            f"({bases.index(edge.column or anchors.time)}, {duration_sql(edge.seconds)}, "
+            f"{number if edge.inclusive else -number})"
+            for number, edge in enumerate(edges, start=1)
+        ]
+        rows = anchors.rows
+        if len(edges) > MANY_EDGES:
+            rows = rows.repartition(shuffle_partitions(rows.sparkSession))
+        return rows.select(
+            F.col(anchors.key).alias(events.key),
+            *self._by,
+            F.struct("*").alias(ANCHOR),
+            _splitter(anchors).alias(_SPLITTER),
+            F.array(*bases).alias("_bases"),
+            F.expr(f"inline(array({', '.join(places)}))").alias("_base", "_offset", _MARK),
+        ).withColumn(events.time, F.get("_bases", F.col("_base")) + F.col("_offset"))
+
 
 def _splitter(timeline: Timeline) -> Column:
     return F.hash(timeline.seq) if timeline.seq else F.lit(0)

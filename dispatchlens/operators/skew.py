@@ -19,6 +19,11 @@ SAMPLES_PER_HOT_KEY = 500
 SAMPLE_SEED = 7
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The width for a shuffle of few rows that cause much work, which Spark would else narrow."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows from which a key counts as hot."""
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))

@@ -15,7 +15,6 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from dispatchlens.operators.joins import same_keys
 from dispatchlens.operators.skew import SAMPLE_SEED, HotKeys, find_hot_keys, piece_rows
@@ -24,6 +23,7 @@ from dispatchlens.storage.scratch import materialize
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 20
 
+_POSITION = "_position"
 _SLICE = "_slice"
 _WHOLE = "_whole_table"
 _MICROSECOND_JSON = {
@@ -151,9 +151,7 @@ class Sweep:
             hot = find_hot_keys(rows.select(keys[0]))
         if hot:
             position = F.struct(F.xxhash64(*keys), *order, *([splitter] if splitter else []))
-            is_hot = hot.holds(keys[0])
-            number = _slice_number(position, rows.where(is_hot), hot.rows)
-            rows = rows.withColumn(_SLICE, F.when(is_hot, number))
+            rows = _with_slices(rows, position, hot.holds(keys[0]), hot.rows)
         return cls(rows, keys, order, hot)
 
     @classmethod
@@ -212,27 +210,36 @@ class Sweep:
         )
 
 
-def _slice_number(position: Column, hot_rows: DataFrame, row_count: int) -> Column:
-    """Cut ``hot_rows`` at sampled quantiles, and count the cuts at or before ``position``."""
-    slice_rows = max(piece_rows(hot_rows.sparkSession), row_count / MAX_SLICES)
+def _sample_cuts(positions: DataFrame, row_count: int) -> list[str]:
+    """At most ``MAX_SLICES`` evenly spaced quantiles of about ``row_count`` positions, as JSON."""
+    slice_rows = max(piece_rows(positions.sparkSession), row_count / MAX_SLICES)
     rate = min(1.0, SAMPLES_PER_SLICE / slice_rows)
-    sample = (
-        hot_rows.select(position.alias("position"))
-        .sample(rate, SAMPLE_SEED)
-        .limit(2 * SAMPLES_PER_SLICE * MAX_SLICES)
-    )
     stride = F.greatest(F.lit(int(slice_rows * rate)), F.ceil(F.size("sample") / MAX_SLICES))
-    chosen = (
-        sample.agg(F.sort_array(F.collect_list("position")).alias("sample"))
-        .select(F.filter("sample", lambda _, index: (index + 1) % stride == 0).alias("cuts"))
-        .select(F.to_json("cuts", _MICROSECOND_JSON).alias("json"), F.size("cuts").alias("size"))
-        .first()
+    cuts = F.filter("sample", lambda _, index: (index + 1) % stride == 0)
+    return (
+        positions.sample(rate, SAMPLE_SEED)
+        .limit(4 * SAMPLES_PER_SLICE * MAX_SLICES)
+        .agg(F.sort_array(F.collect_list(_POSITION)).alias("sample"))
+        .select(F.transform(cuts, lambda cut: F.to_json(cut, _MICROSECOND_JSON)))
+        .first()[0]
     )
-    cuts = F.from_json(F.lit(chosen.json), ArrayType(sample.schema["position"].dataType))
-    halving_steps = [1 << bit for bit in range(chosen.size.bit_length(), -1, -1)]
 
-    def advance(passed: Column, step: Column) -> Column:
-        reached = F.try_element_at(cuts, passed + step) <= position
-        return F.when(reached, passed + step).otherwise(passed)
 
-    return F.aggregate(F.lit(halving_steps), F.lit(0), advance)
+def _with_slices(rows: DataFrame, position: Column, is_hot: Column, hot_rows: int) -> DataFrame:
+    """Number each hot row's slice by the cuts at or before its ``position``.
+
+    The binary search is unrolled into one projection per level of its tree. That keeps it in
+    generated code, which is many times faster than a higher-order function.
+    """
+    positions = rows.where(is_hot).select(position.alias(_POSITION))
+    cuts, cut_type, node = _sample_cuts(positions, hot_rows), positions.dtypes[0][1], F.col(_SLICE)
+    # Without this one cast to nullable fields, Spark would add one to every comparison.
+    rows = rows.withColumns(
+        {_POSITION: F.when(is_hot, position.cast(cut_type)), _SLICE: F.when(is_hot, 0)}
+    )
+    for height in reversed(range(len(cuts).bit_length())):
+        level = ",".join(cuts[2**height - 1 :: 2 ** (height + 1)])
+        cut = F.get(F.from_json(F.lit(f"[{level}]"), f"array<{cut_type}>"), node)
+        goes_right = F.when(cut <= F.col(_POSITION), 1).otherwise(0)
+        rows = rows.withColumn(_SLICE, F.shiftleft(node, 1).bitwiseOR(goes_right))
+    return rows.drop(_POSITION)

@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dispatchlens.operators.skew import shuffle_partitions
 from dispatchlens.sources.folders import list_files, locate
 from dispatchlens.sources.records import EXPORT_LAYOUTS, HEADER_LINE, CsvLayout, parse_csv
 
@@ -165,11 +166,7 @@ def archive_problems(chunks: DataFrame) -> DataFrame:
 
 def _spread(files: DataFrame) -> DataFrame:
     """A path is tiny but stands for much work, so Spark must not merge these partitions."""
-    spark = files.sparkSession
-    tasks = max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
-    return files.select("path").repartition(tasks, "path")
+    return files.select("path").repartition(shuffle_partitions(files.sparkSession), "path")
 
 
 def _chunks(

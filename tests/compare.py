@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import math
 from pathlib import Path
 
@@ -46,6 +47,15 @@ def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list) -> No
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def read_csv_output(folder: Path) -> list[dict[str, str]]:
+    """The records of a CSV folder as a tool other than Spark reads them."""
+    records = []
+    for file in folder.glob("*.csv"):
+        with file.open(encoding="utf-8", newline="") as stream:
+            records += csv.DictReader(stream, strict=True)
+    return records
+
+
 def _sorted_rows(table: DataFrame | list) -> list[tuple]:
     rows = table.collect() if isinstance(table, DataFrame) else table
     return sorted(map(tuple, rows), key=lambda row: [(value is None, value) for value in row])

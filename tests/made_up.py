@@ -11,11 +11,15 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
 ID, INT, TEXT, TIME = pa.int64(), pa.int32(), pa.string(), pa.timestamp("us")
+ORDER = {"order_id": ID, "device_id": ID, "order_creation_time": TIME}
 LOG = {"seq": ID, "device_id": ID, "creation_time": TIME}
 SCHEMAS = {
-    "device_orders": {"order_id": ID, "device_id": ID, "order_creation_time": TIME, "row_index": ID},
+    "device_orders": {**ORDER, "row_index": ID},
     "polling_events": {**LOG, "status_code": INT, "error_code": TEXT, "received_time": TIME},
     "connectivity_status": {**LOG, "status": TEXT, "received_time": TIME},
     "devices": {
@@ -196,6 +200,7 @@ def odd_archives() -> list[tuple[str, bytes | None]]:
     """Made-up uploads by name, several of them damaged on purpose."""
     orders, polls, statuses = COMPLETE
     packed = gzip.compress(tar(COMPLETE), mtime=0)
+    longer = tar([*COMPLETE, ("extra.txt", b"x")])
     cluttered = [
         (polls[0], b"superseded"),
         ("../escaped.txt", b"x"),
@@ -217,6 +222,21 @@ def odd_archives() -> list[tuple[str, bytes | None]]:
         ("text.tar.gz", b"upload failed"),
         ("cut.tar.gz", packed[: len(packed) // 2]),
         ("cut-in-checksum.tar.gz", packed[:-3]),
-        ("cut-in-header.tar", tar([*COMPLETE, ("extra", b"x")])[: 3_584 + 100]),
+        ("cut-in-header.tar", longer[: longer.index(b"extra.txt") + 100]),
         ("", packed),
     ]
+
+
+def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A table of ``rows`` that is handed over through Arrow, so reading it starts no Python."""
+    columns = to_arrow_schema(DataType.fromDDL(schema))
+    table = pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns)
+    return spark.createDataFrame(table, schema)
+
+
+def write_files(folder: Path, files: dict[str, bytes]) -> str:
+    """Create files by their path within ``folder``."""
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)

@@ -51,18 +51,24 @@ def error_label() -> Column:
     return label_nulls(F.col("error_code"), WITHOUT_ERR)
 
 
-def with_latest_status(anchors: Timeline, statuses: DataFrame, null_safe: bool = False) -> Timeline:
-    """Add the ``status`` and ``status_time`` of the device's latest status row up to each anchor.
+def status_timeline(statuses: DataFrame) -> Timeline:
+    """The status log with only the columns that a lookup has to carry through its shuffle."""
+    carried = ("seq", "device_id", "creation_time", "status")
+    return log_timeline(statuses.select([name for name in carried if name in statuses.columns]))
 
-    The status is ``UNKNOWN`` if there is no such row or if that row's status is null.
+
+def status_columns(row: Column) -> dict[str, Column]:
+    """The ``status_time`` and ``status`` of a status row that was looked up.
+
+    The status is ``UNKNOWN`` if no row was found or if that row's status is null.
     """
-    log = log_timeline(statuses.drop("received_time"))
-    joined = asof_join(anchors, log, null_safe=null_safe, into="_status")
-    columns = {
-        "status_time": F.col("_status.creation_time"),
-        "status": label_nulls(F.col("_status.status"), UNKNOWN),
-    }
-    return anchors.derive(joined.withColumns(columns).drop("_status"))
+    return {"status_time": row["creation_time"], "status": label_nulls(row["status"], UNKNOWN)}
+
+
+def with_latest_status(anchors: Timeline, statuses: DataFrame) -> DataFrame:
+    """Add the ``status_columns`` of the device's latest status row up to each anchor."""
+    joined = asof_join(anchors, status_timeline(statuses), into="_status")
+    return joined.withColumns(status_columns(F.col("_status"))).drop("_status")
 
 
 def outages(statuses: Timeline) -> Timeline:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +20,19 @@ class MissingColumnsError(ValueError):
     """An input table lacks columns that a job needs."""
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL text, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
-    """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.expr(quoted(name))
+
+
+def stack(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all ``tables``, matched by column name, with null where a table lacks one."""
+    return reduce(lambda ours, theirs: ours.unionByName(theirs, allowMissingColumns=True), tables)
 
 
 def require_columns(rows: DataFrame, table: str, columns: Iterable[str]) -> None:
@@ -47,9 +58,9 @@ def zero_nulls(rows: DataFrame) -> DataFrame:
     def filled(field: StructField) -> Column:
         value = named(field.name)
         if isinstance(field.dataType, NumericType):
-            return F.coalesce(value, F.lit(0).cast(field.dataType))
+            return value
         if isinstance(field.dataType, (TimestampNTZType, TimestampType)):
             value = time_text(value)
-        return label_nulls(value, "0")
+        return label_nulls(value, "0").alias(field.name)
 
-    return rows.select([filled(field).alias(field.name) for field in rows.schema])
+    return rows.select([filled(field) for field in rows.schema]).fillna(0)

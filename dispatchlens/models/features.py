@@ -7,11 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dispatchlens.domain import log_timeline, order_timeline, poll_failed, with_latest_status
+from dispatchlens.domain import (
+    log_timeline,
+    order_timeline,
+    poll_failed,
+    status_columns,
+    status_timeline,
+)
 from dispatchlens.functions.time import HOUR, MINUTE, TimeWindow, time_offset
 from dispatchlens.operators.probe import JUST_BEFORE, Probe
 from dispatchlens.operators.sweep import Next, Previous
-from dispatchlens.operators.timeline import Timeline
 
 # Models learn from what happened before this time, and are judged on what came after it.
 TRAINING_CUTOFF = "2024-03-11 00:00:00"
@@ -23,14 +28,15 @@ LAST_HOUR = TimeWindow("last_hour", -HOUR, 0)
 SOON = TimeWindow("soon", 0, 3 * MINUTE)
 
 
-def with_poll_context(
-    anchors: Timeline, polls: DataFrame, windows: Sequence[TimeWindow] = (RECENT, LAST_HOUR, SOON)
-) -> Timeline:
-    """Add three things about each kind of poll: ``poll``, ``success``, ``failure``, ``silence``.
+def poll_context(
+    probe: Probe, now: Column, windows: Sequence[TimeWindow] = (RECENT, LAST_HOUR, SOON)
+) -> dict[str, Column]:
+    """Three things about each kind of poll: ``poll``, ``success``, ``failure`` and ``silence``.
 
     ``<kind>_<window>`` is their count, and ``since_<kind>`` and ``until_<kind>`` are the seconds
-    to the nearest on each side. A silence is a poll that got no response. Only the ``until_`` and
-    ``_soon`` columns look ahead, and Spark computes only the columns that are used.
+    from ``now``, the anchor's time, to the nearest on each side. A silence is a poll that got no
+    response. Only the ``until_`` and ``_soon`` columns look ahead, and Spark computes only the
+    columns that are used.
     """
     kinds = {
         "poll": F.lit(True),
@@ -38,20 +44,21 @@ def with_poll_context(
         "failure": poll_failed(),
         "silence": F.col("status_code") == 0,
     }
-    probe, now, columns = Probe(anchors, log_timeline(polls)), F.col(anchors.time), {}
+    columns = {}
     for kind, condition in kinds.items():
         time = F.when(condition, F.col("creation_time"))
         columns[f"since_{kind}"] = time_offset(now, probe.read(Previous(time)))
         columns[f"until_{kind}"] = time_offset(probe.read(Next(time), JUST_BEFORE), now)
         for window, total in probe.totals(condition, windows).items():
             columns[f"{kind}_{window}"] = total
-    return anchors.derive(probe.attach(columns))
+    return columns
 
 
 def order_context(orders: DataFrame, polls: DataFrame, statuses: DataFrame) -> DataFrame:
     """The orders that have a device and a time, with their latest status and poll context."""
-    with_status = with_latest_status(order_timeline(orders).placed(), statuses)
-    return with_poll_context(with_status, polls).rows
+    probe = Probe(order_timeline(orders).placed(), log_timeline(polls))
+    status = status_columns(probe.state_in(status_timeline(statuses)))
+    return probe.attach({**status, **poll_context(probe, F.col("order_creation_time"))})
 
 
 def magnitude(amount: Column | str, steps_per_doubling: int = 1) -> Column:

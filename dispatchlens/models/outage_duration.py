@@ -14,8 +14,9 @@ from dispatchlens.models.features import (
     TRAINING_CUTOFF,
     failed_tenths,
     magnitude,
-    with_poll_context,
+    poll_context,
 )
+from dispatchlens.operators.probe import Probe
 from dispatchlens.operators.sweep import Previous, SumBefore
 from dispatchlens.sources.tables import Tables
 from dispatchlens.storage.scratch import materialize
@@ -35,7 +36,8 @@ def outage_examples(statuses: DataFrame, polls: DataFrame, devices: DataFrame) -
         earlier_outages=SumBefore(F.lit(1)),
         earlier_magnitudes=SumBefore(magnitude(F.least(seconds, F.lit(HOUR)), 2)),
     )
-    anchors = with_poll_context(drops.derive(history.rows), polls, [RECENT])
+    probe = Probe(drops.derive(history.rows), log_timeline(polls))
+    context = probe.attach(poll_context(probe, since, [RECENT]))
     known_at_drop = {
         "time_online": magnitude(time_offset(since, F.col("last_return"))),
         "last_length": magnitude("last_length"),
@@ -44,7 +46,7 @@ def outage_examples(statuses: DataFrame, polls: DataFrame, devices: DataFrame) -
         "recent_failures": failed_tenths(RECENT),
         **{name: F.col(name) for name in DEVICE_ATTRIBUTES},
     }
-    return with_device_labels(anchors.rows, devices, *DEVICE_ATTRIBUTES).select(
+    return with_device_labels(context, devices, *DEVICE_ATTRIBUTES).select(
         "device_id", since, until, seconds.alias("actual_seconds"), predictors(known_at_drop)
     )
 

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispatchlens.domain import log_timeline, poll_failed, with_device_labels
-from dispatchlens.operators.skew import find_hot_keys
 from dispatchlens.operators.sweep import Next
 from dispatchlens.sources.tables import Tables
 from dispatchlens.storage.scratch import materialize
 
 HORIZON = 50
 STEPS_PER_CHECKPOINT = 10
+MAX_CHAIN_ROWS_PER_TASK = 100_000
 
 _STATE = ["provider", "error_code"]
 
@@ -34,17 +34,21 @@ def error_transitions(polls: DataFrame, devices: DataFrame) -> DataFrame:
     )
 
 
-def expected_polls(transitions: DataFrame, horizon: int = HORIZON) -> DataFrame:
+def expected_polls(
+    transitions: DataFrame, horizon: int = HORIZON, rows_per_task: int = MAX_CHAIN_ROWS_PER_TASK
+) -> DataFrame:
     """Per provider and error code, the mean number of polls to recovery, counted up to ``horizon``.
 
     A provider's chain is normally a few hundred rows and is iterated inside one task. Error texts
     are free, though, so a chain that is too large for that is iterated by joins instead.
     """
-    hot = find_hot_keys(transitions.select("provider"))
-    is_large = hot.holds("provider")
-    expected = _iterate_in_tasks(transitions.where(~is_large), horizon)
-    if hot:
-        expected = expected.union(_iterate_by_joins(transitions.where(is_large), horizon))
+    large = transitions.groupBy("provider").count().where(F.col("count") > rows_per_task)
+    small_chains, large_chains = (
+        transitions.join(large, "provider", how) for how in ("left_anti", "left_semi")
+    )
+    expected = _iterate_in_tasks(small_chains, horizon)
+    if not large.isEmpty():
+        expected = expected.union(_iterate_by_joins(materialize(large_chains, "chains"), horizon))
     recoveries = F.sum(F.when(F.col("next_code").isNull(), F.col("count")).otherwise(0))
     exits = transitions.groupBy(*_STATE).agg(
         F.sum("count").alias("transitions"), (recoveries / F.sum("count")).alias("recovery_share")

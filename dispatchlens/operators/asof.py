@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
-from dispatchlens.functions.columns import named
+from dispatchlens.functions.columns import stack
 from dispatchlens.functions.time import Side, TimeWindow
 from dispatchlens.operators.joins import balanced_join
 from dispatchlens.operators.probe import (
@@ -51,13 +49,12 @@ def asof_join(
     events = events.placed(null_safe)
     if ties == "first":
         return _first_match(anchors, events, direction, tolerance, null_safe, into)
-    times = events.derive(events.rows.select(events.key, events.time), seq=None)
-    matched = _first_match(anchors, times, direction, tolerance, null_safe, "_time")
+    matched = _first_match(anchors, events.times(), direction, tolerance, null_safe, "_time")
     wanted = materialize(matched.withColumn("_time", F.col("_time")[events.time]), "asof-times")
     candidates = events.rows.select(
         F.col(events.key).alias("_event_key"),
         F.col(events.time).alias("_event_time"),
-        _payload(events).alias(into),
+        events.payload().alias(into),
     )
     place = ["_event_key", "_event_time"]
     return balanced_join(
@@ -65,11 +62,6 @@ def asof_join(
     ).drop("_time", *place)
 
 
-def _payload(events: Timeline) -> Column:
-    """An event as one value, so that a null in it is never filled from another event."""
-    return F.struct(*[named(name) for name in events.rows.columns if name != events.key])
-
-
 def _first_match(
     anchors: Timeline,
     events: Timeline,
@@ -78,7 +70,7 @@ def _first_match(
     null_safe: bool,
     into: str,
 ) -> DataFrame:
-    payload, time = _payload(events), F.col(anchors.time)
+    payload, time = events.payload(), F.col(anchors.time)
     events, tie_order = _lowest_seq_nearest(events, direction)
     probe = Probe(anchors, events, tie_order=tie_order, null_safe=null_safe)
     if direction == "backward":
@@ -101,13 +93,9 @@ def _lowest_seq_nearest(events: Timeline, direction: Direction) -> tuple[Timelin
         return events, None
     if direction == "forward":
         return events, F.col(events.seq)
-    if direction == "backward" and _has_integer_seq(events):
+    if direction == "backward" and events.has_integer_seq():
         return events, F.bitwise_not(events.seq)
-    return events.derive(events.sweep_instants().rows), None
-
-
-def _has_integer_seq(events: Timeline) -> bool:
-    return bool(events.seq) and isinstance(events.rows.schema[events.seq].dataType, IntegralType)
+    return events.without_ties(), None
 
 
 def nearest_events(
@@ -126,11 +114,10 @@ def nearest_events(
     Events are numbered once along their key. An anchor learns the number at its own place, from
     which the numbers of its neighbours follow, so only the pairs in the result are ever formed.
     """
-    if not dense and not _has_integer_seq(events):
+    if not dense and not events.has_integer_seq():
         raise ValueError("numbering simultaneous events needs an integer seq column")
     if not dense and len(sides) > 1:
-        one_sided = [nearest_events(anchors, events, count, sides=[side]) for side in sides]
-        return reduce(DataFrame.unionByName, one_sided)
+        return stack(nearest_events(anchors, events, count, sides=[side]) for side in sides)
     numbered = _number_events(anchors.placed(), events, count, sides, dense)
     number, rank = F.col("_number"), F.col("rank")
     wanted = (
@@ -177,6 +164,6 @@ def _number_events(
         number.alias("_number"),
         F.get(F.lit(list(sides)), edge_index()).alias("side"),
         ANCHOR,
-        F.when(is_event(), _payload(events)).alias("event"),
+        F.when(is_event(), events.payload()).alias("event"),
     )
     return materialize(numbered, "numbered-events")

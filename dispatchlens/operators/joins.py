@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Sequence
 from functools import reduce
@@ -16,7 +17,6 @@ from dispatchlens.operators.skew import (
     SAMPLE_SEED,
     hot_key_rows,
     piece_rows,
-    sampling_rate,
     shuffle_partitions,
 )
 
@@ -24,6 +24,8 @@ JoinType = Literal["inner", "left", "right", "outer"]
 
 # A hot key gets at most this many salts per shuffle partition; more would only add copies.
 SALTS_PER_PARTITION = 4
+# The rows to sample from each side of a key that is just large enough to make too many pairs.
+SAMPLES_PER_SIDE = 10
 
 
 def same_keys(left: Sequence[str], right: Sequence[str], null_safe: bool = False) -> Column:
@@ -78,7 +80,7 @@ def _salting_plan(
 ) -> DataFrame | None:
     """At most ``MAX_HOT_KEYS`` keys, each with its number of salts and the side to copy."""
     spark = left_keys.sparkSession
-    rate = sampling_rate(spark)
+    rate = min(1.0, SAMPLES_PER_SIDE / math.sqrt(hot_key_rows(spark)))
     keys = [f"_key_{index}" for index in range(len(left_keys.columns))]
 
     def sample(rows: DataFrame, side: str) -> DataFrame:

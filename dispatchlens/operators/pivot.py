@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_DISCOVERED_COLUMNS = 10_000
@@ -14,11 +15,9 @@ class TooManyColumnsError(ValueError):
     """The data holds more distinct values than a table can have columns."""
 
 
-def discover_columns(
-    values: DataFrame, what: str, limit: int = MAX_DISCOVERED_COLUMNS
-) -> list[Row]:
+def discover_columns(values: DataFrame, what: str, limit: int = MAX_DISCOVERED_COLUMNS) -> pa.Table:
     """The distinct rows of ``values`` in ascending order, each of which is to become a column."""
-    found = values.distinct().orderBy(*values.columns).take(limit + 1)
+    found = values.distinct().orderBy(*values.columns).limit(limit + 1).toArrow()
     if len(found) > limit:
         raise TooManyColumnsError(f"the data calls for more than {limit:,} {what} columns")
     return found
@@ -50,7 +49,7 @@ def pivot_count(
     value = F.col(category)
     if values is None:
         found = discover_columns(rows.select(category).dropna(), category)
-        cells = [(row[0], value == row[0]) for row in found]
+        cells = [(seen, value == seen) for seen in found[0].to_pylist()]
     else:
         cells = [(declared, value == declared) for declared in values]
         cells.append(("other", value.isNotNull() & ~value.isin(list(values))))

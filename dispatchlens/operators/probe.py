@@ -3,7 +3,12 @@
 Every anchor drops a marker into its key's events at each time it asks about, and one sweep hands
 the markers running values. The nearest event is the value last seen at a marker, and a window's
 total is the difference between the running sums at its two ends. The work grows with anchors plus
-events, however wide the windows and however busy a key.
+events, however wide the windows and however busy a key::
+
+    probe = Probe(orders, polls)
+    counts = probe.totals(F.lit(1), [TimeWindow("last_hour", -3600, 0)])
+    before, after = probe.nearest_times()
+    orders_with_findings = probe.attach({**counts, "before": before, "after": after})
 """
 
 from __future__ import annotations
@@ -14,6 +19,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dispatchlens.functions.columns import quoted, stack
 from dispatchlens.functions.time import TimeWindow, duration_sql
 from dispatchlens.operators.skew import find_hot_keys, shuffle_partitions
 from dispatchlens.operators.sweep import Fold, Next, Previous, SumBefore, Sweep
@@ -25,7 +31,8 @@ EDGE = "_edge"
 # With more edges than this, anchors are spread over all tasks before they multiply into markers.
 MANY_EDGES = 10
 
-# 0 on an event. On a marker its edge's number, negated if it goes ahead of simultaneous events.
+# 0 on an event and null on a row of a state log. On a marker it is its edge's number, negated if
+# the marker goes ahead of simultaneous events.
 _MARK = "_mark"
 _TIE = "_tie"
 _SPLITTER = "_splitter"
@@ -55,12 +62,12 @@ def window_edges(window: TimeWindow) -> tuple[Edge, Edge]:
 
 def is_event() -> Column:
     """Whether an interleaved row is an event rather than a marker."""
-    return F.col(_MARK) == 0
+    return F.expr(f"{_MARK} = 0")
 
 
 def edge_index() -> Column:
     """A marker's position in the list of edges, counted from 0."""
-    return F.abs(_MARK) - 1
+    return F.expr(f"abs({_MARK}) - 1")
 
 
 class Probe:
@@ -84,18 +91,19 @@ class Probe:
         self._events = events.placed(null_safe)
         self._by = by
         self._tie_order = tie_order
+        self._null_safe = null_safe
+        self._state_logs: dict[str, Timeline] = {}
         self._fold_names: dict[Fold, str] = {}
         self._reading_names: dict[tuple[str, Edge], str] = {}
 
     def read(self, fold: Fold, edge: Edge = JUST_AFTER) -> Column:
         """The value of a fold over event columns at an edge, as a column for ``attach``."""
-        name = self._fold_names.setdefault(fold, f"_fold_{len(self._fold_names)}")
-        fresh = f"_reading_{len(self._reading_names)}"
-        return F.col(self._reading_names.setdefault((name, edge), fresh))
+        return F.expr(self._reading(self._name_of(fold), edge))
 
     def total_between(self, running: SumBefore, opening: Edge, closing: Edge) -> Column:
         """How much a running sum grows from one edge to another."""
-        return self.read(running, closing) - self.read(running, opening)
+        name = self._name_of(running)
+        return F.expr(f"{self._reading(name, closing)} - {self._reading(name, opening)}")
 
     def totals(self, value: Column, windows: Sequence[TimeWindow]) -> dict[str, Column]:
         """The sum of a whole number, or the count of a condition, in each window by name."""
@@ -108,6 +116,17 @@ class Probe:
         before, later = self.read(Previous(time)), self.read(Next(time))
         return before, F.when(before == F.col(self._anchors.time), before).otherwise(later)
 
+    def state_in(self, log: Timeline) -> Column:
+        """The latest row of another log at or before the anchor, as a struct; ties: lowest seq.
+
+        This is an as-of join that shares the events' shuffle instead of needing one of its own.
+        """
+        if self._by:
+            raise ValueError("a state log has no categories, so it cannot join a probe by them")
+        name, log = f"_state_{len(self._state_logs)}", log.placed(self._null_safe)
+        self._state_logs[name] = log if log.has_integer_seq() else log.without_ties()
+        return F.expr(self._reading(name, JUST_AFTER))
+
     def attach(self, columns: Mapping[str, Column]) -> DataFrame:
         """Every anchor row, with ``columns`` computed from its own columns and its readings."""
         edges = list(dict.fromkeys(edge for _, edge in self._reading_names))
@@ -119,19 +138,7 @@ class Probe:
         else:
             readings = self._one_row_per_anchor(markers, edges)
         names = list(self._reading_names.values())
-        return readings.select(f"{ANCHOR}.*", *names).withColumns(dict(columns)).drop(*names)
-
-    def _one_row_per_anchor(self, markers: DataFrame, edges: Sequence[Edge]) -> DataFrame:
-        at = {edge: F.col(EDGE) == index for index, edge in enumerate(edges)}
-        readings = [
-            F.max(F.when(at[edge], F.col(fold))).alias(name)
-            for (fold, edge), name in self._reading_names.items()
-        ]
-        # Grouping by the sweep's keys as well lets Spark reuse its partitioning.
-        grouped = markers.groupBy(self._events.key, *self._by, ANCHOR).agg(
-            F.count_if(at[edges[0]]).alias("_copies"), *readings
-        )
-        return grouped.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies")))
+        return readings.selectExpr(f"{ANCHOR}.*", *names).withColumns(dict(columns)).drop(*names)
 
     def markers(self, edges: Sequence[Edge], folds: Mapping[str, Fold]) -> DataFrame:
         """One row per anchor and edge, with the value of every fold there.
@@ -139,45 +146,63 @@ class Probe:
         The key, ``by`` and time columns carry the events' names, ``ANCHOR`` holds the anchor's
         row and ``EDGE`` the index into ``edges``.
         """
-        over_events = {
-            f"_at_{name}": replace(fold, value=F.when(is_event(), fold.value))
-            for name, fold in folds.items()
+        on_event, time = is_event(), self._events.time
+        folds = {
+            **{name: replace(f, value=F.when(on_event, f.value)) for name, f in folds.items()},
+            **{name: Previous(F.col(name)) for name in self._state_logs},
         }
-        swept = self.interleave(edges).fold(**over_events).rows
-        timed = F.col(self._events.time).isNotNull()
-        return swept.where(~is_event()).select(
-            self._events.key,
-            *self._by,
-            self._events.time,
-            ANCHOR,
-            edge_index().alias(EDGE),
-            *[
-                F.when(timed, F.col(f"_at_{name}")).otherwise(fold.empty()).alias(name)
-                for name, fold in folds.items()
-            ],
+        swept = self.interleave(edges).fold(**{f"_at_{name}": f for name, f in folds.items()})
+        values = [
+            F.expr(f"if({quoted(time)} IS NULL, {fold.empty}, _at_{name}) AS {name}")
+            for name, fold in folds.items()
+        ]
+        return swept.rows.where(~on_event).select(
+            self._events.key, *self._by, time, ANCHOR, edge_index().alias(EDGE), *values
         )
 
     def interleave(self, edges: Sequence[Edge]) -> Sweep:
         """The events and the anchors' markers in one sweep; ``is_event`` tells them apart."""
-        anchors, events = self._anchors, self._events
-        event_rows = events.rows.withColumns({_MARK: F.lit(0), _SPLITTER: _splitter(events)})
-        order = [events.time, _MARK]
-        if self._tie_order is not None:
-            event_rows = event_rows.withColumn(_TIE, self._tie_order)
-            order.append(_TIE)
-        anchor_keys = anchors.keys()
-        marker_keys = anchor_keys.select(F.explode(F.array_repeat(anchor_keys[0], len(edges))))
-        return Sweep.over(
-            event_rows.unionByName(self._marker_rows(edges), allowMissingColumns=True),
-            [events.key, *self._by],
-            order,
-            hot=find_hot_keys(events.keys().union(marker_keys)),
-            splitter=_SPLITTER,
+        inputs = [self._anchors, self._events, *self._state_logs.values()]
+        hot = find_hot_keys(self._anchors.keys(len(edges)), *[log.keys() for log in inputs[1:]])
+        anchors, events, *logs = [each.computed_once() if hot else each for each in inputs]
+        states = map(self._state_rows, self._state_logs, logs)
+        rows = stack([self._event_rows(events), self._marker_rows(anchors, edges), *states])
+        order = [events.time, _MARK, _TIE] if _TIE in rows.columns else [events.time, _MARK]
+        return Sweep.over(rows, [events.key, *self._by], order, hot=hot, splitter=_SPLITTER)
+
+    def _name_of(self, fold: Fold) -> str:
+        return self._fold_names.setdefault(fold, f"_fold_{len(self._fold_names)}")
+
+    def _reading(self, fold_name: str, edge: Edge) -> str:
+        fresh = f"_reading_{len(self._reading_names)}"
+        return self._reading_names.setdefault((fold_name, edge), fresh)
+
+    def _one_row_per_anchor(self, markers: DataFrame, edges: Sequence[Edge]) -> DataFrame:
+        readings = [
+            F.expr(f"max(if({EDGE} = {edges.index(edge)}, {fold}, NULL)) AS {name}")
+            for (fold, edge), name in self._reading_names.items()
+        ]
+        # Grouping by the sweep's keys as well lets Spark reuse its partitioning.
+        grouped = markers.groupBy(self._events.key, *self._by, ANCHOR).agg(
+            F.expr(f"count_if({EDGE} = 0) AS _copies"), *readings
+        )
+        return grouped.withColumn("_copies", F.expr("explode(sequence(1, _copies))"))
+
+    def _event_rows(self, events: Timeline) -> DataFrame:
+        ties = {} if self._tie_order is None else {_TIE: self._tie_order}
+        return events.rows.withColumns({_MARK: F.lit(0), _SPLITTER: _splitter(events), **ties})
+
+    def _state_rows(self, name: str, log: Timeline) -> DataFrame:
+        ties = [F.bitwise_not(log.seq).alias(_TIE)] if log.seq else []
+        return log.rows.select(
+            F.col(log.key).alias(self._events.key),
+            F.col(log.time).alias(self._events.time),
+            log.payload().alias(name),
+            *ties,
         )
 
-    def _marker_rows(self, edges: Sequence[Edge]) -> DataFrame:
+    def _marker_rows(self, anchors: Timeline, edges: Sequence[Edge]) -> DataFrame:
         """The edges are one constant array, so the generated code is small for any number."""
-        anchors, events = self._anchors, self._events
         bases = list(dict.fromkeys(edge.column or anchors.time for edge in edges))
         places = [
             f"({bases.index(edge.column or anchors.time)}, {duration_sql(edge.seconds)}, "
@@ -188,13 +213,13 @@ class Probe:
         if len(edges) > MANY_EDGES:
             rows = rows.repartition(shuffle_partitions(rows.sparkSession))
         return rows.select(
-            F.col(anchors.key).alias(events.key),
+            F.col(anchors.key).alias(self._events.key),
             *self._by,
-            F.struct("*").alias(ANCHOR),
+            F.expr(f"struct(*) AS {ANCHOR}"),
             _splitter(anchors).alias(_SPLITTER),
             F.array(*bases).alias("_bases"),
-            F.expr(f"inline(array({', '.join(places)}))").alias("_base", "_offset", _MARK),
-        ).withColumn(events.time, F.get("_bases", F.col("_base")) + F.col("_offset"))
+            F.expr(f"inline(array({', '.join(places)})) AS (_base, _offset, {_MARK})"),
+        ).withColumn(self._events.time, F.expr("_bases[_base] + _offset"))
 
 
 def _splitter(timeline: Timeline) -> Column:

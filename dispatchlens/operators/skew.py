@@ -1,23 +1,28 @@
 """Finding the keys that hold too many rows for one task.
 
-The sample taken here only decides how work is spread. Results never depend on it.
+The estimates and samples taken here only decide how work is spread. Results never depend on them.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.dispatchlens.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+DEFAULT_HOT_KEY_ROWS = 1_000_000
 
 # Only the largest keys are split. Any other key then holds under a thousandth of all rows.
 MAX_HOT_KEYS = 1_024
 SAMPLES_PER_HOT_KEY = 500
 SAMPLE_SEED = 7
 
+# Roughly what a row adds to Spark's size estimate of a compressed key column.
+KEY_BYTES_PER_ROW = 4
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The width for a shuffle of few rows that cause much work, which Spark would else narrow."""
@@ -31,20 +36,27 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 def piece_rows(spark: SparkSession) -> int:
     """The size of the pieces that a hot key is split into, unless that makes too many."""
-    return max(1, hot_key_rows(spark) // 4)
+    return max(1, hot_key_rows(spark) // 16)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark itself plans for ``rows``. Asking for it runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
 
+class KeyColumn(NamedTuple):
+    """A one-column table of keys, each row of which stands for ``weight`` rows of work."""
 
-def sampling_rate(spark: SparkSession) -> float:
-    """The share of rows that is enough to size a hot key to within a few percent."""
-    return min(1.0, SAMPLES_PER_HOT_KEY / hot_key_rows(spark))
+    rows: DataFrame
+    weight: int = 1
 
 
 @dataclass(frozen=True)
 class HotKeys:
     """The hashes of at most ``MAX_HOT_KEYS`` keys, and roughly how many rows they hold together."""
 
-    hashes: tuple[int, ...]
-    rows: int
+    hashes: tuple[int, ...] = ()
+    rows: int = 0
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -54,15 +66,26 @@ class HotKeys:
         return F.xxhash64(key).isin(*self.hashes)
 
 
-def find_hot_keys(keys: DataFrame) -> HotKeys:
-    """The hot values of a one-column table."""
-    spark = keys.sparkSession
-    rate = sampling_rate(spark)
+def find_hot_keys(*columns: KeyColumn) -> HotKeys:
+    """The keys that are hot in all ``columns`` together.
+
+    Input that one task could handle whole, such as most micro-batches, is not even sampled.
+    """
+    spark = columns[0].rows.sparkSession
+    threshold = hot_key_rows(spark)
+    size = sum(estimated_bytes(rows) * weight for rows, weight in columns)
+    if size < threshold * KEY_BYTES_PER_ROW:
+        return HotKeys()
+    rate = min(1.0, SAMPLES_PER_HOT_KEY / threshold)
+    samples = [
+        rows.sample(rate, SAMPLE_SEED).select("*", F.lit(weight / rate)).toDF("key", "rows")
+        for rows, weight in columns
+    ]
     largest = (
-        keys.sample(rate, SAMPLE_SEED)
-        .groupBy(F.xxhash64(keys[0]).alias("hash"))
-        .agg((F.count("*") / rate).alias("rows"))
-        .where(F.col("rows") >= hot_key_rows(spark))
+        reduce(DataFrame.union, samples)
+        .groupBy(F.xxhash64("key").alias("hash"))
+        .agg(F.sum("rows").alias("rows"))
+        .where(F.col("rows") >= threshold)
         .orderBy(F.desc("rows"))
         .take(MAX_HOT_KEYS)
     )

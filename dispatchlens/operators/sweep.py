@@ -12,12 +12,13 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dispatchlens.operators.joins import same_keys
-from dispatchlens.operators.skew import SAMPLE_SEED, HotKeys, find_hot_keys, piece_rows
+from dispatchlens.operators.skew import SAMPLE_SEED, HotKeys, KeyColumn, find_hot_keys, piece_rows
 from dispatchlens.storage.scratch import materialize
 
 MAX_SLICES = 32_768
@@ -37,6 +38,8 @@ class Fold(ABC):
     """A summary of ``value`` over the rows on one side of a row, nulls and the row itself aside."""
 
     value: Column
+    # The fold of no rows, as SQL.
+    empty: ClassVar[str] = "NULL"
 
     @abstractmethod
     def over(self, name: str, ordered: WindowSpec) -> Column:
@@ -50,10 +53,6 @@ class Fold(ABC):
         """Combine the fold within a row's slice with the fold over the slices beyond it."""
         return F.coalesce(inside, outside)
 
-    def empty(self) -> Column:
-        """The fold of no rows."""
-        return F.lit(None)
-
 
 def _earlier(ordered: WindowSpec) -> WindowSpec:
     return ordered.rowsBetween(Window.unboundedPreceding, -1)
@@ -94,21 +93,20 @@ class MaxBefore(Fold):
 
 
 class _Sum(Fold):
+    empty = "0"
+
     def summarize(self, value: Column, position: Column) -> Column:
         return F.sum(value)
 
     def merge(self, inside: Column, outside: Column) -> Column:
-        return inside + F.coalesce(outside, self.empty())
-
-    def empty(self) -> Column:
-        return F.lit(0)
+        return inside + F.zeroifnull(outside)
 
 
 class SumBefore(_Sum):
     """The sum of all earlier values."""
 
     def over(self, name: str, ordered: WindowSpec) -> Column:
-        return F.coalesce(F.sum(name).over(_earlier(ordered)), self.empty())
+        return F.zeroifnull(F.sum(name).over(_earlier(ordered)))
 
 
 class SumAfter(_Sum):
@@ -117,7 +115,7 @@ class SumAfter(_Sum):
     def over(self, name: str, ordered: WindowSpec) -> Column:
         def total(end: int) -> Column:
             frame = ordered.rowsBetween(Window.unboundedPreceding, end)
-            return F.coalesce(F.sum(name).over(frame), self.empty())
+            return F.zeroifnull(F.sum(name).over(frame))
 
         return total(Window.unboundedFollowing) - total(Window.currentRow)
 
@@ -148,7 +146,7 @@ class Sweep:
         ``splitter`` names a column by which a mass of rows that tie in ``order`` may be divided.
         """
         if hot is None:
-            hot = find_hot_keys(rows.select(keys[0]))
+            hot = find_hot_keys(KeyColumn(rows.select(keys[0])))
         if hot:
             position = F.struct(F.xxhash64(*keys), *order, *([splitter] if splitter else []))
             rows = _with_slices(rows, position, hot.holds(keys[0]), hot.rows)

@@ -6,9 +6,12 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from dispatchlens.operators.skew import find_hot_keys
+from dispatchlens.functions.columns import quoted
+from dispatchlens.operators.skew import KeyColumn, find_hot_keys
 from dispatchlens.operators.sweep import Previous, Sweep
+from dispatchlens.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -16,37 +19,66 @@ class Timeline:
     """Rows with a ``key`` of any comparable type and a ``time``.
 
     ``seq`` names a column that is unique among a key's rows and puts tied rows in file order.
-    ``source_keys`` is the key column of the stored table that the rows derive from; hot keys are
-    looked for there, which spares computing the rows an extra time.
+    If the rows took a shuffle to compute, ``source`` is the stored timeline that they came from.
+    Hot keys are looked for there, which spares computing the rows an extra time.
     """
 
     rows: DataFrame
     key: str
     time: str
     seq: str | None = None
-    source_keys: DataFrame | None = None
+    source: Timeline | None = None
 
-    def keys(self) -> DataFrame:
-        """A one-column table that is cheap to read and shows how the rows spread over keys."""
-        return self.rows.select(self.key) if self.source_keys is None else self.source_keys
+    def keys(self, weight: int = 1) -> KeyColumn:
+        """A column that is cheap to read and shows how the rows spread over keys."""
+        stored = self.source or self
+        return KeyColumn(stored.rows.select(stored.key), weight)
 
     def derive(self, rows: DataFrame, **roles: str | None) -> Timeline:
-        """A timeline of ``rows`` computed from this one, perhaps with another time or seq."""
-        return replace(self, rows=rows, source_keys=self.keys(), **roles)
+        """A timeline of ``rows`` that a shuffle made of this one, perhaps with another time."""
+        return replace(self, rows=rows, source=self.source or self, **roles)
 
-    def where(self, condition: Column) -> Timeline:
+    def computed_once(self) -> Timeline:
+        """The same timeline, stored if it is derived, for work that reads it several times."""
+        if self.source is None:
+            return self
+        return replace(self, rows=materialize(self.rows, "timeline"), source=None)
+
+    def where(self, condition: Column | str) -> Timeline:
         """Keep some rows."""
         return replace(self, rows=self.rows.where(condition))
 
     def placed(self, null_safe: bool = False) -> Timeline:
         """Keep the rows that have a time and, unless ``null_safe``, a key."""
-        timed = F.col(self.time).isNotNull()
-        return self.where(timed if null_safe else timed & F.col(self.key).isNotNull())
+        needed = [self.time] if null_safe else [self.time, self.key]
+        return self.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in needed))
+
+    def times(self) -> Timeline:
+        """Keep only the key and the time of each row."""
+        return replace(self, rows=self.rows.select(self.key, self.time), seq=None)
+
+    def payload(self) -> Column:
+        """A row without its key as one value, so that no null in it is filled from another row."""
+        return F.struct(*[quoted(name) for name in self.rows.columns if name != self.key])
+
+    def has_integer_seq(self) -> bool:
+        """Whether file order is given by a number, which unlike a path can be reversed."""
+        return bool(self.seq) and isinstance(self.rows.schema[self.seq].dataType, IntegralType)
+
+    def without_ties(self) -> Timeline:
+        """Keep the row with the lowest seq of each key and time."""
+        if self.seq is None:
+            return self
+        first = F.min_by(self.payload(), self.seq).alias("first")
+        rows = self.rows.groupBy(self.key, self.time).agg(first)
+        return self.derive(rows.select(self.key, "first.*"), seq=None)
 
     def sweep(self) -> Sweep:
         """Walk each key's rows by time, then seq."""
+        hot = find_hot_keys(self.keys())
+        rows = self.computed_once().rows if hot else self.rows
         order = [self.time, self.seq] if self.seq else [self.time]
-        return Sweep.over(self.rows, [self.key], order, hot=find_hot_keys(self.keys()))
+        return Sweep.over(rows, [self.key], order, hot=hot)
 
     def sweep_instants(self) -> Sweep:
         """Walk each key's distinct times, each represented by its row with the lowest seq.
@@ -55,4 +87,4 @@ class Timeline:
         """
         time = F.col(self.time)
         sweep = self.sweep().fold(previous_time=Previous(time))
-        return sweep.where(~F.col("previous_time").eqNullSafe(time))
+        return sweep.where(~F.equal_null("previous_time", time))

@@ -17,7 +17,13 @@ from dispatchlens.sources.archives import (
     scan_archives,
 )
 from dispatchlens.sources.folders import list_files
-from dispatchlens.sources.records import EXPORT_LAYOUTS, POLLING_CSV, CsvLayout, missing_columns
+from dispatchlens.sources.records import (
+    EXPORT_LAYOUTS,
+    MISSING_COLUMN,
+    POLLING_CSV,
+    CsvLayout,
+    missing_columns,
+)
 from dispatchlens.sources.tables import Tables
 
 
@@ -39,7 +45,7 @@ def audit_archives(spark: SparkSession, folder: str) -> DataFrame:
     verdict = (
         F.when(~is_readable, UNREADABLE)
         .when(F.col("absent").isNotNull(), MISSING_MEMBER)
-        .when(F.col("short").isNotNull(), "missing_column")
+        .when(F.col("short").isNotNull(), MISSING_COLUMN)
         .otherwise("ok")
     )
     return (

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dispatchlens.concurrency import side_by_side
+from dispatchlens.functions.columns import stack
 from dispatchlens.functions.csv_fields import field_value
 from dispatchlens.plans.exports.uploads import land_export_files, landed_id, uploaded_lines
-from dispatchlens.sources.csv_files import read_csv_folder
+from dispatchlens.sources.csv_files import read_csv_folder, scan_csv_files
 from dispatchlens.sources.csv_output import write_csv
 from dispatchlens.sources.folders import list_files
 from dispatchlens.sources.records import (
@@ -25,8 +29,8 @@ from dispatchlens.storage.scratch import scratch_path, write_table
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good records of all uploaded poll files as one typed table, whatever their layout."""
-    polls = uploaded_lines(Tables(spark, data_dir), [POLLING_CSV]).table(POLLING_CSV)
-    return polls.select(
+    folder = land_export_files(Tables(spark, data_dir), [POLLING_CSV])
+    return scan_csv_files(spark, folder, POLLING_CSV, source=landed_id()).select(
         _file_id(), "line_no", "device_id", "creation_time", "status_code", "error_code"
     )
 
@@ -71,15 +75,20 @@ def load_dataset(lines: CsvLines, folders: DataFrame, output: str) -> DataFrame:
     source and line. The table ``problems`` names absent files, missing columns and bad records.
     """
     lines = lines.stored()
-    for layout in EXPORT_LAYOUTS:
-        write_table(lines.table(layout), f"{output}/{layout.table_name}")
-    accounts = write_table(_account_for(lines, folders), f"{output}/accounts")
-    absent = accounts.where(F.col("files") == 0).select(
-        F.col("folder").alias("path"), "file_name", F.lit("absent_file").alias("problem")
-    )
-    problems = lines.problems().unionByName(absent, allowMissingColumns=True)
-    write_table(problems, f"{output}/problems")
-    return accounts
+
+    def write_accounts() -> DataFrame:
+        accounts = write_table(_account_for(lines, folders), f"{output}/accounts")
+        absent = accounts.where(F.col("files") == 0).select(
+            F.col("folder").alias("path"), "file_name", F.lit("absent_file").alias("problem")
+        )
+        write_table(stack([lines.problems(), absent]), f"{output}/problems")
+        return accounts
+
+    table_writes = [
+        partial(write_table, lines.table(layout), f"{output}/{layout.table_name}")
+        for layout in EXPORT_LAYOUTS
+    ]
+    return side_by_side(folders.sparkSession, write_accounts, *table_writes)[0]
 
 
 def _account_for(lines: CsvLines, folders: DataFrame) -> DataFrame:
@@ -121,9 +130,8 @@ def load_export_folders(spark: SparkSession, folder: str, output: str) -> DataFr
 def dataset_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploaded files into three typed tables, and account for every upload folder."""
     tables = Tables(spark, data_dir)
-    lines = parse_csv(read_csv_folder(spark, land_export_files(tables)), source=landed_id())
     folders = tables.export_files.select(F.col("file_id").alias("source"), "folder")
-    return load_dataset(lines, folders, scratch_path(spark, "dataset"))
+    return load_dataset(uploaded_lines(tables), folders, scratch_path(spark, "dataset"))
 
 
 def infer_column_types(lines: CsvLines) -> DataFrame:

@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dispatchlens.concurrency import side_by_side
 from dispatchlens.domain import REPORT_WINDOWS
+from dispatchlens.functions.columns import named
 from dispatchlens.operators.pivot import discover_columns
 from dispatchlens.plans.exports.uploads import land_archives, land_export_files, landed_id
 from dispatchlens.plans.reports.connectivity import Dataset, connectivity_report
 from dispatchlens.plans.reports.layout import (
-    CODE_PREFIX,
+    CODE_LABEL,
     DEFAULT_CODES,
+    NEAREST_HEADERS,
     DeclaredCodes,
     total_column,
 )
-from dispatchlens.sources.archives import archive_problems, read_archives
+from dispatchlens.sources.archives import read_archives
 from dispatchlens.sources.csv_files import read_csv_folder
 from dispatchlens.sources.csv_output import write_csv
 from dispatchlens.sources.folders import list_files
 from dispatchlens.sources.records import EXPORT_LAYOUTS, CsvLines, parse_csv
 from dispatchlens.sources.tables import ORDER_COLUMNS, Tables
-from dispatchlens.storage.scratch import materialize, scratch_path
+from dispatchlens.storage.scratch import scratch_path
 
 
 class MissingTableError(FileNotFoundError):
@@ -46,11 +51,8 @@ def report_from_archives(
     Declared ``codes`` fix the report's schema. Without them it has a column for each code that
     occurs in a window, and keeps every named column that any of the order files has.
     """
-    chunks = materialize(read_archives(list_files(spark, folder)), "archive-text")
-    lines = parse_csv(chunks, source=file_order).stored()
-    problems = lines.problems().unionByName(archive_problems(chunks), allowMissingColumns=True)
-    write_csv(problems, f"{output}/problems")
-    return write_csv(_report(lines, codes, compat), f"{output}/report")
+    lines = parse_csv(read_archives(list_files(spark, folder)), source=file_order).stored()
+    return _publish(lines, output, lambda: _report(lines, codes, compat))
 
 
 def report_from_csv_files(
@@ -64,13 +66,30 @@ def report_from_csv_files(
 ) -> DataFrame:
     """Like ``report_from_archives``, for exports that lie unpacked anywhere under ``folder``."""
     lines = parse_csv(read_csv_folder(spark, folder), source=file_order).stored()
-    write_csv(lines.problems(), f"{output}/problems")
+
+    def report() -> DataFrame:
+        _require_every_table(lines, folder)
+        return _report(lines, codes, compat)
+
+    return _publish(lines, output, report)
+
+
+def _require_every_table(lines: CsvLines, folder: str) -> None:
     usable = lines.files().where(F.col("problem").isNull())
     supplied = usable.agg(F.collect_set("file_name")).first()[0]
     missing = [layout.table_name for layout in EXPORT_LAYOUTS if layout.file_name not in supplied]
     if missing:
         raise MissingTableError(f"no usable file under {folder} supplies: {', '.join(missing)}")
-    return write_csv(_report(lines, codes, compat), f"{output}/report")
+
+
+def _publish(lines: CsvLines, output: str, report: Callable[[], DataFrame]) -> DataFrame:
+    """The problems are written even if the report fails, since they usually explain why."""
+    written, _ = side_by_side(
+        lines.rows.sparkSession,
+        lambda: write_csv(report(), f"{output}/report"),
+        lambda: write_csv(lines.problems(), f"{output}/problems"),
+    )
+    return written
 
 
 def _report(lines: CsvLines, codes: DeclaredCodes | None, compat: bool) -> DataFrame:
@@ -81,7 +100,7 @@ def _report(lines: CsvLines, codes: DeclaredCodes | None, compat: bool) -> DataF
     if codes is None:
         others = F.col("other_columns")
         names = discover_columns(dataset.orders.select(F.explode(F.map_keys(others))), "order")
-        order_columns.update({name: others[name] for (name,) in names})
+        order_columns.update({name: others[name] for name in names[0].to_pylist()})
     return connectivity_report(dataset, codes=codes, compat=compat, order_columns=order_columns)
 
 
@@ -90,22 +109,19 @@ def with_folded_codes(report: DataFrame) -> DataFrame:
 
     ``code_counts`` replaces the code columns and lists those above 0, like ``3minafter_200=4``.
     """
-    headers, totals = report.columns, [total_column(window.name) for window in REPORT_WINDOWS]
-    by_position = report.toDF(*[f"_{index}" for index in range(len(headers))])
-    columns = [F.col(f"_{index}").alias(header) for index, header in enumerate(headers)]
-    codes_start = len(headers) - headers[::-1].index(totals[-1])
-    codes = [i for i in range(codes_start, len(headers)) if headers[i].startswith(CODE_PREFIX)]
-    labels = F.lit([headers[index].removeprefix(CODE_PREFIX) for index in codes])
+    fields = {f"_{index}": field for index, field in enumerate(report.schema)}
+    labels = {name: f.metadata[CODE_LABEL] for name, f in fields.items() if CODE_LABEL in f.metadata}
+    by_header = {field.name: name for name, field in fields.items()}
     entries = F.zip_with(
-        labels.cast("array<string>"),
-        F.array(*[f"_{index}" for index in codes]).cast("array<bigint>"),
+        F.lit(list(labels.values())).cast("array<string>"),
+        F.array(*labels).cast("array<bigint>"),
         lambda label, count: F.when(count > 0, F.concat_ws("=", label, count)),
     )
-    return by_position.select(
-        *columns[: len(ORDER_COLUMNS)],
-        *columns[codes_start - len(totals) : codes_start],
+    leading = [*ORDER_COLUMNS, *[total_column(window.name) for window in REPORT_WINDOWS]]
+    return report.toDF(*fields).select(
+        *[named(by_header[header]).alias(header) for header in leading],
         F.array_join(F.sort_array(entries), ";").alias("code_counts"),
-        *columns[codes_start + len(codes) :],
+        *[named(by_header[header]).alias(header) for header in NEAREST_HEADERS],
     )
 
 

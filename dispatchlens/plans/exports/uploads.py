@@ -1,22 +1,28 @@
-"""Uploads that are stored in tables, put into folders where the file jobs can read them."""
+"""Uploads that are stored in tables: parsed where they lie, or put into a folder as files."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dispatchlens.sources.csv_files import read_csv_folder
+from dispatchlens.sources.csv_files import read_csv_texts
 from dispatchlens.sources.folders import land_uploads, upload_id
 from dispatchlens.sources.records import EXPORT_LAYOUTS, CsvLayout, CsvLines, parse_csv
 from dispatchlens.sources.tables import Tables
 from dispatchlens.storage.scratch import scratch_path
 
 
-def landed_id() -> Column:
-    """The archive or file id behind a landed file's ``path``."""
-    return upload_id(F.col("path"))
+def uploaded_lines(tables: Tables, layouts: Sequence[CsvLayout] = EXPORT_LAYOUTS) -> CsvLines:
+    """The parsed lines of the uploaded files, with the file id as their ``source``."""
+    files = _files_named_like(tables, layouts).select(
+        "file_id",
+        "file_name",
+        F.concat_ws("/", "folder", "file_id", "file_name").alias("path"),
+        F.col("content").alias("text"),
+    )
+    return parse_csv(read_csv_texts(files), layouts, F.col("file_id"))
 
 
 def land_archives(tables: Tables) -> str:
@@ -29,13 +35,15 @@ def land_archives(tables: Tables) -> str:
 def land_export_files(tables: Tables, layouts: Sequence[CsvLayout] = EXPORT_LAYOUTS) -> str:
     """A new folder that holds every uploaded file that is named like one of ``layouts``."""
     folder = scratch_path(tables.spark, "exports")
-    is_wanted = F.col("file_name").isin([layout.file_name for layout in layouts])
-    land_uploads(tables.export_files.where(is_wanted), "file_id", folder)
+    land_uploads(_files_named_like(tables, layouts), "file_id", folder)
     return folder
 
 
-def uploaded_lines(tables: Tables, layouts: Sequence[CsvLayout] = EXPORT_LAYOUTS) -> CsvLines:
-    """The parsed lines of the uploaded files that are not empty, with the file id as ``source``."""
-    folder = land_export_files(tables, layouts)
-    chunks = read_csv_folder(tables.spark, folder, layouts, include_empty=False)
-    return parse_csv(chunks, layouts, landed_id())
+def landed_id() -> Column:
+    """The archive or file id behind a landed file's ``path``."""
+    return upload_id(F.col("path"))
+
+
+def _files_named_like(tables: Tables, layouts: Sequence[CsvLayout]) -> DataFrame:
+    names = [layout.file_name for layout in layouts]
+    return tables.export_files.where(F.col("file_name").isin(names))

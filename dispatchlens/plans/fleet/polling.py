@@ -106,7 +106,7 @@ def poll_status_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     polls = tables.polls.select("seq", "device_id", "creation_time", poll_failed().alias("failed"))
     return (
         with_latest_status(log_timeline(polls).placed(), tables.statuses)
-        .rows.groupBy("device_id", "status")
+        .groupBy("device_id", "status")
         .agg(F.count("*").alias("polls"), F.count_if("failed").alias("failed_polls"))
         .withColumn("failed_share", F.col("failed_polls") / F.col("polls"))
     )

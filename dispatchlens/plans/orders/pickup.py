@@ -11,8 +11,9 @@ from dispatchlens.domain import (
     log_timeline,
     order_timeline,
     poll_failed,
+    status_columns,
+    status_timeline,
     with_device_labels,
-    with_latest_status,
 )
 from dispatchlens.functions.time import time_offset
 from dispatchlens.operators.probe import JUST_BEFORE, Edge, Probe
@@ -23,11 +24,16 @@ from dispatchlens.sources.tables import Tables
 from dispatchlens.storage.scratch import materialize
 
 
-def with_pickup(orders: Timeline, polls: DataFrame) -> Timeline:
-    """Add ``last_success_time`` and ``pickup_time``: the nearest error-free poll on each side."""
+def with_pickup(orders: Timeline, polls: DataFrame, statuses: DataFrame | None = None) -> Timeline:
+    """Add ``last_success_time`` and ``pickup_time``: the nearest error-free poll on each side.
+
+    Given ``statuses``, the same pass also adds the latest ``status`` and its ``status_time``.
+    """
     probe = Probe(orders, log_timeline(polls).where(~poll_failed()))
-    before, after = probe.nearest_times()
-    return orders.derive(probe.attach({"last_success_time": before, "pickup_time": after}))
+    columns = dict(zip(("last_success_time", "pickup_time"), probe.nearest_times()))
+    if statuses is not None:
+        columns |= status_columns(probe.state_in(status_timeline(statuses)))
+    return orders.derive(probe.attach(columns))
 
 
 def is_missed() -> Column:
@@ -94,10 +100,9 @@ def pickup_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def dispatch_health_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missed and offline orders by network provider and device model, with all subtotals."""
     tables = Tables(spark, data_dir)
-    orders = with_latest_status(order_timeline(tables.orders).placed(), tables.statuses)
     # With one row per device, the cube's distinct devices become a plain count.
     per_device = (
-        with_pickup(orders, tables.polls)
+        with_pickup(order_timeline(tables.orders).placed(), tables.polls, tables.statuses)
         .rows.groupBy("device_id")
         .agg(
             F.count("*").alias("orders"),

@@ -19,6 +19,7 @@ from dispatchlens.operators.asof import asof_join
 from dispatchlens.operators.probe import Edge, Probe
 from dispatchlens.operators.runs import state_changes
 from dispatchlens.operators.sweep import MaxBefore, Previous, SumBefore
+from dispatchlens.operators.timeline import Timeline
 from dispatchlens.plans.reports.layout import STATUS, STATUS_TIME
 from dispatchlens.sources.tables import Tables
 from dispatchlens.storage.scratch import materialize
@@ -27,7 +28,7 @@ from dispatchlens.storage.scratch import materialize
 def latest_connectivity_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status and time of the device's latest status row at or before each order."""
     tables = Tables(spark, data_dir)
-    return with_latest_status(order_timeline(tables.orders), tables.statuses).rows.select(
+    return with_latest_status(order_timeline(tables.orders), tables.statuses).select(
         "order_id", F.col("status_time").alias(STATUS_TIME), F.col("status").alias(STATUS)
     )
 
@@ -103,9 +104,8 @@ def order_status_known_at_dispatch(spark: SparkSession, data_dir: str) -> DataFr
     in_both_views = statuses.rows.withColumn("view", F.explode(F.lit(list(views)))).withColumn(
         "effective_time", F.coalesce(effective, "creation_time")
     )
-    probe = Probe(
-        order_timeline(tables.orders), statuses.derive(in_both_views, time="effective_time")
-    )
+    in_effect = Timeline(in_both_views, "device_id", "effective_time", "seq")
+    probe = Probe(order_timeline(tables.orders), in_effect)
     by_recency = F.struct("creation_time", F.bitwise_not("seq"), "status")
     columns = {}
     for view in views:

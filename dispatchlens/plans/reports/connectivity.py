@@ -2,32 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispatchlens.domain import REPORT_WINDOWS, UNKNOWN, error_label, log_timeline, order_timeline
-from dispatchlens.functions.columns import (
-    label_nulls,
-    named,
-    require_columns,
-    without_index_column,
-    zero_nulls,
+from dispatchlens.domain import (
+    REPORT_WINDOWS,
+    error_label,
+    log_timeline,
+    order_timeline,
+    status_columns,
+    status_timeline,
 )
+from dispatchlens.functions.columns import named, require_columns, without_index_column, zero_nulls
 from dispatchlens.functions.time import TimeWindow
-from dispatchlens.operators.asof import asof_join
 from dispatchlens.operators.joins import same_keys
 from dispatchlens.operators.probe import Probe
 from dispatchlens.operators.timeline import Timeline
 from dispatchlens.plans.reports.discovery import discover_code_counts
 from dispatchlens.plans.reports.layout import (
+    CODE_LABEL,
     DEFAULT_CODES,
+    NEAREST_HEADERS,
     POLL_AFTER,
     POLL_BEFORE,
-    STATUS,
-    STATUS_TIME,
     CodeColumn,
     DeclaredCodes,
     code_headers,
@@ -80,44 +80,44 @@ def connectivity_report(
     orders = order_timeline(without_index_column(dataset.orders))
     order_columns = order_columns or {name: named(name) for name in orders.rows.columns}
     polls = log_timeline(dataset.polls)
-    statuses = log_timeline(dataset.statuses.drop("received_time"))
 
-    with_status = asof_join(orders, statuses, null_safe=compat, into="_status")
-    probe = Probe(orders.derive(with_status), polls, null_safe=compat)
-    counts = list(probe.totals(F.lit(1), windows).values())
+    probe = Probe(orders, polls, null_safe=compat)
+    nearest = nearest_columns(probe, probe.state_in(status_timeline(dataset.statuses)))
     code_columns = [] if codes is None else codes.columns(windows)
-    counts += _declared_counts(probe, code_columns, windows)
-    before, after = probe.nearest_times()
     # Headers can differ in case alone, which Spark cannot resolve, so they are applied last.
-    count_names = [f"_count_{index}" for index in range(len(counts))]
-    report = probe.attach({**dict(zip(count_names, counts)), "_before": before, "_after": after})
+    own = _numbered("own", order_columns.values())
+    totals = _numbered("total", probe.totals(F.lit(1), windows).values())
+    cells = _numbered("cell", _declared_counts(probe, code_columns, windows))
+    report = probe.attach({**own, **totals, **cells, **nearest})
 
-    cells = [F.col(name) for name in count_names]
     if codes is None:
         discovered = discover_code_counts(orders, polls, windows, null_safe=compat)
-        report, code_columns = discovered.join_to(report), discovered.columns
-        cells += discovered.cells()
+        code_columns, cells = discovered.columns, _numbered("cell", discovered.cells())
+        report = discovered.join_to(report).withColumns(cells)
     if compat:
         report = _repeat_for_tied_polls(report, polls)
-    report = report.select(
-        *[value.alias(f"_own_{index}") for index, value in enumerate(order_columns.values())],
-        *cells,
-        "_before",
-        "_after",
-        F.col("_status.creation_time").alias("_status_time"),
-        label_nulls(F.col("_status.status"), UNKNOWN).alias("_status"),
-    )
-    return (zero_nulls(report) if compat else report).toDF(
-        *order_columns,
-        *[total_column(window.name) for window in windows],
-        *code_headers(code_columns),
-        POLL_BEFORE,
-        POLL_AFTER,
-        STATUS_TIME,
-        STATUS,
+        report = zero_nulls(report.select(*own, *totals, *cells, *nearest))
+    return report.select(
+        *[named(name).alias(header) for name, header in zip(own, order_columns)],
+        *[named(name).alias(total_column(w.name)) for name, w in zip(totals, windows)],
+        *[
+            named(name).alias(header, metadata={CODE_LABEL: column.label})
+            for name, header, column in zip(cells, code_headers(code_columns), code_columns)
+        ],
+        *nearest,
     )
 
 
+def nearest_columns(probe: Probe, status_row: Column) -> dict[str, Column]:
+    """The report's last four columns by header, from a probe of the polls and a status lookup."""
+    values = (*probe.nearest_times(), *status_columns(status_row).values())
+    return dict(zip(NEAREST_HEADERS, values))
+
+
+def _numbered(role: str, columns: Iterable[Column]) -> dict[str, Column]:
+    return {f"_{role}_{index}": column for index, column in enumerate(columns)}
+
+
 def _declared_counts(
     probe: Probe, columns: Sequence[CodeColumn], windows: Sequence[TimeWindow]
 ) -> list[Column]:
@@ -139,7 +139,7 @@ def _repeat_for_tied_polls(report: DataFrame, polls: Timeline) -> DataFrame:
         .where(F.col("count") > 1)
         .toDF(*instant, "_tied")
     )
-    for side in ("_before", "_after"):
+    for side in (POLL_BEFORE, POLL_AFTER):
         report = (
             report.join(ties, same_keys(["device_id", side], instant, null_safe=True), "left")
             .withColumn("_tied", F.explode_outer(F.sequence(F.lit(1), "_tied")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,10 +40,7 @@ class CodeCounts:
 
     def cells(self) -> list[Column]:
         """One zero-filled count per column."""
-        return [
-            F.expr(f"coalesce(_code_counts[{index}], 0) AS _cell_{index}")
-            for index in range(len(self.columns))
-        ]
+        return [F.expr(f"zeroifnull(_code_counts[{n}])") for n in range(len(self.columns))]
 
 
 def discover_code_counts(
@@ -57,8 +55,9 @@ def discover_code_counts(
     Status columns come first, by window and then number; error columns follow, by window and then
     UTF-8 bytes.
     """
-    places = orders.derive(orders.rows.select(orders.key, orders.time), seq=None)
-    combinations = category_counts(places, polls, windows, list(BREAKDOWNS), null_safe=null_safe)
+    combinations = category_counts(
+        orders.times(), polls, windows, list(BREAKDOWNS), null_safe=null_safe
+    )
     is_error = F.col("is_error")
     window_number = F.array_position(F.lit([w.name for w in windows]), F.col("window_name"))
     counts = materialize(
@@ -77,9 +76,9 @@ def discover_code_counts(
         ),
         "code-counts",
     )
-    cells = [row.cell for row in discover_columns(counts.select("cell"), "code")]
+    found = discover_columns(counts.select("cell"), "code")
     numbering = counts.sparkSession.createDataFrame(
-        list(enumerate(cells)), f"index int, cell {dict(counts.dtypes)['cell']}"
+        found.append_column("index", pa.array(range(len(found)), pa.int32()))
     )
     sparse = (
         counts.join(F.broadcast(numbering), "cell")
@@ -89,11 +88,10 @@ def discover_code_counts(
         .groupBy(*_PLACE)
         .agg(F.map_from_entries(F.collect_list(F.struct("index", "polls"))).alias("_code_counts"))
     )
-    breakdowns = [list(BREAKDOWNS)[cell.is_error] for cell in cells]
-    columns = [
-        CodeColumn(breakdown, windows[cell.window].name, cell[breakdown])
-        for breakdown, cell in zip(breakdowns, cells)
-    ]
+    columns = []
+    for cell in found["cell"].to_pylist():
+        breakdown = "error_code" if cell["is_error"] else "status_code"
+        columns.append(CodeColumn(breakdown, windows[cell["window"]].name, cell[breakdown]))
     return CodeCounts(columns, sparse)
 
 

@@ -17,6 +17,10 @@ POLL_BEFORE = "polling_event_creation_time_before_order"
 POLL_AFTER = "polling_event_creation_time_after_order"
 STATUS_TIME = "TIME_OF_MOST_RECENT_CON_STAT"
 STATUS = "MOST_RECENT_CON_STAT"
+NEAREST_HEADERS = (POLL_BEFORE, POLL_AFTER, STATUS_TIME, STATUS)
+
+# The entry of a code column's metadata that holds its label.
+CODE_LABEL = "code_label"
 
 # The two breakdowns in column order, each with its suffix for a name that both would use.
 BREAKDOWNS = {"status_code": "_x", "error_code": "_y"}
@@ -34,10 +38,15 @@ class CodeColumn(NamedTuple):
     window_name: str
     code: int | str
 
+    @property
+    def label(self) -> str:
+        """The window and the code, like ``3minafter_200``."""
+        return f"{self.window_name}_{self.code}"
+
 
 def code_headers(columns: Sequence[CodeColumn]) -> list[str]:
     """The headers of code columns, suffixed where a status and an error code read the same."""
-    names = [f"{CODE_PREFIX}{column.window_name}_{column.code}" for column in columns]
+    names = [CODE_PREFIX + column.label for column in columns]
     uses = Counter(names)
     return [
         name + BREAKDOWNS[column.breakdown] if uses[name] > 1 else name

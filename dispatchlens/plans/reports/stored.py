@@ -7,17 +7,17 @@ look at the stored logs.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispatchlens.domain import REPORT_WINDOWS, UNKNOWN, log_timeline, order_timeline
-from dispatchlens.functions.columns import label_nulls
+from dispatchlens.domain import REPORT_WINDOWS, log_timeline, order_timeline
 from dispatchlens.functions.time import TimeWindow, duration
-from dispatchlens.operators.asof import asof_join
 from dispatchlens.operators.probe import Probe
 from dispatchlens.operators.timeline import Timeline
 from dispatchlens.plans.deliveries import DELIVERY_CUTOFF, split_deliveries
-from dispatchlens.plans.reports.connectivity import Dataset
+from dispatchlens.plans.reports.connectivity import Dataset, nearest_columns
 from dispatchlens.plans.reports.layout import (
     POLL_AFTER,
     POLL_BEFORE,
@@ -43,6 +43,7 @@ REACH = TimeWindow.covering(REPORT_WINDOWS)
 _INSTANT = {"device_id": "bigint", "creation_time": TIME}
 _BOOKKEEPING = {"status_seq": "bigint", "inserted_in": "bigint", "changed_in": "bigint"}
 
+ORDERS = Table("orders", ORDER_COLUMNS)
 POLL_TIMES = Table("poll_times", {"seq": "bigint", **_INSTANT}, dated_by="creation_time")
 _DAILY_BOUNDS = Table("first_and_last_polls", _INSTANT)
 _STATUSES = Table("statuses", {"seq": "bigint", **_INSTANT, "status": "string"})
@@ -62,7 +63,7 @@ def first_and_last_polls(polls: DataFrame, period: Column) -> DataFrame:
 def on_devices_of(batch: DataFrame, stored: Timeline) -> Timeline:
     """The stored rows that belong to the devices in a batch."""
     devices = batch.select("device_id").distinct()
-    return stored.derive(stored.rows.join(devices, "device_id", "left_semi"))
+    return replace(stored, rows=stored.rows.join(devices, "device_id", "left_semi"))
 
 
 class StoredReport:
@@ -78,10 +79,13 @@ class StoredReport:
     def merge(self, delivery: Dataset) -> None:
         """Upsert a delivery by ``order_id``, as part of one of the store's batches."""
         store = self._store
-        orders = delivery.orders.select(*ORDER_COLUMNS)
-        polls = store.write(POLL_TIMES, log_timeline(delivery.polls).placed().rows)
-        statuses = store.write(_STATUSES, log_timeline(delivery.statuses).placed().rows)
-        store.write(_DAILY_BOUNDS, first_and_last_polls(polls, F.col("creation_time").cast("date")))
+        new_polls = log_timeline(delivery.polls).placed().rows
+        orders, polls, statuses, _ = store.write_all(
+            (ORDERS, delivery.orders),
+            (POLL_TIMES, new_polls),
+            (_STATUSES, log_timeline(delivery.statuses).placed().rows),
+            (_DAILY_BOUNDS, first_and_last_polls(new_polls, F.col("creation_time").cast("date"))),
+        )
         changes = self._report_on(orders)
         if store.has_rows(_REPORT):
             stored = store.read(_REPORT).join(orders, "order_id", "left_anti")
@@ -114,8 +118,7 @@ class StoredReport:
 
     def _corrections(self, stored: DataFrame, polls: DataFrame, statuses: DataFrame) -> DataFrame:
         """The stored rows that new polls and statuses change, with their new values."""
-        candidates = _within_reach(stored, polls, statuses)
-        anchors = order_timeline(self._store.read(_REPORT)).derive(candidates)
+        anchors = order_timeline(_within_reach(stored, polls, statuses))
         found, new = _findings(anchors, log_timeline(polls), log_timeline(statuses)), F.col("found")
 
         def recency(time: Column, seq: Column) -> Column:
@@ -143,28 +146,24 @@ def _within_reach(stored: DataFrame, polls: DataFrame, statuses: DataFrame) -> D
     earliest = (
         polls.select(*_INSTANT)
         .union(statuses.select(*_INSTANT))
-        .groupBy("device_id")
+        .groupBy(F.col("device_id").alias("_device"))
         .agg(F.min("creation_time").alias("_earliest"))
     )
     settled = F.greatest(POLL_AFTER, F.col("order_creation_time") + duration(REACH.end))
     is_open = F.col(POLL_AFTER).isNull() | (F.col("_earliest") <= settled)
-    return stored.join(earliest, "device_id").where(is_open).drop("_earliest")
+    return stored.join(earliest, (F.col("device_id") == F.col("_device")) & is_open, "left_semi")
 
 
 def _findings(orders: Timeline, polls: Timeline, statuses: Timeline) -> DataFrame:
     """Add the struct ``found``: the report's values as far as these log rows tell."""
-    probe = Probe(orders.derive(asof_join(orders, statuses, into="_status")), polls)
-    totals = probe.totals(F.lit(1), REPORT_WINDOWS)
-    before, after = probe.nearest_times()
-    found = F.struct(
-        *[total.alias(total_column(name)) for name, total in totals.items()],
-        before.alias(POLL_BEFORE),
-        after.alias(POLL_AFTER),
-        F.col("_status.creation_time").alias(STATUS_TIME),
-        label_nulls(F.col("_status.status"), UNKNOWN).alias(STATUS),
-        F.col("_status.seq").alias("status_seq"),
-    )
-    return probe.attach({"found": found}).drop("_status")
+    probe = Probe(orders, polls)
+    status_row = probe.state_in(statuses)
+    values = {
+        **dict(zip(TOTALS, probe.totals(F.lit(1), REPORT_WINDOWS).values())),
+        **nearest_columns(probe, status_row),
+        "status_seq": status_row["seq"],
+    }
+    return probe.attach({"found": F.struct(*[value.alias(name) for name, value in values.items()])})
 
 
 def report_late_log_upsert(

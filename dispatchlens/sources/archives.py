@@ -24,9 +24,16 @@ from pyspark.sql import functions as F
 
 from dispatchlens.operators.skew import shuffle_partitions
 from dispatchlens.sources.folders import list_files, locate
-from dispatchlens.sources.records import EXPORT_LAYOUTS, HEADER_LINE, CsvLayout, parse_csv
+from dispatchlens.sources.records import (
+    EXPORT_LAYOUTS,
+    HEADER_LINE,
+    NOT_UTF8,
+    CsvLayout,
+    parse_csv,
+    spread_chunks,
+)
 
-CHUNK_BYTES = 4 * 2**20
+CHUNK_BYTES = 2**20
 
 UNREADABLE = "unreadable"
 MISSING_MEMBER = "missing_member"
@@ -61,11 +68,10 @@ class _Contents:
 
 class _Chunk(NamedTuple):
     path: str
-    archive_problem: str | None = None
-    member: str | None = None
-    header: str | None = None
-    is_utf8: bool = False
-    first_line: int = 0
+    file_name: str | None
+    problem: str | None
+    header: str = ""
+    first_line: int = HEADER_LINE
     text: str = ""
 
 
@@ -113,8 +119,8 @@ def read_archives(
 ) -> DataFrame:
     """The chunks of ``members`` in the archive at each ``path``, for ``parse_csv``.
 
-    An archive that cannot be read to its end, or lacks a ``required`` member, gives no chunks but
-    rows with an ``archive_problem``, which ``archive_problems`` picks out.
+    An archive that cannot be read to its end, or lacks a ``required`` member, gives only empty
+    chunks that name the ``problem``.
     """
 
     def read_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -130,16 +136,10 @@ def read_archives(
             yield pd.DataFrame(pending)
 
     schema = (
-        "path string, archive_problem string, member string, header string, is_utf8 boolean, "
-        "first_line bigint, text string"
-    )
-    file_name = F.when(F.col("archive_problem").isNull(), F.substring_index("member", "/", -1))
-    return (
-        _spread(files)
-        .mapInPandas(read_all, schema)
-        .repartition("path", "first_line")
-        .withColumn("file_name", file_name)
+        "path string, file_name string, problem string, header string, first_line bigint, "
+        "text string"
     )
+    return spread_chunks(_spread(files).mapInPandas(read_all, schema))
 
 
 def scan_archives(
@@ -157,13 +157,6 @@ def scan_archives(
     return parse_csv(chunks, [layout], source).table(layout)
 
 
-def archive_problems(chunks: DataFrame) -> DataFrame:
-    """The incomplete archives among the rows of ``read_archives``, with each missing member."""
-    return chunks.where(F.col("archive_problem").isNotNull()).select(
-        "path", F.col("archive_problem").alias("problem"), F.col("member").alias("detail")
-    )
-
-
 def _spread(files: DataFrame) -> DataFrame:
     """A path is tiny but stands for much work, so Spark must not merge these partitions."""
     return files.select("path").repartition(shuffle_partitions(files.sparkSession), "path")
@@ -175,19 +168,23 @@ def _chunks(
     """Check an archive to its end, and only then go through it again for its text."""
     contents = _inspect(path, [*members, *required])
     if contents is None:
-        yield _Chunk(path, UNREADABLE)
+        yield _Chunk(path, None, UNREADABLE)
         return
-    absent = [name for name in required if name not in contents.members]
+    absent = [posixpath.basename(name) for name in required if name not in contents.members]
     if absent:
-        yield from (_Chunk(path, MISSING_MEMBER, name) for name in absent)
+        yield from (_Chunk(path, file_name, MISSING_MEMBER) for file_name in absent)
         return
     for position, (name, stream) in enumerate(_regular_files(path)):
-        member = contents.members.get(name)
-        if name in members and member.position == position:
-            line = HEADER_LINE
-            for block in _whole_lines(stream, chunk_bytes) if member.is_utf8 else [b""]:
-                yield _Chunk(path, None, name, member.header, member.is_utf8, line, block.decode())
-                line += block.count(b"\n")
+        member, file_name = contents.members.get(name), posixpath.basename(name)
+        if name not in members or member.position != position:
+            continue
+        if not member.is_utf8:
+            yield _Chunk(path, file_name, NOT_UTF8)
+            continue
+        line = HEADER_LINE
+        for block in _whole_lines(stream, chunk_bytes):
+            yield _Chunk(path, file_name, None, member.header, line, block.decode())
+            line += block.count(b"\n")
 
 
 def _inspect(path: str, members: Sequence[str]) -> _Contents | None:

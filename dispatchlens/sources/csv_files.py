@@ -1,17 +1,25 @@
-"""Reading folders of CSV exports as chunks, for ``parse_csv``."""
+"""Reading CSV exports as chunks for ``parse_csv``, from folders or from a table of whole files."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dispatchlens.sources.folders import list_files
-from dispatchlens.sources.records import EXPORT_LAYOUTS, HEADER_LINE, CsvLayout
+from dispatchlens.sources.records import (
+    EXPORT_LAYOUTS,
+    HEADER_LINE,
+    NOT_UTF8,
+    CsvLayout,
+    parse_csv,
+    spread_chunks,
+)
 from dispatchlens.storage.scratch import materialize
 
 WHOLE_FILE_BYTES = 16 * 2**20
+CHUNK_LINES = 2_000
 
 
 def read_csv_folder(
@@ -34,12 +42,12 @@ def read_csv_folder(
 
     files = reader().format("binaryFile").load(folder)
     is_small = F.col("length") <= whole_file_bytes
-    whole = files.where(is_small).select("path", "content")
+    whole = files.where(is_small).select("path", F.col("content").cast("string").alias("text"))
     if include_empty:
         empty = list_files(spark, folder).where(F.col("size") == 0)
-        whole = whole.unionByName(empty.select("path", F.lit(b"").alias("content")))
-    chunks = _whole_files(whole)
-    if not files.where(~is_small).isEmpty():
+        whole = whole.union(empty.select("path", F.lit("")))
+    chunks = _with_headers(whole).withColumn("first_line", F.lit(HEADER_LINE).cast("bigint"))
+    if files.where(~is_small).count():
         lines = reader().text(folder, lineSep="\n")
         large = lines.where(F.col("_metadata.file_size") > whole_file_bytes)
         chunks = chunks.unionByName(_numbered_lines(large))
@@ -47,15 +55,41 @@ def read_csv_folder(
     return chunks.where(F.col("file_name").isin(names))
 
 
-def _whole_files(files: DataFrame) -> DataFrame:
-    text = F.col("content").cast("string")
-    return files.select(
-        "path",
-        F.make_valid_utf8(F.substring_index(text, "\n", 1)).alias("header"),
-        F.is_valid_utf8(text).alias("is_utf8"),
-        F.lit(HEADER_LINE).cast("bigint").alias("first_line"),
-        text.alias("text"),
+def scan_csv_files(
+    spark: SparkSession, folder: str, layout: CsvLayout, *, source: Column | None = None
+) -> DataFrame:
+    """The good records, typed by ``layout``, of all files of its name under ``folder``."""
+    chunks = read_csv_folder(spark, folder, [layout], include_empty=False)
+    return parse_csv(chunks, [layout], source).table(layout)
+
+
+def read_csv_texts(files: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """The chunks of files that are stored as rows with a ``path``, ``file_name`` and ``text``.
+
+    A file is cut every ``chunk_lines`` lines, so a large one is parsed by many tasks.
+    """
+    blocks = F.regexp_extract_all("text", F.lit(rf"(?:[^\n]*+\n?){{1,{chunk_lines}}}+"), 0)
+    chunks = (
+        _with_headers(files.fillna("", ["text"]))
+        .select("*", F.posexplode(blocks).alias("_block", "_text"))
+        .withColumn("first_line", HEADER_LINE + F.col("_block").cast("bigint") * chunk_lines)
+        .drop("text", "_block")
+        .withColumnRenamed("_text", "text")
     )
+    return spread_chunks(chunks)
+
+
+def _with_headers(files: DataFrame) -> DataFrame:
+    return files.withColumns(
+        {
+            "header": F.make_valid_utf8(F.substring_index("text", "\n", 1)),
+            "problem": _unless(F.is_valid_utf8("text"), NOT_UTF8),
+        }
+    )
+
+
+def _unless(condition: Column, problem: str) -> Column:
+    return F.when(~condition, problem)
 
 
 def _numbered_lines(lines: DataFrame) -> DataFrame:
@@ -90,9 +124,9 @@ def _numbered_lines(lines: DataFrame) -> DataFrame:
         "path",
         "split",
         "header",
-        F.every("is_utf8").over(in_file).alias("is_utf8"),
+        _unless(F.every("is_utf8").over(in_file), NOT_UTF8).alias("problem"),
         (HEADER_LINE + earlier_lines - F.col("first_id")).alias("shift"),
     )
     return lines.join(splits, ["path", "split"]).select(
-        "path", "header", "is_utf8", (F.col("id") + F.col("shift")).alias("first_line"), "text"
+        "path", "header", "problem", (F.col("id") + F.col("shift")).alias("first_line"), "text"
     )

@@ -32,7 +32,10 @@ def write_csv(rows: DataFrame, folder: str, *, single_file: bool = False) -> Dat
 def read_written_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read the output of ``write_csv``, whose column names may differ only in case."""
     by_position = StructType(
-        [StructField(f"_{index}", column.dataType) for index, column in enumerate(schema)]
+        [
+            StructField(f"_{index}", column.dataType, metadata=column.metadata)
+            for index, column in enumerate(schema)
+        ]
     )
     # Naming a null token that never occurs leaves only the unquoted empty field to mean null.
     reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _ENTRY = pa.schema([("path", pa.string()), ("size", pa.int64())])
-_ENTRY_DDL = "path string, size bigint"
 
 # Landed files are spread over this many subfolders at least, so they can be listed in parallel.
 MIN_SHARDS = 40
@@ -44,10 +43,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     Like Spark's file sources this skips names that start with a dot or an underscore. Unlike them
     it includes empty files, which is what a failed upload usually leaves behind.
     """
-    folder = qualified(spark, folder)
-
-    def top_level(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.RecordBatch.from_pylist(_entries(folder, recursive=False), _ENTRY)
+    top_level = pa.Table.from_pylist(_entries(qualified(spark, folder), recursive=False), _ENTRY)
 
     def files_below(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -55,13 +51,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
             for subfolder in batch.filter(batch["size"].is_null())["path"].to_pylist():
                 yield pa.RecordBatch.from_pylist(_entries(subfolder, recursive=True), _ENTRY)
 
-    return (
-        spark.range(1, numPartitions=1)
-        .mapInArrow(top_level, _ENTRY_DDL)
-        .repartition(spark.sparkContext.defaultParallelism, "path")
-        .mapInArrow(files_below, _ENTRY_DDL)
-        .where(F.col("size").isNotNull())
-    )
+    entries = spark.createDataFrame(top_level)
+    return entries.mapInArrow(files_below, entries.schema).where(F.col("size").isNotNull())
 
 
 def _entries(path: str, recursive: bool) -> list[dict]:

@@ -1,13 +1,14 @@
 """Turning the text of CSV exports into typed records, with a verdict on every file and line.
 
-Readers of folders and of archives both deliver *chunks*: rows with some whole lines of a file as
-``text``, the number of their ``first_line``, and the file's ``path``, ``file_name``, ``header``
-line and whether it ``is_utf8``. A chunk can be parsed on its own, anywhere.
+Readers of folders, tables and archives all deliver *chunks*: rows with some whole lines of a file
+as ``text``, the number of their ``first_line``, the file's ``path``, ``file_name`` and ``header``
+line, and any ``problem`` that kept the reader from the file. A chunk can be parsed anywhere.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,11 +22,22 @@ from dispatchlens.functions.csv_fields import (
     typed_value,
     without_line_ending,
 )
+from dispatchlens.operators.skew import shuffle_partitions
 from dispatchlens.sources.tables import TIME
 from dispatchlens.storage.scratch import materialize
 
 HEADER_LINE = 1
 
+NOT_UTF8 = "not_utf8"
+MISSING_COLUMN = "missing_column"
+PROBLEM_COLUMNS = {
+    "path": "string",
+    "file_name": "string",
+    "line_no": "bigint",
+    "problem": "string",
+    "detail": "string",
+}
+
 
 @dataclass(frozen=True)
 class CsvLayout:
@@ -100,15 +112,22 @@ class CsvLines:
         return self.records().where(good).select(*map(named, columns))
 
     def problems(self) -> DataFrame:
-        """Every unusable file and bad record, by name."""
-        return self.rows.where(F.col("problem").isNotNull()).select(
-            "path", "file_name", "line_no", "problem", "detail"
-        )
+        """Every incomplete archive, unusable file and bad record, by name."""
+        return self.rows.where(F.col("problem").isNotNull()).select(*PROBLEM_COLUMNS)
 
     def stored(self) -> CsvLines:
         """The same lines without their raw fields, parsed once for jobs that read them often."""
         return CsvLines(materialize(self.rows.drop("names", "fields"), "csv-lines"))
 
+    @contextmanager
+    def cached(self) -> Iterator[CsvLines]:
+        """Like ``stored``, but only for a while and leaving no files, which suits a stream."""
+        rows = self.rows.drop("names", "fields").persist()
+        try:
+            yield CsvLines(rows)
+        finally:
+            rows.unpersist()
+
 
 def by_layout(layouts: Sequence[CsvLayout], value: Callable[[CsvLayout], Column]) -> Column:
     """A value that depends on which of ``layouts`` the row's ``file_name`` belongs to."""
@@ -121,6 +140,11 @@ def missing_columns(names: Column, layout: CsvLayout) -> Column:
     return F.array_except(F.lit(list(layout.columns)), names)
 
 
+def spread_chunks(chunks: DataFrame) -> DataFrame:
+    """Deal chunks out to all tasks. Parsing costs far more than their size tells Spark."""
+    return chunks.repartition(shuffle_partitions(chunks.sparkSession), "path", "first_line")
+
+
 def parse_csv(
     chunks: DataFrame,
     layouts: Sequence[CsvLayout] = EXPORT_LAYOUTS,
@@ -152,14 +176,15 @@ def _read_headers(chunks: DataFrame, layouts: Sequence[CsvLayout], columns: list
         return F.array_except(names, F.lit(["", *layout.columns]))
 
     keeping = [layout for layout in layouts if layout.keeps_other_columns]
-    problem = F.when(~F.col("is_utf8"), "not_utf8").when(F.size(missing) > 0, "missing_column")
+    was_read = F.isnull("problem")
+    lacks_columns = was_read & (F.size(missing) > 0)
     return (
-        chunks.where(F.col("file_name").isin([layout.file_name for layout in layouts]))
+        chunks.where(F.col("file_name").isin([layout.file_name for layout in layouts]) | ~was_read)
         .withColumn("names", header_names(F.col("header")))
         .withColumns(
             {
-                "_file_problem": problem,
-                "_missing": F.nullif(F.array_join(missing, ","), F.lit("")),
+                "_file_problem": F.coalesce("problem", F.when(lacks_columns, MISSING_COLUMN)),
+                "_missing": F.when(lacks_columns, F.array_join(missing, ",")),
                 "_indexes": F.array(*map(index_of, columns)),
                 "_other_names": by_layout(keeping, other_names).cast("array<string>"),
             }

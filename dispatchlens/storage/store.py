@@ -13,11 +13,13 @@ import posixpath
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dispatchlens.concurrency import side_by_side
 from dispatchlens.operators.joins import filter_by_keys
 from dispatchlens.sources.folders import locate, qualified, write_whole_file
 from dispatchlens.sources.tables import ddl
@@ -96,17 +98,21 @@ class Store:
 
         With ``removed``, each row takes its key out of the table instead.
         """
-        columns = [F.col(name).cast(kind) for name, kind in table.columns.items()]
+        columns = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()]
         if table.key:
-            columns.append(F.lit(removed).alias(_REMOVED))
+            columns.append(f"{removed} AS {_REMOVED}")
         if table.dated_by:
-            columns.append(F.col(table.dated_by).cast("date").alias(_DATE))
+            columns.append(f"CAST({table.dated_by} AS date) AS {_DATE}")
         parts = self._parts(table)
-        parts.append(self._write_part(table, rows.select(*columns), batches=1))
+        parts.append(self._write_part(table, rows.selectExpr(*columns), batches=1))
         written = self._scan(table, parts[-1:]).select(*table.columns)
         self._merge_equal_parts(table)
         return written
 
+    def write_all(self, *changes: tuple[Table, DataFrame]) -> list[DataFrame]:
+        """``write`` to several different tables at the same time."""
+        return side_by_side(self.spark, *[partial(self.write, *change) for change in changes])
+
     def unused_folders(self) -> list[str]:
         """Folders that merges and stopped batches left behind, for a retention job to expire."""
         unused = []

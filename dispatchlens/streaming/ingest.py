@@ -2,20 +2,14 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dispatchlens.functions.columns import stack
 from dispatchlens.functions.time import date_label
-from dispatchlens.sources.archives import (
-    UNREADABLE,
-    archive_digests,
-    archive_problems,
-    read_archives,
-)
+from dispatchlens.sources.archives import UNREADABLE, archive_digests, read_archives
 from dispatchlens.sources.folders import land_uploads, list_files
-from dispatchlens.sources.records import EXPORT_LAYOUTS, parse_csv
+from dispatchlens.sources.records import EXPORT_LAYOUTS, PROBLEM_COLUMNS, parse_csv
 from dispatchlens.sources.tables import Tables
 from dispatchlens.storage.scratch import scratch_path
 from dispatchlens.storage.store import Table
@@ -24,7 +18,7 @@ from dispatchlens.streaming.job import StreamJob
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 UPLOADS = Table("uploads", {"path": "string", "digest": "string"})
-SET_ASIDE = Table("set_aside", {"path": "string", "problem": "string", "detail": "string"})
+SET_ASIDE = Table("set_aside", PROBLEM_COLUMNS)
 RECORD_TABLES = [
     Table(layout.table_name, {"source": "string", "line_no": "bigint", **layout.columns})
     for layout in EXPORT_LAYOUTS
@@ -34,8 +28,8 @@ RECORD_TABLES = [
 class ArchiveIngest(StreamJob):
     """Appends the good records of each archive that appears anywhere under the inbox.
 
-    Bytes that were seen before are skipped, whatever their name. Incomplete archives are listed in
-    a side table.
+    Bytes that were seen before are skipped, whatever their name. Incomplete archives, unusable
+    files and bad records are listed in a side table.
     """
 
     def stream(self) -> DataFrame:
@@ -47,14 +41,11 @@ class ArchiveIngest(StreamJob):
         seen = store.read(UPLOADS)
         uploads = store.write(UPLOADS, archive_digests(batch))
         firsts = uploads.groupBy("digest").agg(F.min("path").alias("path"))
-        chunks = read_archives(firsts.join(seen, "digest", "left_anti")).persist()
-        try:
-            for layout, table in zip(EXPORT_LAYOUTS, RECORD_TABLES):
-                store.write(table, parse_csv(chunks, [layout]).table(layout))
-            problems = archive_problems(chunks).unionByName(self._new_empty_files(), True)
-            store.write(SET_ASIDE, problems)
-        finally:
-            chunks.unpersist()
+        chunks = read_archives(firsts.join(seen, "digest", "left_anti"))
+        with parse_csv(chunks).cached() as lines:
+            records = zip(RECORD_TABLES, map(lines.table, EXPORT_LAYOUTS))
+            problems = stack([lines.problems(), self._new_empty_files()])
+            store.write_all(*records, (SET_ASIDE, problems))
 
     def _new_empty_files(self) -> DataFrame:
         """Spark's file source passes over empty files, so they are looked for separately."""
@@ -73,7 +64,7 @@ class ArchiveIngest(StreamJob):
             for layout, table in zip(EXPORT_LAYOUTS, RECORD_TABLES)
         ]
         return (
-            reduce(DataFrame.union, records)
+            stack(records)
             .groupBy("table_name", "record_date")
             .agg(F.count("*").alias("records"), F.count_distinct("device_id").alias("devices"))
         )

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from functools import reduce
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dispatchlens.concurrency import side_by_side
+from dispatchlens.functions.columns import stack
 from dispatchlens.plans.deliveries import DELIVERY_CUTOFF, split_deliveries
 from dispatchlens.sources.tables import ORDER_COLUMNS, POLL_COLUMNS, STATUS_COLUMNS, Tables, ddl
 from dispatchlens.storage.scratch import scratch_path
@@ -40,14 +42,13 @@ class StreamJob(ABC):
 
     def stream(self) -> DataFrame:
         """The rows of all the job's feeds, told apart by the column ``feed``."""
-        streams = [
+        return stack(
             self.spark.readStream.options(**self._read_options)
             .schema(ddl(FEEDS[feed]))
             .parquet(f"{self.inbox}/{feed}")
             .withColumn("feed", F.lit(feed))
             for feed in self.feeds
-        ]
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
+        )
 
     @abstractmethod
     def merge(self, batch: DataFrame) -> None:
@@ -85,7 +86,10 @@ def replay(
     inbox, folder = (scratch_path(tables.spark, name) for name in ("inbox", "stream"))
     deliveries = [split_deliveries(getattr(tables, feed), cutoff) for feed in job_type.feeds]
     for delivery in zip(*deliveries):
-        for feed, rows in zip(job_type.feeds, delivery):
-            rows.write.mode("append").parquet(f"{inbox}/{feed}")
+        writes = [
+            partial(rows.write.parquet, f"{inbox}/{feed}", mode="append")
+            for feed, rows in zip(job_type.feeds, delivery)
+        ]
+        side_by_side(tables.spark, *writes)
         job_type(tables.spark, inbox, folder, **options).catch_up()
     return job_type(tables.spark, inbox, folder, **options).result()

@@ -11,6 +11,7 @@ from dispatchlens.operators.probe import Probe
 from dispatchlens.operators.timeline import Timeline
 from dispatchlens.plans.reports.connectivity import Dataset
 from dispatchlens.plans.reports.stored import (
+    ORDERS,
     POLL_TIMES,
     REACH,
     TOTALS,
@@ -24,7 +25,6 @@ from dispatchlens.streaming.job import StreamJob, feed_rows, replay
 
 ALLOWED_LATENESS = 10 * MINUTE
 
-ORDERS = Table("orders", ORDER_COLUMNS)
 LATE_POLLS = Table("late_polls", POLL_COLUMNS)
 ORDER_COUNTS = Table(
     "order_counts",
@@ -40,8 +40,7 @@ class OrderReport(StreamJob):
     feeds = ("orders", "polls", "statuses")
 
     def merge(self, batch: DataFrame) -> None:
-        orders, polls, statuses = (feed_rows(batch, feed) for feed in self.feeds)
-        StoredReport(self.store).merge(Dataset(self.store.write(ORDERS, orders), polls, statuses))
+        StoredReport(self.store).merge(Dataset(*[feed_rows(batch, feed) for feed in self.feeds]))
 
     def result(self) -> DataFrame:
         return StoredReport(self.store).read().drop("merge_action")
@@ -59,9 +58,12 @@ class OrderPollCounts(StreamJob):
     def merge(self, batch: DataFrame) -> None:
         store, polls = self.store, feed_rows(batch, "polls")
         is_late = F.col("received_time") > F.col("creation_time") + duration(ALLOWED_LATENESS)
-        store.write(LATE_POLLS, polls.where(is_late))
-        polls = store.write(POLL_TIMES, log_timeline(polls).placed().rows.where(~is_late))
-        changes = self._count_for_new(store.write(ORDERS, feed_rows(batch, "orders")))
+        orders, polls, _ = store.write_all(
+            (ORDERS, feed_rows(batch, "orders")),
+            (POLL_TIMES, log_timeline(polls).placed().rows.where(~is_late)),
+            (LATE_POLLS, polls.where(is_late)),
+        )
+        changes = self._count_for_new(orders)
         if store.has_rows(ORDER_COUNTS):
             changes = changes.unionByName(self._add_to_stored(polls))
         store.write(ORDER_COUNTS, changes)

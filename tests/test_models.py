@@ -138,10 +138,12 @@ def test_polls_to_recovery(spark, odd_dir):
     assert_same_rows(polls_to_recovery(spark, odd_dir), recovery_by_brute_force(50))
 
 
-def test_large_recovery_chains_are_iterated_by_joins(odd, split_hot_keys):
+def test_large_recovery_chains_are_iterated_by_joins(odd):
     transitions = materialize(error_transitions(odd.polls, odd.devices), "transitions")
-    assert transitions.groupBy("provider").count().where("count >= 150").count() > 0
-    assert_same_rows(expected_polls(transitions, horizon=12), recovery_by_brute_force(12))
+    sizes = [size for _, size in transitions.groupBy("provider").count().collect()]
+    assert min(sizes) <= 150 < max(sizes)
+    expected = expected_polls(transitions, horizon=12, rows_per_task=150)
+    assert_same_rows(expected, recovery_by_brute_force(12))
 
 
 def test_link_states_are_recovered_on_unseen_devices(spark, tmp_path):

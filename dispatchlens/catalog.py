@@ -18,8 +18,8 @@ from dispatchlens.models import (
 from dispatchlens.plans.estimates import distributions, summaries
 from dispatchlens.plans.exports import archives, loading, reporting
 from dispatchlens.plans.fleet import activity, areas, errors, polling, uptime
-from dispatchlens.plans.orders import counts, drilldown, nearest, pickup, status
-from dispatchlens.plans.quality import arrivals, cleanup, poll_log, profiles
+from dispatchlens.plans.orders import causes, counts, drilldown, nearest, pickup, status
+from dispatchlens.plans.quality import arrivals, cleanup, poll_log, profiles, settling
 from dispatchlens.plans.reports import backfill, connectivity, custom_windows, discovery, stored
 from dispatchlens.streaming import alerts, devices, ingest, orders, polls
 from dispatchlens.streaming.job import StreamJob
@@ -44,6 +44,8 @@ _JOBS = (
     profiles.input_quality_profile,
     profiles.device_coverage,
     arrivals.late_arrival_profile,
+    arrivals.device_clock_health,
+    settling.report_settling_curve,
     arrivals.status_arrival_delays,
     arrivals.delayed_log_rows,
     arrivals.fast_clock_rows,
@@ -74,6 +76,7 @@ _JOBS = (
     pickup.worst_devices_daily,
     pickup.pickup_delay_percentiles,
     pickup.dispatch_health_cube,
+    causes.missed_order_causes,
     activity.polls_per_device,
     activity.polls_per_device_and_code,
     activity.device_scorecard,

@@ -28,6 +28,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A fault in the input ends it with a one-line message."""
     parser = _parser()
     options = parser.parse_args(arguments)
+    if options.run is _jobs:
+        return _jobs()
     if options.run is _stream and STREAMS[options.name] is ProviderHealth and not options.devices:
         parser.error(f"{options.name} needs --devices")
     try:
@@ -36,6 +38,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
+def _jobs() -> None:
+    """List the batch and streaming jobs, each with what it does."""
+    for command, jobs in (("run", JOBS), ("stream", STREAMS)):
+        for name, job in jobs.items():
+            print(f"{command} {name}\n    {job.__doc__.splitlines()[0].replace('``', '')}")
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the connectivity report, and a list of the input it had to leave out, as CSV."""
     report_from = report_from_csv_files if options.unpacked else report_from_archives
@@ -83,6 +92,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run)
         return sub
 
+    commands.add_parser("jobs", help=_jobs.__doc__).set_defaults(run=_jobs)
     report = command(_report)
     report.add_argument("--unpacked", action="store_true", help="read CSV files, not archives")
     report.add_argument("--fixed-columns", action="store_true", help="only the default codes")

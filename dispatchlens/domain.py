@@ -22,6 +22,7 @@ BEFORE = TimeWindow("3minbefore", -3 * MINUTE, 0)
 AFTER = TimeWindow("3minafter", 0, 3 * MINUTE)
 HOUR_BEFORE = TimeWindow("OneHourBefore", -HOUR, 0)
 REPORT_WINDOWS = (BEFORE, AFTER, HOUR_BEFORE)
+REPORT_REACH = TimeWindow.covering(REPORT_WINDOWS)
 
 # The same periods under the names that the analyses use in their columns.
 ANALYSIS_WINDOWS = (
@@ -46,6 +47,16 @@ def poll_failed() -> Column:
     return F.col("error_code").isNotNull()
 
 
+def trouble_kinds() -> dict[str, Column]:
+    """The kinds of trouble that a poll's status code can show, by name."""
+    status = F.col("status_code")
+    return {
+        "no_response": status == 0,
+        "client_error": status.between(400, 499),
+        "server_error": status.between(500, 599),
+    }
+
+
 def error_label() -> Column:
     """A poll's error code exactly as logged, or ``WITHOUT_ERR``."""
     return label_nulls(F.col("error_code"), WITHOUT_ERR)

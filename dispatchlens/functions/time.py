@@ -13,6 +13,7 @@ from typing import Literal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MICROSECOND = 1e-6
 SECOND = 1
 MINUTE = 60
 HOUR = 3_600
@@ -66,9 +67,20 @@ def exact_seconds(interval: Column) -> Column:
     return interval.cast("decimal(18,6)")
 
 
+def length_in(interval: Column, unit: int = SECOND) -> Column:
+    """The length of an interval as a signed fractional number of ``unit``."""
+    seconds = exact_seconds(interval).cast("double")
+    return seconds if unit == SECOND else seconds / unit
+
+
 def time_offset(event_time: Column, anchor_time: Column, unit: int = SECOND) -> Column:
     """Event time minus anchor time, as a signed fractional number of ``unit``."""
-    return exact_seconds(event_time - anchor_time).cast("double") / unit
+    return length_in(event_time - anchor_time, unit)
+
+
+def since_epoch(time: Column) -> Column:
+    """A time as an interval. Spark subtracts those without a calendar, and so far faster."""
+    return time - moment("1970-01-01")
 
 
 def period_start(time: Column | str, seconds: int) -> Column:

@@ -16,7 +16,7 @@ from dispatchlens.domain import (
 )
 from dispatchlens.functions.time import HOUR, MINUTE, TimeWindow, time_offset
 from dispatchlens.operators.probe import JUST_BEFORE, Probe
-from dispatchlens.operators.sweep import Next, Previous
+from dispatchlens.operators.sweep import MaxBefore, NextTime
 
 # Models learn from what happened before this time, and are judged on what came after it.
 TRAINING_CUTOFF = "2024-03-11 00:00:00"
@@ -47,8 +47,8 @@ def poll_context(
     columns = {}
     for kind, condition in kinds.items():
         time = F.when(condition, F.col("creation_time"))
-        columns[f"since_{kind}"] = time_offset(now, probe.read(Previous(time)))
-        columns[f"until_{kind}"] = time_offset(probe.read(Next(time), JUST_BEFORE), now)
+        columns[f"since_{kind}"] = time_offset(now, probe.read(MaxBefore(time)))
+        columns[f"until_{kind}"] = time_offset(probe.read(NextTime(time), JUST_BEFORE), now)
         for window, total in probe.totals(condition, windows).items():
             columns[f"{kind}_{window}"] = total
     return columns

@@ -16,10 +16,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispatchlens.domain import log_timeline, order_timeline, poll_failed
+from dispatchlens.domain import log_timeline, order_timeline, poll_failed, trouble_kinds
 from dispatchlens.functions.time import MINUTE, duration
 from dispatchlens.operators.probe import Probe
-from dispatchlens.operators.sweep import Previous, SumBefore
+from dispatchlens.operators.sweep import MaxBefore, SumBefore
 from dispatchlens.sources.tables import Tables
 from dispatchlens.storage.scratch import materialize
 
@@ -60,17 +60,17 @@ FIRST_GUESS = LinkModel(
 
 def outcome_pieces(polls: DataFrame) -> DataFrame:
     """Per device and ``piece`` number, the packed ``outcomes`` of up to ``PIECE_POLLS`` polls."""
-    time, status = F.col("creation_time"), F.col("status_code")
+    time, trouble = F.col("creation_time"), trouble_kinds()
     after_gap = time > F.col("previous_time") + duration(MISSED_POLL_AFTER)
     outcome = (
         F.when(~poll_failed(), F.when(after_gap, SUCCESS_AFTER_GAP).otherwise(SUCCESS))
-        .when(status == 0, NO_RESPONSE)
-        .when(status.between(400, 499), REFUSED)
-        .when(status.between(500, 599), SERVER_ERROR)
+        .when(trouble["no_response"], NO_RESPONSE)
+        .when(trouble["client_error"], REFUSED)
+        .when(trouble["server_error"], SERVER_ERROR)
         .otherwise(OTHER_ERROR)
     )
     sweep = log_timeline(polls).placed().sweep()
-    numbered = sweep.fold(previous_time=Previous(time), earlier_polls=SumBefore(F.lit(1))).rows
+    numbered = sweep.fold(previous_time=MaxBefore(time), earlier_polls=SumBefore(F.lit(1))).rows
     return numbered.groupBy("device_id", _piece().alias("piece")).agg(
         F.bit_or(outcome * _place_value()).alias("outcomes")
     )
@@ -172,7 +172,7 @@ def label_orders(
     located = probe.attach(
         {
             "earlier_polls": probe.read(SumBefore(F.lit(1))),
-            "last_poll_time": probe.read(Previous(F.col("creation_time"))),
+            "last_poll_time": probe.read(MaxBefore(F.col("creation_time"))),
         }
     ).withColumn("piece", _piece())
     pieces_before = pieces.select(

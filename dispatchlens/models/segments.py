@@ -7,15 +7,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dispatchlens.domain import trouble_kinds
 from dispatchlens.sources.tables import Tables
 from dispatchlens.storage.scratch import materialize
 
-# The status codes, from and to, that count towards each share of a device's polls.
-TROUBLE = {
-    "no_response_share": (0, 0),
-    "client_error_share": (400, 499),
-    "server_error_share": (500, 599),
-}
+SHARES = ("no_response_share", "client_error_share", "server_error_share")
 SEED = 7
 
 
@@ -23,21 +19,21 @@ def device_segments(spark: SparkSession, data_dir: str, segments: int = 4) -> Da
     """Each device's shares of trouble, its k-means ``segment`` and its distance to that mean."""
     polls = Tables(spark, data_dir).polls.where(F.col("device_id").isNotNull())
     shares = [
-        (F.count_if(F.col("status_code").between(*codes)) / F.count("*")).alias(name)
-        for name, codes in TROUBLE.items()
+        (F.count_if(shown) / F.count("*")).alias(f"{kind}_share")
+        for kind, shown in trouble_kinds().items()
     ]
     points = materialize(polls.groupBy("device_id").agg(*shares), "trouble-shares")
     assigned = _assign_segments(points, segments)
-    means = assigned.groupBy("segment").agg(*[F.avg(n).alias(f"mean_{n}") for n in TROUBLE])
-    distance = F.sqrt(sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in TROUBLE))
+    means = assigned.groupBy("segment").agg(*[F.avg(n).alias(f"mean_{n}") for n in SHARES])
+    distance = F.sqrt(sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in SHARES))
     return assigned.join(F.broadcast(means), "segment").select(
-        "device_id", *TROUBLE, "segment", distance.alias("distance")
+        "device_id", *SHARES, "segment", distance.alias("distance")
     )
 
 
 def _assign_segments(points: DataFrame, segments: int) -> DataFrame:
     if points.isEmpty():
         return points.withColumn("segment", F.lit(0))
-    vectors = points.withColumn("features", array_to_vector(F.array(*TROUBLE)))
+    vectors = points.withColumn("features", array_to_vector(F.array(*SHARES)))
     clustering = KMeans(k=segments, predictionCol="segment", seed=SEED, maxIter=100, tol=1e-4)
     return clustering.fit(vectors).transform(vectors)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dispatchlens.functions.time import exact_seconds, moment
+from dispatchlens.functions.time import exact_seconds, since_epoch
 from dispatchlens.operators.probe import JUST_BEFORE, Probe
 from dispatchlens.operators.ranking import top_rows
 from dispatchlens.operators.sweep import SumAfter
@@ -36,7 +36,7 @@ def throttle(
     ``suppressed`` counts the rows between a firing and the next.
     """
     log, quiet = log.placed(), quiet_seconds * _MICROS
-    micros = exact_seconds(F.col(log.time) - moment("1970-01-01")) * _MICROS
+    micros = exact_seconds(since_epoch(F.col(log.time))) * _MICROS
     instants = (
         log.rows.groupBy(log.key, log.time)
         .agg(F.min(log.seq).alias(log.seq))

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dispatchlens.functions.time import TimeWindow, duration, period_start
+from dispatchlens.functions.time import TimeWindow, duration, period_start, since_epoch
 from dispatchlens.operators.joins import balanced_join, same_keys
 from dispatchlens.operators.probe import ANCHOR, EDGE, Edge, Probe, window_edges
 from dispatchlens.operators.sweep import SumBefore
@@ -24,17 +24,22 @@ def interval_join(
 
     The join is on key and time bucket. Buckets are as long as the window, so an anchor looks into
     at most two, and an event lies in one, so no pair arises twice. The result has the anchors'
-    columns and the events' other than the key; their names must differ.
+    columns, the events' other than the key, whose names must differ, and the interval ``offset``.
     """
+    anchor_rows = _in_touched_buckets(anchors.placed(null_safe), window)
+    event_rows = _in_own_bucket(events.placed(null_safe), window)
     pairs = balanced_join(
-        _in_touched_buckets(anchors.placed(null_safe), window),
-        _in_own_bucket(events.placed(null_safe), window),
+        anchor_rows.withColumn("_anchor_at", since_epoch(F.col(anchors.time))),
+        event_rows.withColumn("_event_at", since_epoch(F.col(events.time))),
         [anchors.key, "_bucket"],
         _EVENT_PLACE,
         null_safe=null_safe,
     )
-    inside = window.holds(F.col(events.time), F.col(anchors.time))
-    return pairs.where(inside).drop("_bucket", *_EVENT_PLACE)
+    return (
+        pairs.withColumn("offset", F.col("_event_at") - F.col("_anchor_at"))
+        .where(F.col("offset").between(duration(window.start), duration(window.end)))
+        .drop("_bucket", "_anchor_at", "_event_at", *_EVENT_PLACE)
+    )
 
 
 def _bucket_seconds(window: TimeWindow) -> int:

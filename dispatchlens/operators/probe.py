@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from dispatchlens.functions.columns import quoted, stack
 from dispatchlens.functions.time import TimeWindow, duration_sql
 from dispatchlens.operators.skew import find_hot_keys, shuffle_partitions
-from dispatchlens.operators.sweep import Fold, Next, Previous, SumBefore, Sweep
+from dispatchlens.operators.sweep import Fold, MaxBefore, NextTime, Previous, SumBefore, Sweep
 from dispatchlens.operators.timeline import Timeline
 
 ANCHOR = "_anchor"
@@ -113,7 +113,7 @@ class Probe:
     def nearest_times(self) -> tuple[Column, Column]:
         """The latest event time at or before the anchor, and the earliest at or after it."""
         time = F.col(self._events.time)
-        before, later = self.read(Previous(time)), self.read(Next(time))
+        before, later = self.read(MaxBefore(time)), self.read(NextTime(time))
         return before, F.when(before == F.col(self._anchors.time), before).otherwise(later)
 
     def state_in(self, log: Timeline) -> Column:
@@ -149,7 +149,7 @@ class Probe:
         on_event, time = is_event(), self._events.time
         folds = {
             **{name: replace(f, value=F.when(on_event, f.value)) for name, f in folds.items()},
-            **{name: Previous(F.col(name)) for name in self._state_logs},
+            **{name: Previous(F.col(name), sparse=True) for name in self._state_logs},
         }
         swept = self.interleave(edges).fold(**{f"_at_{name}": f for name, f in folds.items()})
         values = [

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dispatchlens.functions.time import duration
-from dispatchlens.operators.sweep import MaxBefore, Next, Previous, SumAfter
+from dispatchlens.operators.sweep import MaxBefore, Next, NextTime, Previous, SumAfter
 from dispatchlens.operators.timeline import Timeline
 
 
@@ -24,7 +24,7 @@ def state_intervals(log: Timeline, state: str) -> Timeline:
         .sweep_instants()
         .fold(_previous=Previous(current), _later_rows=SumAfter(F.lit(1)))
         .where(~F.col("_previous").eqNullSafe(current))
-        .fold(valid_to=Next(time), _next=Next(current), _rows_left_next=Next(rows_left))
+        .fold(valid_to=NextTime(time), _next=Next(current), _rows_left_next=Next(rows_left))
     )
     intervals = starts.rows.select(
         log.key,
@@ -67,7 +67,7 @@ def sessionize(log: Timeline, gap: float, *, end: str | None = None) -> DataFram
     sweep = (
         log.placed()
         .sweep()
-        .fold(_reached=MaxBefore(F.col(end or log.time)), next_time=Next(time))
+        .fold(_reached=MaxBefore(F.col(end or log.time)), next_time=NextTime(time))
         .fold(_started=Previous(own_start))
     )
     return sweep.rows.withColumns(

@@ -17,27 +17,24 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from dispatchlens.functions.columns import stack
 from dispatchlens.operators.joins import same_keys
-from dispatchlens.operators.skew import SAMPLE_SEED, HotKeys, KeyColumn, find_hot_keys, piece_rows
+from dispatchlens.operators.skew import HotKeys, KeyColumn, find_hot_keys
+from dispatchlens.operators.slices import SLICE, with_slices
 from dispatchlens.storage.scratch import materialize
 
-MAX_SLICES = 32_768
-SAMPLES_PER_SLICE = 20
-
-_POSITION = "_position"
-_SLICE = "_slice"
 _WHOLE = "_whole_table"
-_MICROSECOND_JSON = {
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-}
 
 
 @dataclass(frozen=True, eq=False)
 class Fold(ABC):
-    """A summary of ``value`` over the rows on one side of a row, nulls and the row itself aside."""
+    """A summary of ``value`` over the rows on one side of a row, nulls and the row itself aside.
+
+    ``sparse`` is a hint that the value is null in nearly all rows.
+    """
 
     value: Column
+    sparse: bool = False
     # The fold of no rows, as SQL.
     empty: ClassVar[str] = "NULL"
 
@@ -79,6 +76,13 @@ class Next(Fold):
         return F.min_by(value, F.when(value.isNotNull(), position))
 
 
+class NextTime(Next):
+    """``Next`` for a value that never falls along the order, which is cheaper to summarize."""
+
+    def summarize(self, value: Column, position: Column) -> Column:
+        return F.min(value)
+
+
 class MaxBefore(Fold):
     """The greatest earlier value."""
 
@@ -148,8 +152,10 @@ class Sweep:
         if hot is None:
             hot = find_hot_keys(KeyColumn(rows.select(keys[0])))
         if hot:
-            position = F.struct(F.xxhash64(*keys), *order, *([splitter] if splitter else []))
-            rows = _with_slices(rows, position, hot.holds(keys[0]), hot.rows)
+            position = [F.col(name) for name in (*order, splitter) if name]
+            if len(keys) > 1 or len(hot.hashes) > 1:
+                position.insert(0, F.xxhash64(*keys))
+            rows = with_slices(rows, position, hot.holds(keys[0]), hot.rows)
         return cls(rows, keys, order, hot)
 
     @classmethod
@@ -160,7 +166,7 @@ class Sweep:
     @property
     def rows(self) -> DataFrame:
         """The rows, with the folds added so far."""
-        return self._rows.drop(_SLICE, _WHOLE)
+        return self._rows.drop(SLICE, _WHOLE)
 
     def where(self, condition: Column) -> Sweep:
         """Keep some rows; later folds see only those."""
@@ -168,7 +174,7 @@ class Sweep:
 
     def fold(self, **folds: Fold) -> Sweep:
         """Add one column per fold."""
-        groups = [*self._keys, _SLICE] if self._hot else self._keys
+        groups = [*self._keys, SLICE] if self._hot else self._keys
         values = {name: fold.value for name, fold in folds.items()}
         rows = self._rows
         if not self._sorted:
@@ -193,51 +199,28 @@ class Sweep:
 
         A cut leaves at most two such slices, so this has at most ``2 * MAX_SLICES`` rows.
         """
-        position = F.struct(*self._order)
-        summaries = (
-            self._rows.where(self._hot.holds(self._keys[0]))
-            .groupBy(*self._keys, _SLICE)
-            .agg(*[f.summarize(f.value, position).alias(name) for name, f in folds.items()])
-        )
+        summaries = self._slice_summaries(folds)
         by_key = Window.partitionBy(*self._keys)
-        beyond = [f.over(name, by_key.orderBy(_SLICE)).alias(name) for name, f in folds.items()]
+        beyond = [f.over(name, by_key.orderBy(SLICE)).alias(name) for name, f in folds.items()]
         return (
-            summaries.select(*self._keys, _SLICE, *beyond, F.count("*").over(by_key).alias("_n"))
+            summaries.select(*self._keys, SLICE, *beyond, F.count("*").over(by_key).alias("_n"))
             .where(F.col("_n") > 1)
-            .select(F.struct(*self._keys, _SLICE, *folds).alias("_outside"))
+            .select(F.struct(*self._keys, SLICE, *folds).alias("_outside"))
         )
 
-
-def _sample_cuts(positions: DataFrame, row_count: int) -> list[str]:
-    """At most ``MAX_SLICES`` evenly spaced quantiles of about ``row_count`` positions, as JSON."""
-    slice_rows = max(piece_rows(positions.sparkSession), row_count / MAX_SLICES)
-    rate = min(1.0, SAMPLES_PER_SLICE / slice_rows)
-    stride = F.greatest(F.lit(int(slice_rows * rate)), F.ceil(F.size("sample") / MAX_SLICES))
-    cuts = F.filter("sample", lambda _, index: (index + 1) % stride == 0)
-    return (
-        positions.sample(rate, SAMPLE_SEED)
-        .limit(4 * SAMPLES_PER_SLICE * MAX_SLICES)
-        .agg(F.sort_array(F.collect_list(_POSITION)).alias("sample"))
-        .select(F.transform(cuts, lambda cut: F.to_json(cut, _MICROSECOND_JSON)))
-        .first()[0]
-    )
-
-
-def _with_slices(rows: DataFrame, position: Column, is_hot: Column, hot_rows: int) -> DataFrame:
-    """Number each hot row's slice by the cuts at or before its ``position``.
-
-    The binary search is unrolled into one projection per level of its tree. That keeps it in
-    generated code, which is many times faster than a higher-order function.
-    """
-    positions = rows.where(is_hot).select(position.alias(_POSITION))
-    cuts, cut_type, node = _sample_cuts(positions, hot_rows), positions.dtypes[0][1], F.col(_SLICE)
-    # Without this one cast to nullable fields, Spark would add one to every comparison.
-    rows = rows.withColumns(
-        {_POSITION: F.when(is_hot, position.cast(cut_type)), _SLICE: F.when(is_hot, 0)}
-    )
-    for height in reversed(range(len(cuts).bit_length())):
-        level = ",".join(cuts[2**height - 1 :: 2 ** (height + 1)])
-        cut = F.get(F.from_json(F.lit(f"[{level}]"), f"array<{cut_type}>"), node)
-        goes_right = F.when(cut <= F.col(_POSITION), 1).otherwise(0)
-        rows = rows.withColumn(_SLICE, F.shiftleft(node, 1).bitwiseOR(goes_right))
-    return rows.drop(_POSITION)
+    def _slice_summaries(self, folds: dict[str, Fold]) -> DataFrame:
+        """One row per slice of a hot key. Sparse folds are kept from slowing down the others."""
+        rows, groups = self._rows.where(self._hot.holds(self._keys[0])), [*self._keys, SLICE]
+        position = F.struct(*self._order)
+        summary = {name: f.summarize(f.value, position).alias(name) for name, f in folds.items()}
+        dense = [summary[name] for name, fold in folds.items() if not fold.sparse]
+        every_slice = rows.groupBy(*groups).agg(F.count("*").alias("_rows"), *dense)
+        sparse = [
+            rows.where(fold.value.isNotNull()).groupBy(*groups).agg(summary[name])
+            for name, fold in folds.items()
+            if fold.sparse
+        ]
+        if not sparse:
+            return every_slice
+        only_value = [F.any_value(name, True).alias(name) for name in folds]
+        return stack([every_slice, *sparse]).groupBy(*groups).agg(*only_value)

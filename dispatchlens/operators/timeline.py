@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegralType
 
 from dispatchlens.functions.columns import quoted
 from dispatchlens.operators.skew import KeyColumn, find_hot_keys
-from dispatchlens.operators.sweep import Previous, Sweep
+from dispatchlens.operators.sweep import MaxBefore, Sweep
 from dispatchlens.storage.scratch import materialize
 
 
@@ -86,5 +86,5 @@ class Timeline:
         The column ``previous_time`` holds the key's distinct time before.
         """
         time = F.col(self.time)
-        sweep = self.sweep().fold(previous_time=Previous(time))
+        sweep = self.sweep().fold(previous_time=MaxBefore(time))
         return sweep.where(~F.equal_null("previous_time", time))

@@ -12,7 +12,7 @@ from dispatchlens.domain import (
     poll_failed,
     with_latest_status,
 )
-from dispatchlens.functions.time import HOUR, MINUTE, exact_seconds
+from dispatchlens.functions.time import HOUR, MINUTE, length_in
 from dispatchlens.operators.cooldown import throttle
 from dispatchlens.operators.pivot import pivot_count
 from dispatchlens.operators.probe import Probe
@@ -45,7 +45,7 @@ def latest_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def polling_sessions(spark: SparkSession, data_dir: str, gap: float = 10 * MINUTE) -> DataFrame:
     """The periods in which a device ran the application: polls at most ``gap`` seconds apart."""
-    longest_gap = F.coalesce(exact_seconds(F.max("pause")).cast("double"), F.lit(0.0))
+    longest_gap = F.zeroifnull(length_in(F.max("pause")))
     return (
         sessionize(log_timeline(Tables(spark, data_dir).polls), gap)
         .groupBy("device_id", "session_start")

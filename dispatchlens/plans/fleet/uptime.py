@@ -16,7 +16,7 @@ from dispatchlens.functions.time import (
 )
 from dispatchlens.operators.probe import Probe
 from dispatchlens.operators.runs import state_intervals
-from dispatchlens.operators.sweep import Next, SumBefore, Sweep
+from dispatchlens.operators.sweep import NextTime, SumBefore, Sweep
 from dispatchlens.sources.tables import TIME, Tables
 from dispatchlens.storage.scratch import scratch_path, write_table
 
@@ -31,7 +31,7 @@ def device_daily_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds online, offline and unknown for each date from a device's first row to its last."""
     statuses = log_timeline(Tables(spark, data_dir).statuses)
     start, end = F.col("creation_time"), F.col("next_time")
-    held = statuses.placed().sweep_instants().fold(next_time=Next(start)).rows
+    held = statuses.placed().sweep_instants().fold(next_time=NextTime(start)).rows
     day_numbers = [F.unix_date(time.cast("date")) for time in (start, F.coalesce(end, start))]
     date = F.date_from_unix_date("day")
     midnight = date.cast(TIME)

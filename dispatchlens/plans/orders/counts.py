@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispatchlens.domain import (
+    REPORT_REACH,
     REPORT_WINDOWS,
     error_label,
     log_timeline,
     order_timeline,
     poll_failed,
 )
-from dispatchlens.functions.time import MINUTE, TimeWindow, duration, time_offset
+from dispatchlens.functions.time import MINUTE, duration, time_offset
 from dispatchlens.operators.interval import category_counts
 from dispatchlens.operators.probe import EDGE, JUST_AFTER, JUST_BEFORE, Edge, Probe
-from dispatchlens.operators.sweep import Next, SumAfter, SumBefore
+from dispatchlens.operators.sweep import NextTime, SumAfter, SumBefore
 from dispatchlens.plans.reports.layout import total_column
 from dispatchlens.sources.tables import Tables
 
@@ -83,16 +84,16 @@ def poll_offset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     one mark to the next is the number of order-poll pairs in that minute, though none was formed.
     """
     tables = Tables(spark, data_dir)
-    reach = TimeWindow.covering(REPORT_WINDOWS)
-    minutes = range(int(reach.start // MINUTE), int(reach.end // MINUTE) + 1)
-    edges = [*[Edge(minute * MINUTE, inclusive=False) for minute in minutes], Edge(reach.end)]
+    start, end = REPORT_REACH.start, REPORT_REACH.end
+    minutes = range(int(start // MINUTE), int(end // MINUTE) + 1)
+    edges = [*[Edge(minute * MINUTE, inclusive=False) for minute in minutes], Edge(end)]
     mark = F.col("creation_time")
     markers = Probe(order_timeline(tables.orders), log_timeline(tables.polls)).markers(
         edges,
         {
             "polls": SumBefore(F.lit(1)),
             "failed_polls": SumBefore(poll_failed().cast("long")),
-            "next_poll": Next(mark),
+            "next_poll": NextTime(mark),
         },
     )
     # The last minute is cut off by the window's end, and holds only polls exactly on its mark.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispatchlens.domain import AFTER, BEFORE, log_timeline, order_timeline
-from dispatchlens.functions.time import MINUTE, TimeWindow, time_offset
+from dispatchlens.functions.time import MINUTE, TimeWindow, length_in, since_epoch
 from dispatchlens.operators.interval import interval_join
 from dispatchlens.operators.joins import equi_join
 from dispatchlens.sources.tables import Tables
@@ -18,7 +18,7 @@ def polls_near_orders(spark: SparkSession, data_dir: str, window: TimeWindow = A
     """One row per order and poll of its device within three minutes of it."""
     tables = Tables(spark, data_dir)
     polls = log_timeline(tables.polls.drop("received_time"))
-    offset = time_offset(F.col("creation_time"), F.col("order_creation_time"), MINUTE)
+    offset = length_in(F.col("offset"), MINUTE)
     return interval_join(order_timeline(tables.orders), polls, window).select(
         "order_id", "seq", offset.alias("offset_minutes"), "status_code", "error_code"
     )
@@ -27,6 +27,10 @@ def polls_near_orders(spark: SparkSession, data_dir: str, window: TimeWindow = A
 def join_orders_connectivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order and status row of its device; an order without any is kept once."""
     tables = Tables(spark, data_dir)
-    pairs = equi_join(tables.orders, tables.statuses.drop("received_time"), "device_id", how="left")
-    offset = time_offset(F.col("creation_time"), F.col("order_creation_time"))
+    orders = tables.orders.withColumn("ordered", since_epoch(F.col("order_creation_time")))
+    statuses = tables.statuses.select(
+        "seq", "device_id", "status", since_epoch(F.col("creation_time")).alias("logged")
+    )
+    pairs = equi_join(orders, statuses, "device_id", how="left")
+    offset = length_in(F.col("logged") - F.col("ordered"))
     return pairs.select("order_id", "device_id", "seq", "status", offset.alias("offset_seconds"))

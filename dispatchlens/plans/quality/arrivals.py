@@ -11,7 +11,7 @@ from dispatchlens.functions.time import (
     MINUTE,
     TimeWindow,
     duration,
-    exact_seconds,
+    length_in,
     on_side,
     time_offset,
 )
@@ -19,6 +19,8 @@ from dispatchlens.sources.tables import Tables
 
 DELAY_BANDS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
 DELAYED = TimeWindow("delayed", HOUR, DAY)
+# No delivery takes this long, so times that are further apart mean a clock with the wrong date.
+WRONG_DATE = 30 * DAY
 
 
 def _arrivals(tables: Tables) -> DataFrame:
@@ -45,7 +47,7 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("device_id").alias("devices"),
-            exact_seconds(F.max(delay)).cast("double").alias("max_delay_seconds"),
+            length_in(F.max(delay)).alias("max_delay_seconds"),
         )
     )
 
@@ -72,3 +74,29 @@ def fast_clock_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log rows dated at or after their own arrival, which betrays a clock that runs ahead."""
     arrivals = _arrivals(Tables(spark, data_dir))
     return arrivals.where(on_side(F.col("creation_time"), F.col("received_time"), "after"))
+
+
+def device_clock_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's clock, judged by the collector's; a wrong one moves polls out of their windows.
+
+    No row can arrive before it was made, so a clock was ahead by at least ``lead_seconds``.
+    """
+    lead, limit = F.col("creation_time") - F.col("received_time"), duration(WRONG_DATE)
+    greatest_lead = F.max(F.when(lead.between(duration(0), limit), lead))
+    verdict = (
+        F.when(F.col("rows_far_behind") + F.col("rows_far_ahead") > 0, "wrong_date")
+        .when(F.col("lead_seconds") > 0, "fast")
+        .otherwise("ok")
+    )
+    return (
+        _arrivals(Tables(spark, data_dir))
+        .where(F.isnotnull("device_id") & F.isnotnull("creation_time"))
+        .groupBy("device_id")
+        .agg(
+            F.count("*").alias("log_rows"),
+            F.count_if(lead < -limit).alias("rows_far_behind"),
+            F.count_if(lead > limit).alias("rows_far_ahead"),
+            F.zeroifnull(length_in(greatest_lead)).alias("lead_seconds"),
+        )
+        .withColumn("verdict", verdict)
+    )

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispatchlens.domain import ANALYSIS_WINDOWS, OFFLINE, REPORT_WINDOWS
-from dispatchlens.functions.time import DAY, UNDATED, TimeWindow, date_label, duration, moment
+from dispatchlens.domain import ANALYSIS_WINDOWS, OFFLINE, REPORT_REACH, REPORT_WINDOWS
+from dispatchlens.functions.time import DAY, UNDATED, date_label, duration, moment
 from dispatchlens.plans.reports.connectivity import Dataset, connectivity_report
 from dispatchlens.plans.reports.layout import (
     POLL_AFTER,
@@ -80,9 +80,9 @@ class DailyBackfill:
         days = [moment(date) for date in dates if date != UNDATED]
         if not days:
             return Dataset(orders, polls.limit(0), statuses.limit(0))
-        reach, time = TimeWindow.covering(REPORT_WINDOWS), F.col("creation_time")
-        start = F.array_min(F.array(*days)) + duration(reach.start)
-        end = F.array_max(F.array(*days)) + duration(DAY + reach.end)
+        time = F.col("creation_time")
+        start = F.array_min(F.array(*days)) + duration(REPORT_REACH.start)
+        end = F.array_max(F.array(*days)) + duration(DAY + REPORT_REACH.end)
         beyond = first_and_last_polls(polls.where((time < start) | (time > end)), time < start)
         polls = polls.where(time.between(start, end)).unionByName(beyond, allowMissingColumns=True)
         return Dataset(orders, polls, statuses.where(time <= end))

@@ -12,8 +12,8 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispatchlens.domain import REPORT_WINDOWS, log_timeline, order_timeline
-from dispatchlens.functions.time import TimeWindow, duration
+from dispatchlens.domain import REPORT_REACH, REPORT_WINDOWS, log_timeline, order_timeline
+from dispatchlens.functions.time import duration
 from dispatchlens.operators.probe import Probe
 from dispatchlens.operators.timeline import Timeline
 from dispatchlens.plans.deliveries import DELIVERY_CUTOFF, split_deliveries
@@ -38,7 +38,6 @@ REPORT_VALUES = {
     STATUS_TIME: TIME,
     STATUS: "string",
 }
-REACH = TimeWindow.covering(REPORT_WINDOWS)
 
 _INSTANT = {"device_id": "bigint", "creation_time": TIME}
 _BOOKKEEPING = {"status_seq": "bigint", "inserted_in": "bigint", "changed_in": "bigint"}
@@ -106,7 +105,7 @@ class StoredReport:
     def _report_on(self, orders: DataFrame) -> DataFrame:
         """Report rows for new orders. Single polls are read only for the dates near them."""
         store = self._store
-        near = on_dates(orders, "order_creation_time", REACH)
+        near = on_dates(orders, "order_creation_time", REPORT_REACH)
         far = store.read(_DAILY_BOUNDS).where(~near(F.col("creation_time").cast("date")))
         polls = store.read(POLL_TIMES, near).unionByName(far, allowMissingColumns=True)
         logs = [on_devices_of(orders, log_timeline(log)) for log in (polls, store.read(_STATUSES))]
@@ -149,7 +148,7 @@ def _within_reach(stored: DataFrame, polls: DataFrame, statuses: DataFrame) -> D
         .groupBy(F.col("device_id").alias("_device"))
         .agg(F.min("creation_time").alias("_earliest"))
     )
-    settled = F.greatest(POLL_AFTER, F.col("order_creation_time") + duration(REACH.end))
+    settled = F.greatest(POLL_AFTER, F.col("order_creation_time") + duration(REPORT_REACH.end))
     is_open = F.col(POLL_AFTER).isNull() | (F.col("_earliest") <= settled)
     return stored.join(earliest, (F.col("device_id") == F.col("_device")) & is_open, "left_semi")
 

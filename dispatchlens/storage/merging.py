@@ -45,10 +45,3 @@ def accumulate(
         known = filter_by_keys(stored, changes, table.key, "left_semi")
         changes = combine(known.unionByName(rows.select(*table.columns)))
     return store.write(table, changes)
-
-
-def replace_rows(store: Store, table: Table, stale: DataFrame, fresh: DataFrame) -> None:
-    """Take the ``stale`` rows out of a table and put ``fresh`` ones in."""
-    if store.has_rows(table):
-        store.write(table, stale, removed=True)
-    store.write(table, fresh)

@@ -90,22 +90,22 @@ class Store:
 
     def read(self, table: Table, dates: DateFilter | None = None) -> DataFrame:
         """A table's current rows, or only those of a dated table that lie on ``dates``."""
-        rows = self._merged(table, self._parts(table), dates)
-        return (rows.where(~F.col(_REMOVED)) if table.key else rows).select(*table.columns)
+        return _current(table, self._merged(table, self._parts(table), dates))
 
-    def write(self, table: Table, rows: DataFrame, *, removed: bool = False) -> DataFrame:
+    def write(self, table: Table, rows: DataFrame, stale: DataFrame | None = None) -> DataFrame:
         """Within ``apply``, add or replace ``rows`` and return them as stored.
 
-        With ``removed``, each row takes its key out of the table instead.
+        The keys of any ``stale`` rows leave the table, unless ``rows`` holds them too.
         """
         columns = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()]
-        if table.key:
-            columns.append(f"{removed} AS {_REMOVED}")
         if table.dated_by:
             columns.append(f"CAST({table.dated_by} AS date) AS {_DATE}")
+        changes = rows.selectExpr(*columns, f"false AS {_REMOVED}")
+        if stale is not None and self.has_rows(table):
+            changes = changes.union(stale.selectExpr(*columns, f"true AS {_REMOVED}"))
         parts = self._parts(table)
-        parts.append(self._write_part(table, rows.selectExpr(*columns), batches=1))
-        written = self._scan(table, parts[-1:]).select(*table.columns)
+        parts.append(self._write_part(table, changes, batches=1))
+        written = _current(table, self._scan(table, parts[-1:]))
         self._merge_equal_parts(table)
         return written
 
@@ -147,9 +147,9 @@ class Store:
             parts.append(self._write_part(table, rows, batches))
 
     def _scan(self, table: Table, parts: list[dict], dates: DateFilter | None = None) -> DataFrame:
-        columns = {**table.columns}
-        columns.update({_REMOVED: "boolean"} if table.key else {})
-        columns.update({_PART: "string", _DATE: "date"} if table.dated_by else {_PART: "string"})
+        columns = {**table.columns, _REMOVED: "boolean", _PART: "string"}
+        if table.dated_by:
+            columns[_DATE] = "date"
         if not parts:
             return self.spark.createDataFrame([], ddl(columns)).limit(0)
         base = f"{self._folder}/{table.name}"
@@ -165,6 +165,12 @@ class Store:
             return self._scan(table, parts, dates).drop(_PART)
         oldest, later = self._scan(table, parts[:1], dates), self._scan(table, parts[1:], dates)
         kept = filter_by_keys(oldest, later, table.key, "left_anti")
-        age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc(_PART)))
-        newest = later.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-        return kept.unionByName(newest).drop(_PART)
+        if len(parts) > 2:
+            latest_first = Window.partitionBy(*table.key).orderBy(F.desc(_PART), _REMOVED)
+            ranked = later.withColumn("_age", F.row_number().over(latest_first))
+            later = ranked.where("_age = 1").drop("_age")
+        return kept.unionByName(later).drop(_PART)
+
+
+def _current(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.where(f"NOT {_REMOVED}").selectExpr(*table.columns)

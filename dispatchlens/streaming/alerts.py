@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispatchlens.domain import log_timeline, poll_failed
+from dispatchlens.functions.columns import stack
 from dispatchlens.functions.time import MINUTE, time_offset
 from dispatchlens.operators.runs import sessionize
+from dispatchlens.operators.timeline import Timeline
 from dispatchlens.sources.tables import TIME, Tables
-from dispatchlens.storage.merging import accumulate, replace_rows
+from dispatchlens.storage.merging import accumulate
 from dispatchlens.storage.store import Table
 from dispatchlens.streaming.job import StreamJob, replay
 
@@ -51,7 +53,7 @@ class FailureAlerts(StreamJob):
         changed = accumulate(self.store, WINDOW_COUNTS, polls, sums)
         is_alert = F.col("polls").between(MIN_POLLS_TO_ALERT, 2 * F.col("failed_polls"))
         stale = self.store.read(FAILURE_ALERTS).join(changed, _WINDOW_KEY, "left_semi")
-        replace_rows(self.store, FAILURE_ALERTS, stale, changed.where(is_alert))
+        self.store.write(FAILURE_ALERTS, changed.where(is_alert), stale)
 
     def result(self) -> DataFrame:
         return self.store.read(FAILURE_ALERTS)
@@ -76,16 +78,14 @@ class SilenceAlerts(StreamJob):
             .where(resumed.isNull() | (resumed >= F.col("earliest")))
         )
         new_spans = contacts.rows.withColumns({"first_contact": time, "last_contact": time})
-        spans = stale.unionByName(new_spans, allowMissingColumns=True)
-        runs = sessionize(
-            contacts.derive(spans, time="first_contact"), ALLOWED_SILENCE, end="last_contact"
-        )
+        spans = Timeline(stack([stale, new_spans]), "device_id", "first_contact", "seq")
+        runs = sessionize(spans, ALLOWED_SILENCE, end="last_contact")
         is_followed = F.count("next_time") == F.count("*")
         fresh = runs.groupBy("device_id", F.col("session_start").alias("first_contact")).agg(
             F.max("last_contact").alias("last_contact"),
             F.when(is_followed, F.max("next_time")).alias("resumed_time"),
         )
-        replace_rows(self.store, SILENCES, stale, fresh)
+        self.store.write(SILENCES, fresh, stale)
 
     def result(self) -> DataFrame:
         silent = time_offset(F.col("resumed_time"), F.col("last_contact"))

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispatchlens.domain import OFFLINE, UNKNOWN, log_timeline, outages, poll_failed
-from dispatchlens.functions.columns import label_nulls
+from dispatchlens.functions.columns import label_nulls, stack
 from dispatchlens.functions.time import time_offset
 from dispatchlens.sources.tables import STATUS_COLUMNS, TIME, Tables
-from dispatchlens.storage.merging import replace_rows
 from dispatchlens.storage.store import Table
 from dispatchlens.streaming.job import StreamJob, replay
 
@@ -88,10 +87,9 @@ class Outages(StreamJob):
             F.lit(OFFLINE).alias("status"),
         )
         first_date = new.agg(F.min(time).cast("date")).scalar()
-        log = log_timeline(self.store.read(STATUS_LOG, lambda date: date >= first_date))
-        redone = log.rows.join(touched, "device_id").where(time >= redo_from)
-        fresh = outages(log.derive(redone.unionByName(in_progress, allowMissingColumns=True)))
-        replace_rows(self.store, OUTAGES, stale, fresh.rows)
+        log = self.store.read(STATUS_LOG, lambda date: date >= first_date)
+        redone = log.join(touched, "device_id").where(time >= redo_from)
+        self.store.write(OUTAGES, outages(log_timeline(stack([redone, in_progress]))).rows, stale)
 
     def result(self) -> DataFrame:
         seconds = time_offset(F.col("offline_until"), F.col("offline_since"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispatchlens.domain import REPORT_WINDOWS, log_timeline, order_timeline
+from dispatchlens.domain import REPORT_REACH, REPORT_WINDOWS, log_timeline, order_timeline
 from dispatchlens.functions.time import MINUTE, TimeWindow, duration
 from dispatchlens.operators.probe import Probe
 from dispatchlens.operators.timeline import Timeline
@@ -13,7 +13,6 @@ from dispatchlens.plans.reports.connectivity import Dataset
 from dispatchlens.plans.reports.stored import (
     ORDERS,
     POLL_TIMES,
-    REACH,
     TOTALS,
     StoredReport,
     on_devices_of,
@@ -69,12 +68,12 @@ class OrderPollCounts(StreamJob):
         store.write(ORDER_COUNTS, changes)
 
     def _count_for_new(self, orders: DataFrame) -> DataFrame:
-        polls = self.store.read(POLL_TIMES, on_dates(orders, "order_creation_time", REACH))
+        polls = self.store.read(POLL_TIMES, on_dates(orders, "order_creation_time", REPORT_REACH))
         uncounted = orders.withColumns(dict.fromkeys(TOTALS, F.lit(0)))
         return _add_polls(order_timeline(uncounted), on_devices_of(orders, log_timeline(polls)))
 
     def _add_to_stored(self, polls: DataFrame) -> DataFrame:
-        towards_orders = TimeWindow("orders", -REACH.end, -REACH.start)
+        towards_orders = TimeWindow("orders", -REPORT_REACH.end, -REPORT_REACH.start)
         stored = self.store.read(ORDER_COUNTS, on_dates(polls, "creation_time", towards_orders))
         orders = on_devices_of(polls, order_timeline(stored))
         return _add_polls(orders, log_timeline(polls)).where("changed")

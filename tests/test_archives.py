@@ -41,14 +41,17 @@ def data_members(content: bytes | None) -> dict[str, bytes]:
 
 
 def unpack(data_dir: str, folder: Path, skip_copies: bool = False) -> str:
-    """A data folder whose export files are the UTF-8 members of the complete archives."""
+    """A data folder whose export files are the UTF-8 members of the complete archives.
+
+    A file's id is its archive's id with one more digit for the member.
+    """
     archives = pq.read_table(f"{data_dir}/export_archives.parquet").to_pylist()
     if skip_copies:
         archives = {archive["content"]: archive for archive in archives}.values()
     files = [
-        (archive["archive_id"], "", Path(name).name, content.decode())
+        (10 * archive["archive_id"] + digit, "", Path(name).name, content.decode())
         for archive in archives
-        for name, content in data_members(archive["content"]).items()
+        for digit, (name, content) in enumerate(data_members(archive["content"]).items())
         if content.decode(errors="ignore").encode() == content
     ]
     return write_tables(folder, export_files=files)
@@ -60,7 +63,8 @@ def data_dir(request) -> str:
 
 
 def test_scan(spark, data_dir, tmp_path):
-    _, expected = run_sql(plain_sql(csv_scan), unpack(data_dir, tmp_path))
+    _, polls = run_sql(plain_sql(csv_scan), unpack(data_dir, tmp_path))
+    expected = [(file_id // 10, *record) for file_id, *record in polls]
     assert_same_rows(archive_scan(spark, data_dir), expected)
 
 
@@ -159,5 +163,8 @@ def test_ingest_skips_known_bytes_and_sets_incomplete_archives_aside(spark, tmp_
         job = ArchiveIngest(spark, write_files(tmp_path / "in", delivery), str(tmp_path / "job"))
         job.catch_up()
     assert sum(row.records for row in job.result().collect()) == 5 + 8 + 3
-    set_aside = [Path(row.path).name for row in job.store.read(SET_ASIDE).collect()]
-    assert sorted(set_aside) == ["cut.tar.gz", "null.tar.gz"]
+    set_aside = [(Path(row.path).name, row.problem) for row in job.store.read(SET_ASIDE).collect()]
+    incomplete = [entry for entry in set_aside if entry[0] != "good.tar.gz"]
+    assert sorted(incomplete) == [("cut.tar.gz", "unreadable"), ("null.tar.gz", "unreadable")]
+    bad_orders, bad_polls = 3, 16
+    assert len(set_aside) - len(incomplete) == bad_orders + bad_polls

@@ -7,9 +7,10 @@ from pathlib import Path
 
 import pytest
 
+from dispatchlens.catalog import JOBS, STREAMS
 from dispatchlens.cli import main
 from dispatchlens.plans.exports.reporting import MissingTableError, report_from_csv_files
-from dispatchlens.sources.csv_files import read_csv_folder
+from dispatchlens.sources.csv_files import read_csv_folder, read_csv_texts
 from dispatchlens.sources.csv_output import write_csv
 from dispatchlens.sources.records import CsvLayout, parse_csv
 from tests.compare import assert_same_rows, read_csv_output
@@ -99,3 +100,17 @@ def test_load_command_writes_tables_and_names_what_is_missing(spark, tmp_path):
 def test_run_command_writes_a_jobs_result(spark, odd, tmp_path):
     main(["run", "poll_counts", odd.folder, str(tmp_path), "--csv"])
     assert len(read_csv_output(tmp_path)) == odd.orders.count()
+
+
+def test_jobs_command_describes_every_job(capsys):
+    main(["jobs"])
+    assert len(capsys.readouterr().out.splitlines()) == 2 * (len(JOBS) + len(STREAMS))
+
+
+def test_stored_files_give_the_same_lines_however_they_are_cut(spark):
+    texts = [POLLS_TEXT, POLLS_TEXT.rstrip(), "\n" * 7, "", None]
+    rows = [(str(number), "polling.csv", text) for number, text in enumerate(texts)]
+    files = frame(spark, rows, "path string, file_name string, text string")
+    cut, whole = (parse_csv(read_csv_texts(files, lines)) for lines in (3, 1_000))
+    assert cut.files().count() == len(texts)
+    assert_same_rows(*[lines.rows.drop("other_columns") for lines in (cut, whole)])

@@ -49,8 +49,8 @@ def test_store_replaces_and_removes_keys_across_merges_of_its_parts(spark, tmp_p
     for batch, (removed, added) in enumerate(zip(["x", "x", "a", None, "c"], ["a", None, *"bac"])):
 
         def change():
-            store.write(PAIRS, pairs(spark, (removed, None)), removed=True)
-            store.write(LOG, store.write(PAIRS, pairs(spark, (added, batch))))
+            stale = pairs(spark, (removed, None))
+            store.write(LOG, store.write(PAIRS, pairs(spark, (added, batch)), stale))
 
         assert store.apply("test", batch, change)
         expected.pop(removed, None)

@@ -14,7 +14,7 @@ from dispatchlens.models.missed_orders import dispatch_examples, missed_order_mo
 from dispatchlens.models.missing_status import infer_missing_status
 from dispatchlens.models.outage_duration import outage_duration_model, outage_examples
 from dispatchlens.models.recovery import error_transitions, expected_polls, polls_to_recovery
-from dispatchlens.models.segments import TROUBLE, device_segments
+from dispatchlens.models.segments import SHARES, device_segments
 from dispatchlens.models.unusual_orders import unusual_order_contexts
 from dispatchlens.plain_sql import plain_sql
 from dispatchlens.sources.tables import Tables
@@ -105,7 +105,7 @@ def test_models_answer_without_any_training_rows(spark, tmp_path):
 
 def test_segments_are_tight_and_settled(spark, large_dir):
     devices = device_segments(spark, large_dir).toPandas()
-    points = devices[list(TROUBLE)]
+    points = devices[list(SHARES)]
     means = points.groupby(devices.segment).mean()
     distances = np.linalg.norm(points.to_numpy()[:, None] - means.to_numpy(), axis=2)
     assert list(means.index) == [0, 1, 2, 3]
@@ -141,8 +141,8 @@ def test_polls_to_recovery(spark, odd_dir):
 def test_large_recovery_chains_are_iterated_by_joins(odd):
     transitions = materialize(error_transitions(odd.polls, odd.devices), "transitions")
     sizes = [size for _, size in transitions.groupBy("provider").count().collect()]
-    assert min(sizes) <= 150 < max(sizes)
-    expected = expected_polls(transitions, horizon=12, rows_per_task=150)
+    assert min(sizes) < max(sizes)
+    expected = expected_polls(transitions, horizon=12, rows_per_task=min(sizes))
     assert_same_rows(expected, recovery_by_brute_force(12))
 
 

@@ -40,7 +40,8 @@ ANCHORS, EVENTS = timed_rows(80, seed=1), timed_rows(400, seed=2)
 
 @pytest.fixture(scope="module")
 def anchors(spark) -> Timeline:
-    return Timeline(frame(spark, ANCHORS, "id long, who string, at timestamp_ntz"), "who", "at", "id")
+    rows = frame(spark, ANCHORS, "id long, who string, at timestamp_ntz")
+    return Timeline(rows, "who", "at", "id")
 
 
 @pytest.fixture(scope="module")

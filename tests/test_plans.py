@@ -30,9 +30,9 @@ def largest_task_share(rows) -> float:
     return max(sizes) / sum(sizes)
 
 
-def test_report_shuffles_each_log_once_and_joins_nothing(odd, plan):
+def test_report_shuffles_once_and_joins_nothing(odd, plan):
     text = plan(connectivity_report(Dataset.from_tables(odd)))
-    assert len(re.findall(r"\(\d+\) Exchange", text)) == 2
+    assert len(re.findall(r"\(\d+\) Exchange", text)) == 1
     assert "Join" not in text
     assert "received_time" not in text
     assert "PushedFilters: [IsNotNull(creation_time), IsNotNull(device_id)]" in text

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import argparse
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -12,63 +12,107 @@ from dispatchlens.functions.columns import MissingColumnsError
 from dispatchlens.operators.pivot import TooManyColumnsError
 from dispatchlens.plans.exports.archives import audit_archives
 from dispatchlens.plans.exports.loading import load_export_folders
-from dispatchlens.plans.exports.reporting import (
-    MissingTableError,
-    report_from_archives,
-    report_from_csv_files,
-)
+from dispatchlens.plans.exports.reporting import report_from_archives, report_from_csv_files
+from dispatchlens.plans.quality.poll_log import MERGED_POLLS, merge_polls
+from dispatchlens.plans.reports.backfill import DailyBackfill
+from dispatchlens.plans.reports.connectivity import Dataset, order_connectivity_report
 from dispatchlens.plans.reports.layout import DEFAULT_CODES
+from dispatchlens.plans.reports.stored import StoredReport
 from dispatchlens.session import build_session
 from dispatchlens.sources.csv_output import write_csv
+from dispatchlens.sources.folders import lies_within
+from dispatchlens.sources.tables import Tables
 from dispatchlens.storage.scratch import write_table
+from dispatchlens.storage.store import Store
 from dispatchlens.streaming.polls import ProviderHealth
 
+REPORT_SOURCES = {
+    "archives": report_from_archives,
+    "csv": report_from_csv_files,
+    "tables": order_connectivity_report,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A fault in the input ends it with a one-line message."""
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.run is _jobs:
-        return _jobs()
+        _jobs()
+        return
     if options.run is _stream and STREAMS[options.name] is ProviderHealth and not options.devices:
         parser.error(f"{options.name} needs --devices")
+    spark = build_session(options.master)
+    if lies_within(spark, options.input, options.output):
+        parser.error("the input must not lie in the output folder, which may be replaced")
     try:
-        options.run(build_session(options.master), options)
-    except (MissingColumnsError, MissingTableError, TooManyColumnsError) as error:
+        options.run(spark, options)
+    except (FileNotFoundError, MissingColumnsError, TooManyColumnsError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
 def _jobs() -> None:
     """List the batch and streaming jobs, each with what it does."""
-    for command, jobs in (("run", JOBS), ("stream", STREAMS)):
-        for name, job in jobs.items():
-            print(f"{command} {name}\n    {job.__doc__.splitlines()[0].replace('``', '')}")
+    entries = [
+        f"{command} {name}\n    {job.__doc__.splitlines()[0].replace('``', '')}\n"
+        for command, jobs in (("run", JOBS), ("stream", STREAMS))
+        for name, job in jobs.items()
+    ]
+    print("".join(entries), end="")
 
 
-def _report(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Write the connectivity report, and a list of the input it had to leave out, as CSV."""
-    report_from = report_from_csv_files if options.unpacked else report_from_archives
+def _report(spark: SparkSession, options: Namespace) -> None:
+    """Write the connectivity report, and a list of any input it had to leave out, as CSV."""
     codes = DEFAULT_CODES if options.fixed_columns else None
-    report_from(spark, options.input, options.output, codes=codes, compat=options.compat)
+    write_report = REPORT_SOURCES[options.source]
+    write_report(spark, options.input, options.output, codes=codes, compat=options.compat)
 
 
-def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
+def _audit(spark: SparkSession, options: Namespace) -> None:
     """Write a verdict on every archive in a folder as CSV."""
     write_csv(audit_archives(spark, options.input), options.output)
 
 
-def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+def _load(spark: SparkSession, options: Namespace) -> None:
     """Load folders of CSV exports into typed Parquet tables."""
     load_export_folders(spark, options.input, options.output)
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+def _backfill(spark: SparkSession, options: Namespace) -> None:
+    """Build the report by order date from a folder of tables, going on where a run stopped."""
+    backfill = DailyBackfill(Dataset.from_tables(Tables(spark, options.input)), options.output)
+    if options.dates:
+        backfill.build(options.dates)
+    else:
+        backfill.resume()
+
+
+def _upsert(spark: SparkSession, options: Namespace) -> None:
+    """Merge a folder of tables with new orders and log rows into a stored report."""
+    report = StoredReport(Store(spark, options.output))
+    report.apply(options.delivery, Dataset.from_tables(Tables(spark, options.input)))
+    if options.export:
+        write_table(report.read(), options.export)
+
+
+def _merge_polls(spark: SparkSession, options: Namespace) -> None:
+    """Merge the polls in a folder of tables into a stored log that holds each poll once."""
+    store = Store(spark, options.output)
+    merge_polls(store, options.delivery, Tables(spark, options.input).polls)
+    if options.export:
+        write_table(store.read(MERGED_POLLS), options.export)
+
+
+def _run(spark: SparkSession, options: Namespace) -> None:
     """Run a job on a folder of Parquet tables."""
-    write = write_csv if options.csv else write_table
-    write(JOBS[options.name](spark, options.input), options.output)
+    result = JOBS[options.name](spark, options.input)
+    if options.csv or options.single_csv:
+        write_csv(result, options.output, single_file=options.single_csv)
+    else:
+        write_table(result, options.output)
 
 
-def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+def _stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a streaming job's tables current with the files that arrive in a folder."""
     job_type = STREAMS[options.name]
     static = {"devices": spark.read.parquet(options.devices)} if job_type is ProviderHealth else {}
@@ -78,31 +122,39 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         write_table(job.result(), options.export)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="dispatchlens")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="dispatchlens")
     parser.add_argument("--master", help="Spark master URL; by default that of spark-submit")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(run: Callable, names: Sequence[str] = ()) -> argparse.ArgumentParser:
-        sub = commands.add_parser(run.__name__[1:], help=run.__doc__, description=run.__doc__)
+    def command(title: str, run: Callable, names: Sequence[str] = ()) -> ArgumentParser:
+        sub = commands.add_parser(title, help=run.__doc__, description=run.__doc__)
         if names:
-            sub.add_argument("name", choices=names, metavar="name", help="one of: %(choices)s")
+            sub.add_argument("name", choices=names, metavar="name", help="see the jobs command")
         sub.add_argument("input", help="folder to read")
         sub.add_argument("output", help="folder to write")
         sub.set_defaults(run=run)
         return sub
 
     commands.add_parser("jobs", help=_jobs.__doc__).set_defaults(run=_jobs)
-    report = command(_report)
-    report.add_argument("--unpacked", action="store_true", help="read CSV files, not archives")
+    report = command("report", _report)
+    report.add_argument("--source", choices=REPORT_SOURCES, default="archives", help="input kind")
     report.add_argument("--fixed-columns", action="store_true", help="only the default codes")
     report.add_argument("--compat", action="store_true", help="write the legacy layout")
-    command(_audit)
-    command(_load)
-    command(_run, sorted(JOBS)).add_argument("--csv", action="store_true", help="write CSV")
-    stream = command(_stream, sorted(STREAMS))
+    command("audit", _audit)
+    command("load", _load)
+    backfill = command("backfill", _backfill)
+    backfill.add_argument("--dates", nargs="+", help="rebuild just these: yyyy-MM-dd or undated")
+    run = command("run", _run, sorted(JOBS))
+    run.add_argument("--csv", action="store_true", help="write CSV instead of Parquet")
+    run.add_argument("--single-csv", action="store_true", help="write a small result as one file")
+    stream = command("stream", _stream, sorted(STREAMS))
     stream.add_argument("--every", help="keep running, with a batch every so often: '1 minute'")
     stream.add_argument("--files-per-batch", type=int, help="most new files to take at once")
     stream.add_argument("--devices", help="the device register, for provider_health")
-    stream.add_argument("--export", help="after catching up, copy the result here as plain Parquet")
+    merges = command("upsert", _upsert), command("merge-polls", _merge_polls)
+    for merge in merges:
+        merge.add_argument("--delivery", required=True, help="its name; each is applied only once")
+    for updater in (stream, *merges):
+        updater.add_argument("--export", help="afterwards, copy the result here as plain Parquet")
     return parser

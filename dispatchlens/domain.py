@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dispatchlens.functions.columns import label_nulls
 from dispatchlens.functions.time import HOUR, MINUTE, TimeWindow
 from dispatchlens.operators.asof import asof_join
+from dispatchlens.operators.joins import lookup_join
 from dispatchlens.operators.runs import state_intervals
 from dispatchlens.operators.timeline import Timeline
 
@@ -98,14 +99,10 @@ def outages(statuses: Timeline) -> Timeline:
 
 
 def with_device_labels(rows: DataFrame, devices: DataFrame, *attributes: str) -> DataFrame:
-    """Add attributes from the device register; null or unlisted gives ``UNKNOWN``.
-
-    The register grows with the fleet, so Spark decides by its size whether to broadcast it, and
-    adaptive execution splits a hot device's rows in this many-to-one join.
-    """
+    """Add attributes from the device register; null or unlisted gives ``UNKNOWN``."""
     register = devices.select("device_id", *attributes).distinct()
     labels = {name: label_nulls(F.col(name), UNKNOWN) for name in attributes}
-    return rows.join(register, "device_id", "left").withColumns(labels)
+    return lookup_join(rows, register, ["device_id"], "left").withColumns(labels)
 
 
 def device_areas(devices: DataFrame) -> DataFrame:

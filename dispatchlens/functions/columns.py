@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 from functools import reduce
 
@@ -30,6 +31,11 @@ def named(name: str) -> Column:
     return F.expr(quoted(name))
 
 
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of texts. ``F.lit`` would make one call to the JVM for each of them."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all ``tables``, matched by column name, with null where a table lacks one."""
     return reduce(lambda ours, theirs: ours.unionByName(theirs, allowMissingColumns=True), tables)

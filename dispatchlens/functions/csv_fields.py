@@ -2,7 +2,8 @@
 
 Exports differ in column order from file to file, and a malformed record has to be told apart from
 a merely odd one. Spark's CSV reader binds columns by position and repairs broken quoting silently,
-so lines are taken apart with these expressions instead.
+so lines are taken apart with these expressions instead. All of them end up in one generated method,
+and the JVM never compiles one of over 8,000 bytes, so what is done per field has to stay short.
 """
 
 from __future__ import annotations
@@ -10,34 +11,35 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from dispatchlens.functions.columns import text_array
+
 # Field texts that exporters write for a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan")
 
 # Possessive quantifiers keep matching linear and off the stack for fields of any length.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
 _SOUND_LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+_INSIDE_FIELD = r'"?+((?<=")[^"]*+(?:""[^"]*+)*+|[^,]*+)"?+,'
 _INTEGER = r"\A-?[0-9]++(?:\.0)?\z"
 _TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
 
 
 def split_fields(line: Column) -> Column:
-    """A line's fields, still in their quotes; null if the quoting is broken."""
+    """A line's fields, without their enclosing quotes; null if the quoting is broken."""
     return F.when(~line.contains('"'), F.split(line, ",")).when(
         line.rlike(_SOUND_LINE),
-        F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1),
+        F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_INSIDE_FIELD), 1),
     )
 
 
-def unquote(field: Column) -> Column:
-    """A field's text, without enclosing quotes and with doubled quotes made single."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def unless_missing(field: Column) -> Column:
+    """A field, or null if it stands for a missing value."""
+    return F.when(~F.array_contains(text_array(MISSING_TOKENS), field), field)
 
 
-def field_value(field: Column) -> Column:
-    """A field's untrimmed text, or null if it stands for a missing value."""
-    quoted_tokens = [f'"{token}"' for token in MISSING_TOKENS]
-    return F.when(~field.isin(*MISSING_TOKENS, *quoted_tokens), unquote(field))
+def field_text(field: Column) -> Column:
+    """A field's untrimmed text, with doubled quotes made single."""
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def without_line_ending(line: Column) -> Column:
@@ -47,14 +49,14 @@ def without_line_ending(line: Column) -> Column:
 
 def header_names(first_line: Column) -> Column:
     """The column names in a file's first line; none if its quoting is broken."""
-    line = F.regexp_replace(without_line_ending(first_line), r"\A\uFEFF", "")
-    return F.coalesce(F.transform(split_fields(line), unquote), F.array())
+    line = F.regexp_replace(first_line, r"\A\uFEFF|\r\z", "")
+    return F.coalesce(F.transform(split_fields(line), field_text), F.array())
 
 
-def typed_value(text: Column, data_type: str) -> Column:
-    """``text`` as ``data_type``, or null if it is not of that type. ``200.0`` is an integer."""
+def typed_value(field: Column, data_type: str) -> Column:
+    """A field as ``data_type``, or null if it is not of that type. ``200.0`` is an integer."""
     if data_type in ("int", "bigint"):
-        return F.when(text.rlike(_INTEGER), F.substring_index(text, ".", 1).try_cast(data_type))
+        return F.when(field.rlike(_INTEGER), F.substring_index(field, ".", 1).try_cast(data_type))
     if data_type == "timestamp_ntz":
-        return F.when(text.rlike(_TIME), text.try_cast(data_type))
-    return text.try_cast(data_type)
+        return F.when(field.rlike(_TIME), field.try_cast(data_type))
+    return field_text(field).try_cast(data_type)

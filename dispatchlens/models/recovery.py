@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispatchlens.domain import log_timeline, poll_failed, with_device_labels
+from dispatchlens.operators.joins import lookup_join
 from dispatchlens.operators.sweep import Next
 from dispatchlens.sources.tables import Tables
 from dispatchlens.storage.scratch import materialize
@@ -80,7 +81,7 @@ def _iterate_by_joins(transitions: DataFrame, horizon: int) -> DataFrame:
     for step in range(1, horizon):
         targets = expected.toDF("provider", "next_code", "onward")
         expected = (
-            transitions.join(targets, ["provider", "next_code"], "left")
+            lookup_join(transitions, targets, ["provider", "next_code"], "left")
             .groupBy(*_STATE)
             .agg((1 + onward).alias("expected_polls"))
         )

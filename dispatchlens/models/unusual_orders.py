@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from dispatchlens.domain import OFFLINE
 from dispatchlens.functions.time import DAY, MINUTE
 from dispatchlens.models.features import LAST_HOUR, RECENT, SOON, order_context
+from dispatchlens.operators.joins import lookup_join
 from dispatchlens.operators.sweep import SumBefore, Sweep
 from dispatchlens.sources.tables import Tables
 from dispatchlens.storage.scratch import materialize
@@ -85,7 +86,7 @@ def _standardize(described: DataFrame, names: list[str]) -> DataFrame:
         variance = F.greatest(mean_of_others(f"{name}_2") - mean**2, F.lit(1e-9))
         return ((F.col("traits")[name] - mean) / F.sqrt(variance)).alias(name)
 
-    joined = described.join(per_device, "device_id")
+    joined = lookup_join(described, per_device, ["device_id"])
     return joined.select("order_id", "device_id", *map(standardized, names))
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dispatchlens.operators.joins import lookup_join
 from dispatchlens.storage.scratch import materialize
 
 
@@ -37,7 +38,7 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point the higher neighbours of each node to the lowest node that it knows."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("node", "lower")
-    return edges.join(lowest, "lower", "left").select(
+    return lookup_join(edges, lowest, ["lower"], "left").select(
         "node", F.coalesce("lowest", "lower").alias("lower")
     )
 
@@ -46,7 +47,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its lower neighbours to the lowest among them."""
     other_end = F.when(F.col("lower") == F.col("lowest"), F.col("node")).otherwise(F.col("lower"))
     return (
-        edges.join(_lowest_neighbours(edges), "node")
+        lookup_join(edges, _lowest_neighbours(edges), ["node"])
         .select(other_end.alias("node"), F.col("lowest").alias("lower"))
         .distinct()
     )

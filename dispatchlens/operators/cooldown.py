@@ -50,7 +50,8 @@ def throttle(
             break
         stopped = walked.join(walked.where(~F.col("fires")), log.key, "left_semi")
         origins = stopped.where("fires").groupBy(log.key).agg(F.max("micros").alias("origin"))
-        pending = instants.join(origins, log.key).where(F.col("micros") >= F.col("origin"))
+        onward = pending.drop("origin").join(origins, log.key)
+        pending = materialize(onward.where(F.col("micros") >= F.col("origin")), "unwalked")
     firings = reduce(DataFrame.union, passes)
     return _count_suppressed(log.derive(firings.distinct() if passes[1:] else firings), log)
 

@@ -71,6 +71,8 @@ def window_totals(
 
     Windows become rows rather than columns, so the plan stays narrow for any number of them.
     """
+    if not windows:
+        return window_totals(anchors, events, [TimeWindow("", 0, 0)], measures).limit(0)
     roles: dict[Edge, list[Column]] = {}
     for window in windows:
         for edge, sign in zip(window_edges(window), (-1, 1)):

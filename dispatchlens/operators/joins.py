@@ -1,4 +1,4 @@
-"""Equi-joins: with salted hot keys, with merged and suffixed columns, and of many tables."""
+"""Equi-joins that hold up under hot keys: lookups, many-to-many joins and joins of many tables."""
 
 from __future__ import annotations
 
@@ -21,6 +21,7 @@ from dispatchlens.operators.skew import (
 )
 
 JoinType = Literal["inner", "left", "right", "outer"]
+LookupType = Literal["inner", "left", "left_semi", "left_anti"]
 
 # A hot key gets at most this many salts per shuffle partition; more would only add copies.
 SALTS_PER_PARTITION = 4
@@ -35,12 +36,24 @@ def same_keys(left: Sequence[str], right: Sequence[str], null_safe: bool = False
     return reduce(operator.and_, [equal(F.col(ours), F.col(theirs)) for ours, theirs in pairs])
 
 
-def filter_by_keys(
-    rows: DataFrame, others: DataFrame, key: Sequence[str], how: Literal["left_semi", "left_anti"]
+def lookup_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    how: LookupType = "inner",
+    *,
+    null_safe: bool = False,
 ) -> DataFrame:
-    """The ``rows`` whose key does, or does not, occur among ``others``; null equals null."""
-    other_keys = others.select(*[F.col(name).alias(f"_other_{name}") for name in key])
-    return rows.join(other_keys, same_keys(key, other_keys.columns, null_safe=True), how)
+    """Join ``rows``, any number of which may share a key, to a ``table`` with few rows per key.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle, and a table
+    that was just aggregated by that key does not. Comparing null-safely gives the join shuffles of
+    its own. Spark still broadcasts the table instead if it turns out to be small.
+    """
+    renamed = {name: f"_table_{name}" for name in key}
+    table = table if null_safe else table.dropna(subset=list(key))
+    same_key = same_keys(key, list(renamed.values()), null_safe=True)
+    return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
 def balanced_join(

@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dispatchlens.operators.joins import lookup_join
 from dispatchlens.operators.sweep import SumBefore, Sweep
 from dispatchlens.storage.scratch import materialize
 
@@ -35,7 +36,7 @@ def overlap_graph(
     """Link the members of a scope that have two or more items in common. A member has one scope."""
     holdings = rows.select(scope, member, item).distinct().toDF("scope", "member", "item")
     shared = holdings.groupBy("scope", "item").count().where(F.col("count") > 1)
-    holdings = materialize(holdings.join(shared, ["scope", "item"], "left_semi"), "holdings")
+    holdings = materialize(lookup_join(holdings, shared, ["scope", "item"], "left_semi"), "items")
     members = holdings.groupBy("scope", "member").agg(F.count("*").alias("items"))
     members = Sweep.over(members, ["scope"], ["member"]).fold(number=SumBefore(F.lit(1))).rows
     busy = members.where(F.col("items") > max_paired_items).select("member")
@@ -47,7 +48,8 @@ def overlap_graph(
         .agg(F.count("*").alias("size"), F.min("member").alias("lowest"))
         .where(F.col("size") > 1)
     )
-    seats = seats.join(cliques, "clique").join(members.select("member", "number"), "member")
+    numbers = members.select("member", "number")
+    seats = lookup_join(lookup_join(seats, cliques, ["clique"]), numbers, ["member"])
     seats = materialize(seats, "cliques")
     return OverlapGraph(seats.select("member", "lowest"), _degrees(seats))
 
@@ -88,7 +90,7 @@ def _degrees(seats: DataFrame) -> DataFrame:
         F.max_by("clique", F.struct("size", "clique")).alias("largest"),
         F.max("size").alias("largest_size"),
     )
-    others = seats.join(largest, "member").where(F.col("clique") != F.col("largest"))
+    others = lookup_join(seats, largest, ["member"]).where(F.col("clique") != F.col("largest"))
     added_bits = F.col("bits").bitwiseAND(F.bitwise_not(F.coalesce("covered", F.lit(0))))
     additions = (
         others.select("clique", "largest")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from dispatchlens.functions.columns import quoted
-from dispatchlens.operators.skew import KeyColumn, find_hot_keys
+from dispatchlens.operators.skew import HotKeys, KeyColumn, find_hot_keys
 from dispatchlens.operators.sweep import MaxBefore, Sweep
 from dispatchlens.storage.scratch import materialize
 
@@ -20,7 +20,8 @@ class Timeline:
 
     ``seq`` names a column that is unique among a key's rows and puts tied rows in file order.
     If the rows took a shuffle to compute, ``source`` is the stored timeline that they came from.
-    Hot keys are looked for there, which spares computing the rows an extra time.
+    Hot keys are looked for there, which spares computing the rows an extra time. A ``bounded``
+    timeline has too few rows per key for any to be hot, such as one per clock period.
     """
 
     rows: DataFrame
@@ -28,6 +29,7 @@ class Timeline:
     time: str
     seq: str | None = None
     source: Timeline | None = None
+    bounded: bool = False
 
     def keys(self, weight: int = 1) -> KeyColumn:
         """A column that is cheap to read and shows how the rows spread over keys."""
@@ -75,7 +77,7 @@ class Timeline:
 
     def sweep(self) -> Sweep:
         """Walk each key's rows by time, then seq."""
-        hot = find_hot_keys(self.keys())
+        hot = HotKeys() if self.bounded else find_hot_keys(self.keys())
         rows = self.computed_once().rows if hot else self.rows
         order = [self.time, self.seq] if self.seq else [self.time]
         return Sweep.over(rows, [self.key], order, hot=hot)

@@ -10,7 +10,7 @@ from dispatchlens.functions.time import HOUR, MINUTE, duration, period_start
 from dispatchlens.operators.probe import Probe
 from dispatchlens.operators.timeline import Timeline
 from dispatchlens.sources.tables import Tables
-from dispatchlens.storage.scratch import materialize
+from dispatchlens.storage.scratch import scratch_path, write_table
 
 # 2 ** 14 registers give a standard error of 0.8% in at most 16 KB per sketch.
 SKETCH_BITS = 14
@@ -31,11 +31,12 @@ def estimate_poll_counts(orders: DataFrame, summary: DataFrame) -> DataFrame:
     return probe.attach(columns).select("order_id", *columns)
 
 
-def approx_poll_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_poll_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a summary of the polls, and estimate each order's window counts from it alone."""
     tables = Tables(spark, data_dir)
-    summary = materialize(summarize_poll_times(tables.polls), "poll-summary")
-    return estimate_poll_counts(tables.orders, summary)
+    summary = summarize_poll_times(tables.polls)
+    stored = write_table(summary, output or scratch_path(spark, "poll-summary"))
+    return estimate_poll_counts(tables.orders, stored)
 
 
 def sketch_hourly_devices(polls: DataFrame) -> DataFrame:
@@ -75,7 +76,9 @@ def _estimate(sketch: Column) -> Column:
     return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
 
-def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_devices(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store hourly sketches, and estimate the active devices per hour and per 24 hours."""
     hourly = sketch_hourly_devices(Tables(spark, data_dir).polls)
-    return estimate_active_devices(materialize(hourly, "hourly-sketches"))
+    return estimate_active_devices(write_table(hourly, output or scratch_path(spark, "sketches")))

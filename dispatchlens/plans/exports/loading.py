@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dispatchlens.concurrency import side_by_side
 from dispatchlens.functions.columns import stack
-from dispatchlens.functions.csv_fields import field_value
+from dispatchlens.functions.csv_fields import unless_missing
 from dispatchlens.plans.exports.uploads import land_export_files, landed_id, uploaded_lines
 from dispatchlens.sources.csv_files import read_csv_folder, scan_csv_files
 from dispatchlens.sources.csv_output import write_csv
@@ -35,7 +35,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the bad records of usable files, each with its place, its reason and its raw line."""
     records = uploaded_lines(Tables(spark, data_dir)).records()
     bad = records.where(F.col("problem").isNotNull()).select(
@@ -45,7 +45,7 @@ def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("problem").alias("reason"),
         F.col("detail").alias("raw_line"),
     )
-    return write_table(bad, scratch_path(spark, "quarantine"))
+    return write_table(bad, output or scratch_path(spark, "quarantine"))
 
 
 def unique_orders(lines: CsvLines) -> DataFrame:
@@ -60,12 +60,12 @@ def unique_orders(lines: CsvLines) -> DataFrame:
     )
 
 
-def orders_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_csv_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the uploaded orders as one table with unique ids and their optional note."""
     orders = unique_orders(uploaded_lines(Tables(spark, data_dir), [ORDERS_CSV])).select(
         "order_id", "device_id", "order_creation_time", "note", _file_id(), "copies"
     )
-    return write_table(orders, scratch_path(spark, "orders"))
+    return write_table(orders, output or scratch_path(spark, "orders"))
 
 
 def load_dataset(lines: CsvLines, folders: DataFrame, output: str) -> DataFrame:
@@ -127,11 +127,11 @@ def load_export_folders(spark: SparkSession, folder: str, output: str) -> DataFr
     return load_dataset(parse_csv(read_csv_folder(spark, folder)), folders, output)
 
 
-def dataset_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def dataset_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the uploaded files into three typed tables, and account for every upload folder."""
     tables = Tables(spark, data_dir)
     folders = tables.export_files.select(F.col("file_id").alias("source"), "folder")
-    return load_dataset(uploaded_lines(tables), folders, scratch_path(spark, "dataset"))
+    return load_dataset(uploaded_lines(tables), folders, output or scratch_path(spark, "dataset"))
 
 
 def infer_column_types(lines: CsvLines) -> DataFrame:
@@ -150,7 +150,7 @@ def infer_column_types(lines: CsvLines) -> DataFrame:
     cells = (
         lines.rows.where(F.col("problem").isNull())
         .select("*", F.posexplode("names").alias("index", "column_name"))
-        .withColumn("value", F.when(is_record, field_value(F.get("fields", F.col("index")))))
+        .withColumn("value", F.when(is_record, unless_missing(F.get("fields", F.col("index")))))
     )
     present = F.count(value)
     inferred = F.when(F.col("is_time"), "timestamp").when(present == 0, "empty")
@@ -175,13 +175,15 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return types.withColumnRenamed("source", "file_id")
 
 
-def csv_sink(spark: SparkSession, data_dir: str, single_file: bool = False) -> DataFrame:
+def csv_sink(
+    spark: SparkSession, data_dir: str, output: str | None = None, single_file: bool = False
+) -> DataFrame:
     """Export the polls that have an error text as CSV, and return them as read back."""
     polls = Tables(spark, data_dir).polls
     failed = polls.where(F.col("error_code") != "").select(
         "seq", "device_id", "creation_time", "status_code", "error_code"
     )
-    return write_csv(failed, scratch_path(spark, "failed-polls"), single_file=single_file)
+    return write_csv(failed, output or scratch_path(spark, "failed-polls"), single_file=single_file)
 
 
 def _file_id() -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dispatchlens.concurrency import side_by_side
 from dispatchlens.domain import REPORT_WINDOWS
-from dispatchlens.functions.columns import named
+from dispatchlens.functions.columns import named, text_array
 from dispatchlens.operators.pivot import discover_columns
 from dispatchlens.plans.exports.uploads import land_archives, land_export_files, landed_id
 from dispatchlens.plans.reports.connectivity import Dataset, connectivity_report
@@ -110,10 +110,14 @@ def with_folded_codes(report: DataFrame) -> DataFrame:
     ``code_counts`` replaces the code columns and lists those above 0, like ``3minafter_200=4``.
     """
     fields = {f"_{index}": field for index, field in enumerate(report.schema)}
-    labels = {name: f.metadata[CODE_LABEL] for name, f in fields.items() if CODE_LABEL in f.metadata}
+    labels = {
+        name: field.metadata[CODE_LABEL]
+        for name, field in fields.items()
+        if CODE_LABEL in field.metadata
+    }
     by_header = {field.name: name for name, field in fields.items()}
     entries = F.zip_with(
-        F.lit(list(labels.values())).cast("array<string>"),
+        text_array(labels.values()),
         F.array(*labels).cast("array<bigint>"),
         lambda label, count: F.when(count > 0, F.concat_ws("=", label, count)),
     )

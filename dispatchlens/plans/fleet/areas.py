@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dispatchlens.domain import AFTER, OFFLINE, device_areas, order_timeline
 from dispatchlens.functions.time import MINUTE, period_start
 from dispatchlens.operators.components import connected_components
-from dispatchlens.operators.joins import multi_left_join
+from dispatchlens.operators.joins import lookup_join, multi_left_join
 from dispatchlens.operators.overlap import overlap_graph
 from dispatchlens.operators.probe import JUST_BEFORE, Edge, Probe
 from dispatchlens.operators.runs import sessionize
@@ -20,7 +20,7 @@ from dispatchlens.storage.scratch import materialize
 
 def _drops_by_area(tables: Tables) -> DataFrame:
     offline = tables.statuses.where(F.col("status") == OFFLINE)
-    return offline.join(device_areas(tables.devices), "device_id").select(
+    return lookup_join(offline, device_areas(tables.devices), ["device_id"]).select(
         "area_id", "device_id", "creation_time", "seq"
     )
 
@@ -46,7 +46,8 @@ def area_outage_incidents(spark: SparkSession, data_dir: str, gap: float = 30) -
         .where(F.col("devices") > 1)
     )
     affected = Timeline(dropped, "device_id", "incident_start")
-    probe = Probe(affected.derive(dropped.join(incidents, incident)), order_timeline(tables.orders))
+    affected = affected.derive(lookup_join(dropped, incidents, incident))
+    probe = Probe(affected, order_timeline(tables.orders))
     orders = probe.total_between(
         SumBefore(F.lit(1)), JUST_BEFORE, Edge(AFTER.end, column="incident_end")
     )
@@ -68,7 +69,7 @@ def shared_uplink_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     graph = overlap_graph(minutes, scope="area_id", member="device_id", item="minute")
     groups = connected_components(graph.edges).toDF("device_id", "group_id")
     sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    findings = [groups.join(sizes, "group_id"), graph.degrees.toDF("device_id", "links")]
+    findings = [lookup_join(groups, sizes, ["group_id"]), graph.degrees.toDF("device_id", "links")]
     return multi_left_join(device_areas(tables.devices), findings, "device_id").select(
         "device_id",
         F.coalesce("group_id", "device_id").alias("group_id"),

@@ -21,10 +21,11 @@ from dispatchlens.sources.tables import TIME, Tables
 from dispatchlens.storage.scratch import scratch_path, write_table
 
 
-def status_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_intervals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the status log as a history table with one validity interval per run of a status."""
     intervals = state_intervals(log_timeline(Tables(spark, data_dir).statuses), "status")
-    return write_table(intervals.rows.drop("next_state"), scratch_path(spark, "status-intervals"))
+    history = intervals.rows.drop("next_state")
+    return write_table(history, output or scratch_path(spark, "status-intervals"))
 
 
 def device_daily_uptime(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from dispatchlens.domain import (
 )
 from dispatchlens.functions.time import MINUTE, duration, time_offset
 from dispatchlens.operators.interval import category_counts
+from dispatchlens.operators.joins import lookup_join
 from dispatchlens.operators.probe import EDGE, JUST_AFTER, JUST_BEFORE, Edge, Probe
 from dispatchlens.operators.sweep import NextTime, SumAfter, SumBefore
 from dispatchlens.plans.reports.layout import total_column
@@ -64,16 +65,12 @@ def order_poll_history(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("creation_time").alias("last_poll"),
     )
     order_time = F.col("order_creation_time")
-    return (
-        probe.attach(sides)
-        .join(history, "device_id", "left")
-        .select(
-            "order_id",
-            F.coalesce("polls", F.lit(0)).alias("device_polls"),
-            *sides,
-            time_offset(F.col("first_poll"), order_time, MINUTE).alias("min_offset_minutes"),
-            time_offset(F.col("last_poll"), order_time, MINUTE).alias("max_offset_minutes"),
-        )
+    return lookup_join(probe.attach(sides), history, ["device_id"], "left").select(
+        "order_id",
+        F.zeroifnull("polls").alias("device_polls"),
+        *sides,
+        time_offset(F.col("first_poll"), order_time, MINUTE).alias("min_offset_minutes"),
+        time_offset(F.col("last_poll"), order_time, MINUTE).alias("max_offset_minutes"),
     )
 
 

@@ -16,6 +16,7 @@ from dispatchlens.domain import (
 from dispatchlens.functions.columns import label_nulls
 from dispatchlens.functions.time import duration, exact_seconds, time_offset
 from dispatchlens.operators.asof import asof_join
+from dispatchlens.operators.joins import lookup_join
 from dispatchlens.operators.probe import Edge, Probe
 from dispatchlens.operators.runs import state_changes
 from dispatchlens.operators.sweep import MaxBefore, Previous, SumBefore
@@ -55,7 +56,7 @@ def orders_dispatched_offline(spark: SparkSession, data_dir: str) -> DataFrame:
     stranded = latest.select("*", "outage.*").where(is_during).drop("outage")
     stranded = materialize(stranded, "offline-orders")
     outage = ["device_id", "offline_since"]
-    return stranded.join(stranded.groupBy(*outage).count(), outage).select(
+    return lookup_join(stranded, stranded.groupBy(*outage).count(), outage).select(
         "order_id",
         *outage,
         until,

@@ -18,7 +18,7 @@ from dispatchlens.domain import (
 )
 from dispatchlens.functions.columns import named, require_columns, without_index_column, zero_nulls
 from dispatchlens.functions.time import TimeWindow
-from dispatchlens.operators.joins import same_keys
+from dispatchlens.operators.joins import lookup_join
 from dispatchlens.operators.probe import Probe
 from dispatchlens.operators.timeline import Timeline
 from dispatchlens.plans.reports.discovery import discover_code_counts
@@ -131,30 +131,33 @@ def _declared_counts(
 
 
 def _repeat_for_tied_polls(report: DataFrame, polls: Timeline) -> DataFrame:
-    instant = ["_tied_device", "_tied_time"]
-    ties = (
-        polls.placed(null_safe=True)
-        .rows.groupBy(polls.key, polls.time)
-        .count()
-        .where(F.col("count") > 1)
-        .toDF(*instant, "_tied")
-    )
+    instants = polls.placed(null_safe=True).rows.groupBy(polls.key, polls.time).count()
+    ties = instants.where(F.col("count") > 1)
     for side in (POLL_BEFORE, POLL_AFTER):
-        report = (
-            report.join(ties, same_keys(["device_id", side], instant, null_safe=True), "left")
-            .withColumn("_tied", F.explode_outer(F.sequence(F.lit(1), "_tied")))
-            .drop(*ties.columns)
-        )
+        instant = [polls.key, side]
+        report = lookup_join(report, ties.toDF(*instant, "_tied"), instant, "left", null_safe=True)
+        repeats = F.explode_outer(F.sequence(F.lit(1), "_tied"))
+        report = report.withColumn("_tied", repeats).drop("_tied")
     return report
 
 
-def order_connectivity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the report with the default windows and codes as CSV, and return what was written."""
-    report = connectivity_report(Dataset.from_tables(Tables(spark, data_dir)))
-    return write_csv(report, scratch_path(spark, "report"))
+def order_connectivity_report(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    windows: Sequence[TimeWindow] = REPORT_WINDOWS,
+    codes: DeclaredCodes | None = DEFAULT_CODES,
+    compat: bool = False,
+) -> DataFrame:
+    """Write the report on the typed tables as CSV to ``<output>/report``, and return it."""
+    dataset = Dataset.from_tables(Tables(spark, data_dir))
+    report = connectivity_report(dataset, windows=windows, codes=codes, compat=compat)
+    return write_csv(report, f"{output or scratch_path(spark, 'report')}/report")
 
 
-def order_connectivity_report_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_connectivity_report_compat(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the report in its legacy layout as CSV, and return what was written."""
-    report = connectivity_report(Dataset.from_tables(Tables(spark, data_dir)), compat=True)
-    return write_csv(report, scratch_path(spark, "compat-report"))
+    return order_connectivity_report(spark, data_dir, output, compat=True)

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispatchlens.domain import REPORT_WINDOWS, error_label, log_timeline, order_timeline
+from dispatchlens.functions.columns import text_array
 from dispatchlens.functions.time import TimeWindow
 from dispatchlens.operators.interval import category_counts
-from dispatchlens.operators.joins import same_keys
+from dispatchlens.operators.joins import lookup_join
 from dispatchlens.operators.pivot import discover_columns
 from dispatchlens.operators.timeline import Timeline
 from dispatchlens.plans.reports.layout import BREAKDOWNS, CodeColumn, code_headers
@@ -20,7 +21,7 @@ from dispatchlens.sources.csv_output import write_csv
 from dispatchlens.sources.tables import Tables
 from dispatchlens.storage.scratch import materialize, scratch_path
 
-_PLACE = ["_counted_device", "_counted_time"]
+_PLACE = ["device_id", "order_creation_time"]
 
 
 @dataclass(frozen=True)
@@ -35,8 +36,7 @@ class CodeCounts:
 
     def join_to(self, orders: DataFrame) -> DataFrame:
         """Give each order its counts, for ``cells`` to read."""
-        place = same_keys(["device_id", "order_creation_time"], _PLACE, null_safe=True)
-        return orders.join(self.sparse, place, "left")
+        return lookup_join(orders, self.sparse, _PLACE, "left", null_safe=True)
 
     def cells(self) -> list[Column]:
         """One zero-filled count per column."""
@@ -64,8 +64,7 @@ def discover_code_counts(
         combinations.withColumn("is_error", F.explode(F.lit([False, True])))
         .where(is_error | F.col("status_code").isNotNull())
         .select(
-            F.col(orders.key).alias(_PLACE[0]),
-            F.col(orders.time).alias(_PLACE[1]),
+            *_PLACE,
             F.struct(
                 is_error,
                 (window_number - 1).alias("window"),
@@ -113,15 +112,17 @@ def describe_count_columns(wide: DataFrame) -> DataFrame:
         .agg(F.sum("polls").alias("total"), F.count_if(F.col("polls") > 0).alias("nonzero_orders"))
         .select(
             (F.col("index") + 1).alias("position"),
-            F.get(F.lit(headers).cast("array<string>"), F.col("index")).alias("column_name"),
+            F.get(text_array(headers), F.col("index")).alias("column_name"),
             "total",
             "nonzero_orders",
         )
     )
 
 
-def report_discovered_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_discovered_columns(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the code counts as a wide CSV table with discovered columns, and describe those."""
     tables = Tables(spark, data_dir)
     wide = wide_code_counts(tables.orders, tables.polls)
-    return describe_count_columns(write_csv(wide, scratch_path(spark, "wide-code-counts")))
+    return describe_count_columns(write_csv(wide, output or scratch_path(spark, "wide-counts")))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dispatchlens.domain import REPORT_REACH, REPORT_WINDOWS, log_timeline, order_timeline
 from dispatchlens.functions.time import duration
+from dispatchlens.operators.joins import lookup_join
 from dispatchlens.operators.probe import Probe
 from dispatchlens.operators.timeline import Timeline
 from dispatchlens.plans.deliveries import DELIVERY_CUTOFF, split_deliveries
@@ -62,7 +63,7 @@ def first_and_last_polls(polls: DataFrame, period: Column) -> DataFrame:
 def on_devices_of(batch: DataFrame, stored: Timeline) -> Timeline:
     """The stored rows that belong to the devices in a batch."""
     devices = batch.select("device_id").distinct()
-    return replace(stored, rows=stored.rows.join(devices, "device_id", "left_semi"))
+    return replace(stored, rows=lookup_join(stored.rows, devices, ["device_id"], "left_semi"))
 
 
 class StoredReport:
@@ -117,7 +118,7 @@ class StoredReport:
 
     def _corrections(self, stored: DataFrame, polls: DataFrame, statuses: DataFrame) -> DataFrame:
         """The stored rows that new polls and statuses change, with their new values."""
-        anchors = order_timeline(_within_reach(stored, polls, statuses))
+        anchors = order_timeline(stored).derive(_within_reach(stored, polls, statuses))
         found, new = _findings(anchors, log_timeline(polls), log_timeline(statuses)), F.col("found")
 
         def recency(time: Column, seq: Column) -> Column:
@@ -145,12 +146,12 @@ def _within_reach(stored: DataFrame, polls: DataFrame, statuses: DataFrame) -> D
     earliest = (
         polls.select(*_INSTANT)
         .union(statuses.select(*_INSTANT))
-        .groupBy(F.col("device_id").alias("_device"))
+        .groupBy("device_id")
         .agg(F.min("creation_time").alias("_earliest"))
     )
     settled = F.greatest(POLL_AFTER, F.col("order_creation_time") + duration(REPORT_REACH.end))
     is_open = F.col(POLL_AFTER).isNull() | (F.col("_earliest") <= settled)
-    return stored.join(earliest, (F.col("device_id") == F.col("_device")) & is_open, "left_semi")
+    return lookup_join(stored, earliest, ["device_id"]).where(is_open).drop("_earliest")
 
 
 def _findings(orders: Timeline, polls: Timeline, statuses: Timeline) -> DataFrame:

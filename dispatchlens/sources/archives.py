@@ -20,7 +20,6 @@ from typing import BinaryIO, NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dispatchlens.operators.skew import shuffle_partitions
 from dispatchlens.sources.folders import list_files, locate

@@ -28,6 +28,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return re.sub("^file:/+", "file:/", path)
 
 
+def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` is ``folder`` or something under it."""
+    return f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder).rstrip('/')}/")
+
+
 def locate(path: str) -> tuple[fs.FileSystem, str]:
     """The file system that a qualified path lies on, and the path within it."""
     if path.startswith("file:"):

@@ -14,12 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dispatchlens.functions.columns import named
+from dispatchlens.functions.columns import named, text_array
 from dispatchlens.functions.csv_fields import (
-    field_value,
+    field_text,
     header_names,
     split_fields,
     typed_value,
+    unless_missing,
     without_line_ending,
 )
 from dispatchlens.operators.skew import shuffle_partitions
@@ -137,7 +138,7 @@ def by_layout(layouts: Sequence[CsvLayout], value: Callable[[CsvLayout], Column]
 
 def missing_columns(names: Column, layout: CsvLayout) -> Column:
     """The required columns that are not among a header's ``names``."""
-    return F.array_except(F.lit(list(layout.columns)), names)
+    return F.array_except(text_array(layout.columns), names)
 
 
 def spread_chunks(chunks: DataFrame) -> DataFrame:
@@ -165,27 +166,27 @@ def parse_csv(
 
 def _read_headers(chunks: DataFrame, layouts: Sequence[CsvLayout], columns: list[str]) -> DataFrame:
     """Work out once per chunk whether its file is usable and where each of ``columns`` stands."""
-    names = F.col("names")
+    names, file_name = F.col("names"), F.col("file_name")
     missing = by_layout(layouts, lambda layout: missing_columns(names, layout))
 
     def index_of(column: str) -> Column:
-        index = (F.array_position(names, column) - 1).cast("int")
-        return by_layout([each for each in layouts if column in each.columns], lambda _: index)
+        is_required = file_name.isin([each.file_name for each in layouts if column in each.columns])
+        return F.when(is_required, F.array_position(names, column) - 1).cast("int")
 
     def other_names(layout: CsvLayout) -> Column:
-        return F.array_except(names, F.lit(["", *layout.columns]))
+        return F.array_except(names, text_array(["", *layout.columns]))
 
     keeping = [layout for layout in layouts if layout.keeps_other_columns]
     was_read = F.isnull("problem")
     lacks_columns = was_read & (F.size(missing) > 0)
     return (
-        chunks.where(F.col("file_name").isin([layout.file_name for layout in layouts]) | ~was_read)
+        chunks.where(file_name.isin([layout.file_name for layout in layouts]) | ~was_read)
         .withColumn("names", header_names(F.col("header")))
         .withColumns(
             {
                 "_file_problem": F.coalesce("problem", F.when(lacks_columns, MISSING_COLUMN)),
                 "_missing": F.when(lacks_columns, F.array_join(missing, ",")),
-                "_indexes": F.array(*map(index_of, columns)),
+                **{f"_index_{n}": index_of(column) for n, column in enumerate(columns)},
                 "_other_names": by_layout(keeping, other_names).cast("array<string>"),
             }
         )
@@ -215,7 +216,7 @@ def _type_records(
     values = {name: f"_value_{index}" for index, name in enumerate(types)}
     lines = lines.withColumns(
         {
-            text: field_value(F.get("fields", F.col("_indexes")[index]))
+            text: unless_missing(F.get("fields", f"_index_{index}"))
             for index, text in enumerate(texts.values())
         }
     ).withColumns({values[n]: typed_value(F.col(texts[n]), kind) for n, kind in types.items()})
@@ -252,6 +253,7 @@ def _type_records(
 
 def _other_columns() -> Column:
     def value_of(name: Column) -> Column:
-        return field_value(F.try_element_at("fields", F.array_position("names", name).cast("int")))
+        field = F.try_element_at("fields", F.array_position("names", name).cast("int"))
+        return field_text(unless_missing(field))
 
     return F.map_from_arrays("_other_names", F.transform("_other_names", value_of))

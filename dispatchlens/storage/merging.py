@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dispatchlens.functions.time import TimeWindow, duration
-from dispatchlens.operators.joins import filter_by_keys
+from dispatchlens.operators.joins import lookup_join
 from dispatchlens.storage.store import DateFilter, Store, Table
 
 MAX_LISTED_DATES = 1_000
@@ -42,6 +42,6 @@ def accumulate(
     changes = combine(rows)
     if store.has_rows(table):
         stored = store.read(table, on_dates(rows, table.dated_by) if table.dated_by else None)
-        known = filter_by_keys(stored, changes, table.key, "left_semi")
+        known = lookup_join(stored, changes, table.key, "left_semi", null_safe=True)
         changes = combine(known.unionByName(rows.select(*table.columns)))
     return store.write(table, changes)

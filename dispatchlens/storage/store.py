@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dispatchlens.concurrency import side_by_side
-from dispatchlens.operators.joins import filter_by_keys
+from dispatchlens.operators.joins import lookup_join
 from dispatchlens.sources.folders import locate, qualified, write_whole_file
 from dispatchlens.sources.tables import ddl
 
@@ -164,7 +164,7 @@ class Store:
         if not table.key or len(parts) < 2:
             return self._scan(table, parts, dates).drop(_PART)
         oldest, later = self._scan(table, parts[:1], dates), self._scan(table, parts[1:], dates)
-        kept = filter_by_keys(oldest, later, table.key, "left_anti")
+        kept = lookup_join(oldest, later, table.key, "left_anti", null_safe=True)
         if len(parts) > 2:
             latest_first = Window.partitionBy(*table.key).orderBy(F.desc(_PART), _REMOVED)
             ranked = later.withColumn("_age", F.row_number().over(latest_first))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dispatchlens.domain import log_timeline, poll_failed
 from dispatchlens.functions.columns import stack
-from dispatchlens.functions.time import MINUTE, time_offset
+from dispatchlens.functions.time import MINUTE, period_start, time_offset
 from dispatchlens.operators.runs import sessionize
 from dispatchlens.operators.timeline import Timeline
 from dispatchlens.sources.tables import TIME, Tables
@@ -77,8 +77,13 @@ class SilenceAlerts(StreamJob):
             .join(earliest, "device_id")
             .where(resumed.isNull() | (resumed >= F.col("earliest")))
         )
-        new_spans = contacts.rows.withColumns({"first_contact": time, "last_contact": time})
-        spans = Timeline(stack([stale, new_spans]), "device_id", "first_contact", "seq")
+        # Contacts in one period of the allowed silence are always one run, so only its ends matter.
+        new_spans = (
+            contacts.rows.withColumn("period", period_start(time, ALLOWED_SILENCE))
+            .groupBy("device_id", "period")
+            .agg(F.min(time).alias("first_contact"), F.max(time).alias("last_contact"))
+        )
+        spans = Timeline(stack([stale, new_spans]), "device_id", "first_contact", bounded=True)
         runs = sessionize(spans, ALLOWED_SILENCE, end="last_contact")
         is_followed = F.count("next_time") == F.count("*")
         fresh = runs.groupBy("device_id", F.col("session_start").alias("first_contact")).agg(

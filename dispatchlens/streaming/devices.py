@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dispatchlens.domain import OFFLINE, UNKNOWN, log_timeline, outages, poll_failed
 from dispatchlens.functions.columns import label_nulls, stack
 from dispatchlens.functions.time import time_offset
+from dispatchlens.operators.joins import lookup_join
 from dispatchlens.sources.tables import STATUS_COLUMNS, TIME, Tables
 from dispatchlens.storage.store import Table
 from dispatchlens.streaming.job import StreamJob, replay
@@ -76,11 +77,8 @@ class Outages(StreamJob):
         time, until, redo_from = map(F.col, ("creation_time", "offline_until", "redo_from"))
         new = self.store.write(STATUS_LOG, log_timeline(batch).placed().rows)
         touched = new.groupBy("device_id").agg(F.min(time).alias("redo_from"))
-        stale = (
-            self.store.read(OUTAGES)
-            .join(touched, "device_id")
-            .where(until.isNull() | (until >= redo_from))
-        )
+        stored = lookup_join(self.store.read(OUTAGES), touched, ["device_id"])
+        stale = stored.where(until.isNull() | (until >= redo_from))
         in_progress = stale.where(F.col("offline_since") < redo_from).select(
             "device_id",
             F.col("offline_since").alias("creation_time"),
@@ -88,8 +86,9 @@ class Outages(StreamJob):
         )
         first_date = new.agg(F.min(time).cast("date")).scalar()
         log = self.store.read(STATUS_LOG, lambda date: date >= first_date)
-        redone = log.join(touched, "device_id").where(time >= redo_from)
-        self.store.write(OUTAGES, outages(log_timeline(stack([redone, in_progress]))).rows, stale)
+        redone = lookup_join(log, touched, ["device_id"]).where(time >= redo_from)
+        fresh = outages(log_timeline(log).derive(stack([redone, in_progress])))
+        self.store.write(OUTAGES, fresh.rows, stale)
 
     def result(self) -> DataFrame:
         seconds = time_offset(F.col("offline_until"), F.col("offline_since"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dispatchlens.domain import log_timeline, poll_failed, with_device_labels
 from dispatchlens.functions.time import HOUR, period_start
-from dispatchlens.operators.joins import filter_by_keys
+from dispatchlens.operators.joins import lookup_join
 from dispatchlens.plans.quality.poll_log import POLL_IDENTITY
 from dispatchlens.sources.tables import POLL_COLUMNS, TIME, Tables
 from dispatchlens.storage.merging import accumulate, on_dates
@@ -40,8 +40,8 @@ class PollDedup(StreamJob):
         fresh = placed.select(*POLL_IDENTITY).distinct()
         if self.store.has_rows(DISTINCT_POLLS):
             stored = self.store.read(DISTINCT_POLLS, on_dates(placed, "creation_time"))
-            known = filter_by_keys(stored, fresh, list(POLL_IDENTITY), "left_semi")
-            fresh = filter_by_keys(fresh, known, list(POLL_IDENTITY), "left_anti")
+            known = lookup_join(stored, fresh, fresh.columns, "left_semi", null_safe=True)
+            fresh = lookup_join(fresh, known, fresh.columns, "left_anti", null_safe=True)
         self.store.write(DISTINCT_POLLS, fresh)
 
     def result(self) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from dispatchlens.operators.skew import HOT_KEY_ROWS_SETTING
 from dispatchlens.session import build_session
 from dispatchlens.sources.tables import Tables
-from tests.made_up import odd_tables, write_tables
+from tests.made_up import HOT_KEY_ROWS, odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -63,6 +63,6 @@ def odd(spark: SparkSession, odd_dir: str) -> Tables:
 @pytest.fixture
 def split_hot_keys(spark: SparkSession) -> Iterator[None]:
     """Lower the threshold until the hot device of the made-up tables is cut into many slices."""
-    spark.conf.set(HOT_KEY_ROWS_SETTING, "150")
+    spark.conf.set(HOT_KEY_ROWS_SETTING, HOT_KEY_ROWS)
     yield
     spark.conf.unset(HOT_KEY_ROWS_SETTING)

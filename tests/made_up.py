@@ -37,6 +37,8 @@ SCHEMAS = {
 START = datetime(2024, 3, 9, 22)
 FROZEN_CLOCK = datetime(2024, 3, 10, 2, 30)
 HOT_DEVICE = 7
+# A threshold at which the hot device is cut into many slices.
+HOT_KEY_ROWS = 150
 
 ERROR_CODES = [
     *["TIMEOUT", "SERVER_ERROR", "AUTH_ERROR"] * 3,

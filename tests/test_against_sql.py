@@ -1,21 +1,38 @@
 """Every job whose result SQL can state gives what DuckDB gives for that statement."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from dispatchlens.catalog import JOBS
+from dispatchlens.operators.skew import HOT_KEY_ROWS_SETTING
 from dispatchlens.plain_sql import plain_sql
 from tests.compare import assert_matches_sql
+from tests.made_up import HOT_KEY_ROWS
+
+SAMPLE, ODD = "sample tables", "odd rows with a hot device"
+JOBS_AT_ONCE = 6
+
 
-every_job_with_sql = pytest.mark.parametrize(
-    "job", [job for job in JOBS.values() if plain_sql(job)], ids=lambda job: job.__name__
-)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_dir, odd_dir) -> Iterator[dict[str, Future]]:
+    """Each selected test's comparison. Several run at once, as none keeps the cores busy."""
+    splitting = spark.newSession()
+    splitting.conf.set(HOT_KEY_ROWS_SETTING, HOT_KEY_ROWS)
+    inputs = {SAMPLE: (spark, small_dir), ODD: (splitting, odd_dir)}
 
+    def compare(name: str, data: str) -> None:
+        session, folder = inputs[data]
+        assert_matches_sql(JOBS[name](session, folder), plain_sql(JOBS[name]), folder)
 
-@every_job_with_sql
-def test_on_sample_tables(spark, small_dir, job):
-    assert_matches_sql(job(spark, small_dir), plain_sql(job), small_dir)
+    selected = [test for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        yield {test.name: pool.submit(compare, **test.callspec.params) for test in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@every_job_with_sql
-def test_on_odd_rows_with_a_hot_device(spark, odd_dir, split_hot_keys, job):
-    assert_matches_sql(job(spark, odd_dir), plain_sql(job), odd_dir)
+@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if plain_sql(job)])
+@pytest.mark.parametrize("data", [SAMPLE, ODD])
+def test_job_matches_its_sql(request, comparisons, name, data):
+    comparisons[request.node.name].result()

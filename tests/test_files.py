@@ -1,6 +1,5 @@
 """Reading and writing CSV files, and the command line. All file contents are made up."""
 
-import csv
 from datetime import datetime
 from itertools import product
 from pathlib import Path
@@ -114,3 +113,11 @@ def test_stored_files_give_the_same_lines_however_they_are_cut(spark):
     cut, whole = (parse_csv(read_csv_texts(files, lines)) for lines in (3, 1_000))
     assert cut.files().count() == len(texts)
     assert_same_rows(*[lines.rows.drop("other_columns") for lines in (cut, whole)])
+
+
+def test_commands_refuse_to_replace_their_own_input(spark, tmp_path, capsys):
+    uploads = write_files(tmp_path / "uploads", dict(COMPLETE))
+    with pytest.raises(SystemExit):
+        main(["audit", uploads, str(tmp_path)])
+    assert "must not lie in the output" in capsys.readouterr().err
+    assert len(list(tmp_path.rglob("*.csv"))) == len(COMPLETE)

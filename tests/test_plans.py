@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from dispatchlens.catalog import JOBS
 from dispatchlens.functions.time import TimeWindow, duration, moment
-from dispatchlens.operators.joins import equi_join
+from dispatchlens.operators.joins import equi_join, lookup_join
 from dispatchlens.operators.probe import JUST_AFTER, Probe
 from dispatchlens.operators.sweep import SumBefore
 from dispatchlens.operators.timeline import Timeline
+from dispatchlens.plans.exports.uploads import uploaded_lines
 from dispatchlens.plans.reports.connectivity import Dataset, connectivity_report
+from dispatchlens.sources.tables import Tables
 
 ORDER_JOBS = [name for name, job in JOBS.items() if ".plans.orders." in job.__module__]
 
@@ -60,3 +62,34 @@ def test_a_hot_key_is_counted_without_pairs_and_across_tasks(spark, step_seconds
 def test_the_pairs_of_a_hot_key_are_formed_across_tasks(spark):
     side = spark.range(2_000, numPartitions=1).select("id", (F.col("id") * 0).alias("key"))
     assert largest_task_share(equi_join(side, side, "key")) < 0.4
+
+
+@pytest.fixture
+def eager_skew_handling(spark):
+    """A session that treats a few kilobytes as skew and broadcasts nothing."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    return session
+
+
+def test_a_lookup_in_its_own_aggregate_splits_a_hot_key(eager_skew_handling, plan):
+    key = F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(1).alias("key")
+    rows = eager_skew_handling.range(100_000, numPartitions=8).select(key, F.xxhash64("id"))
+    sizes = rows.groupBy("key").count()
+
+    def is_split(joined) -> bool:
+        assert joined.toArrow().num_rows == 100_000
+        return "skew=true" in plan(joined)
+
+    assert is_split(lookup_join(rows, sizes, ["key"]))
+    assert not is_split(rows.join(sizes, "key"))
+
+
+def test_csv_parsing_stays_small_enough_for_the_jvm_to_compile(spark, odd_dir, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    uploaded_lines(Tables(session, odd_dir)).rows.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) < 8_000

@@ -97,11 +97,11 @@ def category_counts(
     *,
     null_safe: bool = False,
 ) -> DataFrame:
-    """Count ``events`` per distinct anchor, ``window_name`` and combination of ``categories``.
+    """Count ``events`` per distinct anchor and combination of ``categories`` that occurs near it.
 
-    Only counts above 0 give a row, and a null category is a value like any other. Each anchor
-    first learns from per-bucket summaries which combinations occur near it, and then probes only
-    those, so the work follows the size of the result even if there are millions of categories.
+    The array ``counts`` has one entry per window, and a null category is a value like any other.
+    Each anchor first learns from per-bucket summaries which combinations to ask about, so the work
+    follows the size of the result even if there are millions of categories.
     """
     reach = TimeWindow.covering(windows)
     anchors, events = anchors.placed(null_safe), events.placed(null_safe)
@@ -120,13 +120,4 @@ def category_counts(
         .distinct()
     )
     probe = Probe(anchors.derive(nearby), events, by=categories, null_safe=null_safe)
-    counts = [
-        F.struct(F.lit(name).alias("window_name"), total.alias("events"))
-        for name, total in probe.totals(F.lit(1), windows).items()
-    ]
-    return (
-        probe.attach({"_counts": F.array(*counts)})
-        .select("*", F.inline("_counts"))
-        .where(F.col("events") > 0)
-        .drop("_counts")
-    )
+    return probe.attach({"counts": F.array(*probe.totals(F.lit(1), windows).values())})

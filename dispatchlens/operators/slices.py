@@ -1,14 +1,15 @@
-"""Cutting the rows of hot keys into consecutive slices of similar size.
+"""Cutting the rows of hot groups into consecutive slices of similar size.
 
-The cuts are quantiles of a sample, as in a range partitioning. They become constants of the plan,
-so a row falls into the same slice wherever and however often it is computed.
+The cuts are quantiles of a sample, as in a range partitioning. They are fixed before any row is
+placed, so a row falls into the same slice wherever and however often it is computed.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,61 +19,57 @@ SLICE = "_slice"
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 20
 
-_POSITION = "_position"
-_MICROSECOND_JSON = {
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-}
 
+def with_slices(rows: DataFrame, group: Column, order: Sequence[str], hot_rows: int) -> DataFrame:
+    """Give each row a ``SLICE`` number that never falls along the ``order`` within its group.
 
-def with_slices(
-    rows: DataFrame, order: Sequence[Column], is_hot: Column, hot_rows: int
-) -> DataFrame:
-    """Give the roughly ``hot_rows`` hot rows a ``SLICE`` number that never falls along ``order``.
-
-    A row's number is that of the cuts at or before it. The binary search for it is unrolled into
-    one projection per level, which unlike a higher-order function stays in generated code.
+    ``group`` is a number on the roughly ``hot_rows`` rows that are to be cut, and null on all
+    others. A row's slice is the number of its group's cuts at or before it.
     """
-    parts = [part.alias(f"part_{index}") for index, part in enumerate(order)]
-    cuts = _sample_cuts(rows.where(is_hot).select(*parts), hot_rows)
-    parts = parts[: _parts_needed(cuts, len(parts))]
-    cut_type = rows.select(*parts).schema.simpleString()
-
-    def comparable(struct: Column) -> Column:
-        return struct if len(parts) > 1 else struct["part_0"]
-
+    cuts = _sample_cuts(rows.select(group.alias("_group"), *order), hot_rows)
+    order = _deciding_columns(cuts, order)
+    position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
+    ((_, position_type),) = rows.select(position).dtypes
+    per_group = _cuts_per_group(cuts, order)
+    schema = f"_group bigint, _cuts array<{position_type}>"
+    table = rows.sparkSession.createDataFrame(per_group, schema)
     # Without this one cast to nullable fields, Spark would add one to every comparison.
-    position = F.struct(*parts).cast(cut_type) if len(parts) > 1 else order[0]
-    rows = rows.withColumns({_POSITION: F.when(is_hot, position), SLICE: F.when(is_hot, 0)})
-    node = F.col(SLICE)
-    for height in reversed(range(len(cuts).bit_length())):
-        level = json.dumps(cuts[2**height - 1 :: 2 ** (height + 1)])
-        cut = F.get(comparable(F.from_json(F.lit(level), f"array<{cut_type}>")), node)
-        goes_right = F.when(cut <= F.col(_POSITION), 1).otherwise(0)
-        rows = rows.withColumn(SLICE, F.shiftleft(node, 1).bitwiseOR(goes_right))
-    return rows.drop(_POSITION)
+    start = {"_position": position.cast(position_type), SLICE: F.lit(0)}
+    rows = rows.join(F.broadcast(table), group == F.col("_group"), "left").withColumns(start)
+    # A binary search, unrolled because a higher-order function would leave generated code.
+    for power in reversed(range(max(map(len, per_group["_cuts"]), default=0).bit_length())):
+        is_past = f"get(_cuts, {SLICE} | {2**power - 1}) <= _position"
+        rows = rows.withColumn(SLICE, F.expr(f"{SLICE} | if({is_past}, {2**power}, 0)"))
+    return rows.drop("_group", "_cuts", "_position")
 
 
-def _sample_cuts(positions: DataFrame, row_count: int) -> list[dict]:
-    """At most ``MAX_SLICES`` evenly spaced quantiles of about ``row_count`` positions."""
+def _sample_cuts(positions: DataFrame, row_count: int) -> pa.Table:
+    """At most ``MAX_SLICES`` evenly spaced quantiles of about ``row_count`` positions, in order."""
     slice_rows = max(piece_rows(positions.sparkSession), row_count / MAX_SLICES)
     rate = min(1.0, SAMPLES_PER_SLICE / slice_rows)
     stride = F.greatest(F.lit(int(slice_rows * rate)), F.ceil(F.size("sample") / MAX_SLICES))
-    cuts = F.filter("sample", lambda _, index: (index + 1) % stride == 0)
-    (texts,) = (
-        positions.sample(rate, SAMPLE_SEED)
+    return (
+        positions.where(F.isnotnull("_group"))
+        .sample(rate, SAMPLE_SEED)
         .limit(4 * SAMPLES_PER_SLICE * MAX_SLICES)
         .agg(F.sort_array(F.collect_list(F.struct(*positions.columns))).alias("sample"))
-        .select(F.transform(cuts, lambda cut: F.to_json(cut, _MICROSECOND_JSON)))
-        .first()
+        .select(F.inline(F.filter("sample", lambda _, index: (index + 1) % stride == 0)))
+        .toArrow()
     )
-    return [json.loads(text) for text in texts]
 
 
-def _parts_needed(cuts: list[dict], parts: int) -> int:
-    """How many leading parts of the order tell all cuts apart; usually the time alone does."""
-    for count in range(1, parts):
-        leads = {str([cut.get(f"part_{index}") for index in range(count)]) for cut in cuts}
-        if len(leads) == len(cuts):
-            return count
-    return parts
+def _deciding_columns(cuts: pa.Table, order: Sequence[str]) -> Sequence[str]:
+    """The first columns of ``order`` that tell all cuts apart; usually the time alone does."""
+    for count in range(1, len(order)):
+        leads = cuts.select(["_group", *order[:count]]).to_pylist()
+        if all(earlier != later for earlier, later in zip(leads, leads[1:])):
+            return order[:count]
+    return order
+
+
+def _cuts_per_group(cuts: pa.Table, order: Sequence[str]) -> pa.Table:
+    groups, starts = np.unique(cuts["_group"], return_index=True)
+    columns = [cuts[name].combine_chunks() for name in order]
+    positions = columns[0] if len(order) == 1 else pa.StructArray.from_arrays(columns, order)
+    lists = pa.ListArray.from_arrays([*starts, len(cuts)], positions)
+    return pa.table({"_group": groups, "_cuts": lists})

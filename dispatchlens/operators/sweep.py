@@ -152,10 +152,8 @@ class Sweep:
         if hot is None:
             hot = find_hot_keys(KeyColumn(rows.select(keys[0])))
         if hot:
-            position = [F.col(name) for name in (*order, splitter) if name]
-            if len(keys) > 1 or len(hot.hashes) > 1:
-                position.insert(0, F.xxhash64(*keys))
-            rows = with_slices(rows, position, hot.holds(keys[0]), hot.rows)
+            hot_group = F.when(hot.holds(keys[0]), F.xxhash64(*keys))
+            rows = with_slices(rows, hot_group, [*order, splitter] if splitter else order, hot.rows)
         return cls(rows, keys, order, hot)
 
     @classmethod

@@ -34,7 +34,12 @@ def poll_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def polls_by_code(orders: DataFrame, polls: DataFrame, code: str) -> DataFrame:
     """One row per order, report window and value of the column ``code`` that has polls."""
     counts = category_counts(order_timeline(orders), log_timeline(polls), REPORT_WINDOWS, [code])
-    return counts.select("order_id", "window_name", code, F.col("events").alias("polls"))
+    by_window = F.map_from_arrays(F.lit([window.name for window in REPORT_WINDOWS]), "counts")
+    return (
+        counts.select("order_id", code, F.explode(by_window).alias("window_name", "polls"))
+        .where(F.col("polls") > 0)
+        .select("order_id", "window_name", code, "polls")
+    )
 
 
 def poll_status_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from typing import NamedTuple
+from functools import cache
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,8 @@ from dispatchlens.sources.records import ORDERS_CSV, POLLING_CSV, STATUS_CSV
 from dispatchlens.sources.tables import Tables
 from dispatchlens.storage.scratch import scratch_path
 
+Item = TypeVar("Item")
+
 
 class Dataset(NamedTuple):
     """The report's three inputs. A ``seq`` column in the logs gives their file order."""
@@ -83,17 +86,15 @@ def connectivity_report(
 
     probe = Probe(orders, polls, null_safe=compat)
     nearest = nearest_columns(probe, probe.state_in(status_timeline(dataset.statuses)))
-    code_columns = [] if codes is None else codes.columns(windows)
     # Headers can differ in case alone, which Spark cannot resolve, so they are applied last.
     own = _numbered("own", order_columns.values())
     totals = _numbered("total", probe.totals(F.lit(1), windows).values())
-    cells = _numbered("cell", _declared_counts(probe, code_columns, windows))
-    report = probe.attach({**own, **totals, **cells, **nearest})
+    cells = _numbered("code", [] if codes is None else codes.columns(windows))
+    report = probe.attach({**own, **totals, **_declared_counts(probe, cells, windows), **nearest})
 
     if codes is None:
         discovered = discover_code_counts(orders, polls, windows, null_safe=compat)
-        code_columns, cells = discovered.columns, _numbered("cell", discovered.cells())
-        report = discovered.join_to(report).withColumns(cells)
+        report, cells = discovered.join_to(report), discovered.columns
     if compat:
         report = _repeat_for_tied_polls(report, polls)
         report = zero_nulls(report.select(*own, *totals, *cells, *nearest))
@@ -101,8 +102,8 @@ def connectivity_report(
         *[named(name).alias(header) for name, header in zip(own, order_columns)],
         *[named(name).alias(total_column(w.name)) for name, w in zip(totals, windows)],
         *[
-            named(name).alias(header, metadata={CODE_LABEL: column.label})
-            for name, header, column in zip(cells, code_headers(code_columns), code_columns)
+            named(name).alias(header, metadata={CODE_LABEL: cells[name].label})
+            for name, header in zip(cells, code_headers(cells.values()))
         ],
         *nearest,
     )
@@ -114,20 +115,21 @@ def nearest_columns(probe: Probe, status_row: Column) -> dict[str, Column]:
     return dict(zip(NEAREST_HEADERS, values))
 
 
-def _numbered(role: str, columns: Iterable[Column]) -> dict[str, Column]:
-    return {f"_{role}_{index}": column for index, column in enumerate(columns)}
+def _numbered(role: str, items: Iterable[Item]) -> dict[str, Item]:
+    return {f"_{role}_{index}": item for index, item in enumerate(items)}
 
 
 def _declared_counts(
-    probe: Probe, columns: Sequence[CodeColumn], windows: Sequence[TimeWindow]
-) -> list[Column]:
+    probe: Probe, columns: Mapping[str, CodeColumn], windows: Sequence[TimeWindow]
+) -> dict[str, Column]:
     """One running count per code serves that code's column in every window."""
     values = {"status_code": F.col("status_code"), "error_code": error_label()}
-    totals = {
-        (breakdown, code): probe.totals(values[breakdown] == code, windows)
-        for breakdown, code in dict.fromkeys((each.breakdown, each.code) for each in columns)
-    }
-    return [totals[each.breakdown, each.code][each.window_name] for each in columns]
+
+    @cache
+    def totals(breakdown: str, code: int | str) -> dict[str, Column]:
+        return probe.totals(values[breakdown] == code, windows)
+
+    return {name: totals(c.breakdown, c.code)[c.window_name] for name, c in columns.items()}
 
 
 def _repeat_for_tied_polls(report: DataFrame, polls: Timeline) -> DataFrame:

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispatchlens.domain import REPORT_WINDOWS, error_label, log_timeline, order_timeline
@@ -24,23 +24,16 @@ from dispatchlens.storage.scratch import materialize, scratch_path
 _PLACE = ["device_id", "order_creation_time"]
 
 
-@dataclass(frozen=True)
-class CodeCounts:
-    """The discovered ``columns``, and a sparse map of counts per device and order time.
+class CodeCounts(NamedTuple):
+    """The discovered code columns by their name in ``wide``, which counts per device and time."""
 
-    The counts stay sparse through every shuffle and are only widened in the last projection.
-    """
-
-    columns: list[CodeColumn]
-    sparse: DataFrame
+    columns: dict[str, CodeColumn]
+    wide: DataFrame
 
     def join_to(self, orders: DataFrame) -> DataFrame:
-        """Give each order its counts, for ``cells`` to read."""
-        return lookup_join(orders, self.sparse, _PLACE, "left", null_safe=True)
-
-    def cells(self) -> list[Column]:
-        """One zero-filled count per column."""
-        return [F.expr(f"zeroifnull(_code_counts[{n}])") for n in range(len(self.columns))]
+        """Give each order its counts, with 0 for a code that it has not met."""
+        joined = lookup_join(orders, self.wide, _PLACE, "left", null_safe=True)
+        return joined.fillna(0, list(self.columns))
 
 
 def discover_code_counts(
@@ -55,50 +48,51 @@ def discover_code_counts(
     Status columns come first, by window and then number; error columns follow, by window and then
     UTF-8 bytes.
     """
-    combinations = category_counts(
-        orders.times(), polls, windows, list(BREAKDOWNS), null_safe=null_safe
+    counts = category_counts(orders.times(), polls, windows, list(BREAKDOWNS), null_safe=null_safe)
+    counts = materialize(counts, "code-counts")
+    found = discover_columns(_cells(counts).select("cell"), "code")
+    columns = {
+        f"_code_{index}": _code_column(cell, windows)
+        for index, cell in enumerate(found["cell"].to_pylist())
+    }
+    names = found.append_column("name", pa.array(list(columns), pa.string()))
+    wide = (
+        _cells(counts.repartition(*_PLACE))
+        .join(F.broadcast(counts.sparkSession.createDataFrame(names)), "cell")
+        .groupBy(*_PLACE)
+        .pivot("name", list(columns))
+        .sum("polls")
     )
+    return CodeCounts(columns, wide)
+
+
+def _cells(counts: DataFrame) -> DataFrame:
+    """A count of polls with two codes goes to the ``cell`` of each, unless the status is null."""
     is_error = F.col("is_error")
-    window_number = F.array_position(F.lit([w.name for w in windows]), F.col("window_name"))
-    counts = materialize(
-        combinations.withColumn("is_error", F.explode(F.lit([False, True])))
-        .where(is_error | F.col("status_code").isNotNull())
-        .select(
-            *_PLACE,
-            F.struct(
-                is_error,
-                (window_number - 1).alias("window"),
-                F.when(~is_error, F.col("status_code")).alias("status_code"),
-                F.when(is_error, error_label()).alias("error_code"),
-            ).alias("cell"),
-            "events",
-        ),
-        "code-counts",
-    )
-    found = discover_columns(counts.select("cell"), "code")
-    numbering = counts.sparkSession.createDataFrame(
-        found.append_column("index", pa.array(range(len(found)), pa.int32()))
+    cell = F.struct(
+        is_error,
+        "window",
+        F.when(~is_error, F.col("status_code")).alias("status_code"),
+        F.when(is_error, error_label()).alias("error_code"),
     )
-    sparse = (
-        counts.join(F.broadcast(numbering), "cell")
-        .repartition(*_PLACE)
-        .groupBy(*_PLACE, "index")
-        .agg(F.sum("events").alias("polls"))
-        .groupBy(*_PLACE)
-        .agg(F.map_from_entries(F.collect_list(F.struct("index", "polls"))).alias("_code_counts"))
+    return (
+        counts.select("*", F.posexplode("counts").alias("window", "polls"))
+        .withColumn("is_error", F.explode(F.lit([False, True])))
+        .where((F.col("polls") > 0) & (is_error | F.isnotnull("status_code")))
+        .select(*_PLACE, cell.alias("cell"), "polls")
     )
-    columns = []
-    for cell in found["cell"].to_pylist():
-        breakdown = "error_code" if cell["is_error"] else "status_code"
-        columns.append(CodeColumn(breakdown, windows[cell["window"]].name, cell[breakdown]))
-    return CodeCounts(columns, sparse)
+
+
+def _code_column(cell: dict, windows: Sequence[TimeWindow]) -> CodeColumn:
+    breakdown = "error_code" if cell["is_error"] else "status_code"
+    return CodeColumn(breakdown, windows[cell["window"]].name, cell[breakdown])
 
 
 def wide_code_counts(orders: DataFrame, polls: DataFrame) -> DataFrame:
     """One row per order: its id, then one zero-filled column per discovered window and code."""
     counts = discover_code_counts(order_timeline(orders), log_timeline(polls))
-    wide = counts.join_to(orders).select("order_id", *counts.cells())
-    return wide.toDF("order_id", *code_headers(counts.columns))
+    wide = counts.join_to(orders).select("order_id", *counts.columns)
+    return wide.toDF("order_id", *code_headers(counts.columns.values()))
 
 
 def describe_count_columns(wide: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -44,7 +44,7 @@ class CodeColumn(NamedTuple):
         return f"{self.window_name}_{self.code}"
 
 
-def code_headers(columns: Sequence[CodeColumn]) -> list[str]:
+def code_headers(columns: Collection[CodeColumn]) -> list[str]:
     """The headers of code columns, suffixed where a status and an error code read the same."""
     names = [CODE_PREFIX + column.label for column in columns]
     uses = Counter(names)

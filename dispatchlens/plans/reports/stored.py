@@ -1,22 +1,26 @@
 """A stored report that takes in new orders and late log rows without being rebuilt.
 
 Every value of the report can be merged: counts add up, and of two nearest polls or two latest
-statuses one wins. So stored orders are only compared with the new log rows, and only new orders
-look at the stored logs.
+statuses one wins. So a stored order only needs the new log rows, and the stored logs are read only
+for the devices and dates of new orders.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispatchlens.domain import REPORT_REACH, REPORT_WINDOWS, log_timeline, order_timeline
+from dispatchlens.domain import (
+    REPORT_REACH,
+    REPORT_WINDOWS,
+    log_timeline,
+    order_timeline,
+    status_timeline,
+)
+from dispatchlens.functions.columns import stack
 from dispatchlens.functions.time import duration
 from dispatchlens.operators.joins import lookup_join
 from dispatchlens.operators.probe import Probe
-from dispatchlens.operators.timeline import Timeline
 from dispatchlens.plans.deliveries import DELIVERY_CUTOFF, split_deliveries
 from dispatchlens.plans.reports.connectivity import Dataset, nearest_columns
 from dispatchlens.plans.reports.layout import (
@@ -60,10 +64,20 @@ def first_and_last_polls(polls: DataFrame, period: Column) -> DataFrame:
     )
 
 
-def on_devices_of(batch: DataFrame, stored: Timeline) -> Timeline:
-    """The stored rows that belong to the devices in a batch."""
-    devices = batch.select("device_id").distinct()
-    return replace(stored, rows=lookup_join(stored.rows, devices, ["device_id"], "left_semi"))
+def with_history(new: DataFrame, stored: DataFrame, orders: DataFrame) -> DataFrame:
+    """New log rows, marked ``is_new``, and the stored ones of the devices with new ``orders``."""
+    devices = orders.select("device_id").distinct()
+    history = lookup_join(stored, devices, ["device_id"], "left_semi")
+    return stack([new.withColumn("is_new", F.lit(True)), history])
+
+
+def merged_totals(probe: Probe) -> dict[str, Column]:
+    """From a probe of polls ``with_history``: stored totals plus the new polls, or else all."""
+    added, whole = (probe.totals(polls, REPORT_WINDOWS) for polls in (F.col("is_new"), F.lit(1)))
+    return {
+        total: F.coalesce(F.col(total) + added[window.name], whole[window.name])
+        for total, window in zip(TOTALS, REPORT_WINDOWS)
+    }
 
 
 class StoredReport:
@@ -78,19 +92,17 @@ class StoredReport:
 
     def merge(self, delivery: Dataset) -> None:
         """Upsert a delivery by ``order_id``, as part of one of the store's batches."""
-        store = self._store
-        new_polls = log_timeline(delivery.polls).placed().rows
-        orders, polls, statuses, _ = store.write_all(
-            (ORDERS, delivery.orders),
-            (POLL_TIMES, new_polls),
-            (_STATUSES, log_timeline(delivery.statuses).placed().rows),
-            (_DAILY_BOUNDS, first_and_last_polls(new_polls, F.col("creation_time").cast("date"))),
+        new = Dataset._make(
+            self._store.write_all(
+                (ORDERS, delivery.orders),
+                (POLL_TIMES, log_timeline(delivery.polls).placed().rows),
+                (_STATUSES, log_timeline(delivery.statuses).placed().rows),
+            )
+        )
+        self._store.write_all(
+            (_REPORT, _changed_rows(self._affected_by(new), self._store.version)),
+            (_DAILY_BOUNDS, first_and_last_polls(new.polls, F.col("creation_time").cast("date"))),
         )
-        changes = self._report_on(orders)
-        if store.has_rows(_REPORT):
-            stored = store.read(_REPORT).join(orders, "order_id", "left_anti")
-            changes = changes.unionByName(self._corrections(stored, polls, statuses))
-        store.write(_REPORT, changes)
 
     def read(self) -> DataFrame:
         """The current report, with the ``merge_action`` that the last delivery took on each row."""
@@ -103,43 +115,21 @@ class StoredReport:
         report = self._store.read(_REPORT)
         return report.select("order_id", *REPORT_VALUES, action.alias("merge_action"))
 
-    def _report_on(self, orders: DataFrame) -> DataFrame:
-        """Report rows for new orders. Single polls are read only for the dates near them."""
-        store = self._store
-        near = on_dates(orders, "order_creation_time", REPORT_REACH)
-        far = store.read(_DAILY_BOUNDS).where(~near(F.col("creation_time").cast("date")))
-        polls = store.read(POLL_TIMES, near).unionByName(far, allowMissingColumns=True)
-        logs = [on_devices_of(orders, log_timeline(log)) for log in (polls, store.read(_STATUSES))]
-        found = _findings(order_timeline(orders), *logs)
-        version = F.lit(store.version)
-        return found.select(
-            *ORDER_COLUMNS, "found.*", version.alias("inserted_in"), version.alias("changed_in")
+    def _affected_by(self, new: Dataset) -> Dataset:
+        """The new orders and the report rows that may change, with the log rows that they need.
+
+        Of the dates that no new order's windows reach, only the first and last polls are read.
+        """
+        earlier = self._store.published()
+        near = on_dates(new.orders, "order_creation_time", REPORT_REACH)
+        far_polls = earlier.read(_DAILY_BOUNDS).where(~near(F.col("creation_time").cast("date")))
+        stored = earlier.read(_REPORT).join(new.orders, "order_id", "left_anti")
+        return Dataset(
+            stack([new.orders, _within_reach(stored, new.polls, new.statuses)]),
+            with_history(new.polls, stack([earlier.read(POLL_TIMES, near), far_polls]), new.orders),
+            with_history(new.statuses, earlier.read(_STATUSES), new.orders),
         )
 
-    def _corrections(self, stored: DataFrame, polls: DataFrame, statuses: DataFrame) -> DataFrame:
-        """The stored rows that new polls and statuses change, with their new values."""
-        anchors = order_timeline(stored).derive(_within_reach(stored, polls, statuses))
-        found, new = _findings(anchors, log_timeline(polls), log_timeline(statuses)), F.col("found")
-
-        def recency(time: Column, seq: Column) -> Column:
-            return F.struct(time.alias("time"), F.bitwise_not(seq).alias("tie"))
-
-        is_newer = recency(new[STATUS_TIME], new["status_seq"]) > recency(
-            F.col(STATUS_TIME), F.col("status_seq")
-        )
-        merged = {
-            **{name: F.col(name) + new[name] for name in TOTALS},
-            POLL_BEFORE: F.greatest(POLL_BEFORE, new[POLL_BEFORE]),
-            POLL_AFTER: F.least(POLL_AFTER, new[POLL_AFTER]),
-            **{
-                name: F.when(is_newer, new[name]).otherwise(F.col(name))
-                for name in (STATUS_TIME, STATUS, "status_seq")
-            },
-        }
-        differs = F.struct(*[merged[n].alias(n) for n in REPORT_VALUES]) != F.struct(*REPORT_VALUES)
-        merged["changed_in"] = F.when(differs, self._store.version).otherwise(F.col("changed_in"))
-        return found.where(differs | is_newer).withColumns(merged).drop("found")
-
 
 def _within_reach(stored: DataFrame, polls: DataFrame, statuses: DataFrame) -> DataFrame:
     """Leave out the orders that were settled before their device's earliest new log row."""
@@ -154,16 +144,33 @@ def _within_reach(stored: DataFrame, polls: DataFrame, statuses: DataFrame) -> D
     return lookup_join(stored, earliest, ["device_id"]).where(is_open).drop("_earliest")
 
 
-def _findings(orders: Timeline, polls: Timeline, statuses: Timeline) -> DataFrame:
-    """Add the struct ``found``: the report's values as far as these log rows tell."""
-    probe = Probe(orders, polls)
-    status_row = probe.state_in(statuses)
-    values = {
-        **dict(zip(TOTALS, probe.totals(F.lit(1), REPORT_WINDOWS).values())),
-        **nearest_columns(probe, status_row),
-        "status_seq": status_row["seq"],
+def _changed_rows(affected: Dataset, version: int) -> DataFrame:
+    """The report rows that are new or that the log rows change, with their new values."""
+    probe = Probe(order_timeline(affected.orders), log_timeline(affected.polls))
+    status = probe.state_in(status_timeline(affected.statuses))
+    found = {**nearest_columns(probe, status), "status_seq": status["seq"]}
+
+    def recency(time: Column, seq: Column) -> Column:
+        return F.struct(time.alias("time"), F.bitwise_not(seq).alias("tie"))
+
+    stored_recency = recency(F.col(STATUS_TIME), F.col("status_seq"))
+    keeps_status = stored_recency > recency(found[STATUS_TIME], found["status_seq"])
+    merged = {
+        **merged_totals(probe),
+        POLL_BEFORE: F.greatest(POLL_BEFORE, found[POLL_BEFORE]),
+        POLL_AFTER: F.least(POLL_AFTER, found[POLL_AFTER]),
+        **{
+            name: F.when(keeps_status, F.col(name)).otherwise(found[name])
+            for name in (STATUS_TIME, STATUS, "status_seq")
+        },
+    }
+    differs = F.struct(*[merged[n].alias(n) for n in REPORT_VALUES]) != F.struct(*REPORT_VALUES)
+    bookkeeping = {
+        "inserted_in": F.coalesce("inserted_in", F.lit(version)),
+        "changed_in": F.when(differs, version).otherwise(F.col("changed_in")),
+        "is_changed": differs | ~merged["status_seq"].eqNullSafe(F.col("status_seq")),
     }
-    return probe.attach({"found": F.struct(*[value.alias(name) for name, value in values.items()])})
+    return probe.attach({**merged, **bookkeeping}).where("is_changed")
 
 
 def report_late_log_upsert(

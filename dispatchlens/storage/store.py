@@ -84,6 +84,10 @@ class Store:
             self._load_manifest()
         return True
 
+    def published(self) -> Store:
+        """The tables as they were before the batch that is being applied."""
+        return Store(self.spark, self._folder)
+
     def has_rows(self, table: Table) -> bool:
         """Whether any batch has written to the table."""
         return bool(self._parts(table))

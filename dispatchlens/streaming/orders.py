@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispatchlens.domain import REPORT_REACH, REPORT_WINDOWS, log_timeline, order_timeline
+from dispatchlens.domain import REPORT_REACH, log_timeline, order_timeline
+from dispatchlens.functions.columns import stack
 from dispatchlens.functions.time import MINUTE, TimeWindow, duration
+from dispatchlens.operators.joins import lookup_join
 from dispatchlens.operators.probe import Probe
-from dispatchlens.operators.timeline import Timeline
 from dispatchlens.plans.reports.connectivity import Dataset
 from dispatchlens.plans.reports.stored import (
     ORDERS,
     POLL_TIMES,
     TOTALS,
     StoredReport,
-    on_devices_of,
+    merged_totals,
+    with_history,
 )
 from dispatchlens.sources.tables import ORDER_COLUMNS, POLL_COLUMNS, Tables
 from dispatchlens.storage.merging import on_dates
@@ -62,33 +64,25 @@ class OrderPollCounts(StreamJob):
             (POLL_TIMES, log_timeline(polls).placed().rows.where(~is_late)),
             (LATE_POLLS, polls.where(is_late)),
         )
-        changes = self._count_for_new(orders)
-        if store.has_rows(ORDER_COUNTS):
-            changes = changes.unionByName(self._add_to_stored(polls))
-        store.write(ORDER_COUNTS, changes)
+        store.write(ORDER_COUNTS, self._changed_counts(orders, polls))
 
-    def _count_for_new(self, orders: DataFrame) -> DataFrame:
-        polls = self.store.read(POLL_TIMES, on_dates(orders, "order_creation_time", REPORT_REACH))
-        uncounted = orders.withColumns(dict.fromkeys(TOTALS, F.lit(0)))
-        return _add_polls(order_timeline(uncounted), on_devices_of(orders, log_timeline(polls)))
-
-    def _add_to_stored(self, polls: DataFrame) -> DataFrame:
+    def _changed_counts(self, orders: DataFrame, polls: DataFrame) -> DataFrame:
+        """The counts of new ``orders``, and of the stored ones that new ``polls`` add to."""
+        earlier = self.store.published()
         towards_orders = TimeWindow("orders", -REPORT_REACH.end, -REPORT_REACH.start)
-        stored = self.store.read(ORDER_COUNTS, on_dates(polls, "creation_time", towards_orders))
-        orders = on_devices_of(polls, order_timeline(stored))
-        return _add_polls(orders, log_timeline(polls)).where("changed")
+        counted = earlier.read(ORDER_COUNTS, on_dates(polls, "creation_time", towards_orders))
+        polling_devices = polls.select("device_id").distinct()
+        anchors = stack([orders, lookup_join(counted, polling_devices, ["device_id"], "left_semi")])
+        history = earlier.read(POLL_TIMES, on_dates(orders, "order_creation_time", REPORT_REACH))
+        probe = Probe(order_timeline(anchors), log_timeline(with_history(polls, history, orders)))
+        totals = merged_totals(probe)
+        is_changed = F.array(*totals.values()) != F.array(*TOTALS)
+        return probe.attach({**totals, "is_changed": is_changed}).where("is_changed")
 
     def result(self) -> DataFrame:
         return self.store.read(ORDER_COUNTS).select("order_id", *TOTALS)
 
 
-def _add_polls(orders: Timeline, polls: Timeline) -> DataFrame:
-    probe = Probe(orders, polls)
-    added = list(probe.totals(F.lit(1), REPORT_WINDOWS).values())
-    totals = {name: F.col(name) + count for name, count in zip(TOTALS, added)}
-    return probe.attach({**totals, "changed": F.greatest(*added) > 0})
-
-
 def stream_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay orders, polls and statuses through ``OrderReport``, and return the final report."""
     return replay(OrderReport, Tables(spark, data_dir))

@@ -70,7 +70,8 @@ def exact_seconds(interval: Column) -> Column:
 def length_in(interval: Column, unit: int = SECOND) -> Column:
     """The length of an interval as a signed fractional number of ``unit``."""
     seconds = exact_seconds(interval).cast("double")
-    return seconds if unit == SECOND else seconds / unit
+    # Dividing whole microseconds keeps the result from being rounded twice.
+    return seconds if unit == SECOND else F.rint(seconds * 1e6) / (unit * 1e6)
 
 
 def time_offset(event_time: Column, anchor_time: Column, unit: int = SECOND) -> Column:

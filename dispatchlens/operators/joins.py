@@ -42,6 +42,7 @@ def lookup_join(
     key: Sequence[str],
     how: LookupType = "inner",
     *,
+    where: Column | None = None,
     null_safe: bool = False,
 ) -> DataFrame:
     """Join ``rows``, any number of which may share a key, to a ``table`` with few rows per key.
@@ -49,11 +50,14 @@ def lookup_join(
     Adaptive execution splits a hot key only if both sides come straight from a shuffle, and a table
     that was just aggregated by that key does not. Comparing null-safely gives the join shuffles of
     its own. Spark still broadcasts the table instead if it turns out to be small.
+
+    ``where`` is a further condition for a match.
     """
     renamed = {name: f"_table_{name}" for name in key}
     table = table if null_safe else table.dropna(subset=list(key))
     same_key = same_keys(key, list(renamed.values()), null_safe=True)
-    return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    matches = same_key if where is None else same_key & where
+    return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def balanced_join(

@@ -141,7 +141,7 @@ def _within_reach(stored: DataFrame, polls: DataFrame, statuses: DataFrame) -> D
     )
     settled = F.greatest(POLL_AFTER, F.col("order_creation_time") + duration(REPORT_REACH.end))
     is_open = F.col(POLL_AFTER).isNull() | (F.col("_earliest") <= settled)
-    return lookup_join(stored, earliest, ["device_id"]).where(is_open).drop("_earliest")
+    return lookup_join(stored, earliest, ["device_id"], "left_semi", where=is_open)
 
 
 def _changed_rows(affected: Dataset, version: int) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispatchlens.domain import log_timeline, poll_failed, with_device_labels
+from dispatchlens.functions.columns import stack
 from dispatchlens.functions.time import HOUR, period_start
 from dispatchlens.operators.joins import lookup_join
 from dispatchlens.plans.quality.poll_log import POLL_IDENTITY
@@ -35,14 +36,19 @@ class PollDedup(StreamJob):
 
     def merge(self, batch: DataFrame) -> None:
         is_unplaced = F.col("device_id").isNull() | F.col("creation_time").isNull()
-        self.store.write(REJECTED_POLLS, batch.where(is_unplaced))
-        placed = log_timeline(batch).placed().rows
-        fresh = placed.select(*POLL_IDENTITY).distinct()
-        if self.store.has_rows(DISTINCT_POLLS):
-            stored = self.store.read(DISTINCT_POLLS, on_dates(placed, "creation_time"))
-            known = lookup_join(stored, fresh, fresh.columns, "left_semi", null_safe=True)
-            fresh = lookup_join(fresh, known, fresh.columns, "left_anti", null_safe=True)
-        self.store.write(DISTINCT_POLLS, fresh)
+        placed = log_timeline(batch).placed().rows.select(*POLL_IDENTITY)
+        known = self._stored_around(placed).withColumn("known", F.lit(True))
+        # One aggregation removes both kinds of copy, and combines a mass of them in every task.
+        polls = stack([placed, known]).groupBy(*POLL_IDENTITY).agg(F.max("known").alias("known"))
+        fresh = polls.where(F.isnull("known"))
+        self.store.write_all((DISTINCT_POLLS, fresh), (REJECTED_POLLS, batch.where(is_unplaced)))
+
+    def _stored_around(self, polls: DataFrame) -> DataFrame:
+        """The stored polls of the same devices and clock hours, among which any copy must lie."""
+        stored = self.store.read(DISTINCT_POLLS, on_dates(polls, "creation_time"))
+        hour = period_start("creation_time", HOUR).alias("hour")
+        hours = polls.select("device_id", hour).distinct()
+        return lookup_join(stored.select("*", hour), hours, hours.columns, "left_semi").drop("hour")
 
     def result(self) -> DataFrame:
         return self.store.read(DISTINCT_POLLS)

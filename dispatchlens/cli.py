@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from dispatchlens.catalog import JOBS, STREAMS
 from dispatchlens.functions.columns import MissingColumnsError
+from dispatchlens.functions.time import UNDATED
 from dispatchlens.operators.pivot import TooManyColumnsError
 from dispatchlens.plans.exports.archives import audit_archives
 from dispatchlens.plans.exports.loading import load_export_folders
@@ -31,10 +34,11 @@ REPORT_SOURCES = {
     "csv": report_from_csv_files,
     "tables": order_connectivity_report,
 }
+INPUT_FAULTS = (AnalysisException, FileNotFoundError, MissingColumnsError, TooManyColumnsError)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command. A fault in the input ends it with a one-line message."""
+    """Run one command. A fault in the input ends it with a message, not a traceback."""
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.run is _jobs:
@@ -43,14 +47,21 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.run is _stream and STREAMS[options.name] is ProviderHealth and not options.devices:
         parser.error(f"{options.name} needs --devices")
     spark = build_session(options.master)
-    if lies_within(spark, options.input, options.output):
-        parser.error("the input must not lie in the output folder, which may be replaced")
+    if _would_replace_own_data(spark, options):
+        parser.error("a folder that is read must not lie in one that gets replaced")
     try:
         options.run(spark, options)
-    except (FileNotFoundError, MissingColumnsError, TooManyColumnsError) as error:
+    except INPUT_FAULTS as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
+def _would_replace_own_data(spark: SparkSession, options: Namespace) -> bool:
+    pairs = [(options.input, options.output)]
+    if options.export:
+        pairs += [(options.input, options.export), (options.output, options.export)]
+    return any(lies_within(spark, read, written) for read, written in pairs)
+
+
 def _jobs() -> None:
     """List the batch and streaming jobs, each with what it does."""
     entries = [
@@ -122,6 +133,11 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
         write_table(job.result(), options.export)
 
 
+def order_date(text: str) -> str:
+    """An argument as the backfill names dates: ``yyyy-MM-dd`` or ``undated``."""
+    return text if text == UNDATED else date.fromisoformat(text).isoformat()
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="dispatchlens")
     parser.add_argument("--master", help="Spark master URL; by default that of spark-submit")
@@ -133,7 +149,7 @@ def _parser() -> ArgumentParser:
             sub.add_argument("name", choices=names, metavar="name", help="see the jobs command")
         sub.add_argument("input", help="folder to read")
         sub.add_argument("output", help="folder to write")
-        sub.set_defaults(run=run)
+        sub.set_defaults(run=run, export=None)
         return sub
 
     commands.add_parser("jobs", help=_jobs.__doc__).set_defaults(run=_jobs)
@@ -144,7 +160,7 @@ def _parser() -> ArgumentParser:
     command("audit", _audit)
     command("load", _load)
     backfill = command("backfill", _backfill)
-    backfill.add_argument("--dates", nargs="+", help="rebuild just these: yyyy-MM-dd or undated")
+    backfill.add_argument("--dates", nargs="+", type=order_date, help="rebuild just these")
     run = command("run", _run, sorted(JOBS))
     run.add_argument("--csv", action="store_true", help="write CSV instead of Parquet")
     run.add_argument("--single-csv", action="store_true", help="write a small result as one file")

@@ -75,8 +75,8 @@ def window_totals(
         return window_totals(anchors, events, [TimeWindow("", 0, 0)], measures).limit(0)
     roles: dict[Edge, list[Column]] = {}
     for window in windows:
-        for edge, sign in zip(window_edges(window), (-1, 1)):
-            role = F.struct(F.lit(window.name).alias("window_name"), F.lit(sign).alias("_sign"))
+        for edge, closes in zip(window_edges(window), (False, True)):
+            role = F.struct(F.lit(window.name).alias("window_name"), F.lit(closes).alias("_closes"))
             roles.setdefault(edge, []).append(role)
     running = {name: SumBefore(value.cast("long")) for name, value in measures.items()}
     markers = Probe(anchors, events).markers(list(roles), running)
@@ -84,7 +84,7 @@ def window_totals(
     return (
         markers.select("*", F.inline(F.get(roles_by_edge, F.col(EDGE))))
         .groupBy(events.key, ANCHOR, "window_name")
-        .agg(*[F.sum(F.col("_sign") * F.col(name)).alias(name) for name in measures])
+        .agg(*[(F.max_by(n, "_closes") - F.min_by(n, "_closes")).alias(n) for n in measures])
         .select(f"{ANCHOR}.*", "window_name", *measures)
     )
 

@@ -42,6 +42,13 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     return file_system, posixpath.join(root or "/", inner)
 
 
+def create_folder(spark: SparkSession, folder: str) -> str:
+    """Make sure that ``folder`` exists, and return it."""
+    file_system, path = locate(qualified(spark, folder))
+    file_system.create_dir(path)
+    return folder
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` and ``size`` of every file under ``folder``, with subfolders listed in parallel.
 
@@ -93,8 +100,7 @@ def land_uploads(uploads: DataFrame, id_column: str, folder: str) -> None:
                 write_whole_file(target.as_py(), data.as_buffer())
             yield batch.select(["path"])
 
-    file_system, root = locate(folder)
-    file_system.create_dir(root)
+    create_folder(uploads.sparkSession, folder)
     files = uploads.select(path.alias("path"), content.alias("content"))
     files.mapInArrow(write_files, "path string").write.format("noop").mode("append").save()
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dispatchlens.functions.columns import stack
 from dispatchlens.functions.time import date_label
 from dispatchlens.sources.archives import UNREADABLE, archive_digests, read_archives
-from dispatchlens.sources.folders import land_uploads, list_files
+from dispatchlens.sources.folders import create_folder, land_uploads, list_files
 from dispatchlens.sources.records import EXPORT_LAYOUTS, PROBLEM_COLUMNS, parse_csv
 from dispatchlens.sources.tables import Tables
 from dispatchlens.storage.scratch import scratch_path
@@ -34,7 +34,8 @@ class ArchiveIngest(StreamJob):
 
     def stream(self) -> DataFrame:
         reader = self.spark.readStream.options(**self._read_options, recursiveFileLookup=True)
-        return reader.format("binaryFile").schema(_BINARY_FILE).load(self.inbox).select("path")
+        inbox = create_folder(self.spark, self.inbox)
+        return reader.format("binaryFile").schema(_BINARY_FILE).load(inbox).select("path")
 
     def merge(self, batch: DataFrame) -> None:
         store = self.store

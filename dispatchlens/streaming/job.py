@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dispatchlens.concurrency import side_by_side
 from dispatchlens.functions.columns import stack
 from dispatchlens.plans.deliveries import DELIVERY_CUTOFF, split_deliveries
+from dispatchlens.sources.folders import create_folder
 from dispatchlens.sources.tables import ORDER_COLUMNS, POLL_COLUMNS, STATUS_COLUMNS, Tables, ddl
 from dispatchlens.storage.scratch import scratch_path
 from dispatchlens.storage.store import Store
@@ -20,6 +21,9 @@ from dispatchlens.storage.store import Store
 # The inbox's subfolders, and the declared schema of the Parquet files that arrive in each.
 FEEDS = {"orders": ORDER_COLUMNS, "polls": POLL_COLUMNS, "statuses": STATUS_COLUMNS}
 
+# By default Spark passes over a file whose modification time is a week behind the newest one.
+ANY_FILE_AGE = "36500d"
+
 
 class StreamJob(ABC):
     """Watches ``inbox`` and keeps its tables and its progress in ``folder``.
@@ -38,14 +42,16 @@ class StreamJob(ABC):
         self.inbox = inbox
         self.store = Store(spark, f"{folder}/tables")
         self._progress = f"{folder}/progress"
-        self._read_options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        self._read_options = {"maxFileAge": ANY_FILE_AGE}
+        if files_per_batch:
+            self._read_options["maxFilesPerTrigger"] = files_per_batch
 
     def stream(self) -> DataFrame:
         """The rows of all the job's feeds, told apart by the column ``feed``."""
         return stack(
             self.spark.readStream.options(**self._read_options)
             .schema(ddl(FEEDS[feed]))
-            .parquet(f"{self.inbox}/{feed}")
+            .parquet(create_folder(self.spark, f"{self.inbox}/{feed}"))
             .withColumn("feed", F.lit(feed))
             for feed in self.feeds
         )

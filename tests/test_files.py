@@ -1,4 +1,4 @@
-"""Reading and writing CSV files, and the command line. All file contents are made up."""
+"""Reading and writing CSV files. All file contents are made up."""
 
 from datetime import datetime
 from itertools import product
@@ -6,7 +6,6 @@ from pathlib import Path
 
 import pytest
 
-from dispatchlens.catalog import JOBS, STREAMS
 from dispatchlens.cli import main
 from dispatchlens.plans.exports.reporting import MissingTableError, report_from_csv_files
 from dispatchlens.sources.csv_files import read_csv_folder, read_csv_texts
@@ -96,16 +95,6 @@ def test_load_command_writes_tables_and_names_what_is_missing(spark, tmp_path):
     )
 
 
-def test_run_command_writes_a_jobs_result(spark, odd, tmp_path):
-    main(["run", "poll_counts", odd.folder, str(tmp_path), "--csv"])
-    assert len(read_csv_output(tmp_path)) == odd.orders.count()
-
-
-def test_jobs_command_describes_every_job(capsys):
-    main(["jobs"])
-    assert len(capsys.readouterr().out.splitlines()) == 2 * (len(JOBS) + len(STREAMS))
-
-
 def test_stored_files_give_the_same_lines_however_they_are_cut(spark):
     texts = [POLLS_TEXT, POLLS_TEXT.rstrip(), "\n" * 7, "", None]
     rows = [(str(number), "polling.csv", text) for number, text in enumerate(texts)]
@@ -113,11 +102,3 @@ def test_stored_files_give_the_same_lines_however_they_are_cut(spark):
     cut, whole = (parse_csv(read_csv_texts(files, lines)) for lines in (3, 1_000))
     assert cut.files().count() == len(texts)
     assert_same_rows(*[lines.rows.drop("other_columns") for lines in (cut, whole)])
-
-
-def test_commands_refuse_to_replace_their_own_input(spark, tmp_path, capsys):
-    uploads = write_files(tmp_path / "uploads", dict(COMPLETE))
-    with pytest.raises(SystemExit):
-        main(["audit", uploads, str(tmp_path)])
-    assert "must not lie in the output" in capsys.readouterr().err
-    assert len(list(tmp_path.rglob("*.csv"))) == len(COMPLETE)

@@ -1,5 +1,6 @@
 """Stored tables survive stops, repeats and any order of arrival."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -168,3 +169,14 @@ def test_late_polls_go_to_a_side_table(spark, odd, tmp_path):
     job.catch_up()
     late = odd.polls.where("received_time - creation_time > INTERVAL 10 MINUTES")
     assert_same_rows(job.store.read(LATE_POLLS), late)
+
+
+def test_a_file_with_an_old_modification_time_is_still_read(spark, odd, tmp_path):
+    job = PollDedup(spark, str(tmp_path / "in"), str(tmp_path / "job"))
+    deliver(odd, job.feeds, tmp_path / "in", 0, parts=2)
+    job.catch_up()
+    deliver(odd, job.feeds, tmp_path / "in", 1, parts=2)
+    for file in (tmp_path / "in").rglob("*.parquet"):
+        os.utime(file, (10**9, 10**9))
+    job.catch_up()
+    assert_matches_sql(job.result(), plain_sql(JOBS["stream_poll_dedup"]), odd.folder)

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 from datetime import datetime, timedelta
 from itertools import combinations
 
@@ -15,7 +16,7 @@ from dispatchlens.operators.asof import asof_join, nearest_events
 from dispatchlens.operators.components import connected_components
 from dispatchlens.operators.cooldown import throttle
 from dispatchlens.operators.frequent import frequent_rows
-from dispatchlens.operators.interval import interval_join
+from dispatchlens.operators.interval import interval_join, window_totals
 from dispatchlens.operators.joins import equi_join
 from dispatchlens.operators.overlap import overlap_graph
 from dispatchlens.operators.pivot import pivot_count
@@ -126,6 +127,19 @@ def test_interval_join(anchors, events, split_hot_keys, start, end):
     assert_same_rows(pairs.select("id", "n"), expected)
 
 
+def test_window_totals_count_once_for_repeated_anchors(anchors, events, split_hot_keys):
+    windows = [TimeWindow("wide", -60, 30), TimeWindow("backwards", 30, -30)]
+    twice = replace(anchors, rows=anchors.rows.union(anchors.rows))
+    totals = window_totals(twice, events, windows, {"total": F.col("n")})
+    expected = [
+        (anchor[0], w.name, sum(n for s, n in offsets(anchor) if w.start <= s <= w.end))
+        for anchor in ANCHORS
+        for w in windows
+    ]
+    assert_same_rows(totals.select("id", "window_name", "total"), expected)
+    assert window_totals(anchors, events, [], {"total": F.col("n")}).isEmpty()
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "right", "outer"])
 @pytest.mark.parametrize("null_safe", [False, True])
 def test_salted_equi_join_neither_loses_nor_adds_rows(spark, split_hot_keys, how, null_safe):

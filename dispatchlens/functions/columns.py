@@ -58,15 +58,15 @@ def label_nulls(value: Column, label: str) -> Column:
     return F.coalesce(value.cast("string"), F.lit(label))
 
 
-def zero_nulls(rows: DataFrame) -> DataFrame:
-    """Replace every null with 0. Columns that are not numeric become text so they can hold it."""
+def zero_nulls(rows: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
+    """Replace nulls with 0, in some or all columns. Those that are not numeric become text."""
 
     def filled(field: StructField) -> Column:
         value = named(field.name)
         if isinstance(field.dataType, NumericType):
-            return value
+            return F.coalesce(value, F.lit(0).cast(field.dataType))
         if isinstance(field.dataType, (TimestampNTZType, TimestampType)):
             value = time_text(value)
-        return label_nulls(value, "0").alias(field.name)
+        return label_nulls(value, "0")
 
-    return rows.select([filled(field) for field in rows.schema]).fillna(0)
+    return rows.withColumns({name: filled(rows.schema[name]) for name in columns or rows.columns})

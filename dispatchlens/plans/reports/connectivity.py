@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import cache
-from typing import NamedTuple, TypeVar
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from dispatchlens.functions.time import TimeWindow
 from dispatchlens.operators.joins import lookup_join
 from dispatchlens.operators.probe import Probe
 from dispatchlens.operators.timeline import Timeline
-from dispatchlens.plans.reports.discovery import discover_code_counts
+from dispatchlens.plans.reports.discovery import CODE_COUNTS, discover_code_counts
 from dispatchlens.plans.reports.layout import (
     CODE_LABEL,
     DEFAULT_CODES,
@@ -39,8 +39,6 @@ from dispatchlens.sources.records import ORDERS_CSV, POLLING_CSV, STATUS_CSV
 from dispatchlens.sources.tables import Tables
 from dispatchlens.storage.scratch import scratch_path
 
-Item = TypeVar("Item")
-
 
 class Dataset(NamedTuple):
     """The report's three inputs. A ``seq`` column in the logs gives their file order."""
@@ -89,21 +87,21 @@ def connectivity_report(
     # Headers can differ in case alone, which Spark cannot resolve, so they are applied last.
     own = _numbered("own", order_columns.values())
     totals = _numbered("total", probe.totals(F.lit(1), windows).values())
-    cells = _numbered("code", [] if codes is None else codes.columns(windows))
-    report = probe.attach({**own, **totals, **_declared_counts(probe, cells, windows), **nearest})
+    code_columns = [] if codes is None else codes.columns(windows)
+    declared = _declared_counts(probe, code_columns, windows)
+    report = probe.attach({**own, **totals, CODE_COUNTS: declared, **nearest})
 
     if codes is None:
         discovered = discover_code_counts(orders, polls, windows, null_safe=compat)
-        report, cells = discovered.join_to(report), discovered.columns
+        report, code_columns = discovered.join_to(report), discovered.columns
     if compat:
-        report = _repeat_for_tied_polls(report, polls)
-        report = zero_nulls(report.select(*own, *totals, *cells, *nearest))
+        report = zero_nulls(_repeat_for_tied_polls(report, polls), [*own, *nearest])
     return report.select(
         *[named(name).alias(header) for name, header in zip(own, order_columns)],
         *[named(name).alias(total_column(w.name)) for name, w in zip(totals, windows)],
         *[
-            named(name).alias(header, metadata={CODE_LABEL: cells[name].label})
-            for name, header in zip(cells, code_headers(cells.values()))
+            F.get(CODE_COUNTS, index).alias(header, metadata={CODE_LABEL: column.label})
+            for index, (column, header) in enumerate(zip(code_columns, code_headers(code_columns)))
         ],
         *nearest,
     )
@@ -115,21 +113,21 @@ def nearest_columns(probe: Probe, status_row: Column) -> dict[str, Column]:
     return dict(zip(NEAREST_HEADERS, values))
 
 
-def _numbered(role: str, items: Iterable[Item]) -> dict[str, Item]:
-    return {f"_{role}_{index}": item for index, item in enumerate(items)}
+def _numbered(role: str, columns: Iterable[Column]) -> dict[str, Column]:
+    return {f"_{role}_{index}": column for index, column in enumerate(columns)}
 
 
 def _declared_counts(
-    probe: Probe, columns: Mapping[str, CodeColumn], windows: Sequence[TimeWindow]
-) -> dict[str, Column]:
-    """One running count per code serves that code's column in every window."""
+    probe: Probe, columns: Sequence[CodeColumn], windows: Sequence[TimeWindow]
+) -> Column:
+    """An array of the columns' counts. One running count per code serves all its windows."""
     values = {"status_code": F.col("status_code"), "error_code": error_label()}
 
     @cache
     def totals(breakdown: str, code: int | str) -> dict[str, Column]:
         return probe.totals(values[breakdown] == code, windows)
 
-    return {name: totals(c.breakdown, c.code)[c.window_name] for name, c in columns.items()}
+    return F.array(*[totals(each.breakdown, each.code)[each.window_name] for each in columns])
 
 
 def _repeat_for_tied_polls(report: DataFrame, polls: Timeline) -> DataFrame:

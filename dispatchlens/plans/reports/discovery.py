@@ -21,19 +21,27 @@ from dispatchlens.sources.csv_output import write_csv
 from dispatchlens.sources.tables import Tables
 from dispatchlens.storage.scratch import materialize, scratch_path
 
+CODE_COUNTS = "_code_counts"
+
 _PLACE = ["device_id", "order_creation_time"]
 
 
 class CodeCounts(NamedTuple):
-    """The discovered code columns by their name in ``wide``, which counts per device and time."""
+    """The discovered ``columns``, and a sparse map of their counts per device and order time.
+
+    The counts stay one value up to the last projection. A pivot would carry up to thousands of
+    columns through every shuffle and every step of planning.
+    """
 
-    columns: dict[str, CodeColumn]
-    wide: DataFrame
+    columns: list[CodeColumn]
+    sparse: DataFrame
 
     def join_to(self, orders: DataFrame) -> DataFrame:
-        """Give each order its counts, with 0 for a code that it has not met."""
-        joined = lookup_join(orders, self.wide, _PLACE, "left", null_safe=True)
-        return joined.fillna(0, list(self.columns))
+        """Give each order the array ``CODE_COUNTS``, with one zero-filled count per column."""
+        zeros = F.array_repeat(F.lit(0), len(self.columns))
+        dense = F.transform(zeros, lambda zero, index: F.coalesce(F.col("_sparse")[index], zero))
+        joined = lookup_join(orders, self.sparse, _PLACE, "left", null_safe=True)
+        return joined.withColumn(CODE_COUNTS, dense)
 
 
 def discover_code_counts(
@@ -51,19 +59,16 @@ def discover_code_counts(
     counts = category_counts(orders.times(), polls, windows, list(BREAKDOWNS), null_safe=null_safe)
     counts = materialize(counts, "code-counts")
     found = discover_columns(_cells(counts).select("cell"), "code")
-    columns = {
-        f"_code_{index}": _code_column(cell, windows)
-        for index, cell in enumerate(found["cell"].to_pylist())
-    }
-    names = found.append_column("name", pa.array(list(columns), pa.string()))
-    wide = (
+    numbering = found.append_column("index", pa.array(range(len(found)), pa.int32()))
+    sparse = (
         _cells(counts.repartition(*_PLACE))
-        .join(F.broadcast(counts.sparkSession.createDataFrame(names)), "cell")
+        .join(F.broadcast(counts.sparkSession.createDataFrame(numbering)), "cell")
+        .groupBy(*_PLACE, "index")
+        .agg(F.sum("polls").alias("polls"))
         .groupBy(*_PLACE)
-        .pivot("name", list(columns))
-        .sum("polls")
+        .agg(F.map_from_entries(F.collect_list(F.struct("index", "polls"))).alias("_sparse"))
     )
-    return CodeCounts(columns, wide)
+    return CodeCounts([_code_column(cell, windows) for cell in found["cell"].to_pylist()], sparse)
 
 
 def _cells(counts: DataFrame) -> DataFrame:
@@ -91,15 +96,16 @@ def _code_column(cell: dict, windows: Sequence[TimeWindow]) -> CodeColumn:
 def wide_code_counts(orders: DataFrame, polls: DataFrame) -> DataFrame:
     """One row per order: its id, then one zero-filled column per discovered window and code."""
     counts = discover_code_counts(order_timeline(orders), log_timeline(polls))
-    wide = counts.join_to(orders).select("order_id", *counts.columns)
-    return wide.toDF("order_id", *code_headers(counts.columns.values()))
+    cells = [f"get({CODE_COUNTS}, {index}) AS _{index}" for index in range(len(counts.columns))]
+    wide = counts.join_to(orders).selectExpr("order_id", *cells)
+    return wide.toDF("order_id", *code_headers(counts.columns))
 
 
 def describe_count_columns(wide: DataFrame) -> DataFrame:
     """For each column after the first: its position, name, total and number of non-zero rows."""
     headers = wide.columns[1:]
     by_position = wide.toDF(*[f"_{index}" for index in range(len(wide.columns))])
-    cells = F.array(*by_position.columns[1:]).cast("array<bigint>")
+    cells = F.expr(f"array({', '.join(by_position.columns[1:])})").cast("array<bigint>")
     return (
         by_position.select(F.posexplode(cells).alias("index", "polls"))
         .groupBy("index")

@@ -1,4 +1,4 @@
-"""Reading tar archives inside tasks, as streams: nothing is extracted and no member is held whole.
+"""Reading tar archives inside tasks, as streams and in bounded memory. Nothing is extracted.
 
 Gzip cannot be split, so one task inflates one archive. It only cuts members into chunks of lines;
 those are then spread over the cluster, and all parsing happens in the JVM.
@@ -13,13 +13,14 @@ import posixpath
 import re
 import tarfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from typing import BinaryIO, NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dispatchlens.operators.skew import shuffle_partitions
 from dispatchlens.sources.folders import list_files, locate
@@ -33,6 +34,8 @@ from dispatchlens.sources.records import (
 )
 
 CHUNK_BYTES = 2**20
+# Text waits in memory until its archive has proved complete. Beyond this much it is read again.
+HELD_BYTES = 2**27
 
 UNREADABLE = "unreadable"
 MISSING_MEMBER = "missing_member"
@@ -54,6 +57,22 @@ class _Member(NamedTuple):
     position: int
     header: str
     is_utf8: bool
+    blocks: list[bytes] | None
+
+
+class _StrictHeader(tarfile.TarInfo):
+    """Raises at a damaged or cut-off header, where ``tarfile`` would quietly end the archive."""
+
+    @classmethod
+    def fromtarfile(cls, archive: tarfile.TarFile) -> tarfile.TarInfo:
+        try:
+            return super().fromtarfile(archive)
+        except tarfile.EOFHeaderError:
+            if any(archive.fileobj.read(tarfile.BLOCKSIZE)):
+                raise tarfile.ReadError("a header is blanked out") from None
+            raise
+        except tarfile.HeaderError as error:
+            raise tarfile.ReadError("a header is damaged or the end marker is absent") from error
 
 
 @dataclass
@@ -82,7 +101,7 @@ def describe_archives(files: DataFrame, members: Sequence[str] = DATA_MEMBERS) -
     """
 
     def describe(path: str) -> tuple:
-        contents = _inspect(path, members)
+        contents = _inspect(path, members, [], CHUNK_BYTES, 0)
         if contents is None:
             return path, None, None, None
         headers = {name: member.header for name, member in contents.members.items()}
@@ -97,7 +116,7 @@ def describe_archives(files: DataFrame, members: Sequence[str] = DATA_MEMBERS) -
 
 
 def archive_digests(files: DataFrame) -> DataFrame:
-    """The SHA-256 ``digest`` of the bytes at each ``path``."""
+    """Add the SHA-256 ``digest`` of the bytes to each ``path`` and ``size``."""
 
     def digest(path: str) -> str:
         with _open_file(path) as stream:
@@ -107,7 +126,7 @@ def archive_digests(files: DataFrame) -> DataFrame:
         for batch in batches:
             yield batch.assign(digest=batch["path"].map(digest))
 
-    return _spread(files).mapInPandas(digest_all, "path string, digest string")
+    return _spread(files).mapInPandas(digest_all, "path string, size bigint, digest string")
 
 
 def read_archives(
@@ -115,6 +134,7 @@ def read_archives(
     members: Sequence[str] = DATA_MEMBERS,
     required: Sequence[str] = DATA_MEMBERS,
     chunk_bytes: int = CHUNK_BYTES,
+    held_bytes: int = HELD_BYTES,
 ) -> DataFrame:
     """The chunks of ``members`` in the archive at each ``path``, for ``parse_csv``.
 
@@ -125,7 +145,7 @@ def read_archives(
     def read_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pending, size = [], 0
         for path in (path for batch in batches for path in batch["path"]):
-            for chunk in _chunks(path, members, required, chunk_bytes):
+            for chunk in _chunks(path, members, required, chunk_bytes, held_bytes):
                 pending.append(chunk)
                 size += len(chunk.text)
                 if size >= chunk_bytes:
@@ -157,15 +177,18 @@ def scan_archives(
 
 
 def _spread(files: DataFrame) -> DataFrame:
-    """A path is tiny but stands for much work, so Spark must not merge these partitions."""
-    return files.select("path").repartition(shuffle_partitions(files.sparkSession), "path")
+    """Deal the files out to all tasks like cards, from the largest down."""
+    by_size = files.select("path", "size").sortWithinPartitions(F.desc("size"), "path")
+    turn = F.monotonically_increasing_id() % 2**30 + F.spark_partition_id()
+    dealt = by_size.withColumn("turn", turn.cast("int"))
+    return dealt.repartitionById(shuffle_partitions(files.sparkSession), "turn").drop("turn")
 
 
 def _chunks(
-    path: str, members: Sequence[str], required: Sequence[str], chunk_bytes: int
+    path: str, members: Sequence[str], required: Sequence[str], chunk_bytes: int, held_bytes: int
 ) -> Iterator[_Chunk]:
-    """Check an archive to its end, and only then go through it again for its text."""
-    contents = _inspect(path, [*members, *required])
+    """Check an archive to its end, and only then give out its text."""
+    contents = _inspect(path, required, members, chunk_bytes, held_bytes)
     if contents is None:
         yield _Chunk(path, None, UNREADABLE)
         return
@@ -173,46 +196,63 @@ def _chunks(
     if absent:
         yield from (_Chunk(path, file_name, MISSING_MEMBER) for file_name in absent)
         return
-    for position, (name, stream) in enumerate(_regular_files(path)):
-        member, file_name = contents.members.get(name), posixpath.basename(name)
-        if name not in members or member.position != position:
-            continue
-        if not member.is_utf8:
-            yield _Chunk(path, file_name, NOT_UTF8)
-            continue
-        line = HEADER_LINE
-        for block in _whole_lines(stream, chunk_bytes):
-            yield _Chunk(path, file_name, None, member.header, line, block.decode())
-            line += block.count(b"\n")
 
+    def numbered(name: str, blocks: Iterable[bytes]) -> Iterator[_Chunk]:
+        header, line = contents.members[name].header, HEADER_LINE
+        for block in blocks:
+            yield _Chunk(path, posixpath.basename(name), None, header, line, block.decode())
+            line += block.count(b"\n")
 
-def _inspect(path: str, members: Sequence[str]) -> _Contents | None:
+    too_large = set()
+    for name, member in contents.members.items():
+        if name not in members:
+            continue
+        if not member.is_utf8:
+            yield _Chunk(path, posixpath.basename(name), NOT_UTF8)
+        elif member.blocks is None:
+            too_large.add(member.position)
+        else:
+            yield from numbered(name, member.blocks)
+    for position, (name, stream) in enumerate(_regular_files(path) if too_large else ()):
+        if position in too_large:
+            yield from numbered(name, _whole_lines(stream, chunk_bytes))
+
+
+def _inspect(
+    path: str, noted: Sequence[str], read: Sequence[str], chunk_bytes: int, room: int
+) -> _Contents | None:
+    """Find the ``noted`` and ``read`` members, and hold the latter's text while there is room."""
     contents = _Contents()
     try:
         for position, (name, stream) in enumerate(_regular_files(path)):
             contents.member_count += 1
             contents.unsafe_paths += name.startswith("/") or ".." in name.split("/")
-            if name in members:
-                header = stream.readline()
-                is_utf8 = _is_utf8(header) and all(map(_is_utf8, _whole_lines(stream, CHUNK_BYTES)))
-                text = header.removesuffix(b"\n").decode(errors="replace")
-                contents.members[name] = _Member(position, text, is_utf8)
+            if name not in noted and name not in read:
+                continue
+            header, is_utf8, held = None, True, []
+            for block in _whole_lines(stream, chunk_bytes) if name in read else [stream.readline()]:
+                if header is None:
+                    header = block.partition(b"\n")[0].decode(errors="replace")
+                is_utf8, room = is_utf8 and _is_utf8(block), room - len(block)
+                held += [block] if room >= 0 else []
+            contents.members[name] = _Member(position, header, is_utf8, held if room >= 0 else None)
     except _DAMAGE:
         return None
     return contents
 
 
 def _regular_files(path: str) -> Iterator[tuple[str, BinaryIO]]:
-    """Each regular member's path and content; raises at the end if the archive is cut off."""
-    with _open_tar(path) as stream, tarfile.open(fileobj=stream, mode="r|") as archive:
+    """Each regular member's path and content; raises where the archive is damaged or cut off."""
+    with (
+        _open_tar(path) as stream,
+        tarfile.open(fileobj=stream, mode="r|", tarinfo=_StrictHeader) as archive,
+    ):
         for member in archive:
             if member.isfile():
                 yield re.sub(r"^(\./+)+", "", member.name), archive.extractfile(member)
-        # Reading on verifies the gzip checksum, and shows whether the end marker was there.
+        # Reading on verifies the gzip checksum.
         while archive.fileobj.read(CHUNK_BYTES):
             pass
-        if archive.fileobj.tell() < archive.offset + tarfile.BLOCKSIZE:
-            raise tarfile.ReadError("the archive has no end marker")
 
 
 def _open_file(path: str) -> io.BufferedReader:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dispatchlens.sources.folders import list_files
+from dispatchlens.sources.folders import is_hidden, list_files
 from dispatchlens.sources.records import (
     EXPORT_LAYOUTS,
     HEADER_LINE,
@@ -21,19 +21,22 @@ from dispatchlens.storage.scratch import materialize
 WHOLE_FILE_BYTES = 16 * 2**20
 CHUNK_LINES = 2_000
 
+HIDDEN_FOLDER = "hidden_folder"
+
 
 def read_csv_folder(
     spark: SparkSession,
     folder: str,
     layouts: Sequence[CsvLayout] = EXPORT_LAYOUTS,
     *,
-    include_empty: bool = True,
+    include_unread: bool = True,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """The chunks of all files under ``folder`` that are named like one of ``layouts``.
 
-    A file of up to ``whole_file_bytes`` is one chunk. A larger one is read by many tasks. Finding
-    empty files takes a second listing, which jobs that only want records can do without.
+    A file of up to ``whole_file_bytes`` is one chunk. A larger one is read by many tasks. Spark
+    passes over empty files and over folders that start with a dot or an underscore. Naming those
+    files takes a second listing, which jobs that only want records can do without.
     """
     names = [layout.file_name for layout in layouts]
 
@@ -43,10 +46,13 @@ def read_csv_folder(
     files = reader().format("binaryFile").load(folder)
     is_small = F.col("length") <= whole_file_bytes
     whole = files.where(is_small).select("path", F.col("content").cast("string").alias("text"))
-    if include_empty:
-        empty = list_files(spark, folder).where(F.col("size") == 0)
-        whole = whole.union(empty.select("path", F.lit("")))
-    chunks = _with_headers(whole).withColumn("first_line", F.lit(HEADER_LINE).cast("bigint"))
+    chunks = _with_headers(whole)
+    if include_unread:
+        hidden = is_hidden(spark, folder)
+        unread = list_files(spark, folder).where(hidden | (F.col("size") == 0)).drop("size")
+        blank = {"text": F.lit(""), "header": F.lit(""), "problem": F.when(hidden, HIDDEN_FOLDER)}
+        chunks = chunks.unionByName(unread.withColumns(blank))
+    chunks = chunks.withColumn("first_line", F.lit(HEADER_LINE).cast("bigint"))
     if files.where(~is_small).count():
         lines = reader().text(folder, lineSep="\n")
         large = lines.where(F.col("_metadata.file_size") > whole_file_bytes)
@@ -59,7 +65,7 @@ def scan_csv_files(
     spark: SparkSession, folder: str, layout: CsvLayout, *, source: Column | None = None
 ) -> DataFrame:
     """The good records, typed by ``layout``, of all files of its name under ``folder``."""
-    chunks = read_csv_folder(spark, folder, [layout], include_empty=False)
+    chunks = read_csv_folder(spark, folder, [layout], include_unread=False)
     return parse_csv(chunks, [layout], source).table(layout)
 
 

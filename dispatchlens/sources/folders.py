@@ -6,6 +6,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
@@ -13,6 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _ENTRY = pa.schema([("path", pa.string()), ("size", pa.int64())])
+_UNFINISHED = ".dispatchlens-unfinished"
+
+ENTRIES_PER_BATCH = 10_000
 
 # Landed files are spread over this many subfolders at least, so they can be listed in parallel.
 MIN_SHARDS = 40
@@ -50,36 +54,48 @@ def create_folder(spark: SparkSession, folder: str) -> str:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` and ``size`` of every file under ``folder``, with subfolders listed in parallel.
+    """The ``path`` and ``size`` of every file under ``folder``. Tasks list it and each subfolder.
 
-    Like Spark's file sources this skips names that start with a dot or an underscore. Unlike them
-    it includes empty files, which is what a failed upload usually leaves behind.
+    Unlike Spark's file sources this includes names that start with a dot or an underscore, and
+    empty files, which is what a failed upload usually leaves behind.
     """
-    top_level = pa.Table.from_pylist(_entries(qualified(spark, folder), recursive=False), _ENTRY)
+    folder = qualified(spark, folder)
+    file_system, root = locate(folder)
+    own = file_system.get_file_info(root)
+    if own.type == fs.FileType.NotFound:
+        raise FileNotFoundError(f"there is no folder {folder}")
 
-    def files_below(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def opened(recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch
+            yield batch.drop_null().cast(_ENTRY)
             for subfolder in batch.filter(batch["size"].is_null())["path"].to_pylist():
-                yield pa.RecordBatch.from_pylist(_entries(subfolder, recursive=True), _ENTRY)
+                yield from _entries(subfolder, recursive).to_batches(ENTRIES_PER_BATCH)
 
-    entries = spark.createDataFrame(top_level)
-    return entries.mapInArrow(files_below, entries.schema).where(F.col("size").isNotNull())
+    start = spark.range(1, numPartitions=1).select(
+        F.lit(folder).alias("path"), F.lit(own.size).cast("bigint").alias("size")
+    )
+    schema = "path string, size bigint"
+    return (
+        start.mapInArrow(partial(opened, False), schema)
+        .repartition(spark.sparkContext.defaultParallelism, "path")
+        .mapInArrow(partial(opened, True), schema)
+        .where(F.col("size").isNotNull())
+    )
 
 
-def _entries(path: str, recursive: bool) -> list[dict]:
-    """What lies under ``path``, or that file itself; folders have no size."""
-    file_system, root = locate(path)
-    own = file_system.get_file_info(root)
-    if own.is_file:
-        return [{"path": path, "size": own.size}]
+def is_hidden(spark: SparkSession, folder: str) -> Column:
+    """Whether Spark's file sources pass over a ``path`` that ``list_files`` found in ``folder``."""
+    below = F.substring("path", len(qualified(spark, folder).rstrip("/")) + 1, F.length("path"))
+    return below.rlike(r"/(\.|_[^/=]*(/|\z))")
+
+
+def _entries(folder: str, recursive: bool) -> pa.Table:
+    """What lies under ``folder``, but for files still being written. Folders have no size."""
+    file_system, root = locate(folder)
     found = file_system.get_file_info(fs.FileSelector(root, recursive=recursive))
-    relative = [(posixpath.relpath(entry.path, root), entry.size) for entry in found]
-    return [
-        {"path": posixpath.join(path, name), "size": size}
-        for name, size in relative
-        if not re.search("(^|/)[._]", name)
-    ]
+    whole = [entry for entry in found if not entry.path.endswith(_UNFINISHED)]
+    paths = [posixpath.join(folder, posixpath.relpath(entry.path, root)) for entry in whole]
+    return pa.table([paths, [entry.size for entry in whole]], schema=_ENTRY)
 
 
 def land_uploads(uploads: DataFrame, id_column: str, folder: str) -> None:
@@ -110,7 +126,7 @@ def write_whole_file(path: str, data: bytes | pa.Buffer) -> None:
     file_system, target = locate(path)
     parent = posixpath.dirname(target)
     file_system.create_dir(parent)
-    hidden = posixpath.join(parent, f".{uuid.uuid4().hex}")
+    hidden = posixpath.join(parent, f".{uuid.uuid4().hex}{_UNFINISHED}")
     with file_system.open_output_stream(hidden, compression=None) as stream:
         stream.write(data)
     file_system.move(hidden, target)

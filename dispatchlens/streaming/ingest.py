@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispatchlens.functions.columns import stack
-from dispatchlens.functions.time import date_label
-from dispatchlens.sources.archives import UNREADABLE, archive_digests, read_archives
-from dispatchlens.sources.folders import create_folder, land_uploads, list_files
+from dispatchlens.functions.time import HOUR, date_label
+from dispatchlens.sources.archives import archive_digests, read_archives
+from dispatchlens.sources.folders import create_folder, is_hidden, land_uploads, list_files
 from dispatchlens.sources.records import EXPORT_LAYOUTS, PROBLEM_COLUMNS, parse_csv
 from dispatchlens.sources.tables import Tables
 from dispatchlens.storage.scratch import scratch_path
@@ -17,7 +19,10 @@ from dispatchlens.streaming.job import StreamJob
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
-UPLOADS = Table("uploads", {"path": "string", "digest": "string"})
+# How often a running job lists its inbox for the files that Spark passes over.
+LISTING_INTERVAL = HOUR
+
+UPLOADS = Table("uploads", {"path": "string", "size": "bigint", "digest": "string"})
 SET_ASIDE = Table("set_aside", PROBLEM_COLUMNS)
 RECORD_TABLES = [
     Table(layout.table_name, {"source": "string", "line_no": "bigint", **layout.columns})
@@ -32,27 +37,33 @@ class ArchiveIngest(StreamJob):
     files and bad records are listed in a side table.
     """
 
+    _next_listing = 0.0
+
     def stream(self) -> DataFrame:
         reader = self.spark.readStream.options(**self._read_options, recursiveFileLookup=True)
         inbox = create_folder(self.spark, self.inbox)
-        return reader.format("binaryFile").schema(_BINARY_FILE).load(inbox).select("path")
+        files = reader.format("binaryFile").schema(_BINARY_FILE).load(inbox)
+        return files.select("path", F.col("length").alias("size"))
 
     def merge(self, batch: DataFrame) -> None:
         store = self.store
         seen = store.read(UPLOADS)
+        if time.monotonic() >= self._next_listing:
+            self._next_listing = time.monotonic() + LISTING_INTERVAL
+            batch = batch.union(self._passed_over().join(seen, "path", "left_anti"))
         uploads = store.write(UPLOADS, archive_digests(batch))
-        firsts = uploads.groupBy("digest").agg(F.min("path").alias("path"))
-        chunks = read_archives(firsts.join(seen, "digest", "left_anti"))
-        with parse_csv(chunks).cached() as lines:
+        # Empty files are failed uploads, not copies of each other, so each of them is set aside.
+        empty, filled = uploads.where("size = 0"), uploads.where("size > 0")
+        firsts = filled.groupBy("digest", "size").agg(F.min("path").alias("path"))
+        new = stack([firsts.join(seen, "digest", "left_anti"), empty])
+        with parse_csv(read_archives(new)).cached() as lines:
             records = zip(RECORD_TABLES, map(lines.table, EXPORT_LAYOUTS))
-            problems = stack([lines.problems(), self._new_empty_files()])
-            store.write_all(*records, (SET_ASIDE, problems))
-
-    def _new_empty_files(self) -> DataFrame:
-        """Spark's file source passes over empty files, so they are looked for separately."""
-        empty = list_files(self.spark, self.inbox).where(F.col("size") == 0)
-        unlisted = empty.join(self.store.read(SET_ASIDE), "path", "left_anti")
-        return unlisted.select("path", F.lit(UNREADABLE).alias("problem"))
+            store.write_all(*records, (SET_ASIDE, lines.problems()))
+
+    def _passed_over(self) -> DataFrame:
+        """The files that Spark's source never delivers: empty ones, and those with hidden names."""
+        is_passed_over = is_hidden(self.spark, self.inbox) | (F.col("size") == 0)
+        return list_files(self.spark, self.inbox).where(is_passed_over)
 
     def result(self) -> DataFrame:
         """The records and devices loaded so far, per table and date."""

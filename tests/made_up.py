@@ -203,6 +203,11 @@ def odd_archives() -> list[tuple[str, bytes | None]]:
     orders, polls, statuses = COMPLETE
     packed = gzip.compress(tar(COMPLETE), mtime=0)
     longer = tar([*COMPLETE, ("extra.txt", b"x")])
+    fourth_header = longer.index(b"extra.txt")
+
+    def damaged(patch: bytes) -> bytes:
+        return longer[:fourth_header] + patch + longer[fourth_header + len(patch) :]
+
     cluttered = [
         (polls[0], b"superseded"),
         ("../escaped.txt", b"x"),
@@ -215,6 +220,10 @@ def odd_archives() -> list[tuple[str, bytes | None]]:
     ]
     latin = (polls[0], polls[1] + b"caf\xe9,2024-03-10 02:29:00,10,500,5,True\n")
     return [
+        ("flipped.tar", damaged(b"X")),
+        ("flipped.tar.gz", gzip.compress(damaged(b"X"))),
+        ("flipped-and-cut.tar", damaged(b"X")[: fourth_header + 532]),
+        ("blanked.tar", damaged(bytes(512))),
         ("good.tar.gz", packed),
         ("../cluttered.tar.gz", tar(cluttered)),
         ("latin.tar.gz", gzip.compress(tar([orders, latin, statuses]))),
@@ -224,7 +233,7 @@ def odd_archives() -> list[tuple[str, bytes | None]]:
         ("text.tar.gz", b"upload failed"),
         ("cut.tar.gz", packed[: len(packed) // 2]),
         ("cut-in-checksum.tar.gz", packed[:-3]),
-        ("cut-in-header.tar", longer[: longer.index(b"extra.txt") + 100]),
+        ("cut-in-header.tar", longer[: fourth_header + 100]),
         ("", packed),
     ]
 

@@ -8,14 +8,20 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from dispatchlens.cli import main
 from dispatchlens.plain_sql import plain_sql
-from dispatchlens.plans.exports.archives import archive_audit, archive_scan
+from dispatchlens.plans.exports.archives import archive_audit, archive_scan, audit_archives
 from dispatchlens.plans.exports.loading import csv_scan
 from dispatchlens.plans.exports.reporting import archive_to_csv_report, csv_files_to_report
 from dispatchlens.plans.reports.layout import CODE_PREFIX
-from dispatchlens.sources.archives import DATA_MEMBERS, read_archives, scan_archives
+from dispatchlens.sources.archives import (
+    DATA_MEMBERS,
+    archive_digests,
+    read_archives,
+    scan_archives,
+)
 from dispatchlens.sources.folders import list_files
 from dispatchlens.sources.records import CsvLayout, parse_csv
 from dispatchlens.streaming.ingest import SET_ASIDE, ArchiveIngest, stream_archive_ingest
@@ -35,7 +41,8 @@ def data_members(content: bytes | None) -> dict[str, bytes]:
                 for member in archive
                 if member.isfile()
             }
-        return {name: files[name] for name in DATA_MEMBERS} if plain.endswith(bytes(1024)) else {}
+        is_whole = plain[archive.offset :].startswith(bytes(1024))
+        return {name: files[name] for name in DATA_MEMBERS} if is_whole else {}
     except (TypeError, EOFError, KeyError, tarfile.TarError):
         return {}
 
@@ -113,6 +120,10 @@ def test_audit(spark, odd):
         "cut.tar.gz": unreadable,
         "cut-in-checksum.tar.gz": unreadable,
         "cut-in-header.tar": unreadable,
+        "flipped.tar": unreadable,
+        "flipped.tar.gz": unreadable,
+        "flipped-and-cut.tar": unreadable,
+        "blanked.tar": unreadable,
         "": ("ok", None, 3, 0),
     }
 
@@ -124,6 +135,26 @@ def test_lines_do_not_depend_on_chunk_size(spark, tmp_path):
     assert_same_rows(*[parse_csv(chunks).rows.drop("other_columns") for chunks in (tiny, whole)])
 
 
+@pytest.mark.parametrize("held_bytes", [0, len(COMPLETE[0][1]) + 100])
+def test_text_beyond_what_is_held_in_memory_is_read_again(spark, tmp_path, held_bytes):
+    files = list_files(spark, write_files(tmp_path, {"one.tar": tar(COMPLETE)}))
+    tight, roomy = (read_archives(files, chunk_bytes=50, held_bytes=n) for n in (held_bytes, 2**20))
+    assert_same_rows(tight, roomy)
+
+
+def test_archives_are_dealt_out_by_size(spark, tmp_path):
+    sizes = {f"{number}.tar": bytes(1_000 if number < 8 else 1) for number in range(80)}
+    files = list_files(spark, write_files(tmp_path, sizes)).coalesce(1)
+    loads = archive_digests(files).groupBy(F.spark_partition_id()).sum("size").collect()
+    assert [load for _, load in loads] == [1_009] * 8
+
+
+def test_hidden_names_are_read_like_any_other(spark, tmp_path):
+    names = ["_under.tar", ".dot.tar", "_folder/plain.tar"]
+    audit = audit_archives(spark, write_files(tmp_path, dict.fromkeys(names, tar(COMPLETE))))
+    assert [row.verdict for row in audit.collect()] == ["ok"] * 3
+
+
 def test_scan_takes_any_member_and_types(spark, tmp_path):
     members = [("x/y.csv", b"at,n\n,5\n"), ("z/y.csv", b"at,n\n,6\n")]
     folder = write_files(tmp_path, {"one.tar": tar(members)})
@@ -136,7 +167,7 @@ def uploads(*names: str) -> dict[str, bytes]:
 
 
 def test_report_command_keeps_order_columns_and_names_problems(spark, tmp_path):
-    archives = uploads("good.tar.gz", "latin.tar.gz", "short.tar", "null.tar.gz")
+    archives = uploads("good.tar.gz", "latin.tar.gz", "short.tar", "null.tar.gz", "flipped.tar")
     archives["escaping.tar"] = tar([("../escaped.txt", b"x")])
     write_files(tmp_path / "out", {"report/stale.csv": b"order_id\n99\n"})
     main(["report", write_files(tmp_path / "in", archives), str(tmp_path / "out")])
@@ -153,6 +184,7 @@ def test_report_command_keeps_order_columns_and_names_problems(spark, tmp_path):
         ("latin.tar.gz", "not_utf8"),
         ("short.tar", "missing_member"),
         ("null.tar.gz", "unreadable"),
+        ("flipped.tar", "unreadable"),
     }
     assert not list(tmp_path.rglob("escaped.txt"))
 
@@ -168,3 +200,19 @@ def test_ingest_skips_known_bytes_and_sets_incomplete_archives_aside(spark, tmp_
     assert sorted(incomplete) == [("cut.tar.gz", "unreadable"), ("null.tar.gz", "unreadable")]
     bad_orders, bad_polls = 3, 16
     assert len(set_aside) - len(incomplete) == bad_orders + bad_polls
+
+
+def test_ingest_loads_hidden_names_and_lists_the_inbox_once(spark, tmp_path, monkeypatch):
+    listings = []
+
+    def counted_listing(*place):
+        listings.append(place)
+        return list_files(*place)
+
+    monkeypatch.setattr("dispatchlens.streaming.ingest.list_files", counted_listing)
+    files = {**uploads("flipped.tar", "flipped.tar.gz"), "_under.tar": tar(COMPLETE)}
+    job = ArchiveIngest(spark, write_files(tmp_path / "in", files), f"{tmp_path}/job", 1)
+    job.catch_up()
+    assert (job.store.version, len(listings)) == (2, 1)
+    assert sum(row.records for row in job.result().collect()) == 5 + 8 + 3
+    assert job.store.read(SET_ASIDE).where("problem = 'unreadable'").count() == 2

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from dispatchlens.functions.columns import quoted, stack
 from dispatchlens.functions.time import TimeWindow, duration_sql
-from dispatchlens.operators.skew import find_hot_keys, shuffle_partitions
+from dispatchlens.operators.skew import hot_keys_ahead, shuffle_partitions
 from dispatchlens.operators.sweep import Fold, MaxBefore, NextTime, Previous, SumBefore, Sweep
 from dispatchlens.operators.timeline import Timeline
 
@@ -93,6 +93,7 @@ class Probe:
         self._tie_order = tie_order
         self._null_safe = null_safe
         self._state_logs: dict[str, Timeline] = {}
+        self._groundwork: dict[str, Fold] = {}
         self._fold_names: dict[Fold, str] = {}
         self._reading_names: dict[tuple[str, Edge], str] = {}
 
@@ -116,6 +117,17 @@ class Probe:
         before, later = self.read(MaxBefore(time)), self.read(NextTime(time))
         return before, F.when(before == F.col(self._anchors.time), before).otherwise(later)
 
+    def nearest_ties(self) -> tuple[Column, Column]:
+        """How many events share each of the ``nearest_times``, or null where there is none."""
+        time, passed = F.col(self._events.time), F.col("_passed")
+        count = SumBefore(F.lit(1))
+        self._groundwork = {"_passed": count, "_earlier": MaxBefore(time), "_later": NextTime(time)}
+        opened = self.read(MaxBefore(F.when(~F.equal_null("_earlier", time), passed)))
+        closed = self.read(NextTime(F.when(~F.equal_null("_later", time), passed + 1)))
+        behind, ahead = self.read(count) - opened, closed - self.read(count)
+        is_simultaneous = self.nearest_times()[0] == F.col(self._anchors.time)
+        return behind, F.when(is_simultaneous, behind).otherwise(ahead)
+
     def state_in(self, log: Timeline) -> Column:
         """The latest row of another log at or before the anchor, as a struct; ties: lowest seq.
 
@@ -147,11 +159,11 @@ class Probe:
         row and ``EDGE`` the index into ``edges``.
         """
         on_event, time = is_event(), self._events.time
-        folds = {
-            **{name: replace(f, value=F.when(on_event, f.value)) for name, f in folds.items()},
-            **{name: Previous(F.col(name), sparse=True) for name in self._state_logs},
-        }
-        swept = self.interleave(edges).fold(**{f"_at_{name}": f for name, f in folds.items()})
+        states = {name: Previous(F.col(name), sparse=True) for name in self._state_logs}
+        folds, sweep = _over_events(folds) | states, self.interleave(edges)
+        if self._groundwork:
+            sweep = sweep.fold(**_over_events(self._groundwork))
+        swept = sweep.fold(**{f"_at_{name}": fold for name, fold in folds.items()})
         values = [
             F.expr(f"if({quoted(time)} IS NULL, {fold.empty}, _at_{name}) AS {name}")
             for name, fold in folds.items()
@@ -163,7 +175,8 @@ class Probe:
     def interleave(self, edges: Sequence[Edge]) -> Sweep:
         """The events and the anchors' markers in one sweep; ``is_event`` tells them apart."""
         inputs = [self._anchors, self._events, *self._state_logs.values()]
-        hot = find_hot_keys(self._anchors.keys(len(edges)), *[log.keys() for log in inputs[1:]])
+        keys = [self._anchors.keys(len(edges)), *[log.keys() for log in inputs[1:]]]
+        hot = hot_keys_ahead(keys, is_derived=any(each.source for each in inputs))
         anchors, events, *logs = [each.computed_once() if hot else each for each in inputs]
         states = map(self._state_rows, self._state_logs, logs)
         rows = stack([self._event_rows(events), self._marker_rows(anchors, edges), *states])
@@ -222,5 +235,9 @@ class Probe:
         ).withColumn(self._events.time, F.expr("_bases[_base] + _offset"))
 
 
+def _over_events(folds: Mapping[str, Fold]) -> dict[str, Fold]:
+    return {name: replace(f, value=F.when(is_event(), f.value)) for name, f in folds.items()}
+
+
 def _splitter(timeline: Timeline) -> Column:
     return F.hash(timeline.seq) if timeline.seq else F.lit(0)

@@ -5,12 +5,14 @@ The estimates and samples taken here only decide how work is spread. Results nev
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 HOT_KEY_ROWS_SETTING = "spark.dispatchlens.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 1_000_000
@@ -48,45 +50,79 @@ class KeyColumn(NamedTuple):
     """A one-column table of keys, each row of which stands for ``weight`` rows of work."""
 
     rows: DataFrame
-    weight: int = 1
+    weight: float = 1
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of at most ``MAX_HOT_KEYS`` keys, and roughly how many rows they hold together."""
+    """At most ``MAX_HOT_KEYS`` keys, and roughly how many rows they hold together.
 
-    hashes: tuple[int, ...] = ()
+    Numbers and texts are kept as they are, so that a filter on them reaches the files. Keys of
+    other types are kept as hashes.
+    """
+
+    values: tuple[int | str | None, ...] = ()
     rows: int = 0
+    are_hashes: bool = False
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.values)
 
-    def holds(self, key: Column | str) -> Column:
+    def holds(self, key: str) -> Column:
         """Whether ``key`` is one of the hot keys. Null is a key like any other."""
-        return F.xxhash64(key).isin(*self.hashes)
+        value = F.xxhash64(key) if self.are_hashes else F.col(key)
+        is_listed = value.isin([each for each in self.values if each is not None])
+        return value.isNull() | is_listed if None in self.values else value.isNotNull() & is_listed
 
 
-def find_hot_keys(*columns: KeyColumn) -> HotKeys:
-    """The keys that are hot in all ``columns`` together.
+def fits_one_task(columns: Sequence[KeyColumn]) -> bool:
+    """Whether there are too few rows for any key to be hot, as in most micro-batches.
 
-    Input that one task could handle whole, such as most micro-batches, is not even sampled.
+    Few bytes can hold any number of repeated rows, so a small input is counted.
     """
-    spark = columns[0].rows.sparkSession
-    threshold = hot_key_rows(spark)
+    threshold = hot_key_rows(columns[0].rows.sparkSession)
     size = sum(estimated_bytes(rows) * weight for rows, weight in columns)
-    if size < threshold * KEY_BYTES_PER_ROW:
+    if size >= threshold * KEY_BYTES_PER_ROW:
+        return False
+    weights = [rows.select(F.lit(weight).alias("rows")) for rows, weight in columns]
+    ((total,),) = reduce(DataFrame.union, weights).agg(F.zeroifnull(F.sum("rows"))).collect()
+    return total < threshold
+
+
+def sample_rate(spark: SparkSession) -> float:
+    """The share of rows that shows every hot key."""
+    return min(1.0, SAMPLES_PER_HOT_KEY / hot_key_rows(spark))
+
+
+def find_hot_keys(*columns: KeyColumn) -> HotKeys:
+    """The keys that are hot in all ``columns`` together."""
+    if fits_one_task(columns):
         return HotKeys()
-    rate = min(1.0, SAMPLES_PER_HOT_KEY / threshold)
-    samples = [
-        rows.sample(rate, SAMPLE_SEED).select("*", F.lit(weight / rate)).toDF("key", "rows")
-        for rows, weight in columns
-    ]
+    rate = sample_rate(columns[0].rows.sparkSession)
+    return hot_keys_in([KeyColumn(rows.sample(rate, SAMPLE_SEED), w / rate) for rows, w in columns])
+
+
+def hot_keys_ahead(columns: Sequence[KeyColumn], is_derived: bool) -> HotKeys | None:
+    """The hot keys of a sweep's input, or None if the sweep should find them along with its cuts.
+
+    Rows that took a shuffle to derive are too dear to sample, so their sources are asked first.
+    """
+    if is_derived:
+        return find_hot_keys(*columns)
+    return HotKeys() if fits_one_task(columns) else None
+
+
+def hot_keys_in(samples: Sequence[KeyColumn]) -> HotKeys:
+    """The hot keys according to ``samples``, whose weights make up for the rows left out."""
+    weighted = [rows.select("*", F.lit(weight)).toDF("key", "rows") for rows, weight in samples]
+    sample = reduce(DataFrame.union, weighted)
+    are_hashes = not isinstance(sample.schema["key"].dataType, (IntegralType, StringType))
     largest = (
-        reduce(DataFrame.union, samples)
-        .groupBy(F.xxhash64("key").alias("hash"))
+        sample.groupBy(F.xxhash64("key").alias("key") if are_hashes else "key")
         .agg(F.sum("rows").alias("rows"))
-        .where(F.col("rows") >= threshold)
+        .where(F.col("rows") >= hot_key_rows(sample.sparkSession))
         .orderBy(F.desc("rows"))
         .take(MAX_HOT_KEYS)
     )
-    return HotKeys(tuple(key.hash for key in largest), int(sum(key.rows for key in largest)))
+    keys = tuple(each.key for each in largest)
+    return HotKeys(keys, int(sum(each.rows for each in largest)), are_hashes)

@@ -13,20 +13,45 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dispatchlens.operators.skew import SAMPLE_SEED, piece_rows
+from dispatchlens.operators.skew import (
+    SAMPLE_SEED,
+    HotKeys,
+    KeyColumn,
+    hot_keys_in,
+    piece_rows,
+    sample_rate,
+)
 
 SLICE = "_slice"
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 20
 
 
-def with_slices(rows: DataFrame, group: Column, order: Sequence[str], hot_rows: int) -> DataFrame:
-    """Give each row a ``SLICE`` number that never falls along the ``order`` within its group.
+def sliced(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys | None = None
+) -> tuple[DataFrame, HotKeys]:
+    """The hot values of the first key, and if there are any, ``rows`` with a ``SLICE`` number.
 
-    ``group`` is a number on the roughly ``hot_rows`` rows that are to be cut, and null on all
-    others. A row's slice is the number of its group's cuts at or before it.
+    That number never falls along the ``order`` within a group of ``keys``. One sample gives both
+    the cuts and, unless they are known, the ``hot`` keys.
     """
-    cuts = _sample_cuts(rows.select(group.alias("_group"), *order), hot_rows)
+    if hot is not None and not hot:
+        return rows, hot
+    rate = sample_rate(rows.sparkSession)
+    positions = rows.select(F.col(keys[0]).alias("_key"), F.xxhash64(*keys).alias("_group"), *order)
+    sample = positions.sample(rate, SAMPLE_SEED).persist()
+    try:
+        hot = hot or hot_keys_in([KeyColumn(sample.select("_key"), 1 / rate)])
+        if not hot:
+            return rows, hot
+        cuts = _sample_cuts(sample.where(hot.holds("_key")).drop("_key"), rate, hot.rows)
+    finally:
+        sample.unpersist()
+    return _with_slices(rows, F.when(hot.holds(keys[0]), F.xxhash64(*keys)), order, cuts), hot
+
+
+def _with_slices(rows: DataFrame, group: Column, order: Sequence[str], cuts: pa.Table) -> DataFrame:
+    """A row's slice is the number of its group's cuts at or before it."""
     order = _deciding_columns(cuts, order)
     position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     ((_, position_type),) = rows.select(position).dtypes
@@ -43,15 +68,14 @@ def with_slices(rows: DataFrame, group: Column, order: Sequence[str], hot_rows:
     return rows.drop("_group", "_cuts", "_position")
 
 
-def _sample_cuts(positions: DataFrame, row_count: int) -> pa.Table:
-    """At most ``MAX_SLICES`` evenly spaced quantiles of about ``row_count`` positions, in order."""
+def _sample_cuts(positions: DataFrame, sampled: float, row_count: int) -> pa.Table:
+    """At most ``MAX_SLICES`` quantiles of ``row_count`` positions, from a ``sampled`` share."""
     slice_rows = max(piece_rows(positions.sparkSession), row_count / MAX_SLICES)
-    rate = min(1.0, SAMPLES_PER_SLICE / slice_rows)
-    stride = F.greatest(F.lit(int(slice_rows * rate)), F.ceil(F.size("sample") / MAX_SLICES))
+    rate = min(sampled, SAMPLES_PER_SLICE / slice_rows)
+    samples_per_slice = max(1, int(slice_rows * rate))
+    stride = F.greatest(F.lit(samples_per_slice), F.ceil(F.size("sample") / MAX_SLICES))
     return (
-        positions.where(F.isnotnull("_group"))
-        .sample(rate, SAMPLE_SEED)
-        .limit(4 * SAMPLES_PER_SLICE * MAX_SLICES)
+        positions.sample(rate / sampled, SAMPLE_SEED + 1)
         .agg(F.sort_array(F.collect_list(F.struct(*positions.columns))).alias("sample"))
         .select(F.inline(F.filter("sample", lambda _, index: (index + 1) % stride == 0)))
         .toArrow()

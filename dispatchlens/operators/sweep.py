@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from dispatchlens.functions.columns import stack
 from dispatchlens.operators.joins import same_keys
-from dispatchlens.operators.skew import HotKeys, KeyColumn, find_hot_keys
-from dispatchlens.operators.slices import SLICE, with_slices
+from dispatchlens.operators.skew import HotKeys, KeyColumn, hot_keys_ahead
+from dispatchlens.operators.slices import SLICE, sliced
 from dispatchlens.storage.scratch import materialize
 
 _WHOLE = "_whole_table"
@@ -149,17 +149,15 @@ class Sweep:
         ``hot`` holds the hot values of the first key, and is sampled from ``rows`` if not given.
         ``splitter`` names a column by which a mass of rows that tie in ``order`` may be divided.
         """
-        if hot is None:
-            hot = find_hot_keys(KeyColumn(rows.select(keys[0])))
-        if hot:
-            hot_group = F.when(hot.holds(keys[0]), F.xxhash64(*keys))
-            rows = with_slices(rows, hot_group, [*order, splitter] if splitter else order, hot.rows)
+        rows, hot = sliced(rows, keys, [*order, splitter] if splitter else order, hot)
         return cls(rows, keys, order, hot)
 
     @classmethod
     def over_all(cls, rows: DataFrame, order: Sequence[str]) -> Sweep:
         """Prepare to walk a whole table as one key, which is sliced like any other once large."""
-        return cls.over(materialize(rows.withColumn(_WHOLE, F.lit(0)), "sweep"), [_WHOLE], order)
+        rows = materialize(rows.withColumn(_WHOLE, F.lit(0)), "sweep")
+        hot = hot_keys_ahead([KeyColumn(rows.select(_WHOLE))], is_derived=False)
+        return cls.over(rows, [_WHOLE], order, hot=hot)
 
     @property
     def rows(self) -> DataFrame:

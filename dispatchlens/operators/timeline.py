@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from dispatchlens.functions.columns import quoted
-from dispatchlens.operators.skew import HotKeys, KeyColumn, find_hot_keys
+from dispatchlens.operators.skew import HotKeys, KeyColumn, hot_keys_ahead
 from dispatchlens.operators.sweep import MaxBefore, Sweep
 from dispatchlens.storage.scratch import materialize
 
@@ -77,7 +77,7 @@ class Timeline:
 
     def sweep(self) -> Sweep:
         """Walk each key's rows by time, then seq."""
-        hot = HotKeys() if self.bounded else find_hot_keys(self.keys())
+        hot = HotKeys() if self.bounded else hot_keys_ahead([self.keys()], bool(self.source))
         rows = self.computed_once().rows if hot else self.rows
         order = [self.time, self.seq] if self.seq else [self.time]
         return Sweep.over(rows, [self.key], order, hot=hot)

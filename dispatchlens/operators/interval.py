@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dispatchlens.functions.time import TimeWindow, duration, period_start, since_epoch
-from dispatchlens.operators.joins import balanced_join, same_keys
-from dispatchlens.operators.probe import ANCHOR, EDGE, Edge, Probe, window_edges
+from dispatchlens.functions.time import SECOND, TimeWindow, duration, period_start, since_epoch
+from dispatchlens.operators.joins import balanced_join, fan_out_join
+from dispatchlens.operators.probe import ANCHOR, EDGE, Edge, Probe
+from dispatchlens.operators.skew import shuffle_partitions
 from dispatchlens.operators.sweep import SumBefore
 from dispatchlens.operators.timeline import Timeline
 
@@ -62,30 +64,27 @@ def _in_touched_buckets(anchors: Timeline, window: TimeWindow) -> DataFrame:
 
 
 def window_totals(
-    anchors: Timeline,
-    events: Timeline,
-    windows: Sequence[TimeWindow],
-    measures: Mapping[str, Column],
+    anchors: Timeline, events: Timeline, windows: DataFrame, measures: Mapping[str, Column]
 ) -> DataFrame:
     """One row per distinct anchor and ``window_name``, with each measure's total, or 0.
 
-    Windows become rows rather than columns, so the plan stays narrow for any number of them.
+    ``windows`` is a table of names with their first and last second. It stays a table, so the plan
+    is the same for any number of them.
     """
-    if not windows:
-        return window_totals(anchors, events, [TimeWindow("", 0, 0)], measures).limit(0)
-    roles: dict[Edge, list[Column]] = {}
-    for window in windows:
-        for edge, closes in zip(window_edges(window), (False, True)):
-            role = F.struct(F.lit(window.name).alias("window_name"), F.lit(closes).alias("_closes"))
-            roles.setdefault(edge, []).append(role)
-    running = {name: SumBefore(value.cast("long")) for name, value in measures.items()}
-    markers = Probe(anchors, events).markers(list(roles), running)
-    roles_by_edge = F.array(*[F.array(*edge_roles) for edge_roles in roles.values()])
+    time, start, end = F.col(anchors.time), F.col("_start"), F.col("_end")
+    spread = anchors.rows.repartition(shuffle_partitions(windows.sparkSession))
+    asking = spread.crossJoin(windows.toDF("window_name", "_start", "_end")).withColumns(
+        {"_start": time + start * duration(SECOND), "_end": time + end * duration(SECOND)}
+    )
+    probe = Probe(replace(anchors, rows=asking), events)
+    edges = [Edge(inclusive=False, column="_start"), Edge(column="_end")]
+    markers = probe.markers(edges, {n: SumBefore(v.cast("long")) for n, v in measures.items()})
+    is_open = F.col(f"{ANCHOR}._start") <= F.col(f"{ANCHOR}._end")
     return (
-        markers.select("*", F.inline(F.get(roles_by_edge, F.col(EDGE))))
-        .groupBy(events.key, ANCHOR, "window_name")
-        .agg(*[(F.max_by(n, "_closes") - F.min_by(n, "_closes")).alias(n) for n in measures])
-        .select(f"{ANCHOR}.*", "window_name", *measures)
+        markers.groupBy(events.key, ANCHOR)
+        .agg(*[(F.max_by(name, EDGE) - F.min_by(name, EDGE)).alias(name) for name in measures])
+        .select(f"{ANCHOR}.*", *[F.when(is_open, F.col(n)).otherwise(0).alias(n) for n in measures])
+        .drop("_start", "_end")
     )
 
 
@@ -110,10 +109,9 @@ def category_counts(
         .groupBy(*_EVENT_PLACE, *categories)
         .agg(F.min(events.time).alias("_first"), F.max(events.time).alias("_last"))
     )
-    time = F.col(anchors.time)
+    time, asking = F.col(anchors.time), _in_touched_buckets(anchors, reach)
     nearby = (
-        _in_touched_buckets(anchors, reach)
-        .join(present, same_keys([anchors.key, "_bucket"], _EVENT_PLACE, null_safe))
+        fan_out_join(asking, present, [anchors.key, "_bucket"], _EVENT_PLACE, null_safe=null_safe)
         .where(F.col("_last") >= time + duration(reach.start))
         .where(F.col("_first") <= time + duration(reach.end))
         .drop("_bucket", *_EVENT_PLACE, "_first", "_last")

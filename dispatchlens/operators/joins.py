@@ -92,6 +92,25 @@ def balanced_join(
     )
 
 
+def fan_out_join(
+    probes: DataFrame,
+    table: DataFrame,
+    probes_on: Sequence[str],
+    table_on: Sequence[str],
+    *,
+    null_safe: bool = False,
+) -> DataFrame:
+    """An inner ``balanced_join`` that samples the large ``table`` only if it has to.
+
+    While no key has many ``probes``, the pairs stay in proportion to the table, and adaptive
+    execution sees any skew by itself.
+    """
+    few = math.sqrt(piece_rows(probes.sparkSession))
+    if probes.groupBy(*probes_on).agg((F.count("*") > few).alias("many")).where("many").isEmpty():
+        return probes.join(table, same_keys(probes_on, table_on, null_safe))
+    return balanced_join(probes, table, probes_on, table_on, null_safe=null_safe)
+
+
 def _salting_plan(
     left_keys: DataFrame, right_keys: DataFrame, partitions: int, null_safe: bool
 ) -> DataFrame | None:

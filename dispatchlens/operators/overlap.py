@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dispatchlens.operators.joins import lookup_join
+from dispatchlens.operators.joins import balanced_join, lookup_join
 from dispatchlens.operators.sweep import SumBefore, Sweep
 from dispatchlens.storage.scratch import materialize
 
@@ -67,10 +67,11 @@ def _item_pair_cliques(holdings: DataFrame) -> DataFrame:
 
 def _links_of(busy: DataFrame, holdings: DataFrame) -> DataFrame:
     """Seat each of the few busy members and each of its neighbours in a clique of two."""
+    ours = holdings.join(busy, "member", "left_semi").select("scope", "item", "member")
+    ours = ours.toDF("busy_scope", "busy_item", "busy")
+    theirs = holdings.withColumnRenamed("member", "neighbour")
     return (
-        holdings.join(busy, "member", "left_semi")
-        .withColumnRenamed("member", "busy")
-        .join(holdings.withColumnRenamed("member", "neighbour"), ["scope", "item"])
+        balanced_join(ours, theirs, ["busy_scope", "busy_item"], ["scope", "item"])
         .groupBy("busy", "neighbour")
         .count()
         .where((F.col("count") > 1) & (F.col("busy") != F.col("neighbour")))

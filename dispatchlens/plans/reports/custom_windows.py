@@ -6,21 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispatchlens.domain import log_timeline, order_timeline, poll_failed
-from dispatchlens.functions.time import TimeWindow
 from dispatchlens.operators.interval import window_totals
 from dispatchlens.sources.tables import Tables
 
-# Every window adds a row per order, so a longer list is a mistake and not a configuration.
-MAX_WINDOWS = 10_000
-
-
-def configured_windows(configuration: DataFrame) -> list[TimeWindow]:
-    """The windows that a configuration table lists."""
-    rows = configuration.select("window_name", "start_seconds", "end_seconds").take(MAX_WINDOWS + 1)
-    if len(rows) > MAX_WINDOWS:
-        raise ValueError(f"more than {MAX_WINDOWS:,} report windows are configured")
-    return [TimeWindow(*row) for row in rows]
-
 
 def report_custom_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order and configured window, with all its polls and those without an error."""
@@ -29,7 +17,7 @@ def report_custom_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = window_totals(
         order_timeline(tables.orders),
         log_timeline(tables.polls),
-        configured_windows(tables.report_windows),
+        tables.report_windows.select("window_name", "start_seconds", "end_seconds"),
         measures,
     )
     return totals.select("order_id", "window_name", *measures)

@@ -1,95 +1,122 @@
 """Rate limiting replayed over a log: a row fires unless its key fired within the quiet period.
 
-Each firing depends on the one before, so a key has to be walked in order. But a period as long as
-the quiet time holds at most one firing, and counted from a known firing it lies near the period's
-start. So only the first rows of each period are brought together for the walk, and even the
-busiest key shrinks to a size set by the calendar. If a walk needs a row beyond those, it stops, and
-the next pass starts from its last firing. Every pass advances, and the result is exact.
+Each firing depends on the one before, so a key has to be walked in order, which one task does. A
+key with too many instants for that is contracted first. Each of its instants learns which would
+fire next if it fired itself. Pairs of such steps are then joined into single steps across blocks of
+time that double with every pass, and instants that no step leads to drop out. A dense key halves
+with each pass, so the passes grow with the logarithm of its size and not with the calendar.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
+from itertools import count
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dispatchlens.functions.time import exact_seconds, since_epoch
-from dispatchlens.operators.probe import JUST_BEFORE, Probe
-from dispatchlens.operators.ranking import top_rows
-from dispatchlens.operators.sweep import SumAfter
+from dispatchlens.functions.columns import stack
+from dispatchlens.functions.time import duration, exact_seconds, moment
+from dispatchlens.operators.joins import lookup_join
+from dispatchlens.operators.probe import JUST_BEFORE, Edge, Probe
+from dispatchlens.operators.skew import hot_key_rows
+from dispatchlens.operators.sweep import MaxBefore, Next, NextTime, SumAfter
 from dispatchlens.operators.timeline import Timeline
 from dispatchlens.storage.scratch import materialize
 
-ROWS_PER_PERIOD = 1_000
-_MICROS = 1_000_000
 
-
-def throttle(
-    log: Timeline, quiet_seconds: int, rows_per_period: int = ROWS_PER_PERIOD
-) -> DataFrame:
+def throttle(log: Timeline, quiet_seconds: int, rows_per_task: int | None = None) -> DataFrame:
     """The key, time and seq of the rows that fire, with their ``number`` within the key.
 
-    ``suppressed`` counts the rows between a firing and the next.
+    ``suppressed`` counts the rows between a firing and the next. No task walks more than
+    ``rows_per_task`` instants of a key, which by default is the size from which a key is hot.
     """
-    log, quiet = log.placed(), quiet_seconds * _MICROS
-    micros = exact_seconds(since_epoch(F.col(log.time))) * _MICROS
-    instants = (
-        log.rows.groupBy(log.key, log.time)
-        .agg(F.min(log.seq).alias(log.seq))
-        .withColumn("micros", micros.cast("long"))
+    log = log.placed()
+    limit = rows_per_task or hot_key_rows(log.rows.sparkSession)
+    instants = log.times().rows.toDF("key", "at")
+    large = _keys_over(instants, limit)
+    steps = instants.withColumn("due", F.col("at") + duration(quiet_seconds))
+    if large.isEmpty():
+        firings = _walk(steps)
+    else:
+        crowded = lookup_join(instants, large, ["key"], "left_semi").distinct()
+        jumps = _contracted(materialize(crowded, "instants"), quiet_seconds, limit)
+        jumped = _walk(jumps).join(jumps, ["key", "at"]).select("key", F.explode("path"))
+        firings = _walk(lookup_join(steps, large, ["key"], "left_anti")).union(jumped)
+    return _described(log.derive(firings.toDF(log.key, log.time), seq=None), log)
+
+
+def _keys_over(rows: DataFrame, limit: int) -> DataFrame:
+    return materialize(rows.groupBy("key").count().where(F.col("count") > limit), "large-keys")
+
+
+def _walk(steps: DataFrame) -> DataFrame:
+    """Each key's first instant, and after each the first that is at or past what was ``due``."""
+    in_order = F.col("steps")
+
+    def advance(fired: Column, step: Column) -> Column:
+        is_due = step["at"] >= F.element_at(fired, -1)["due"]
+        return F.when(is_due, F.concat(fired, F.array(step))).otherwise(fired)
+
+    return (
+        steps.groupBy("key")
+        .agg(F.sort_array(F.collect_list(F.struct("at", "due"))).alias("steps"))
+        .select("key", F.inline(F.aggregate(in_order, F.slice(in_order, 1, 1), advance)))
+        .drop("due")
     )
-    pending, passes = instants.withColumn("origin", F.lit(0)), []
-    while True:
-        walked = materialize(_walk(pending, log.key, quiet, rows_per_period), "firings")
-        passes.append(walked.where("fires").select(log.key, log.time, log.seq))
-        if walked.where(~F.col("fires")).isEmpty():
-            break
-        stopped = walked.join(walked.where(~F.col("fires")), log.key, "left_semi")
-        origins = stopped.where("fires").groupBy(log.key).agg(F.max("micros").alias("origin"))
-        onward = pending.drop("origin").join(origins, log.key)
-        pending = materialize(onward.where(F.col("micros") >= F.col("origin")), "unwalked")
-    firings = reduce(DataFrame.union, passes)
-    return _count_suppressed(log.derive(firings.distinct() if passes[1:] else firings), log)
-
-
-def _walk(instants: DataFrame, key: str, quiet: int, rows_per_period: int) -> DataFrame:
-    """The rows that fire, and per key the row, if any, at which the walk had to stop."""
-    period_end = F.col("micros") - F.pmod(F.col("micros") - F.col("origin"), quiet) + quiet
-    in_periods = instants.withColumn("period_end", period_end)
-    heads = top_rows(in_periods, [key, "period_end"], [F.col("micros")], rows_per_period)
-    in_order = Window.partitionBy(key).orderBy("micros")
-    heads = heads.withColumns(
-        {"starts_key": F.row_number().over(in_order) == 1, "fires": F.lit(False)}
-    ).sortWithinPartitions(key, "micros")
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        due = None
-        for batch in batches:
-            found = []
-            names = ("starts_key", "micros", "position", "period_end")
-            columns = [batch[name].to_numpy(zero_copy_only=False).tolist() for name in names]
-            for index, (starts_key, time, position, end) in enumerate(zip(*columns)):
-                if starts_key or time >= due:
-                    found.append((index, True))
-                    due = time + quiet
-                elif position == rows_per_period and due < end:
-                    found.append((index, False))
-                    due = np.inf
-            if found:
-                indexes, fires = zip(*found)
-                taken = batch.take(list(indexes)).drop_columns(["fires"])
-                yield taken.append_column("fires", pa.array(fires))
-
-    return heads.mapInArrow(walk, heads.schema)
-
-
-def _count_suppressed(firings: Timeline, log: Timeline) -> DataFrame:
-    probe = Probe(firings, log)
-    counted = probe.attach({"_from_here": probe.read(SumAfter(F.lit(1)), JUST_BEFORE)})
+
+
+def _contracted(instants: DataFrame, quiet_seconds: int, limit: int) -> DataFrame:
+    """At most ``limit`` steps per key, each with the ``path`` of firings from ``at`` up to ``due``.
+
+    After every pass a step leads out of its block, and ``due`` is null if nothing fires after it.
+    """
+    timeline = Timeline(instants, "key", "at")
+    probe, at = Probe(timeline, timeline), F.col("at")
+    steps = probe.attach(
+        {
+            "due": probe.read(NextTime(at), Edge(quiet_seconds, inclusive=False)),
+            "is_first": probe.read(MaxBefore(at), JUST_BEFORE).isNull(),
+            "path": F.array(at),
+        }
+    )
+    steps, finished = materialize(steps, "steps"), []
+    for doublings in count(1):
+        steps = materialize(_reachable(_doubled(steps, quiet_seconds << doublings)), "steps")
+        large = _keys_over(steps, limit)
+        if large.isEmpty():
+            return stack([*finished, steps])
+        finished.append(lookup_join(steps, large, ["key"], "left_anti"))
+        steps = lookup_join(steps, large, ["key"], "left_semi")
+
+
+def _doubled(steps: DataFrame, block_seconds: int) -> DataFrame:
+    """Extend each step that ends within its own block by the step that follows it."""
+
+    def block_start(name: str) -> Column:
+        seconds = exact_seconds(F.col(name) - moment("0001-01-01"))
+        return seconds - seconds % block_seconds
+
+    following = steps.select("key", "at", "due", "path").toDF("key", "due", "next_due", "next_path")
+    same_block = block_start("at") == block_start("due")
+    is_extended = F.col("next_path").isNotNull()
+    return lookup_join(steps, following, ["key", "due"], "left", where=same_block).select(
+        "key",
+        "at",
+        F.when(is_extended, F.col("next_due")).otherwise(F.col("due")).alias("due"),
+        "is_first",
+        F.coalesce(F.concat("path", "next_path"), "path").alias("path"),
+    )
+
+
+def _reachable(steps: DataFrame) -> DataFrame:
+    firsts = steps.where("is_first").select("key", "at")
+    return steps.join(firsts.union(steps.select("key", "due")).distinct(), ["key", "at"])
+
+
+def _described(firings: Timeline, log: Timeline) -> DataFrame:
+    probe = Probe(firings, log, tie_order=F.col(log.seq))
+    readings = {log.seq: Next(F.col(log.seq)), "_from_here": SumAfter(F.lit(1))}
+    counted = probe.attach({name: probe.read(fold, JUST_BEFORE) for name, fold in readings.items()})
     # A key fires at most once per quiet period, so this window is small for any key.
     in_order = Window.partitionBy(log.key).orderBy(log.time)
     following = F.lead("_from_here", default=0).over(in_order)

@@ -8,10 +8,16 @@ and the JVM never compiles one of over 8,000 bytes, so what is done per field ha
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from dispatchlens.functions.columns import text_array
+from dispatchlens.functions.time import SECOND, duration, moment
+
+# The type of an id that is any text. A number loses the ``.0`` that some exporters give it.
+TEXT_ID = "text_id"
 
 # Field texts that exporters write for a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan")
@@ -21,7 +27,8 @@ _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
 _SOUND_LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _INSIDE_FIELD = r'"?+((?<=")[^"]*+(?:""[^"]*+)*+|[^,]*+)"?+,'
 _INTEGER = r"\A-?[0-9]++(?:\.0)?\z"
-_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
+_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+_TIME = _DATE + r"[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 
 
 def split_fields(line: Column) -> Column:
@@ -42,6 +49,19 @@ def field_text(field: Column) -> Column:
     return F.replace(field, F.lit('""'), F.lit('"'))
 
 
+def narrowest_type(field: Column) -> Column:
+    """An aggregate: the first of empty, bigint, double, boolean and string that fits all fields."""
+    fits = {
+        "bigint": field.rlike(r"\A-?[0-9]++\z") & field.try_cast("bigint").isNotNull(),
+        "double": field.rlike(r"\A-?[0-9]++(?:\.[0-9]++)?\z"),
+        "boolean": field.isin("True", "False"),
+    }
+    inferred = F.when(F.count(field) == 0, "empty")
+    for data_type, fit in fits.items():
+        inferred = inferred.when(F.count_if(fit) == F.count(field), data_type)
+    return inferred.otherwise("string")
+
+
 def without_line_ending(line: Column) -> Column:
     """A line that was split off at LF, without the CR of a CRLF ending."""
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
@@ -53,10 +73,39 @@ def header_names(first_line: Column) -> Column:
     return F.coalesce(F.transform(split_fields(line), field_text), F.array())
 
 
-def typed_value(field: Column, data_type: str) -> Column:
-    """A field as ``data_type``, or null if it is not of that type. ``200.0`` is an integer."""
+def typed_value(field: Column, data_type: str, time_formats: Iterable[str] = ()) -> Column:
+    """A field as ``data_type``, or null if it is not of that type. ``200.0`` is an integer.
+
+    A time may also be written in any of ``time_formats``, which are keys of ``TIME_FORMATS``.
+    """
     if data_type in ("int", "bigint"):
         return F.when(field.rlike(_INTEGER), F.substring_index(field, ".", 1).try_cast(data_type))
     if data_type == "timestamp_ntz":
-        return F.when(field.rlike(_TIME), field.try_cast(data_type))
+        return F.coalesce(_plain_time(field), *[TIME_FORMATS[name](field) for name in time_formats])
+    if data_type == TEXT_ID:
+        return F.regexp_replace(field_text(field), r"\A([0-9]++)\.0\z", "$1")
     return field_text(field).try_cast(data_type)
+
+
+def _plain_time(field: Column) -> Column:
+    return F.when(field.rlike(rf"\A{_TIME}\z"), field.try_cast("timestamp_ntz"))
+
+
+def _midnight(field: Column) -> Column:
+    return F.when(field.rlike(rf"\A{_DATE}\z"), field.try_cast("timestamp_ntz"))
+
+
+def _unix_time(field: Column) -> Column:
+    seconds = F.when(field.rlike(r"\A\d{10}\z"), field).try_cast("bigint")
+    return moment("1970-01-01") + seconds * duration(SECOND)
+
+
+def _utc_time(field: Column) -> Column:
+    pattern = rf"\A({_TIME})(?:Z|([+-](?:[01]\d|2[0-3]):[0-5]\d))\z"
+    local, offset = (F.regexp_extract(field, pattern, group) for group in (1, 2))
+    ahead = F.coalesce(offset.try_cast("interval hour to minute"), duration(0))
+    return local.try_cast("timestamp_ntz") - ahead
+
+
+# A bare date, ten digits of Unix seconds, and a time that ends in Z or an offset, taken to UTC.
+TIME_FORMATS = {"date": _midnight, "unix": _unix_time, "offset": _utc_time}

@@ -15,8 +15,12 @@ class TooManyColumnsError(ValueError):
     """The data holds more distinct values than a table can have columns."""
 
 
-def discover_columns(values: DataFrame, what: str, limit: int = MAX_DISCOVERED_COLUMNS) -> pa.Table:
+def discover_columns(
+    values: DataFrame, what: str, limit: int | None = MAX_DISCOVERED_COLUMNS
+) -> pa.Table:
     """The distinct rows of ``values`` in ascending order, each of which is to become a column."""
+    if limit is None:
+        return values.distinct().repartition(1).sortWithinPartitions(*values.columns).toArrow()
     found = values.distinct().orderBy(*values.columns).limit(limit + 1).toArrow()
     if len(found) > limit:
         raise TooManyColumnsError(f"the data calls for more than {limit:,} {what} columns")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dispatchlens.concurrency import side_by_side
 from dispatchlens.functions.columns import stack
-from dispatchlens.functions.csv_fields import unless_missing
+from dispatchlens.functions.csv_fields import narrowest_type, unless_missing
 from dispatchlens.plans.exports.uploads import land_export_files, landed_id, uploaded_lines
 from dispatchlens.sources.csv_files import read_csv_folder, scan_csv_files
 from dispatchlens.sources.csv_output import write_csv
@@ -140,11 +140,6 @@ def infer_column_types(lines: CsvLines) -> DataFrame:
     Only the time column is declared. A column is judged per file, so drift between exporters shows.
     """
     is_record, value = F.col("line_no") > HEADER_LINE, F.col("value")
-    fits = {
-        "bigint": value.rlike(r"\A-?[0-9]++\z") & value.try_cast("bigint").isNotNull(),
-        "double": value.rlike(r"\A-?[0-9]++(?:\.[0-9]++)?\z"),
-        "boolean": value.isin("True", "False"),
-    }
     time_column = by_layout(EXPORT_LAYOUTS, lambda layout: F.lit(layout.time_column))
     time_position = F.array_position("names", time_column)
     cells = (
@@ -153,15 +148,13 @@ def infer_column_types(lines: CsvLines) -> DataFrame:
         .withColumn("value", F.when(is_record, unless_missing(F.get("fields", F.col("index")))))
     )
     present = F.count(value)
-    inferred = F.when(F.col("is_time"), "timestamp").when(present == 0, "empty")
-    for data_type, fit in fits.items():
-        inferred = inferred.when(F.count_if(fit) == present, data_type)
+    inferred = F.when(F.col("is_time"), "timestamp").otherwise(narrowest_type(value))
     position = F.col("index") + 1
     return (
         cells.withColumns({"position": position, "is_time": position == time_position})
         .groupBy("source", "position", "column_name", "is_time")
         .agg(
-            inferred.otherwise("string").alias("inferred_type"),
+            inferred.alias("inferred_type"),
             present.alias("present_values"),
             (F.count_if(is_record) - present).alias("missing_values"),
         )

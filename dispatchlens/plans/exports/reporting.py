@@ -2,32 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispatchlens.concurrency import side_by_side
 from dispatchlens.domain import REPORT_WINDOWS
-from dispatchlens.functions.columns import named, text_array
+from dispatchlens.functions.csv_fields import TIME_FORMATS
 from dispatchlens.operators.pivot import discover_columns
 from dispatchlens.plans.exports.uploads import land_archives, land_export_files, landed_id
-from dispatchlens.plans.reports.connectivity import Dataset, connectivity_report
+from dispatchlens.plans.reports.connectivity import Dataset, write_report
 from dispatchlens.plans.reports.layout import (
-    CODE_LABEL,
     DEFAULT_CODES,
     NEAREST_HEADERS,
     DeclaredCodes,
+    code_headers,
     total_column,
 )
 from dispatchlens.sources.archives import read_archives
 from dispatchlens.sources.csv_files import read_csv_folder
 from dispatchlens.sources.csv_output import write_csv
 from dispatchlens.sources.folders import list_files
-from dispatchlens.sources.records import EXPORT_LAYOUTS, CsvLines, parse_csv
+from dispatchlens.sources.records import (
+    EXPORT_LAYOUTS,
+    CsvLayout,
+    CsvLines,
+    export_layouts,
+    parse_csv,
+)
 from dispatchlens.sources.tables import ORDER_COLUMNS, Tables
 from dispatchlens.storage.scratch import scratch_path
 
+_TOTALS = [total_column(window.name) for window in REPORT_WINDOWS]
+
 
 class MissingTableError(FileNotFoundError):
     """No file supplies one of the report's three inputs."""
@@ -38,21 +47,25 @@ def report_from_archives(
     folder: str,
     output: str,
     *,
+    layouts: Sequence[CsvLayout] = EXPORT_LAYOUTS,
     codes: DeclaredCodes | None = None,
+    keep_order_columns: bool = True,
     compat: bool = False,
     file_order: Column | None = None,
 ) -> DataFrame:
-    """Pool all complete archives under ``folder`` into one report, and return it as written.
+    """Pool all complete archives under ``folder`` into one report, as ``write_report`` returns it.
 
     ``<output>/report`` gets the report and ``<output>/problems`` the incomplete archives, unusable
     files and bad records, both as CSV. ``file_order`` is an expression on an archive's ``path``
     that settles ties between archives; by default the path itself does.
 
-    Declared ``codes`` fix the report's schema. Without them it has a column for each code that
-    occurs in a window, and keeps every named column that any of the order files has.
+    ``layouts`` describes the orders, polls and statuses; see ``export_layouts``. Without declared
+    ``codes`` the report has a column for each code that occurs in a window. With
+    ``keep_order_columns`` it has every named column that any of the order files has.
     """
-    lines = parse_csv(read_archives(list_files(spark, folder)), source=file_order).stored()
-    return _publish(lines, output, lambda: _report(lines, codes, compat))
+    lines = parse_csv(read_archives(list_files(spark, folder)), layouts, file_order).stored()
+    write = partial(_write_report, lines, layouts, codes, keep_order_columns, compat)
+    return _publish(lines, output, write)
 
 
 def report_from_csv_files(
@@ -60,82 +73,90 @@ def report_from_csv_files(
     folder: str,
     output: str,
     *,
+    layouts: Sequence[CsvLayout] = EXPORT_LAYOUTS,
     codes: DeclaredCodes | None = DEFAULT_CODES,
+    keep_order_columns: bool = False,
     compat: bool = False,
     file_order: Column | None = None,
 ) -> DataFrame:
     """Like ``report_from_archives``, for exports that lie unpacked anywhere under ``folder``."""
-    lines = parse_csv(read_csv_folder(spark, folder), source=file_order).stored()
+    lines = parse_csv(read_csv_folder(spark, folder, layouts), layouts, file_order).stored()
 
-    def report() -> DataFrame:
-        _require_every_table(lines, folder)
-        return _report(lines, codes, compat)
+    def write(report_folder: str) -> DataFrame:
+        _require_every_table(lines, layouts, folder)
+        return _write_report(lines, layouts, codes, keep_order_columns, compat, report_folder)
 
-    return _publish(lines, output, report)
+    return _publish(lines, output, write)
 
 
-def _require_every_table(lines: CsvLines, folder: str) -> None:
+def _require_every_table(lines: CsvLines, layouts: Sequence[CsvLayout], folder: str) -> None:
     usable = lines.files().where(F.col("problem").isNull())
     supplied = usable.agg(F.collect_set("file_name")).first()[0]
-    missing = [layout.table_name for layout in EXPORT_LAYOUTS if layout.file_name not in supplied]
+    missing = [layout.table_name for layout in layouts if layout.file_name not in supplied]
     if missing:
         raise MissingTableError(f"no usable file under {folder} supplies: {', '.join(missing)}")
 
 
-def _publish(lines: CsvLines, output: str, report: Callable[[], DataFrame]) -> DataFrame:
+def _publish(lines: CsvLines, output: str, write: Callable[[str], DataFrame]) -> DataFrame:
     """The problems are written even if the report fails, since they usually explain why."""
     written, _ = side_by_side(
         lines.rows.sparkSession,
-        lambda: write_csv(report(), f"{output}/report"),
+        lambda: write(f"{output}/report"),
         lambda: write_csv(lines.problems(), f"{output}/problems"),
     )
     return written
 
 
-def _report(lines: CsvLines, codes: DeclaredCodes | None, compat: bool) -> DataFrame:
+def _write_report(
+    lines: CsvLines,
+    layouts: Sequence[CsvLayout],
+    codes: DeclaredCodes | None,
+    keep_order_columns: bool,
+    compat: bool,
+    folder: str,
+) -> DataFrame:
     place = ["source", "line_no"]
-    tables = [lines.table(layout) for layout in EXPORT_LAYOUTS]
+    tables = [lines.table(layout) for layout in layouts]
     dataset = Dataset(*[rows.withColumn("seq", F.struct(*place)).drop(*place) for rows in tables])
-    order_columns = {name: F.col(name) for name in ORDER_COLUMNS}
-    if codes is None:
+    columns = {name: F.col(name) for name in ORDER_COLUMNS}
+    if keep_order_columns:
         others = F.col("other_columns")
-        names = discover_columns(dataset.orders.select(F.explode(F.map_keys(others))), "order")
-        order_columns.update({name: others[name] for name in names[0].to_pylist()})
-    return connectivity_report(dataset, codes=codes, compat=compat, order_columns=order_columns)
+        names = dataset.orders.select(F.explode(F.map_keys(others)))
+        names = discover_columns(names, "order", limit=None)[0].to_pylist()
+        columns.update({name: others[name] for name in names})
+    return write_report(dataset, folder, codes=codes, compat=compat, order_columns=columns)
 
 
-def with_folded_codes(report: DataFrame) -> DataFrame:
-    """A report in a fixed schema, whatever codes and extra order columns the data held.
-
-    ``code_counts`` replaces the code columns and lists those above 0, like ``3minafter_200=4``.
-    """
-    fields = {f"_{index}": field for index, field in enumerate(report.schema)}
-    labels = {
-        name: field.metadata[CODE_LABEL]
-        for name, field in fields.items()
-        if CODE_LABEL in field.metadata
-    }
-    by_header = {field.name: name for name, field in fields.items()}
-    entries = F.zip_with(
-        text_array(labels.values()),
-        F.array(*labels).cast("array<bigint>"),
-        lambda label, count: F.when(count > 0, F.concat_ws("=", label, count)),
-    )
-    leading = [*ORDER_COLUMNS, *[total_column(window.name) for window in REPORT_WINDOWS]]
-    return report.toDF(*fields).select(
-        *[named(by_header[header]).alias(header) for header in leading],
-        F.array_join(F.sort_array(entries), ";").alias("code_counts"),
-        *[named(by_header[header]).alias(header) for header in NEAREST_HEADERS],
-    )
+def _by_headers(report: DataFrame, headers: Sequence[str]) -> DataFrame:
+    """The columns of exactly these ``headers``, with null text for any that the report lacks."""
+    places = {header: F.col(f"_{index}") for index, header in enumerate(report.columns)}
+    by_place = report.toDF(*[f"_{index}" for index in range(len(report.columns))])
+    absent = F.lit(None).cast("string")
+    return by_place.select([places.get(header, absent).alias(header) for header in headers])
 
 
 def archive_to_csv_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job on the uploaded archives, and return the report with its codes folded."""
     folder, output = land_archives(Tables(spark, data_dir)), scratch_path(spark, "archive-report")
-    return with_folded_codes(report_from_archives(spark, folder, output, file_order=landed_id()))
+    report = report_from_archives(spark, folder, output, file_order=landed_id())
+    return _by_headers(report, [*ORDER_COLUMNS, *_TOTALS, "code_counts", *NEAREST_HEADERS])
 
 
 def csv_files_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the report with the default code columns from the uploaded CSV files."""
     folder, output = land_export_files(Tables(spark, data_dir)), scratch_path(spark, "csv-report")
     return report_from_csv_files(spark, folder, output, file_order=landed_id())
+
+
+def foreign_export_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole job on archives with text ids, times in any format and their own columns."""
+    report = report_from_archives(
+        spark,
+        land_archives(Tables(spark, data_dir)),
+        scratch_path(spark, "foreign-report"),
+        layouts=export_layouts(text_ids=True, time_formats=list(TIME_FORMATS)),
+        codes=DEFAULT_CODES,
+        file_order=landed_id(),
+    )
+    counts = [*_TOTALS, *code_headers(DEFAULT_CODES.columns(REPORT_WINDOWS))]
+    return _by_headers(report, [*ORDER_COLUMNS, "note", *counts, *NEAREST_HEADERS])

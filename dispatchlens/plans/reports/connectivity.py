@@ -17,27 +17,30 @@ from dispatchlens.domain import (
     status_columns,
     status_timeline,
 )
-from dispatchlens.functions.columns import named, require_columns, without_index_column, zero_nulls
+from dispatchlens.functions.columns import (
+    named,
+    require_columns,
+    text_array,
+    without_index_column,
+    zero_nulls,
+)
 from dispatchlens.functions.time import TimeWindow
-from dispatchlens.operators.joins import lookup_join
+from dispatchlens.operators.pivot import MAX_DISCOVERED_COLUMNS
 from dispatchlens.operators.probe import Probe
-from dispatchlens.operators.timeline import Timeline
+from dispatchlens.operators.skew import shuffle_partitions
 from dispatchlens.plans.reports.discovery import CODE_COUNTS, discover_code_counts
 from dispatchlens.plans.reports.layout import (
-    CODE_LABEL,
     DEFAULT_CODES,
     NEAREST_HEADERS,
-    POLL_AFTER,
-    POLL_BEFORE,
     CodeColumn,
     DeclaredCodes,
     code_headers,
     total_column,
 )
-from dispatchlens.sources.csv_output import write_csv
+from dispatchlens.sources.csv_output import write_csv, write_wide_csv
 from dispatchlens.sources.records import ORDERS_CSV, POLLING_CSV, STATUS_CSV
 from dispatchlens.sources.tables import Tables
-from dispatchlens.storage.scratch import scratch_path
+from dispatchlens.storage.scratch import materialize, scratch_path
 
 
 class Dataset(NamedTuple):
@@ -58,6 +61,41 @@ class Dataset(NamedTuple):
             require_columns(rows, layout.table_name, layout.columns)
 
 
+class PackedReport(NamedTuple):
+    """The report with all code columns in one array, which keeps its plan narrow for any number.
+
+    ``rows`` has the ``leading`` columns, ``CODE_COUNTS`` and the ``NEAREST_HEADERS``. Headers can
+    differ in case alone, which Spark cannot resolve, so ``leading`` maps columns to theirs.
+    """
+
+    rows: DataFrame
+    leading: dict[str, str]
+    codes: list[CodeColumn]
+
+    @property
+    def headers(self) -> list[str]:
+        """The headers of all the report's columns."""
+        return [*self.leading.values(), *code_headers(self.codes), *NEAREST_HEADERS]
+
+    def wide(self) -> DataFrame:
+        """The report with a column for each header."""
+        counts = [f"get({CODE_COUNTS}, {index})" for index in range(len(self.codes))]
+        return self.rows.selectExpr(*self.leading, *counts, *NEAREST_HEADERS).toDF(*self.headers)
+
+    def folded(self) -> DataFrame:
+        """The report with one column ``code_counts`` of the counts above 0: ``3minafter_200=4``."""
+        entries = F.zip_with(
+            text_array(column.label for column in self.codes),
+            CODE_COUNTS,
+            lambda label, count: F.when(count > 0, F.concat_ws("=", label, count)),
+        )
+        return self.rows.select(
+            *[F.col(name).alias(header) for name, header in self.leading.items()],
+            F.array_join(F.sort_array(entries), ";").alias("code_counts"),
+            *NEAREST_HEADERS,
+        )
+
+
 def connectivity_report(
     dataset: Dataset,
     *,
@@ -70,6 +108,7 @@ def connectivity_report(
 
     Polls are counted per window in total, by status code and by error code. With ``codes=None``
     each window gets a column for every code that occurs in it, so the schema depends on the data.
+    That raises beyond what a DataFrame can hold, whereas ``write_report`` takes any number.
 
     ``compat`` is for consumers of the legacy layout: null devices match each other, an order is
     repeated for every combination of polls that tie for nearest, and every gap becomes 0.
@@ -77,6 +116,38 @@ def connectivity_report(
     ``order_columns`` maps the report's first headers to expressions on the orders. By default they
     are the orders' own columns, without the export's row number.
     """
+    return _packed(dataset, windows, codes, compat, order_columns, MAX_DISCOVERED_COLUMNS).wide()
+
+
+def write_report(
+    dataset: Dataset,
+    folder: str,
+    *,
+    windows: Sequence[TimeWindow] = REPORT_WINDOWS,
+    codes: DeclaredCodes | None = DEFAULT_CODES,
+    compat: bool = False,
+    order_columns: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Replace the contents of ``folder`` with the ``connectivity_report`` as CSV, and return it.
+
+    With ``codes=None`` the files have any number of code columns, which come back ``folded``.
+    """
+    report = _packed(dataset, windows, codes, compat, order_columns, max_columns=None)
+    if codes is not None:
+        return write_csv(report.wide(), folder)
+    report = report._replace(rows=materialize(report.rows, "packed-report"))
+    write_wide_csv(report.rows, report.headers, folder)
+    return report.folded()
+
+
+def _packed(
+    dataset: Dataset,
+    windows: Sequence[TimeWindow],
+    codes: DeclaredCodes | None,
+    compat: bool,
+    order_columns: Mapping[str, Column] | None,
+    max_columns: int | None,
+) -> PackedReport:
     dataset.check_columns()
     orders = order_timeline(without_index_column(dataset.orders))
     order_columns = order_columns or {name: named(name) for name in orders.rows.columns}
@@ -84,27 +155,23 @@ def connectivity_report(
 
     probe = Probe(orders, polls, null_safe=compat)
     nearest = nearest_columns(probe, probe.state_in(status_timeline(dataset.statuses)))
-    # Headers can differ in case alone, which Spark cannot resolve, so they are applied last.
     own = _numbered("own", order_columns.values())
     totals = _numbered("total", probe.totals(F.lit(1), windows).values())
+    ties = _numbered("ties", probe.nearest_ties() if compat else ())
     code_columns = [] if codes is None else codes.columns(windows)
     declared = _declared_counts(probe, code_columns, windows)
-    report = probe.attach({**own, **totals, CODE_COUNTS: declared, **nearest})
+    rows = probe.attach({**own, **totals, CODE_COUNTS: declared, **nearest, **ties})
 
     if codes is None:
-        discovered = discover_code_counts(orders, polls, windows, null_safe=compat)
-        report, code_columns = discovered.join_to(report), discovered.columns
+        discovered = discover_code_counts(
+            orders, polls, windows, null_safe=compat, max_columns=max_columns
+        )
+        rows, code_columns = discovered.join_to(rows), discovered.columns
     if compat:
-        report = zero_nulls(_repeat_for_tied_polls(report, polls), [*own, *nearest])
-    return report.select(
-        *[named(name).alias(header) for name, header in zip(own, order_columns)],
-        *[named(name).alias(total_column(w.name)) for name, w in zip(totals, windows)],
-        *[
-            F.get(CODE_COUNTS, index).alias(header, metadata={CODE_LABEL: column.label})
-            for index, (column, header) in enumerate(zip(code_columns, code_headers(code_columns)))
-        ],
-        *nearest,
-    )
+        rows = _repeated(zero_nulls(rows, [*own, *nearest]), *ties)
+    headers = [*order_columns, *[total_column(window.name) for window in windows]]
+    leading = dict(zip([*own, *totals], headers))
+    return PackedReport(rows.select(*leading, CODE_COUNTS, *nearest), leading, code_columns)
 
 
 def nearest_columns(probe: Probe, status_row: Column) -> dict[str, Column]:
@@ -130,15 +197,20 @@ def _declared_counts(
     return F.array(*[totals(each.breakdown, each.code)[each.window_name] for each in columns])
 
 
-def _repeat_for_tied_polls(report: DataFrame, polls: Timeline) -> DataFrame:
-    instants = polls.placed(null_safe=True).rows.groupBy(polls.key, polls.time).count()
-    ties = instants.where(F.col("count") > 1)
-    for side in (POLL_BEFORE, POLL_AFTER):
-        instant = [polls.key, side]
-        report = lookup_join(report, ties.toDF(*instant, "_tied"), instant, "left", null_safe=True)
-        repeats = F.explode_outer(F.sequence(F.lit(1), "_tied"))
-        report = report.withColumn("_tied", repeats).drop("_tied")
-    return report
+def _repeated(rows: DataFrame, first_count: str, second_count: str) -> DataFrame:
+    """Repeat each row by the product of two counts, where 0 counts as 1.
+
+    The rows are spread over all tasks between the two factors, so no task makes a whole product.
+    """
+
+    def times(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(1), F.greatest(count, F.lit(1))))
+
+    return (
+        rows.withColumn(first_count, times(first_count))
+        .repartition(shuffle_partitions(rows.sparkSession), "order_id", first_count)
+        .withColumn(second_count, times(second_count))
+    )
 
 
 def order_connectivity_report(
@@ -152,8 +224,8 @@ def order_connectivity_report(
 ) -> DataFrame:
     """Write the report on the typed tables as CSV to ``<output>/report``, and return it."""
     dataset = Dataset.from_tables(Tables(spark, data_dir))
-    report = connectivity_report(dataset, windows=windows, codes=codes, compat=compat)
-    return write_csv(report, f"{output or scratch_path(spark, 'report')}/report")
+    folder = f"{output or scratch_path(spark, 'report')}/report"
+    return write_report(dataset, folder, windows=windows, codes=codes, compat=compat)
 
 
 def order_connectivity_report_compat(

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispatchlens.domain import REPORT_WINDOWS, error_label, log_timeline, order_timeline
@@ -14,7 +14,7 @@ from dispatchlens.functions.columns import text_array
 from dispatchlens.functions.time import TimeWindow
 from dispatchlens.operators.interval import category_counts
 from dispatchlens.operators.joins import lookup_join
-from dispatchlens.operators.pivot import discover_columns
+from dispatchlens.operators.pivot import MAX_DISCOVERED_COLUMNS, discover_columns
 from dispatchlens.operators.timeline import Timeline
 from dispatchlens.plans.reports.layout import BREAKDOWNS, CodeColumn, code_headers
 from dispatchlens.sources.csv_output import write_csv
@@ -27,7 +27,7 @@ _PLACE = ["device_id", "order_creation_time"]
 
 
 class CodeCounts(NamedTuple):
-    """The discovered ``columns``, and a sparse map of their counts per device and order time.
+    """The discovered ``columns``, and their non-zero counts per device and order time.
 
     The counts stay one value up to the last projection. A pivot would carry up to thousands of
     columns through every shuffle and every step of planning.
@@ -38,10 +38,19 @@ class CodeCounts(NamedTuple):
 
     def join_to(self, orders: DataFrame) -> DataFrame:
         """Give each order the array ``CODE_COUNTS``, with one zero-filled count per column."""
-        zeros = F.array_repeat(F.lit(0), len(self.columns))
-        dense = F.transform(zeros, lambda zero, index: F.coalesce(F.col("_sparse")[index], zero))
+        entries = F.coalesce("_sparse", F.array())
+
+        def zeros_before(index: Column, place: Column) -> Column:
+            previous = F.coalesce(F.get(entries, place - 1)["index"], F.lit(-1))
+            return F.array_repeat(F.lit(0).cast("long"), index - previous - 1)
+
+        def up_to(entry: Column, place: Column) -> Column:
+            return F.array_append(zeros_before(entry["index"], place), entry["polls"])
+
+        last_zeros = zeros_before(F.lit(len(self.columns)), F.size(entries))
+        dense = F.concat(F.flatten(F.transform(entries, up_to)), last_zeros)
         joined = lookup_join(orders, self.sparse, _PLACE, "left", null_safe=True)
-        return joined.withColumn(CODE_COUNTS, dense)
+        return joined.withColumn(CODE_COUNTS, dense).drop("_sparse")
 
 
 def discover_code_counts(
@@ -50,15 +59,16 @@ def discover_code_counts(
     windows: Sequence[TimeWindow] = REPORT_WINDOWS,
     *,
     null_safe: bool = False,
+    max_columns: int | None = MAX_DISCOVERED_COLUMNS,
 ) -> CodeCounts:
-    """Count polls by whatever codes occur; raises if that takes too many columns.
+    """Count polls by whatever codes occur; raises if that takes more than ``max_columns``.
 
     Status columns come first, by window and then number; error columns follow, by window and then
     UTF-8 bytes.
     """
     counts = category_counts(orders.times(), polls, windows, list(BREAKDOWNS), null_safe=null_safe)
     counts = materialize(counts, "code-counts")
-    found = discover_columns(_cells(counts).select("cell"), "code")
+    found = discover_columns(_cells(counts).select("cell"), "code", max_columns)
     numbering = found.append_column("index", pa.array(range(len(found)), pa.int32()))
     sparse = (
         _cells(counts.repartition(*_PLACE))
@@ -66,7 +76,7 @@ def discover_code_counts(
         .groupBy(*_PLACE, "index")
         .agg(F.sum("polls").alias("polls"))
         .groupBy(*_PLACE)
-        .agg(F.map_from_entries(F.collect_list(F.struct("index", "polls"))).alias("_sparse"))
+        .agg(F.sort_array(F.collect_list(F.struct("index", "polls"))).alias("_sparse"))
     )
     return CodeCounts([_code_column(cell, windows) for cell in found["cell"].to_pylist()], sparse)
 

@@ -19,9 +19,6 @@ STATUS_TIME = "TIME_OF_MOST_RECENT_CON_STAT"
 STATUS = "MOST_RECENT_CON_STAT"
 NEAREST_HEADERS = (POLL_BEFORE, POLL_AFTER, STATUS_TIME, STATUS)
 
-# The entry of a code column's metadata that holds its label.
-CODE_LABEL = "code_label"
-
 # The two breakdowns in column order, each with its suffix for a name that both would use.
 BREAKDOWNS = {"status_code": "_x", "error_code": "_y"}
 

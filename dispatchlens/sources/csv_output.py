@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType, TimestampNTZType
+
+from dispatchlens.functions.columns import named
+from dispatchlens.functions.time import time_text
+from dispatchlens.sources.folders import locate, qualified
 
 _DIALECT = {
     "header": True,
@@ -31,6 +40,37 @@ def write_csv(rows: DataFrame, folder: str, *, single_file: bool = False) -> Dat
     return read_written_csv(rows.sparkSession, folder, rows.schema)
 
 
+def write_wide_csv(rows: DataFrame, headers: Sequence[str], folder: str) -> None:
+    """Like ``write_csv``, but an array of numbers fills one field with each of its elements.
+
+    Spark's cost of planning grows steeply with its columns. This takes any number of ``headers``.
+    """
+    buffer = io.StringIO()
+    csv.writer(buffer).writerow(headers)
+    header = F.lit(buffer.getvalue().removesuffix("\r\n"))
+    # Generated ids count the rows of a task in their lower 33 bits, and each task writes one file.
+    opens_file = F.monotonically_increasing_id() % 2**33 == 0
+    line = F.concat_ws(",", *map(_field, rows.schema))
+    lines = rows.select(F.concat_ws("\n", F.when(opens_file, header), line))
+    # Spark's first task writes a file even if it has no rows, so that task gets the header alone.
+    lines = rows.sparkSession.range(1, numPartitions=1).select(header).union(lines)
+    lines.write.option("maxRecordsPerFile", 0).mode("overwrite").format("text").save(folder)
+    file_system, path = locate(qualified(rows.sparkSession, folder))
+    for file in file_system.get_file_info(fs.FileSelector(path)):
+        if file.extension == "txt":
+            file_system.move(file.path, file.path.removesuffix("txt") + "csv")
+
+
+def _field(column: StructField) -> Column:
+    value = named(column.name)
+    if isinstance(column.dataType, ArrayType):
+        return F.when(F.size(value) > 0, F.array_join(value.cast("array<string>"), ","))
+    is_time = isinstance(column.dataType, TimestampNTZType)
+    text = time_text(value) if is_time else value.cast("string")
+    in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(text.rlike(r'[",\r\n]|\A\z'), in_quotes), text, F.lit(""))
+
+
 def read_written_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read the output of ``write_csv``, whose column names may differ only in case."""
     by_position = StructType(

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dispatchlens.functions.columns import named, text_array
 from dispatchlens.functions.csv_fields import (
+    TEXT_ID,
     field_text,
     header_names,
     split_fields,
@@ -45,7 +46,7 @@ class CsvLayout:
     """A kind of file: its name, its time column and the types of its other required columns.
 
     A record is bad without a value in ``id_column``. Columns beyond the required ones are ignored,
-    unless ``keeps_other_columns``.
+    unless ``keeps_other_columns``. ``time_formats`` names further ways to write a time.
     """
 
     file_name: str
@@ -53,6 +54,7 @@ class CsvLayout:
     types: Mapping[str, str]
     id_column: str | None = None
     keeps_other_columns: bool = False
+    time_formats: tuple[str, ...] = ()
 
     @property
     def columns(self) -> dict[str, str]:
@@ -86,6 +88,19 @@ EXPORT_LAYOUTS = (ORDERS_CSV, POLLING_CSV, STATUS_CSV)
 _TYPE_PROBLEMS = {"int": "bad_integer", "bigint": "bad_integer", TIME: "bad_time"}
 
 
+def export_layouts(text_ids: bool = False, time_formats: Sequence[str] = ()) -> list[CsvLayout]:
+    """The three layouts for exports of other systems, with any text as an id or other times."""
+    ids = dict.fromkeys(("order_id", "device_id") if text_ids else (), TEXT_ID)
+    return [
+        replace(
+            layout,
+            types={name: ids.get(name, data_type) for name, data_type in layout.types.items()},
+            time_formats=tuple(time_formats),
+        )
+        for layout in EXPORT_LAYOUTS
+    ]
+
+
 @dataclass(frozen=True)
 class CsvLines:
     """One row per header and per record of some files.
@@ -118,7 +133,7 @@ class CsvLines:
 
     def stored(self) -> CsvLines:
         """The same lines without their raw fields, parsed once for jobs that read them often."""
-        return CsvLines(materialize(self.rows.drop("names", "fields"), "csv-lines"))
+        return CsvLines(materialize(self.rows.drop("names", "fields"), "csv-lines", ["file_name"]))
 
     @contextmanager
     def cached(self) -> Iterator[CsvLines]:
@@ -214,12 +229,18 @@ def _type_records(
 ) -> DataFrame:
     texts = {name: f"_text_{index}" for index, name in enumerate(types)}
     values = {name: f"_value_{index}" for index, name in enumerate(types)}
+    formats = {layout.time_column: layout.time_formats for layout in layouts}
     lines = lines.withColumns(
         {
             text: unless_missing(F.get("fields", f"_index_{index}"))
             for index, text in enumerate(texts.values())
         }
-    ).withColumns({values[n]: typed_value(F.col(texts[n]), kind) for n, kind in types.items()})
+    ).withColumns(
+        {
+            values[name]: typed_value(F.col(texts[name]), kind, formats.get(name, ()))
+            for name, kind in types.items()
+        }
+    )
 
     mistyped = sorted((_TYPE_PROBLEMS.get(kind, "bad_value"), name) for name, kind in types.items())
     record_problem = F.coalesce(

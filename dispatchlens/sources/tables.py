@@ -28,6 +28,9 @@ STATUS_COLUMNS = {
     "received_time": TIME,
 }
 
+# Only some jobs read these, so a log may lack them.
+OPTIONAL_COLUMNS = ("seq", "received_time")
+
 
 def ddl(columns: dict[str, str]) -> str:
     """A schema string from column names and types."""
@@ -43,7 +46,7 @@ class Tables:
 
     def _read(self, table: str, *required: str) -> DataFrame:
         rows = self.spark.read.parquet(f"{self.folder}/{table}.parquet")
-        require_columns(rows, table, required)
+        require_columns(rows, table, [name for name in required if name not in OPTIONAL_COLUMNS])
         return rows
 
     @cached_property

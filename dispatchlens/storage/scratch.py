@@ -6,6 +6,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,12 +36,12 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, split_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as a Parquet table, replacing earlier output, and return the stored rows."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").partitionBy(*split_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, split_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into the shared folder, which cuts their lineage."""
-    return write_table(rows, scratch_path(rows.sparkSession, purpose))
+    return write_table(rows, scratch_path(rows.sparkSession, purpose), split_by)

@@ -9,7 +9,7 @@ import pytest
 from dispatchlens.cli import main
 from dispatchlens.plans.exports.reporting import MissingTableError, report_from_csv_files
 from dispatchlens.sources.csv_files import read_csv_folder, read_csv_texts
-from dispatchlens.sources.csv_output import write_csv
+from dispatchlens.sources.csv_output import read_written_csv, write_csv, write_wide_csv
 from dispatchlens.sources.records import CsvLayout, parse_csv
 from tests.compare import assert_same_rows, read_csv_output
 from tests.made_up import COMPLETE, POLLS_TEXT, frame, write_files
@@ -102,3 +102,21 @@ def test_stored_files_give_the_same_lines_however_they_are_cut(spark):
     cut, whole = (parse_csv(read_csv_texts(files, lines)) for lines in (3, 1_000))
     assert cut.files().count() == len(texts)
     assert_same_rows(*[lines.rows.drop("other_columns") for lines in (cut, whole)])
+
+
+def test_files_in_hidden_folders_are_named(spark, tmp_path):
+    files = {f"{folder}/polling.csv": POLLS_TEXT.encode() for folder in ("_a", ".b/c", "_d=1", "e")}
+    lines = parse_csv(read_csv_folder(spark, write_files(tmp_path, files)))
+    problems = {Path(row.path).parent.name: row.problem for row in lines.files().collect()}
+    assert problems == {"_a": "hidden_folder", "c": "hidden_folder", "_d=1": None, "e": None}
+
+
+def test_wide_csv_output_reads_like_plain_csv_output(spark, tmp_path):
+    texts = [None, "", " a ", '"', "a,b", "two\nlines", "\r", "back\\"]
+    rows = [(text, [n, 0], datetime(2024, 3, 10, 2, 30, 0, n)) for n, text in enumerate(texts)]
+    table = frame(spark, rows, "text string, counts array<long>, t timestamp_ntz").repartition(3)
+    headers = ["text", 'a "b"', "c,d", "t"]
+    write_wide_csv(table, headers, f"{tmp_path}/wide")
+    plain = table.selectExpr("text", "counts[0]", "counts[1]", "t").toDF(*headers)
+    assert_same_rows(read_written_csv(spark, f"{tmp_path}/wide", plain.schema), plain)
+    assert {tuple(row) for row in read_csv_output(tmp_path / "wide")} == {tuple(headers)}

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from dispatchlens.catalog import JOBS
 from dispatchlens.functions.time import TimeWindow, duration, moment
-from dispatchlens.operators.joins import equi_join, lookup_join
+from dispatchlens.operators.joins import equi_join, fan_out_join, lookup_join
 from dispatchlens.operators.probe import JUST_AFTER, Probe
+from dispatchlens.operators.skew import KeyColumn, find_hot_keys
 from dispatchlens.operators.sweep import SumBefore
 from dispatchlens.operators.timeline import Timeline
 from dispatchlens.plans.exports.uploads import uploaded_lines
 from dispatchlens.plans.reports.connectivity import Dataset, connectivity_report
-from dispatchlens.sources.tables import Tables
+from dispatchlens.sources.tables import ORDER_COLUMNS, Tables
+from dispatchlens.storage.scratch import materialize
+from tests.made_up import HOT_DEVICE
 
 ORDER_JOBS = [name for name, job in JOBS.items() if ".plans.orders." in job.__module__]
 
@@ -64,6 +67,52 @@ def test_the_pairs_of_a_hot_key_are_formed_across_tasks(spark):
     assert largest_task_share(equi_join(side, side, "key")) < 0.4
 
 
+def frozen_clock(spark, orders: int, polls: int) -> Dataset:
+    """One device whose orders and polls all share one instant; every poll has its own error."""
+    device, time = F.lit(1).alias("device_id"), moment("2024-01-01")
+    log = spark.range(polls, numPartitions=1).select(
+        device,
+        time.alias("creation_time"),
+        F.lit(500).alias("status_code"),
+        F.col("id").cast("string").alias("error_code"),
+        F.lit("ONLINE").alias("status"),
+    )
+    placed = spark.range(orders, numPartitions=1).select("id", device, time)
+    return Dataset(placed.toDF(*ORDER_COLUMNS), log.drop("status"), log.limit(0))
+
+
+def test_the_copies_of_tied_polls_are_made_across_tasks(spark, plan):
+    report = connectivity_report(frozen_clock(spark, 20, 200), compat=True)
+    assert report.count() == 20 * 200 * 200
+    assert largest_task_share(report) < 0.4 and "Join" not in plan(report)
+
+
+def test_many_orders_meet_many_codes_across_tasks(spark):
+    orders, polls, _ = frozen_clock(spark, 1_500, 1_500)
+    codes = polls.select("device_id", "error_code").toDF("device", "error_code")
+    pairs = fan_out_join(orders, codes, ["device_id"], ["device"])
+    assert pairs.distinct().count() == pairs.count() == 1_500**2
+    assert largest_task_share(pairs) < 0.4
+
+
+def test_a_split_sweep_samples_once_and_pushes_its_filter(odd, plan, split_hot_keys, monkeypatch):
+    sampled, sample = [], type(odd.polls).sample
+
+    def noting_scans(rows, *arguments):
+        sampled.append("InMemoryTableScan" not in plan(rows))
+        return sample(rows, *arguments)
+
+    monkeypatch.setattr(type(odd.polls), "sample", noting_scans)
+    text = plan(connectivity_report(Dataset.from_tables(odd)))
+    assert (sum(sampled), text.count("polling_events.parquet")) == (1, 2)
+    assert re.search(rf"PushedFilters: .*(In|EqualTo)\(device_id, ?.*{HOT_DEVICE}", text)
+
+
+def test_a_hot_key_is_found_however_well_its_rows_compress(spark):
+    rows = materialize(spark.range(3_000_000).select(F.lit(7).alias("key")), "same-key")
+    assert find_hot_keys(KeyColumn(rows)).values == (7,)
+
+
 @pytest.fixture
 def eager_skew_handling(spark):
     """A session that treats a few kilobytes as skew and broadcasts nothing."""

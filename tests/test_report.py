@@ -9,9 +9,16 @@ from dispatchlens.domain import REPORT_WINDOWS
 from dispatchlens.functions.columns import MissingColumnsError
 from dispatchlens.functions.time import TimeWindow
 from dispatchlens.operators.pivot import TooManyColumnsError
-from dispatchlens.plans.reports.connectivity import Dataset, connectivity_report
+from dispatchlens.plans.reports.connectivity import (
+    Dataset,
+    connectivity_report,
+    order_connectivity_report,
+    write_report,
+)
+from dispatchlens.plans.reports.custom_windows import report_custom_windows
 from dispatchlens.plans.reports.layout import CODE_PREFIX, DeclaredCodes, total_column
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, read_csv_output
+from tests.made_up import write_tables
 
 
 def at(clock: str) -> datetime:
@@ -167,3 +174,38 @@ def test_discovered_columns_add_up_to_the_totals(odd):
             error_prefixes = f"{window.name}_E", f"{window.name}_WITHOUT_ERR"
             by_error = sum(n for name, n in cells.items() if name.startswith(error_prefixes))
             assert sum(cells.values()) - by_error <= by_error == row[total_column(window.name)]
+
+
+def test_a_written_report_takes_any_number_of_codes(spark, dataset, tmp_path):
+    polls = spark.range(3_400).select(
+        F.lit(10).alias("device_id"),
+        F.lit("2024-01-01 12:00:00").cast("timestamp_ntz").alias("creation_time"),
+        F.lit(500).alias("status_code"),
+        F.concat(F.lit("E"), "id").alias("error_code"),
+    )
+    folded = write_report(dataset._replace(polls=polls), str(tmp_path), codes=None)
+    assert max(row.code_counts.count("=") for row in folded.collect()) == 3 * 3_401
+    written = read_csv_output(tmp_path)
+    assert len(written) == dataset.orders.count()
+    for row in written:
+        cells = [int(count) for header, count in row.items() if header.startswith(CODE_PREFIX)]
+        totals = [int(row[total_column(window.name)]) for window in REPORT_WINDOWS]
+        assert len(cells) == 3 * 3_401 and sum(cells) == 2 * sum(totals)
+
+
+def test_any_number_of_custom_windows(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        device_orders=[(1, 1, at("12:00:00"), 0)],
+        polling_events=[(1, 1, at("11:00:00"), 200, None, at("11:00:00"))],
+        report_windows=[(f"last {seconds}", -seconds, 0) for seconds in range(12_000)],
+    )
+    totals = report_custom_windows(spark, data_dir).agg(F.count("*"), F.sum("polls")).first()
+    assert totals == (12_000, 12_000 - 3_600)
+
+
+def test_typed_logs_need_only_the_columns_that_the_report_reads(spark, odd, tmp_path):
+    inputs = {"device_orders": odd.orders, "polling_events": odd.polls}
+    for name, rows in {**inputs, "connectivity_status": odd.statuses}.items():
+        rows.drop("seq", "received_time").write.parquet(f"{tmp_path}/{name}.parquet")
+    assert order_connectivity_report(spark, str(tmp_path)).count() == odd.orders.count()

@@ -7,6 +7,7 @@ convex, so a fit does not depend on how the rows are partitioned.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -50,6 +51,8 @@ def _fit(estimator: Estimator, rows: DataFrame, label: Column) -> PipelineModel:
     )
     hashing = HashingTF(inputCol="predictors", outputCol="features", numFeatures=HASH_BUCKETS)
     examples = rows.select("predictors", label.cast("double").alias("label"))
+    if examples.isEmpty():
+        warnings.warn("nothing to learn from, so all predictions are alike; try a later cutoff")
     # Laplace's two pseudo-observations keep the fit finite when an outcome, or all data, is absent.
     prior = rows.sparkSession.range(2, numPartitions=1).select(F.array(), "id")
     return Pipeline(stages=[hashing, estimator]).fit(examples.union(prior))

@@ -1,23 +1,23 @@
 """A hidden Markov model of a device's link: healthy, degrading or down.
 
-Spark cuts each device's polls into pieces of consecutive outcomes, each packed into one integer.
-Most pieces are alike, so Baum-Welch training runs on the distinct ones, weighted by their number,
-and a hot device is only so many more pieces. An order's state is inferred from the polls of the
-piece it falls into and the piece before, by which time the chain has forgotten where it began.
+Spark cuts each device's polls into pieces, so a hot device is only so many more of them. Each piece
+is reduced to a 3 x 3 matrix, and a prefix scan over those hands it what all earlier and later polls
+say. Baum-Welch training and the orders' labels are therefore those of the whole sequences.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispatchlens.domain import log_timeline, order_timeline, poll_failed, trouble_kinds
 from dispatchlens.functions.time import MINUTE, duration
+from dispatchlens.models.markov import HiddenMarkovModel, joined, padded, surroundings
+from dispatchlens.operators.joins import lookup_join
 from dispatchlens.operators.probe import Probe
 from dispatchlens.operators.sweep import MaxBefore, SumBefore
 from dispatchlens.sources.tables import Tables
@@ -28,24 +28,16 @@ SILENT = "silent"
 SILENT_AFTER = 10 * MINUTE
 MISSED_POLL_AFTER = 2 * MINUTE
 
-NO_POLL, SUCCESS, SUCCESS_AFTER_GAP, NO_RESPONSE, REFUSED, SERVER_ERROR, OTHER_ERROR = range(7)
-POLL_OUTCOMES = range(SUCCESS, OTHER_ERROR + 1)
-OUTCOME_BITS = 3
-PIECE_POLLS = 21
+SUCCESS, SUCCESS_AFTER_GAP, NO_RESPONSE, REFUSED, SERVER_ERROR, OTHER_ERROR = range(1, 7)
+
+PIECE_POLLS = 128
+# The matrices that one task joins. A device with more is joined in several levels.
+PIECES_PER_RUN = 4_096
 
 MAX_ITERATIONS = 25
 TOLERANCE = 1e-3
 
-
-class LinkModel(NamedTuple):
-    """Chances of the first state, of each next state, and of each outcome in each state."""
-
-    start: np.ndarray
-    transition: np.ndarray
-    emission: np.ndarray
-
-
-FIRST_GUESS = LinkModel(
+FIRST_GUESS = HiddenMarkovModel(
     np.array([0.90, 0.07, 0.03]),
     np.array([[0.98, 0.015, 0.005], [0.10, 0.85, 0.05], [0.10, 0.05, 0.85]]),
     np.array(
@@ -59,7 +51,7 @@ FIRST_GUESS = LinkModel(
 
 
 def outcome_pieces(polls: DataFrame) -> DataFrame:
-    """Per device and ``piece`` number, the packed ``outcomes`` of up to ``PIECE_POLLS`` polls."""
+    """Per device and ``piece`` number, the ``outcomes`` of up to ``PIECE_POLLS`` polls."""
     time, trouble = F.col("creation_time"), trouble_kinds()
     after_gap = time > F.col("previous_time") + duration(MISSED_POLL_AFTER)
     outcome = (
@@ -68,49 +60,103 @@ def outcome_pieces(polls: DataFrame) -> DataFrame:
         .when(trouble["client_error"], REFUSED)
         .when(trouble["server_error"], SERVER_ERROR)
         .otherwise(OTHER_ERROR)
+        .cast("byte")
     )
     sweep = log_timeline(polls).placed().sweep()
     numbered = sweep.fold(previous_time=MaxBefore(time), earlier_polls=SumBefore(F.lit(1))).rows
-    return numbered.groupBy("device_id", _piece().alias("piece")).agg(
-        F.bit_or(outcome * _place_value()).alias("outcomes")
-    )
+    in_order = F.sort_array(F.collect_list(F.struct("earlier_polls", outcome.alias("outcome"))))
+    piece = F.floor(F.col("earlier_polls") / PIECE_POLLS).alias("piece")
+    return numbered.groupBy("device_id", piece).agg(in_order["outcome"].alias("outcomes"))
+
+
+def fit_link_model(
+    pieces: DataFrame, max_iterations: int = MAX_ITERATIONS, pieces_per_run: int = PIECES_PER_RUN
+) -> HiddenMarkovModel:
+    """Train until the likelihood stops rising. States come out in order of their success rate."""
+    model, likelihood, last_piece = FIRST_GUESS, -np.inf, _last_piece(pieces)
+    for _ in range(max_iterations):
+        previous = likelihood
+        placed = _with_surroundings(model, pieces, last_piece, pieces_per_run)
+        model, likelihood = _reestimate(model, placed)
+        if likelihood - previous <= TOLERANCE * abs(likelihood):
+            break
+    order = np.argsort(-model.emission[:, SUCCESS - 1], kind="stable")
+    transition = model.transition[order][:, order]
+    return HiddenMarkovModel(model.start[order], transition, model.emission[order])
+
+
+def _last_piece(pieces: DataFrame) -> int:
+    return pieces.agg(F.zeroifnull(F.max("piece"))).first()[0]
 
 
-def _piece() -> Column:
-    return F.floor(F.col("earlier_polls") / PIECE_POLLS)
+def _with_surroundings(
+    model: HiddenMarkovModel, pieces: DataFrame, last_piece: int, pieces_per_run: int
+) -> DataFrame:
+    """Add to each piece the ``surroundings`` that its device's other pieces give it."""
+
+    @F.arrow_udf("array<double>")
+    def matrix_of(outcomes: pa.Array) -> pa.Array:
+        return _as_lists(model.matrices(padded(outcomes)))
+
+    matrices = pieces.select("device_id", "piece", matrix_of("outcomes").alias("matrix"))
+    scanned = _scan(matrices, model.start, last_piece, pieces_per_run)
+    return pieces.join(scanned, ["device_id", "piece"])
+
+
+def _scan(matrices: DataFrame, start: np.ndarray, last_piece: int, per_run: int) -> DataFrame:
+    """Join runs of pieces, find each run's surroundings one level up, and hand them down."""
+
+    def square(run: pa.ListScalar) -> np.ndarray:
+        return _as_rows(run.values).reshape(-1, len(STATES), len(STATES))
+
+    @F.arrow_udf("array<double>")
+    def matrix_of(runs: pa.Array) -> pa.Array:
+        return _as_lists(np.array([joined(square(run)) for run in runs]))
+
+    @F.arrow_udf("array<array<double>>")
+    def handed_down(runs: pa.Array, outer: pa.Array) -> pa.Array:
+        pairs = zip(runs, _as_rows(outer))
+        found = [surroundings(square(run), *np.split(around, 2)) for run, around in pairs]
+        offsets = np.cumsum([0, *map(len, found)])
+        return pa.ListArray.from_arrays(offsets, _as_lists(np.concatenate(found)))
+
+    in_order = F.sort_array(F.collect_list(F.struct("piece", "matrix")))["matrix"]
+    runs = matrices.groupBy("device_id", F.floor(F.col("piece") / per_run).alias("run"))
+    runs = runs.agg(in_order.alias("matrices")).withColumnRenamed("run", "piece")
+    if last_piece < per_run:
+        runs = runs.withColumn("surroundings", F.lit([*start.tolist(), *[np.nan] * len(STATES)]))
+    else:
+        runs = materialize(runs, "piece-runs")
+        above = runs.withColumn("matrix", matrix_of("matrices"))
+        outer = _scan(above, start, last_piece // per_run, per_run)
+        runs = runs.join(outer, ["device_id", "piece"])
+    inner = F.posexplode_outer(handed_down("matrices", "surroundings"))
+    return runs.select("device_id", "piece", inner.alias("place", "surroundings")).select(
+        "device_id", (F.col("piece") * per_run + F.col("place")).alias("piece"), "surroundings"
+    )
 
 
-def _place_value() -> Column:
-    return F.expr(f"shiftleft(1L, {OUTCOME_BITS} * (earlier_polls % {PIECE_POLLS}))")
+def _as_rows(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
-def fit_link_model(pieces: DataFrame) -> LinkModel:
-    """Train until the likelihood stops rising. States come out in order of their success rate."""
-    weighted = pieces.groupBy("outcomes").count().persist()
-    model, likelihood = FIRST_GUESS, -np.inf
-    try:
-        for _ in range(MAX_ITERATIONS):
-            previous = likelihood
-            model, likelihood = _reestimate(model, weighted)
-            if likelihood - previous <= TOLERANCE * abs(likelihood):
-                break
-    finally:
-        weighted.unpersist()
-    order = np.argsort(-model.emission[:, SUCCESS - 1], kind="stable")
-    return LinkModel(model.start[order], model.transition[order][:, order], model.emission[order])
+def _as_lists(rows: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows[0].size, rows.ravel())
 
 
-def _reestimate(model: LinkModel, weighted: DataFrame) -> tuple[LinkModel, float]:
+def _reestimate(model: HiddenMarkovModel, pieces: DataFrame) -> tuple[HiddenMarkovModel, float]:
     """One Baum-Welch step: tasks compute expected counts, and Spark adds them up."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            totals = _expected_counts(model, _unpack(batch["outcomes"]), batch["count"].to_numpy())
-            yield pd.DataFrame({"slot": range(len(totals)), "total": totals})
+            entering, ahead = np.hsplit(_as_rows(batch["surroundings"]), 2)
+            is_first = batch["piece"].to_numpy() == 0
+            totals = model.expected_counts(padded(batch["outcomes"]), entering, ahead, is_first)
+            yield pa.record_batch({"slot": np.arange(len(totals)), "total": totals})
 
     sizes = [part.size for part in model]
     totals = np.zeros(sum(sizes) + 1)
-    summed = weighted.mapInPandas(count, "slot bigint, total double").groupBy("slot").sum("total")
+    summed = pieces.mapInArrow(count, "slot bigint, total double").groupBy("slot").sum("total")
     for slot, total in summed.collect():
         totals[slot] = total
     # The first guess counts as one observation, so a state that never occurs stays defined.
@@ -118,75 +164,44 @@ def _reestimate(model: LinkModel, weighted: DataFrame) -> tuple[LinkModel, float
         part.reshape(guess.shape) + guess
         for part, guess in zip(np.split(totals, np.cumsum(sizes)), FIRST_GUESS)
     ]
-    return LinkModel(*[part / part.sum(axis=-1, keepdims=True) for part in counts]), totals[-1]
-
-
-def _unpack(pieces: pd.Series) -> np.ndarray:
-    """Outcomes by place in the piece, then by piece."""
-    shifts = OUTCOME_BITS * np.arange(PIECE_POLLS)[:, None]
-    return (pieces.to_numpy(np.int64) >> shifts) & (2**OUTCOME_BITS - 1)
-
-
-def _forward(model: LinkModel, outcomes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every place: the belief so far, its outcome's chance by state, and its overall chance."""
-    evidence = np.vstack([np.ones(len(STATES)), model.emission.T])[outcomes]
-    beliefs, chances, prior = np.empty_like(evidence), np.empty(outcomes.shape), model.start
-    for place, outcome in enumerate(outcomes):
-        joint = prior * evidence[place]
-        chances[place] = joint.sum(axis=1)
-        beliefs[place] = joint / chances[place][:, None]
-        prior = np.where(outcome[:, None] == NO_POLL, prior, beliefs[place] @ model.transition)
-    return beliefs, evidence, chances
-
-
-def _expected_counts(model: LinkModel, outcomes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The expected uses of each of the model's parameters, followed by the log-likelihood."""
-    beliefs, evidence, chances = _forward(model, outcomes)
-    poll_weights = (weights * (outcomes != NO_POLL))[..., None]
-    hindsight, moves = np.ones_like(beliefs), np.zeros_like(model.transition)
-    for place in range(len(outcomes) - 1, 0, -1):
-        onward = evidence[place] * hindsight[place] / chances[place][:, None]
-        moves += model.transition * (beliefs[place - 1].T @ (onward * poll_weights[place]))
-        hindsight[place - 1] = onward @ model.transition.T
-    visits = beliefs * hindsight * poll_weights
-    emitted = [visits[outcomes == outcome].sum(axis=0) for outcome in POLL_OUTCOMES]
-    parts = [visits[0].sum(axis=0), moves, np.transpose(emitted), np.log(chances).sum(0) @ weights]
-    return np.concatenate([np.ravel(part) for part in parts])
+    chances = [part / part.sum(axis=-1, keepdims=True) for part in counts]
+    return HiddenMarkovModel(*chances), totals[-1]
 
 
 def label_orders(
-    model: LinkModel, orders: DataFrame, polls: DataFrame, pieces: DataFrame
+    model: HiddenMarkovModel,
+    orders: DataFrame,
+    polls: DataFrame,
+    pieces: DataFrame,
+    pieces_per_run: int = PIECES_PER_RUN,
 ) -> DataFrame:
-    """Each order's most likely ``link_state`` and every state's chance, from earlier polls alone.
+    """Each order's most likely ``link_state`` and every state's chance, from all earlier polls.
 
     An order with no poll in the last ``SILENT_AFTER`` seconds is ``silent`` and has no chances.
     """
 
-    @F.pandas_udf("array<double>")
-    def belief_after(earlier: pd.Series, current: pd.Series) -> pd.Series:
-        outcomes = np.vstack([_unpack(earlier), _unpack(current)])
-        last_poll = len(outcomes) - 1 - np.argmax(outcomes[::-1] != NO_POLL, axis=0)
-        return pd.Series(list(_forward(model, outcomes)[0][last_poll, np.arange(len(current))]))
+    @F.arrow_udf("array<double>")
+    def belief_after(outcomes: pa.Array, entering: pa.Array) -> pa.Array:
+        return _as_lists(model.last_beliefs(padded(outcomes), _as_rows(entering)))
 
     probe = Probe(order_timeline(orders), log_timeline(polls))
+    last_poll = probe.read(SumBefore(F.lit(1))) - 1
     located = probe.attach(
         {
-            "earlier_polls": probe.read(SumBefore(F.lit(1))),
+            "piece": F.floor(last_poll / PIECE_POLLS),
+            "place": last_poll % PIECE_POLLS,
             "last_poll_time": probe.read(MaxBefore(F.col("creation_time"))),
         }
-    ).withColumn("piece", _piece())
-    pieces_before = pieces.select(
-        "device_id", (F.col("piece") + 1).alias("piece"), F.col("outcomes").alias("outcomes_before")
     )
-    up_to_order = F.col("outcomes").bitwiseAND(_place_value() - 1)
+    placed = _with_surroundings(model, pieces, _last_piece(pieces), pieces_per_run)
+    up_to_order = F.coalesce(F.slice("outcomes", 1, F.col("place") + 1), F.array(F.lit(SUCCESS)))
+    entering = F.coalesce(F.slice("surroundings", 1, len(STATES)), F.lit(model.start.tolist()))
     is_fresh = F.col("order_creation_time") <= F.col("last_poll_time") + duration(SILENT_AFTER)
     belief = F.when(is_fresh, F.col("belief"))
     likeliest = F.get(F.lit(list(STATES)), F.array_position(belief, F.array_max(belief)) - 1)
     return (
-        located.join(pieces, ["device_id", "piece"], "left")
-        .join(pieces_before, ["device_id", "piece"], "left")
-        .fillna(NO_POLL, ["outcomes", "outcomes_before"])
-        .withColumn("belief", belief_after("outcomes_before", up_to_order))
+        lookup_join(located, placed, ["device_id", "piece"], "left")
+        .withColumn("belief", belief_after(up_to_order, entering))
         .select(
             "order_id",
             "device_id",

@@ -9,7 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from dispatchlens.functions.time import moment
-from dispatchlens.models.link_states import STATES, fit_link_model, label_orders, outcome_pieces
+from dispatchlens.models.link_states import (
+    FIRST_GUESS,
+    STATES,
+    fit_link_model,
+    label_orders,
+    outcome_pieces,
+)
 from dispatchlens.models.missed_orders import dispatch_examples, missed_order_model
 from dispatchlens.models.missing_status import infer_missing_status
 from dispatchlens.models.outage_duration import outage_duration_model, outage_examples
@@ -98,8 +104,9 @@ def test_models_answer_without_any_training_rows(spark, tmp_path):
         device_orders=[(1, 1, CUTOFF, 0)],
         connectivity_status=[(1, 1, CUTOFF, "OFFLINE", CUTOFF)],
     )
-    assert missed_order_model(spark, data_dir).first().risk == pytest.approx(0.5)
-    assert outage_duration_model(spark, data_dir).first().predicted_seconds < 10
+    with pytest.warns(UserWarning, match="nothing to learn from"):
+        assert missed_order_model(spark, data_dir).first().risk == pytest.approx(0.5)
+        assert outage_duration_model(spark, data_dir).first().predicted_seconds < 10
     assert device_segments(spark, data_dir).isEmpty()
 
 
@@ -171,6 +178,49 @@ def test_link_states_are_recovered_on_unseen_devices(spark, tmp_path):
         assert np.mean([labels[order] == state for order in truth if truth[order] == state]) > 0.75
 
 
+def whole_sequence(model, outcomes: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The textbook forward-backward pass: the belief after each outcome, and expected counts."""
+    evidence = model.emission.T[outcomes]
+    beliefs, hindsight = np.empty_like(evidence), np.ones_like(evidence)
+    for place in range(len(outcomes)):
+        joint = (beliefs[place - 1] @ model.transition if place else model.start) * evidence[place]
+        beliefs[place] = joint / joint.sum()
+    moves = np.zeros_like(model.transition)
+    for place in range(len(outcomes) - 1, 0, -1):
+        onward = model.transition * evidence[place] * hindsight[place]
+        onward /= (beliefs[place - 1] @ onward).sum()
+        hindsight[place - 1] = onward.sum(axis=1)
+        moves += beliefs[place - 1][:, None] * onward
+    visits = beliefs * hindsight
+    return beliefs, [visits[0], moves, visits.T @ np.eye(model.emission.shape[1])[outcomes]]
+
+
+@pytest.mark.parametrize("pieces_per_run", [2, 4_096])
+def test_link_states_equal_a_pass_over_whole_sequences(spark, tmp_path, pieces_per_run):
+    rng, polls, orders = np.random.default_rng(7), [], []
+    # Outcome 0 is a success and outcome 2 a poll without a response.
+    sequences = [2 * (rng.random(length) < 0.3) for length in (1, 128, 129, 256, 700)]
+    for device, outcomes in enumerate(sequences):
+        for minute, failed in enumerate(outcomes):
+            time = START + timedelta(minutes=minute)
+            orders.append((len(polls), device, time, 0))
+            codes = (0, "TIMEOUT") if failed else (200, None)
+            polls.append((len(polls), device, time, *codes, time))
+    tables = Tables(spark, write_tables(tmp_path, polling_events=polls, device_orders=orders))
+    pieces = materialize(outcome_pieces(tables.polls), "pieces")
+
+    counts = zip(FIRST_GUESS, *[whole_sequence(FIRST_GUESS, each)[1] for each in sequences])
+    for fitted, total in zip(fit_link_model(pieces, 1, pieces_per_run), map(sum, counts)):
+        assert fitted == pytest.approx(total / total.sum(axis=-1, keepdims=True), abs=1e-9)
+
+    # States that rarely change and look alike, so that polls long past still matter.
+    alike = np.array([[1 - rate, 0, rate, 0, 0, 0] for rate in (0.28, 0.3, 0.32)])
+    slow = FIRST_GUESS._replace(transition=np.eye(3) * 0.9997 + 0.0001, emission=alike)
+    labelled = label_orders(slow, tables.orders, tables.polls, pieces, pieces_per_run).collect()
+    beliefs = np.vstack([whole_sequence(slow, each)[0] for each in sequences])
+    assert np.array([row[-3:] for row in sorted(labelled)]) == pytest.approx(beliefs, abs=1e-9)
+
+
 def test_an_order_is_unusual_only_against_its_own_device(spark, tmp_path):
     # Device 0 always fails. Device 1 fails only around its order at minute 300.
     polls, orders = [], []

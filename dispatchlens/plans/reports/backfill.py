@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispatchlens.domain import ANALYSIS_WINDOWS, OFFLINE, REPORT_REACH, REPORT_WINDOWS
-from dispatchlens.functions.time import DAY, UNDATED, date_label, duration, moment
+from dispatchlens.concurrency import side_by_side
+from dispatchlens.domain import (
+    ANALYSIS_WINDOWS,
+    OFFLINE,
+    REPORT_REACH,
+    REPORT_WINDOWS,
+    log_timeline,
+)
+from dispatchlens.functions.columns import stack
+from dispatchlens.functions.time import DAY, UNDATED, TimeWindow, date_label, moment
+from dispatchlens.operators.ranking import top_rows
 from dispatchlens.plans.reports.connectivity import Dataset, connectivity_report
 from dispatchlens.plans.reports.layout import (
     POLL_AFTER,
@@ -19,7 +30,7 @@ from dispatchlens.plans.reports.layout import (
 )
 from dispatchlens.plans.reports.stored import REPORT_VALUES, first_and_last_polls
 from dispatchlens.sources.tables import ORDER_COLUMNS, Tables, ddl
-from dispatchlens.storage.scratch import scratch_path
+from dispatchlens.storage.scratch import materialize, scratch_path
 from dispatchlens.storage.store import Store, Table
 
 DATES_PER_STEP = 31
@@ -53,7 +64,8 @@ class DailyBackfill:
         if not dates:
             return
         report = connectivity_report(self._inputs_for(dates), codes=DeclaredCodes((), ()))
-        writer = report.select("*", _order_date()).write.partitionBy("order_date")
+        by_date = report.select("*", _order_date()).hint("rebalance", "order_date")
+        writer = by_date.write.partitionBy("order_date")
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self._table)
         built = self._stored().where(F.col("order_date").isin(*dates))
         finished = built.select("order_date").distinct()
@@ -72,20 +84,29 @@ class DailyBackfill:
     def _inputs_for(self, dates: Sequence[str]) -> Dataset:
         """The orders of ``dates``, and only as much of the logs as can affect them.
 
-        Outside the reach of their windows only a device's nearest polls matter. Those are found by
-        aggregation, so a step shuffles its own days of polls and not the whole history.
+        Outside the reach of their windows only a device's nearest rows matter. Those come from the
+        daily summaries, so a step reads its own days of the logs and not the whole history.
         """
         orders, polls, statuses = self._dataset
         orders = orders.select(*ORDER_COLUMNS).where(_order_date().isin(*dates))
-        days = [moment(date) for date in dates if date != UNDATED]
-        if not days:
-            return Dataset(orders, polls.limit(0), statuses.limit(0))
-        time = F.col("creation_time")
-        start = F.array_min(F.array(*days)) + duration(REPORT_REACH.start)
-        end = F.array_max(F.array(*days)) + duration(DAY + REPORT_REACH.end)
-        beyond = first_and_last_polls(polls.where((time < start) | (time > end)), time < start)
-        polls = polls.where(time.between(start, end)).unionByName(beyond, allowMissingColumns=True)
-        return Dataset(orders, polls, statuses.where(time <= end))
+        reach = TimeWindow("day", REPORT_REACH.start, DAY + REPORT_REACH.end)
+        days = [reach.holds(F.col("creation_time"), moment(day)) for day in dates if day != UNDATED]
+        is_near = reduce(operator.or_, days, F.lit(False))
+        polls, statuses = (
+            stack([log.where(is_near), summary.where(~is_near)])
+            for log, summary in zip((polls, statuses), self._daily_summaries)
+        )
+        return Dataset(orders, polls, statuses)
+
+    @cached_property
+    def _daily_summaries(self) -> list[DataFrame]:
+        """Per device and date, the first and last poll and the last status, for all steps."""
+        polls, statuses = (log_timeline(log).placed().rows for log in self._dataset[1:])
+        dated = statuses.withColumn("date", F.col("creation_time").cast("date"))
+        latest_first = [F.desc("creation_time"), *({"seq"} & set(statuses.columns))]
+        last_statuses = top_rows(dated, ["device_id", "date"], latest_first, 1)
+        summaries = first_and_last_polls(polls), last_statuses.select(statuses.columns)
+        return side_by_side(self._spark, *[partial(materialize, s, "daily") for s in summaries])
 
 
 def _order_date() -> Column:

@@ -1,8 +1,8 @@
 """A stored report that takes in new orders and late log rows without being rebuilt.
 
 Every value of the report can be merged: counts add up, and of two nearest polls or two latest
-statuses one wins. So a stored order only needs the new log rows, and the stored logs are read only
-for the devices and dates of new orders.
+statuses one wins. So a stored order only needs the new log rows, and those can only change the
+orders between their device's neighbouring rows. The stored logs are read only around new orders.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dispatchlens.concurrency import side_by_side
 from dispatchlens.domain import (
     REPORT_REACH,
     REPORT_WINDOWS,
@@ -21,6 +22,7 @@ from dispatchlens.functions.columns import stack
 from dispatchlens.functions.time import duration
 from dispatchlens.operators.joins import lookup_join
 from dispatchlens.operators.probe import Probe
+from dispatchlens.operators.ranking import top_rows
 from dispatchlens.plans.deliveries import DELIVERY_CUTOFF, split_deliveries
 from dispatchlens.plans.reports.connectivity import Dataset, nearest_columns
 from dispatchlens.plans.reports.layout import (
@@ -31,6 +33,7 @@ from dispatchlens.plans.reports.layout import (
     total_column,
 )
 from dispatchlens.sources.tables import ORDER_COLUMNS, TIME, Tables
+from dispatchlens.storage.calendars import Calendar, days_of
 from dispatchlens.storage.merging import on_dates
 from dispatchlens.storage.scratch import scratch_path
 from dispatchlens.storage.store import Store, Table
@@ -49,21 +52,34 @@ _BOOKKEEPING = {"status_seq": "bigint", "inserted_in": "bigint", "changed_in": "
 
 ORDERS = Table("orders", ORDER_COLUMNS)
 POLL_TIMES = Table("poll_times", {"seq": "bigint", **_INSTANT}, dated_by="creation_time")
-_DAILY_BOUNDS = Table("first_and_last_polls", _INSTANT)
-_STATUSES = Table("statuses", {"seq": "bigint", **_INSTANT, "status": "string"})
-_REPORT = Table("report", {**ORDER_COLUMNS, **REPORT_VALUES, **_BOOKKEEPING}, key=["order_id"])
+_DAILY_BOUNDS = Table("first_and_last_polls", _INSTANT, dated_by="creation_time")
+_STATUSES = Table("statuses", {**POLL_TIMES.columns, "status": "string"}, dated_by="creation_time")
+_REPORT = Table(
+    "report",
+    {**ORDER_COLUMNS, **REPORT_VALUES, **_BOOKKEEPING},
+    key=["order_id", "order_creation_time"],
+    dated_by="order_creation_time",
+)
+_POLL_DATES, _STATUS_DATES, _ORDER_DATES = map(Calendar, (_DAILY_BOUNDS, _STATUSES, _REPORT))
 
 
-def first_and_last_polls(polls: DataFrame, period: Column) -> DataFrame:
-    """Each device's first and last poll time per ``period``: all that an order outside it needs."""
+def first_and_last_polls(polls: DataFrame) -> DataFrame:
+    """Each device's first and last poll time per date: all that an order far from them needs."""
     bounds = F.array_distinct(F.array(F.min("creation_time"), F.max("creation_time")))
     return (
-        polls.groupBy("device_id", period.alias("period"))
+        polls.groupBy("device_id", F.col("creation_time").cast("date").alias("date"))
         .agg(bounds.alias("bounds"))
         .select("device_id", F.explode("bounds").alias("creation_time"))
     )
 
 
+def unseen_polls(store: Store, polls: DataFrame) -> DataFrame:
+    """The placed ``polls`` that ``POLL_TIMES`` lacks, so that a row delivered twice counts once."""
+    polls = log_timeline(polls).placed().rows
+    stored = store.read(POLL_TIMES, on_dates(polls, "creation_time"))
+    return polls.join(stored, list(POLL_TIMES.columns), "left_anti")
+
+
 def with_history(new: DataFrame, stored: DataFrame, orders: DataFrame) -> DataFrame:
     """New log rows, marked ``is_new``, and the stored ones of the devices with new ``orders``."""
     devices = orders.select("device_id").distinct()
@@ -92,16 +108,21 @@ class StoredReport:
 
     def merge(self, delivery: Dataset) -> None:
         """Upsert a delivery by ``order_id``, as part of one of the store's batches."""
+        store = self._store
         new = Dataset._make(
-            self._store.write_all(
+            store.write_all(
                 (ORDERS, delivery.orders),
-                (POLL_TIMES, log_timeline(delivery.polls).placed().rows),
+                (POLL_TIMES, unseen_polls(store, delivery.polls)),
                 (_STATUSES, log_timeline(delivery.statuses).placed().rows),
             )
         )
-        self._store.write_all(
-            (_REPORT, _changed_rows(self._affected_by(new), self._store.version)),
-            (_DAILY_BOUNDS, first_and_last_polls(new.polls, F.col("creation_time").cast("date"))),
+        bounds = first_and_last_polls(new.polls)
+        side_by_side(
+            store.spark,
+            lambda: store.write(_REPORT, _changed_rows(self._affected_by(new), store.version)),
+            lambda: _POLL_DATES.record(store, store.write(_DAILY_BOUNDS, bounds)),
+            lambda: _STATUS_DATES.record(store, new.statuses),
+            lambda: _ORDER_DATES.record(store, new.orders),
         )
 
     def read(self) -> DataFrame:
@@ -112,7 +133,8 @@ class StoredReport:
             .when(F.col("changed_in") == latest, "updated")
             .otherwise("unchanged")
         )
-        report = self._store.read(_REPORT)
+        # An order that was delivered again with another time has a superseded row on its old date.
+        report = top_rows(self._store.read(_REPORT), ["order_id"], [F.desc("inserted_in")], 1)
         return report.select("order_id", *REPORT_VALUES, action.alias("merge_action"))
 
     def _affected_by(self, new: Dataset) -> Dataset:
@@ -121,13 +143,24 @@ class StoredReport:
         Of the dates that no new order's windows reach, only the first and last polls are read.
         """
         earlier = self._store.published()
+        order_days = days_of(new.orders, "order_creation_time")
+        by_polls = _POLL_DATES.reach(earlier, days_of(new.polls, "creation_time"))
+        by_statuses = _STATUS_DATES.reach(earlier, days_of(new.statuses, "creation_time"))
+        spans = by_polls.select("device_id", "previous", "next")
+        spans = spans.union(by_statuses.select("device_id", "date", "next"))
         near = on_dates(new.orders, "order_creation_time", REPORT_REACH)
-        far_polls = earlier.read(_DAILY_BOUNDS).where(~near(F.col("creation_time").cast("date")))
-        stored = earlier.read(_REPORT).join(new.orders, "order_id", "left_anti")
+        stored, near_polls, bounds, statuses = side_by_side(
+            earlier.spark,
+            lambda: _ORDER_DATES.between(earlier, spans).join(new.orders, "order_id", "left_anti"),
+            lambda: earlier.read(POLL_TIMES, near),
+            lambda: _POLL_DATES.around(earlier, order_days),
+            lambda: _STATUS_DATES.around(earlier, order_days, last="date"),
+        )
+        far_polls = bounds.where(~near(F.col("creation_time").cast("date")))
         return Dataset(
             stack([new.orders, _within_reach(stored, new.polls, new.statuses)]),
-            with_history(new.polls, stack([earlier.read(POLL_TIMES, near), far_polls]), new.orders),
-            with_history(new.statuses, earlier.read(_STATUSES), new.orders),
+            with_history(new.polls, stack([near_polls, far_polls]), new.orders),
+            stack([new.statuses, statuses]),
         )
 
 

@@ -12,27 +12,23 @@ from dispatchlens.functions.time import TimeWindow, duration
 from dispatchlens.operators.joins import lookup_join
 from dispatchlens.storage.store import DateFilter, Store, Table
 
-MAX_LISTED_DATES = 1_000
-
 
 def on_dates(rows: DataFrame, time: str, reach: TimeWindow | None = None) -> DateFilter:
     """A test for the dates of a batch's times, and of any window of ``reach`` around them.
 
-    Listing the dates keeps one row with a wrong clock from widening a read to years of files. A
-    batch with more than ``MAX_LISTED_DATES`` of them reads every date. They are listed on first
-    use, so reading a table that is still empty costs nothing.
+    Listing the dates keeps one row with a wrong clock from widening a read to years of files. They
+    are listed on first use, so reading a table that is still empty costs nothing.
     """
 
     @cache
     def days() -> list[int | None]:
         offsets = (reach.start, reach.end) if reach else (0, 0)
-        first, last = ((F.col(time) + duration(offset)).cast("date") for offset in offsets)
+        zoneless = F.col(time).cast("timestamp_ntz")
+        first, last = ((zoneless + duration(offset)).cast("date") for offset in offsets)
         dates = rows.select(F.explode_outer(F.sequence(F.unix_date(first), F.unix_date(last))))
-        return [row[0] for row in dates.distinct().take(MAX_LISTED_DATES + 1)]
+        return [row[0] for row in dates.distinct().collect()]
 
     def is_listed(date: Column) -> Column:
-        if len(days()) > MAX_LISTED_DATES:
-            return F.lit(True)
         known = [day for day in days() if day is not None]
         return F.when(date.isNull(), None in days()).otherwise(F.unix_date(date).isin(known))
 

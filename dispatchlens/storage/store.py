@@ -13,6 +13,7 @@ import posixpath
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyarrow import fs
@@ -31,6 +32,7 @@ DateFilter = Callable[[Column], Column]
 _DATE = "stored_date"
 _PART = "part"
 _REMOVED = "is_removed"
+_DROPPED = "dropped_through"
 
 
 @dataclass(frozen=True)
@@ -53,6 +55,7 @@ class Store:
         self.spark = spark
         self._folder = qualified(spark, folder)
         self._parts_per_merge = parts_per_merge
+        self._own_folders: set[str] = set()
         self._load_manifest()
 
     def _load_manifest(self) -> None:
@@ -117,17 +120,31 @@ class Store:
         """``write`` to several different tables at the same time."""
         return side_by_side(self.spark, *[partial(self.write, *change) for change in changes])
 
+    def drop_dates(self, table: Table, through: date) -> None:
+        """Within ``apply``, take the rows up to a date out of a dated table, rewriting nothing."""
+        for part in self._parts(table):
+            part[_DROPPED] = max(part.get(_DROPPED, ""), through.isoformat())
+
     def unused_folders(self) -> list[str]:
-        """Folders that merges and stopped batches left behind, for a retention job to expire."""
+        """Folders that merges, dropped dates and stopped batches left behind, and that can go."""
         unused = []
         for name, parts in self._manifest["parts"].items():
-            file_system, folder = locate(f"{self._folder}/{name}")
-            entries = file_system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
-            present = {entry.base_name for entry in entries}
-            for part in sorted(present - {part["folder"] for part in parts}):
-                unused.append(posixpath.join(self._folder, name, part))
+            table = posixpath.join(self._folder, name)
+            in_use = {f"{table}/{part['folder']}": part for part in parts}
+            unused += [folder for folder in _children(table) if folder not in in_use]
+            for folder, part in in_use.items():
+                if _DROPPED in part:
+                    first, last = (f"{folder}/{_DATE}={day}" for day in ("", part[_DROPPED]))
+                    unused += [day for day in _children(folder) if first <= day <= last]
         return unused
 
+    def remove_own_unused_folders(self) -> None:
+        """Delete those ``unused_folders`` that this object wrote, and no others."""
+        for folder in self.unused_folders():
+            if self._own_folders & {folder, posixpath.dirname(folder)}:
+                file_system, path = locate(folder)
+                file_system.delete_dir(path)
+
     def _parts(self, table: Table) -> list[dict]:
         return self._manifest["parts"].setdefault(table.name, [])
 
@@ -135,9 +152,11 @@ class Store:
         # Folder names sort in the order of writing, which decides between rows of one key.
         name = f"{_PART}={self.version:010d}-{len(self._parts(table)):04d}-{uuid.uuid4().hex[:8]}"
         if table.dated_by:
-            rows = rows.sortWithinPartitions(_DATE, table.dated_by)
+            rows = rows.hint("rebalance", _DATE).sortWithinPartitions(_DATE, table.dated_by)
         writer = rows.write.partitionBy(_DATE) if table.dated_by else rows.write
-        writer.parquet(f"{self._folder}/{table.name}/{name}")
+        folder = posixpath.join(self._folder, table.name, name)
+        self._own_folders.add(folder)
+        writer.parquet(folder)
         return {"folder": name, "batches": batches}
 
     def _merge_equal_parts(self, table: Table) -> None:
@@ -145,7 +164,7 @@ class Store:
         parts, count = self._parts(table), self._parts_per_merge
         while len(parts) >= count and parts[-count]["batches"] == parts[-1]["batches"]:
             rows = self._merged(table, parts[-count:])
-            rows = rows.hint("rebalance", _DATE) if table.dated_by else rows.hint("rebalance")
+            rows = rows if table.dated_by else rows.hint("rebalance")
             batches = count * parts[-1]["batches"]
             del parts[-count:]
             parts.append(self._write_part(table, rows, batches))
@@ -159,6 +178,10 @@ class Store:
         base = f"{self._folder}/{table.name}"
         reader = self.spark.read.schema(ddl(columns)).option("basePath", base)
         rows = reader.parquet(*[f"{base}/{part['folder']}" for part in parts])
+        for part in parts:
+            if _DROPPED in part:
+                is_own = F.col(_PART) == part["folder"].removeprefix(f"{_PART}=")
+                rows = rows.where(~(is_own & (F.col(_DATE) <= part[_DROPPED])).eqNullSafe(True))
         return rows if dates is None else rows.where(dates(F.col(_DATE)))
 
     def _merged(
@@ -176,5 +199,11 @@ class Store:
         return kept.unionByName(later).drop(_PART)
 
 
+def _children(folder: str) -> list[str]:
+    file_system, path = locate(folder)
+    entries = file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+    return sorted(f"{folder}/{entry.base_name}" for entry in entries)
+
+
 def _current(table: Table, rows: DataFrame) -> DataFrame:
     return rows.where(f"NOT {_REMOVED}").selectExpr(*table.columns)

@@ -2,6 +2,8 @@
 
 Device clocks can be years off and rows can be days late, so a watermark on event time would either
 drop good rows or never advance. No job uses one. State that grows with the fleet lives in Spark's
-state store; state that grows with time lives in the job's own tables, of which a batch reads only
-the dates and devices it touches.
+state store; state that grows with time lives in the job's own tables. Those that hold log rows or
+per-order and per-device results are split by date, and a batch reads only the dates that it touches
+and each touched device's neighbouring dates. Read whole are the per-device calendars, the hourly
+totals per provider and the list of uploaded archives.
 """

@@ -11,7 +11,8 @@ from dispatchlens.functions.time import MINUTE, period_start, time_offset
 from dispatchlens.operators.runs import sessionize
 from dispatchlens.operators.timeline import Timeline
 from dispatchlens.sources.tables import TIME, Tables
-from dispatchlens.storage.merging import accumulate
+from dispatchlens.storage.calendars import Calendar, days_of
+from dispatchlens.storage.merging import accumulate, on_dates
 from dispatchlens.storage.store import Table
 from dispatchlens.streaming.job import StreamJob, replay
 
@@ -28,11 +29,12 @@ _WINDOW_COLUMNS = {
     "failed_polls": "bigint",
 }
 WINDOW_COUNTS = Table("window_counts", _WINDOW_COLUMNS, _WINDOW_KEY, dated_by="window_start")
-FAILURE_ALERTS = Table("failure_alerts", _WINDOW_COLUMNS, _WINDOW_KEY)
+FAILURE_ALERTS = Table("failure_alerts", _WINDOW_COLUMNS, _WINDOW_KEY, dated_by="window_start")
 SILENCES = Table(
     "silences",
     {"device_id": "bigint", "first_contact": TIME, "last_contact": TIME, "resumed_time": TIME},
     key=["device_id", "last_contact"],
+    dated_by="last_contact",
 )
 
 
@@ -52,7 +54,8 @@ class FailureAlerts(StreamJob):
         sums = {"polls": F.sum, "failed_polls": F.sum}
         changed = accumulate(self.store, WINDOW_COUNTS, polls, sums)
         is_alert = F.col("polls").between(MIN_POLLS_TO_ALERT, 2 * F.col("failed_polls"))
-        stale = self.store.read(FAILURE_ALERTS).join(changed, _WINDOW_KEY, "left_semi")
+        standing = self.store.read(FAILURE_ALERTS, on_dates(changed, "window_start"))
+        stale = standing.join(changed, _WINDOW_KEY, "left_semi")
         self.store.write(FAILURE_ALERTS, changed.where(is_alert), stale)
 
     def result(self) -> DataFrame:
@@ -70,13 +73,8 @@ class SilenceAlerts(StreamJob):
 
     def merge(self, batch: DataFrame) -> None:
         contacts = log_timeline(batch).placed().where(~poll_failed())
-        time, resumed = F.col("creation_time"), F.col("resumed_time")
-        earliest = contacts.rows.groupBy("device_id").agg(F.min(time).alias("earliest"))
-        stale = (
-            self.store.read(SILENCES)
-            .join(earliest, "device_id")
-            .where(resumed.isNull() | (resumed >= F.col("earliest")))
-        )
+        time, silences = F.col("creation_time"), Calendar(SILENCES)
+        stale = silences.around(self.store, days_of(contacts.rows, contacts.time))
         # Contacts in one period of the allowed silence are always one run, so only its ends matter.
         new_spans = (
             contacts.rows.withColumn("period", period_start(time, ALLOWED_SILENCE))
@@ -85,12 +83,16 @@ class SilenceAlerts(StreamJob):
         )
         spans = Timeline(stack([stale, new_spans]), "device_id", "first_contact", bounded=True)
         runs = sessionize(spans, ALLOWED_SILENCE, end="last_contact")
-        is_followed = F.count("next_time") == F.count("*")
+        # The next contact is among those at hand, or on a date that was not read and is on record.
+        at_hand, on_record = (
+            F.when(F.max(contact) > F.max("last_contact"), F.max(contact))
+            for contact in ("next_time", "resumed_time")
+        )
         fresh = runs.groupBy("device_id", F.col("session_start").alias("first_contact")).agg(
             F.max("last_contact").alias("last_contact"),
-            F.when(is_followed, F.max("next_time")).alias("resumed_time"),
+            F.least(at_hand, on_record).alias("resumed_time"),
         )
-        self.store.write(SILENCES, fresh, stale)
+        silences.replace(self.store, stale, fresh)
 
     def result(self) -> DataFrame:
         silent = time_offset(F.col("resumed_time"), F.col("last_contact"))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispatchlens.domain import OFFLINE, UNKNOWN, log_timeline, outages, poll_failed
+from dispatchlens.concurrency import side_by_side
+from dispatchlens.domain import OFFLINE, ONLINE, UNKNOWN, log_timeline, outages, poll_failed
 from dispatchlens.functions.columns import label_nulls, stack
 from dispatchlens.functions.time import time_offset
-from dispatchlens.operators.joins import lookup_join
 from dispatchlens.sources.tables import STATUS_COLUMNS, TIME, Tables
+from dispatchlens.storage.calendars import Calendar, days_of
 from dispatchlens.storage.store import Table
 from dispatchlens.streaming.job import StreamJob, replay
 
@@ -29,8 +30,12 @@ OUTAGES = Table(
     "outages",
     {"device_id": "bigint", "offline_since": TIME, "offline_until": TIME},
     key=["device_id", "offline_since"],
+    dated_by="offline_since",
 )
 
+# A seq that loses every tie.
+LAST_SEQ = 2**63 - 1
+
 
 class DeviceState(StreamJob):
     """Each device's latest status and last contact, for the dispatcher to consult.
@@ -67,28 +72,27 @@ class DeviceState(StreamJob):
 class Outages(StreamJob):
     """One row per outage, repaired when a late status row splits it or moves its beginning.
 
-    A batch redoes each of its devices from that device's earliest new row. An outage that was in
-    progress then stands in for all older rows.
+    A new row can only change the outage around it and the role of the row after it. So a batch
+    redoes each device's own dates and the next that has rows. Stored outages stand in for the rest.
     """
 
     feeds = ("statuses",)
 
     def merge(self, batch: DataFrame) -> None:
-        time, until, redo_from = map(F.col, ("creation_time", "offline_until", "redo_from"))
-        new = self.store.write(STATUS_LOG, log_timeline(batch).placed().rows)
-        touched = new.groupBy("device_id").agg(F.min(time).alias("redo_from"))
-        stored = lookup_join(self.store.read(OUTAGES), touched, ["device_id"])
-        stale = stored.where(until.isNull() | (until >= redo_from))
-        in_progress = stale.where(F.col("offline_since") < redo_from).select(
-            "device_id",
-            F.col("offline_since").alias("creation_time"),
-            F.lit(OFFLINE).alias("status"),
+        store, log_dates, outage_dates = self.store, Calendar(STATUS_LOG), Calendar(OUTAGES)
+        new = store.write(STATUS_LOG, log_timeline(batch).placed().rows)
+        earlier = store.published()
+        nearby = log_dates.around(earlier, days_of(new, "creation_time"), first="date")
+        log = stack([new, nearby])
+        stale = outage_dates.around(earlier, days_of(log, "creation_time"), last="date")
+        ends = F.create_map(F.lit(OFFLINE), "offline_since", F.lit(ONLINE), "offline_until")
+        stand_ins = stale.select("device_id", F.explode(ends).alias("status", "creation_time"))
+        fresh = outages(log_timeline(stack([log, stand_ins.withColumn("seq", F.lit(LAST_SEQ))])))
+        side_by_side(
+            self.spark,
+            lambda: outage_dates.replace(store, stale, fresh.rows),
+            lambda: log_dates.record(store, new),
         )
-        first_date = new.agg(F.min(time).cast("date")).scalar()
-        log = self.store.read(STATUS_LOG, lambda date: date >= first_date)
-        redone = lookup_join(log, touched, ["device_id"]).where(time >= redo_from)
-        fresh = outages(log_timeline(log).derive(stack([redone, in_progress])))
-        self.store.write(OUTAGES, fresh.rows, stale)
 
     def result(self) -> DataFrame:
         seconds = time_offset(F.col("offline_until"), F.col("offline_since"))

@@ -17,6 +17,7 @@ from dispatchlens.plans.reports.stored import (
     TOTALS,
     StoredReport,
     merged_totals,
+    unseen_polls,
     with_history,
 )
 from dispatchlens.sources.tables import ORDER_COLUMNS, POLL_COLUMNS, Tables
@@ -61,7 +62,7 @@ class OrderPollCounts(StreamJob):
         is_late = F.col("received_time") > F.col("creation_time") + duration(ALLOWED_LATENESS)
         orders, polls, _ = store.write_all(
             (ORDERS, feed_rows(batch, "orders")),
-            (POLL_TIMES, log_timeline(polls).placed().rows.where(~is_late)),
+            (POLL_TIMES, unseen_polls(store, polls.where(~is_late))),
             (LATE_POLLS, polls.where(is_late)),
         )
         store.write(ORDER_COUNTS, self._changed_counts(orders, polls))

@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dispatchlens.storage.scratch import materialize
+
 
 def frequent_rows(rows: DataFrame, share: float, error: float) -> DataFrame:
     """Every distinct row that makes up over ``share`` of ``rows``, with an ``estimate`` of copies.
@@ -22,8 +24,9 @@ def frequent_rows(rows: DataFrame, share: float, error: float) -> DataFrame:
     counters, columns = math.ceil(1 / error), rows.columns
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = []
+        kept, rows_seen = [], 0
         for batch in batches:
+            rows_seen += len(batch)
             seen = pa.Table.from_batches([*kept, batch])
             totals = seen.group_by(columns, use_threads=False).aggregate([("estimate", "sum")])
             counts = totals["estimate_sum"].to_numpy()
@@ -31,12 +34,16 @@ def frequent_rows(rows: DataFrame, share: float, error: float) -> DataFrame:
                 counts = counts - np.partition(counts, -counters - 1)[-counters - 1]
             summary = pa.table([*[totals[name] for name in columns], counts], schema=batch.schema)
             kept = summary.filter(pc.field("estimate") > 0).to_batches()
-        yield from kept
+        yield from (batch.append_column("rows_seen", pa.repeat(0, len(batch))) for batch in kept)
+        if rows_seen:
+            blank = pa.RecordBatch.from_pylist([{"estimate": 0}], seen.schema)
+            yield blank.append_column("rows_seen", pa.array([rows_seen]))
 
     ones = rows.withColumn("estimate", F.lit(1).cast("long"))
+    schema = ones.schema.toNullable().add("rows_seen", "long")
+    summaries = materialize(ones.mapInArrow(summarize, schema), "frequent-rows")
     return (
-        ones.mapInArrow(summarize, ones.schema)
-        .groupBy(*columns)
+        summaries.groupBy(*columns)
         .agg(F.sum("estimate").alias("estimate"))
-        .where(F.col("estimate") > (share - error) * rows.count())
+        .where(F.col("estimate") > summaries.agg((share - error) * F.sum("rows_seen")).scalar())
     )

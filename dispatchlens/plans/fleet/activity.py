@@ -20,16 +20,16 @@ def polls_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
 def polls_per_device_and_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's polls by status code, without nulls, and by error code, where null counts."""
     polls = Tables(spark, data_dir).polls.where(F.col("device_id").isNotNull())
-    by_status, by_error = (
-        count_by_category(polls, ["device_id"], code, "polls", keep_nulls=keep_nulls).select(
-            "device_id",
-            F.lit(code).alias("breakdown"),
-            F.col(code).cast("string").alias("code"),
-            "polls",
-        )
-        for code, keep_nulls in (("status_code", False), ("error_code", True))
+    codes = F.create_map(
+        F.lit("status_code"), F.col("status_code").cast("string"), F.lit("error_code"), "error_code"
+    )
+    return (
+        count_by_category(polls, ["device_id", "status_code"], "error_code", "n", keep_nulls=True)
+        .select("device_id", F.explode(codes).alias("breakdown", "code"), "n")
+        .where(F.col("code").isNotNull() | (F.col("breakdown") == "error_code"))
+        .groupBy("device_id", "breakdown", "code")
+        .agg(F.sum("n").alias("polls"))
     )
-    return by_status.union(by_error)
 
 
 def device_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from dispatchlens.domain import error_label, poll_failed
 from dispatchlens.functions.columns import label_nulls
 from dispatchlens.functions.time import HOUR, MINUTE, duration, period_start
+from dispatchlens.operators.joins import lookup_join
 from dispatchlens.sources.tables import Tables
+from dispatchlens.storage.scratch import materialize
 
 PERIOD = 10 * MINUTE
 BASELINE = 6 * HOUR
@@ -55,8 +57,7 @@ def error_code_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every combination of status and error code with its reach, to choose declared codes from."""
     polls = Tables(spark, data_dir).polls
     status_label = label_nulls(F.col("status_code"), "NONE").alias("status_label")
-    per_status = polls.groupBy("status_code").count().select(status_label, "count")
-    return (
+    catalog = (
         polls.groupBy("status_code", error_label().alias("error_label"))
         .agg(
             F.count("*").alias("polls"),
@@ -65,7 +66,8 @@ def error_code_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("creation_time").alias("last_seen"),
         )
         .select(status_label, "error_label", "polls", "devices", "first_seen", "last_seen")
-        .join(per_status, "status_label")
-        .withColumn("share_of_status", F.col("polls") / F.col("count"))
-        .drop("count")
     )
+    catalog = materialize(catalog, "code-catalog")
+    per_status = catalog.groupBy("status_label").agg(F.sum("polls").alias("status_polls"))
+    share = (F.col("polls") / F.col("status_polls")).alias("share_of_status")
+    return lookup_join(catalog, per_status, ["status_label"]).select(*catalog.columns, share)

@@ -16,10 +16,19 @@ from dispatchlens.models import (
     unusual_orders,
 )
 from dispatchlens.plans.estimates import distributions, summaries
-from dispatchlens.plans.exports import archives, loading, reporting
+from dispatchlens.plans.exports import archives, inference, loading, reporting
 from dispatchlens.plans.fleet import activity, areas, errors, polling, uptime
-from dispatchlens.plans.orders import causes, counts, drilldown, nearest, pickup, status
-from dispatchlens.plans.quality import arrivals, cleanup, poll_log, profiles, settling
+from dispatchlens.plans.orders import (
+    causes,
+    counts,
+    drilldown,
+    failover,
+    nearest,
+    pickup,
+    status,
+    warning_signs,
+)
+from dispatchlens.plans.quality import arrivals, cleanup, poll_log, profiles, retention, settling
 from dispatchlens.plans.reports import backfill, connectivity, custom_windows, discovery, stored
 from dispatchlens.streaming import alerts, devices, ingest, orders, polls
 from dispatchlens.streaming.job import StreamJob
@@ -27,6 +36,7 @@ from dispatchlens.streaming.job import StreamJob
 _JOBS = (
     reporting.archive_to_csv_report,
     reporting.csv_files_to_report,
+    reporting.foreign_export_report,
     connectivity.order_connectivity_report,
     connectivity.order_connectivity_report_compat,
     discovery.report_discovered_columns,
@@ -41,6 +51,7 @@ _JOBS = (
     loading.dataset_load,
     loading.csv_quarantine,
     loading.csv_type_inference,
+    inference.inferred_dataset_load,
     profiles.input_quality_profile,
     profiles.device_coverage,
     arrivals.late_arrival_profile,
@@ -54,6 +65,7 @@ _JOBS = (
     cleanup.labelled_statuses,
     cleanup.statuses_under_report_names,
     poll_log.poll_log_merge,
+    retention.log_retention,
     counts.poll_counts,
     counts.poll_status_code_counts,
     counts.poll_error_code_counts,
@@ -77,6 +89,8 @@ _JOBS = (
     pickup.pickup_delay_percentiles,
     pickup.dispatch_health_cube,
     causes.missed_order_causes,
+    failover.order_failover_replay,
+    warning_signs.warning_sign_effects,
     activity.polls_per_device,
     activity.polls_per_device_and_code,
     activity.device_scorecard,

@@ -2,28 +2,33 @@
 
 from __future__ import annotations
 
+import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from dispatchlens.catalog import JOBS, STREAMS
 from dispatchlens.functions.columns import MissingColumnsError
+from dispatchlens.functions.csv_fields import TIME_FORMATS
 from dispatchlens.functions.time import UNDATED
 from dispatchlens.operators.pivot import TooManyColumnsError
 from dispatchlens.plans.exports.archives import audit_archives
+from dispatchlens.plans.exports.inference import load_inferred
 from dispatchlens.plans.exports.loading import load_export_folders
 from dispatchlens.plans.exports.reporting import report_from_archives, report_from_csv_files
 from dispatchlens.plans.quality.poll_log import MERGED_POLLS, merge_polls
+from dispatchlens.plans.quality.retention import RetainedLogs
 from dispatchlens.plans.reports.backfill import DailyBackfill
 from dispatchlens.plans.reports.connectivity import Dataset, order_connectivity_report
-from dispatchlens.plans.reports.layout import DEFAULT_CODES
+from dispatchlens.plans.reports.layout import DEFAULT_CODES, DeclaredCodes
 from dispatchlens.plans.reports.stored import StoredReport
 from dispatchlens.session import build_session
 from dispatchlens.sources.csv_output import write_csv
 from dispatchlens.sources.folders import lies_within
+from dispatchlens.sources.records import export_layouts
 from dispatchlens.sources.tables import Tables
 from dispatchlens.storage.scratch import write_table
 from dispatchlens.storage.store import Store
@@ -46,6 +51,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     if options.run is _stream and STREAMS[options.name] is ProviderHealth and not options.devices:
         parser.error(f"{options.name} needs --devices")
+    if options.run is _run and options.cutoff and not _takes_cutoff(JOBS[options.name]):
+        parser.error(f"{options.name} takes no --cutoff")
     spark = build_session(options.master)
     if _would_replace_own_data(spark, options):
         parser.error("a folder that is read must not lie in one that gets replaced")
@@ -55,6 +62,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
+def _takes_cutoff(job: Callable) -> bool:
+    return "cutoff" in inspect.signature(job).parameters
+
+
 def _would_replace_own_data(spark: SparkSession, options: Namespace) -> bool:
     pairs = [(options.input, options.output)]
     if options.export:
@@ -74,9 +85,16 @@ def _jobs() -> None:
 
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Write the connectivity report, and a list of any input it had to leave out, as CSV."""
-    codes = DEFAULT_CODES if options.fixed_columns else None
-    write_report = REPORT_SOURCES[options.source]
-    write_report(spark, options.input, options.output, codes=codes, compat=options.compat)
+    settings = {"codes": None, "compat": options.compat}
+    if options.fixed_columns or options.status_codes or options.error_codes:
+        settings["codes"] = DeclaredCodes(
+            options.status_codes or DEFAULT_CODES.status_codes,
+            options.error_codes or DEFAULT_CODES.error_codes,
+        )
+    if options.source != "tables":
+        settings["layouts"] = export_layouts(options.text_ids, options.time_formats)
+        settings["keep_order_columns"] = not options.required_order_columns
+    REPORT_SOURCES[options.source](spark, options.input, options.output, **settings)
 
 
 def _audit(spark: SparkSession, options: Namespace) -> None:
@@ -86,7 +104,8 @@ def _audit(spark: SparkSession, options: Namespace) -> None:
 
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Load folders of CSV exports into typed Parquet tables."""
-    load_export_folders(spark, options.input, options.output)
+    load = load_inferred if options.infer_types else load_export_folders
+    load(spark, options.input, options.output)
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
@@ -114,9 +133,22 @@ def _merge_polls(spark: SparkSession, options: Namespace) -> None:
         write_table(store.read(MERGED_POLLS), options.export)
 
 
+def _retain(spark: SparkSession, options: Namespace) -> None:
+    """Add a folder of tables to the stored logs, expire old rows, and list folders that can go."""
+    store, tables = Store(spark, options.output), Tables(spark, options.input)
+    logs = RetainedLogs(store)
+    logs.append(options.delivery, tables.polls, tables.statuses)
+    logs.expire(options.cutoff)
+    if options.export:
+        write_table(logs.kept_rows(options.cutoff), options.export)
+    for folder in store.unused_folders():
+        print(folder)
+
+
 def _run(spark: SparkSession, options: Namespace) -> None:
     """Run a job on a folder of Parquet tables."""
-    result = JOBS[options.name](spark, options.input)
+    settings = {"cutoff": options.cutoff} if options.cutoff else {}
+    result = JOBS[options.name](spark, options.input, **settings)
     if options.csv or options.single_csv:
         write_csv(result, options.output, single_file=options.single_csv)
     else:
@@ -138,6 +170,14 @@ def order_date(text: str) -> str:
     return text if text == UNDATED else date.fromisoformat(text).isoformat()
 
 
+def cutoff_time(text: str) -> str:
+    """An argument that is a date, or a date and time without a zone."""
+    time = datetime.fromisoformat(text)
+    if time.tzinfo:
+        raise ValueError(text)
+    return time.isoformat(" ")
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="dispatchlens")
     parser.add_argument("--master", help="Spark master URL; by default that of spark-submit")
@@ -157,18 +197,29 @@ def _parser() -> ArgumentParser:
     report.add_argument("--source", choices=REPORT_SOURCES, default="archives", help="input kind")
     report.add_argument("--fixed-columns", action="store_true", help="only the default codes")
     report.add_argument("--compat", action="store_true", help="write the legacy layout")
+    report.add_argument("--status-codes", nargs="+", type=int, help="fixed columns for these")
+    report.add_argument("--error-codes", nargs="+", help="fixed columns for these")
+    report.add_argument("--text-ids", action="store_true", help="take any text as an id")
+    report.add_argument(
+        "--time-formats", nargs="+", choices=TIME_FORMATS, default=(), help="accept these as well"
+    )
+    report.add_argument("--required-order-columns", action="store_true", help="drop the others")
     command("audit", _audit)
-    command("load", _load)
+    load = command("load", _load)
+    load.add_argument("--infer-types", action="store_true", help="all columns, typed by content")
     backfill = command("backfill", _backfill)
     backfill.add_argument("--dates", nargs="+", type=order_date, help="rebuild just these")
     run = command("run", _run, sorted(JOBS))
     run.add_argument("--csv", action="store_true", help="write CSV instead of Parquet")
     run.add_argument("--single-csv", action="store_true", help="write a small result as one file")
+    run.add_argument("--cutoff", type=cutoff_time, help="where a model's training data ends")
     stream = command("stream", _stream, sorted(STREAMS))
     stream.add_argument("--every", help="keep running, with a batch every so often: '1 minute'")
     stream.add_argument("--files-per-batch", type=int, help="most new files to take at once")
     stream.add_argument("--devices", help="the device register, for provider_health")
-    merges = command("upsert", _upsert), command("merge-polls", _merge_polls)
+    retain = command("retain", _retain)
+    retain.add_argument("--cutoff", type=cutoff_time, required=True, help="oldest order to serve")
+    merges = command("upsert", _upsert), command("merge-polls", _merge_polls), retain
     for merge in merges:
         merge.add_argument("--delivery", required=True, help="its name; each is applied only once")
     for updater in (stream, *merges):

@@ -19,6 +19,12 @@ def test_run_writes_a_jobs_result(odd, tmp_path):
     assert len(read_csv_output(tmp_path)) == odd.orders.count()
 
 
+def test_run_passes_a_cutoff_to_a_model(spark, odd, tmp_path):
+    main(["run", "missed_order_model", odd.folder, str(tmp_path), "--cutoff", "2024-03-10"])
+    later = odd.orders.dropna().where("order_creation_time >= TIMESTAMP_NTZ '2024-03-10'")
+    assert spark.read.parquet(str(tmp_path)).count() == later.count()
+
+
 def test_backfill_builds_the_named_dates(odd, tmp_path):
     main(["backfill", odd.folder, str(tmp_path), "--dates", "2024-03-09", "undated"])
     built = sorted(folder.name for folder in (tmp_path / "report").glob("order_date=*"))
@@ -51,6 +57,7 @@ def test_a_stream_can_start_before_anything_has_arrived(spark, odd, tmp_path):
         ("stream outages {0}/in {0}/kept --export {0}/kept/", "must not lie in one"),
         ("run poll_counts {0}/absent {0}/kept", "absent/device_orders.parquet"),
         ("audit {0}/absent {0}/kept", "absent"),
+        ("run poll_counts {0}/in {0}/kept --cutoff 2024-03-10", "takes no --cutoff"),
         ("backfill {0}/in {0}/kept --dates tuesday", "invalid order_date"),
     ],
 )

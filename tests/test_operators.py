@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from dataclasses import replace
+from dataclasses import astuple, replace
 from datetime import datetime, timedelta
 from itertools import combinations
 
@@ -11,7 +11,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from dispatchlens.functions.time import TimeWindow
+from dispatchlens.functions.time import DAY, HOUR, TimeWindow, duration, moment, on_side
+from dispatchlens.operators import cooldown
 from dispatchlens.operators.asof import asof_join, nearest_events
 from dispatchlens.operators.components import connected_components
 from dispatchlens.operators.cooldown import throttle
@@ -21,6 +22,7 @@ from dispatchlens.operators.joins import equi_join
 from dispatchlens.operators.overlap import overlap_graph
 from dispatchlens.operators.pivot import pivot_count
 from dispatchlens.operators.skew import HOT_KEY_ROWS_SETTING
+from dispatchlens.operators.stabbing import covering_spans
 from dispatchlens.operators.sweep import MaxBefore, Next, Previous, SumAfter, SumBefore, Sweep
 from dispatchlens.operators.timeline import Timeline
 from tests.compare import assert_same_rows
@@ -127,17 +129,18 @@ def test_interval_join(anchors, events, split_hot_keys, start, end):
     assert_same_rows(pairs.select("id", "n"), expected)
 
 
-def test_window_totals_count_once_for_repeated_anchors(anchors, events, split_hot_keys):
+def test_window_totals_count_once_for_repeated_anchors(spark, anchors, events, split_hot_keys):
     windows = [TimeWindow("wide", -60, 30), TimeWindow("backwards", 30, -30)]
     twice = replace(anchors, rows=anchors.rows.union(anchors.rows))
-    totals = window_totals(twice, events, windows, {"total": F.col("n")})
+    listed = frame(spark, list(map(astuple, windows)), "name string, first int, last int")
+    totals = window_totals(twice, events, listed, {"total": F.col("n")})
     expected = [
         (anchor[0], w.name, sum(n for s, n in offsets(anchor) if w.start <= s <= w.end))
         for anchor in ANCHORS
         for w in windows
     ]
     assert_same_rows(totals.select("id", "window_name", "total"), expected)
-    assert window_totals(anchors, events, [], {"total": F.col("n")}).isEmpty()
+    assert window_totals(anchors, events, listed.limit(0), {"total": F.col("n")}).isEmpty()
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "right", "outer"])
@@ -171,8 +174,8 @@ def test_pivot_discovers_its_columns(spark):
     assert_same_rows(wide, [(1, 3, 0, 2), (2, 1, 1, 0)])
 
 
-@pytest.mark.parametrize("rows_per_period", [1, 4, 1_000])
-def test_throttle_is_exact_however_little_a_pass_sees(events, rows_per_period):
+@pytest.mark.parametrize("rows_per_task", [1, 4, 1_000])
+def test_throttle_is_exact_however_little_a_task_sees(events, rows_per_task):
     alerts = {}
     for key, time, n in sorted((key, t, n) for n, key, t in EVENTS if key and t):
         own = alerts.setdefault(key, [])
@@ -180,10 +183,44 @@ def test_throttle_is_exact_however_little_a_pass_sees(events, rows_per_period):
             own[-1][-1] += 1
         else:
             own.append([key, time, n, len(own) + 1, 0])
-    fired = throttle(events, 195, rows_per_period)
+    fired = throttle(events, 195, rows_per_task)
     assert_same_rows(fired, [alert for own in alerts.values() for alert in own])
 
 
+def test_throttle_takes_few_passes_over_a_month_of_dense_days(spark, monkeypatch):
+    rng, seconds, passes, doubled = random.Random(6), [], [], cooldown._doubled
+    for day in range(30):
+        seconds += [day * DAY + rng.randrange(9 * HOUR, 17 * HOUR) for _ in range(2_000)]
+        seconds += [day * DAY + rng.randrange(DAY) for _ in range(60)]
+    fired = []
+    for second in sorted(seconds):
+        fired += [second] if not fired or second >= fired[-1] + HOUR else []
+    monkeypatch.setattr(cooldown, "_doubled", lambda *step: passes.append(step) or doubled(*step))
+    rows = [(n, "hot", BASE + timedelta(seconds=second)) for n, second in enumerate(seconds)]
+    log = Timeline(frame(spark, rows, "n long, key string, t timestamp_ntz"), "key", "t", "n")
+    found = throttle(log, HOUR, rows_per_task=5_000).select("t")
+    assert_same_rows(found, [(BASE + timedelta(seconds=second),) for second in fired])
+    assert 0 < len(passes) <= 4
+
+
+@pytest.mark.parametrize("side, seconds", [("before", [-1, 0]), ("after", [0, 1])])
+def test_a_side_includes_the_anchors_own_instant(spark, side, seconds):
+    anchor = moment("2024-03-10 02:30:00")
+    kept = spark.range(-1, 2).where(on_side(anchor + F.col("id") * duration(1), anchor, side))
+    assert [row.id for row in kept.collect()] == seconds
+
+
+def test_covering_spans(spark, anchors, split_hot_keys):
+    rows = [(key, t, t + timedelta(seconds=n % 40 * 10), n) for n, key, t in EVENTS if t]
+    spans = frame(spark, rows, "key string, t timestamp_ntz, until timestamp_ntz, n long")
+    expected = []
+    for number, who, at in ANCHORS:
+        over = [n for key, t, until, n in rows if who and at and key == who and t <= at < until]
+        expected.append((number, len(over), max(over, default=None)))
+    found = covering_spans(anchors, Timeline(spans, "key", "t"), "until", "n")
+    assert_same_rows(found.select("id", "spans", "highest"), expected)
+
+
 def test_components_follow_long_shuffled_chains(spark):
     nodes = random.Random(3).sample(range(-50, 1_000), 90)
     chains = [nodes[:60], nodes[60:88], nodes[88:]]

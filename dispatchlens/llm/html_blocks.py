@@ -23,7 +23,7 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta source trac
 UNREAD_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
 RAW_TEXT_TAGS = "iframe noembed noframes noscript script style textarea title".split()
 CONTAINER_TAGS = frozenset("article aside body div footer form header main nav section td".split())
-HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+HEADING_LEVELS = {f"h{level}": level for level in range(1, 7)}
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 
 # Words in an element's class, id or role that mark it as the article or as something around it.
@@ -33,7 +33,8 @@ FURNITURE_NAMES = frozenset(
     complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer
     gdpr header legal login masthead menu modal nav navbar navigation newsletter notice pager
     pagination popup promo recommended related replies reply respond responses search share sharing
-    side sidebar signup social sponsor sponsored subscribe tags teaser toolbar topbar widget""".split()
+    side sidebar signup social sponsor sponsored subscribe tags teaser toolbar topbar
+    widget""".split()
 )
 
 # Elements that end an open one of these kinds without its end tag.
@@ -58,6 +59,10 @@ LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*", re.ASCII)
 # What the markup around a block says of it. The nearest element that says anything decides.
 FURNITURE, UNMARKED, NAMED_ARTICLE, ARTICLE = -1, 0, 1, 2
 
+# The fewest words in a wrapper that only looks like furniture, and how many may be nested.
+ARTICLE_WORDS = 30
+MAX_WRAPPERS = 3
+
 FEATURES = (
     "words",
     "link_density",
@@ -65,37 +70,89 @@ FEATURES = (
     "previous_link_density",
     "next_words",
     "next_link_density",
-    "is_heading",
+    "heading_level",
     "region",
     "region_rank",
     "container_share",
     "next_container_share",
+    "is_inside_fullest",
 )
 
 
+class Element(NamedTuple):
+    """An open element, with what it passes on to its text. Elements are numbered as they open.
+
+    ``container`` is the nearest one that groups blocks, ``outer_container`` the nearest around
+    that, and ``furniture`` the outermost one that is marked as standing beside the article, or 0.
+    """
+
+    tag: str = ""
+    block_tag: str = ""
+    region: int = UNMARKED
+    container: int = 0
+    outer_container: int = 0
+    furniture: int = 0
+    is_unread: bool = False
+
+
 class Block(NamedTuple):
-    """The text between two block-level tags."""
+    """The text between two block-level tags, and the element that it ends in."""
 
     text: str
     words: int
-    link_density: float
-    is_heading: bool
-    region: int
-    container: int
+    linked_words: int
+    element: Element
+
 
+def text_blocks(page: str) -> list[Block]:
+    """The visible blocks of ``page`` in order, decoded and with white space collapsed.
 
-class _Element(NamedTuple):
-    tag: str
-    block_tag: str
-    region: int
-    container: int
-    is_unread: bool
+    Some sites put a whole page into a form, or into an element named after its sidebar. What looks
+    like furniture but holds the title and most running text is read as a plain wrapper instead.
+    """
+    wrappers: set[int] = set()
+    while True:
+        blocks, running = _read_blocks(page, wrappers), Counter()
+        for block in blocks:
+            running[block.element.furniture] += block.words - block.linked_words
+        titled = {block.element.furniture for block in blocks if block.element.block_tag == "h1"}
+        found = {n for n in titled - {0} if running[n] > max(running.total() / 2, ARTICLE_WORDS)}
+        if not found or len(wrappers) == MAX_WRAPPERS:
+            return blocks
+        wrappers |= found
 
 
-def text_blocks(page: str) -> list[Block]:
-    """The visible blocks of ``page`` in order, decoded and with white space collapsed."""
-    blocks, parts, linked = [], [], []
-    stack, open_tags = [_Element("", "", UNMARKED, 0, False)], Counter()
+def block_features(blocks: list[Block]) -> np.ndarray:
+    """A row of ``FEATURES`` for each of a page's blocks.
+
+    ``region_rank`` is 0 in the page's best marked region and negative elsewhere.
+    ``container_share`` compares the running text in a block's container with that in the fullest
+    one, and ``is_inside_fullest`` marks the stretch from that container's first block to its last.
+    """
+    if not blocks:
+        return np.empty((0, len(FEATURES)))
+    words, linked, heading, region, inner, outer = np.array(
+        [
+            (*counts, HEADING_LEVELS.get(e.block_tag, 0), e.region, e.container, e.outer_container)
+            for _, *counts, e in blocks
+        ]
+    ).T
+    # A container of a single block only dresses up a paragraph.
+    container = np.where(np.bincount(inner)[inner] > 1, inner, outer)
+    running = np.bincount(container, (words - linked) * (region != FURNITURE))[container]
+    share = running / max(running.max(), 1)
+    fullest = np.cumsum(share == 1)
+    is_inside = (share == 1) | ((0 < fullest) & (fullest < fullest[-1]))
+    padded = np.zeros((3, len(blocks) + 2))
+    padded[:, 1:-1] = words, linked / words, share
+    shapes = [*padded[:2, 1:-1], *padded[:2, :-2], *padded[:2, 2:]]
+    markup = [heading, region, region - region.max(), share, padded[2, 2:], is_inside]
+    return np.array([*shapes, *markup]).T
+
+
+def _read_blocks(page: str, wrappers: set[int]) -> list[Block]:
+    blocks, parts, linked_words = [], [], 0
+    stack, open_tags = [Element()], Counter()
 
     def close(tag: str) -> None:
         while open_tags[tag]:
@@ -104,49 +161,25 @@ def text_blocks(page: str) -> list[Block]:
                 break
 
     for number, (text, tag, attributes) in enumerate(_tokens(page), 1):
-        inner = stack[-1]
-        if text and not inner.is_unread:
+        if text and not stack[-1].is_unread:
             parts.append(_decoded(text))
-            linked += parts[-1].split() if open_tags["a"] else ()
+            linked_words += len(parts[-1].split()) if open_tags["a"] else 0
         if (tag in BLOCK_TAGS or tag is None) and parts:
             if words := "".join(parts).split():
-                density, is_heading = len(linked) / len(words), inner.block_tag in HEADING_TAGS
-                shape = len(words), min(1.0, density), is_heading
-                blocks.append(Block(" ".join(words), *shape, inner.region, inner.container))
-            parts, linked = [], []
+                counts = len(words), min(linked_words, len(words))
+                blocks.append(Block(" ".join(words), *counts, stack[-1]))
+            parts, linked_words = [], 0
         if attributes is None:
             close(tag)
         elif tag not in VOID_TAGS and (tag in BLOCK_TAGS or not _closes_itself(tag, attributes)):
             for ended in ("p", *IMPLIED_ENDS.get(tag, ())) if tag in BLOCK_TAGS else ():
                 if stack[-1].block_tag == ended:
                     close(ended)
-            stack.append(_opened(stack[-1], tag, attributes, number))
+            stack.append(_opened(stack[-1], tag, attributes, number, number in wrappers))
             open_tags[tag] += 1
     return blocks
 
 
-def block_features(blocks: list[Block]) -> np.ndarray:
-    """A row of ``FEATURES`` for each of a page's blocks.
-
-    ``container_share`` compares the running text in a block's container with that in the fullest
-    one. ``region_rank`` is 0 in the page's best marked region and negative elsewhere. A page that
-    wraps all its running text in what looks like furniture, such as one form, counts as unmarked.
-    """
-    if not blocks:
-        return np.empty((0, len(FEATURES)))
-    words, links, is_heading, region, container = np.array([block[1:] for block in blocks], float).T
-    running = words * (1 - links)
-    if (region == FURNITURE).all() and is_heading.any() and running.sum() > 3 * (words @ links):
-        region[:] = UNMARKED
-    _, container = np.unique(container, return_inverse=True)
-    by_container = np.bincount(container, running * (region != FURNITURE))
-    share = by_container[container] / max(by_container.max(), 1)
-    own = np.zeros((3, len(blocks) + 2))
-    own[:, 1:-1] = words, links, share
-    around = [*own[:2, :-2], *own[:2, 2:]]
-    return np.array([words, links, *around, is_heading, region, region - region.max(), share, own[2, 2:]]).T
-
-
 def _tokens(page: str) -> Iterator[tuple[str, str | None, str | None]]:
     """Each text with the tag after it: its name (None at the end) and a start tag's attributes."""
     done = 0
@@ -168,24 +201,22 @@ def _closes_itself(tag: str, attributes: str) -> bool:
     return attributes.endswith("/") and tag != "a"
 
 
-def _opened(parent: _Element, tag: str, attributes: str, number: int) -> _Element:
+def _opened(parent: Element, tag: str, attributes: str, number: int, is_wrapper: bool) -> Element:
     names, is_hidden = _described(attributes) if attributes and tag != "a" else (frozenset(), False)
-    region = parent.region
-    if tag in BLOCK_TAGS and tag not in ("html", "body"):
-        region = _region(parent.region, tag, names)
-    return _Element(
-        tag,
-        tag if tag in BLOCK_TAGS else parent.block_tag,
-        region,
-        number if tag in CONTAINER_TAGS else parent.container,
-        parent.is_unread or is_hidden or tag in UNREAD_TAGS,
-    )
+    is_unread = parent.is_unread or is_hidden or tag in UNREAD_TAGS
+    if tag not in BLOCK_TAGS:
+        return Element(tag, *parent[1:-1], is_unread)
+    is_plain = is_wrapper or tag in ("html", "body")
+    region = parent.region if is_plain else _region(parent.region, tag, names)
+    containers = (number,) * (tag in CONTAINER_TAGS) + (parent.container, parent.outer_container)
+    furniture = (parent.furniture or number) if region == FURNITURE else 0
+    return Element(tag, tag, region, *containers[:2], furniture, is_unread)
 
 
 def _region(outer: int, tag: str, names: frozenset[str]) -> int:
     furniture = (names | {tag}) & (FURNITURE_NAMES | FURNITURE_TAGS)
-    if furniture == {"header"} and outer == ARTICLE:
-        return ARTICLE
+    if furniture == {"header"} and (outer == ARTICLE or names & {"article", "entry", "post"}):
+        return outer
     if tag == "main" or names == {"main"}:
         return max(outer, NAMED_ARTICLE)
     if outer == FURNITURE or (furniture and not names & {"has", "no", "with"}):

@@ -1,4 +1,4 @@
-"""Main-text extraction: a decision tree judges each text block by its own and its neighbours' shape.
+"""Main-text extraction: a decision tree judges each text block by its shape and its neighbours'.
 
 The features are those of Kohlschütter et al. (2010), word counts and link densities, together with
 what the surrounding markup says. Each page is handled by the task that read it.
@@ -59,7 +59,9 @@ def train_block_tree(labelled: DataFrame, max_depth: int = 8) -> BlockTree:
     blocks = materialize(pages.mapInArrow(label, "features array<double>, label double"), "blocks")
     if blocks.isEmpty():
         raise ValueError("the labelled pages hold no text block")
-    learner = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=3, maxBins=64, seed=SEED)
+    learner = DecisionTreeClassifier(
+        maxDepth=max_depth, minInstancesPerNode=3, maxBins=64, seed=SEED
+    )
     model = learner.fit(blocks.withColumn("features", array_to_vector("features")))
 
     # The saved form of a model is the public way to its nodes.

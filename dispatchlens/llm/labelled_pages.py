@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from dispatchlens.llm.frames import SEED
 
 STYLES = SEMANTIC, NAMED, BARE = "semantic", "named", "bare"
+PARAGRAPH_FORMS = ["<p>{}</p>"] * 5 + ["<div>{}</div>", "<div><p>{}</p></div>", "{}<br><br>"]
 
 
-def labelled_pages(spark: SparkSession, count: int = 240, seed: int = SEED) -> DataFrame:
+def labelled_pages(spark: SparkSession, count: int = 360, seed: int = SEED) -> DataFrame:
     """``count`` rows of ``html`` and its main ``text``."""
     rng = random.Random(seed)
     pages = [_Page(rng, STYLES[number % len(STYLES)]).row() for number in range(count)]
@@ -28,6 +29,7 @@ class _Page:
     def __init__(self, rng: random.Random, style: str):
         self.rng = rng
         self.style = style
+        self.paragraph_form = rng.choice(PARAGRAPH_FORMS)
         self.main_lines: list[str] = []
 
     def row(self) -> dict[str, str]:
@@ -41,8 +43,10 @@ class _Page:
     def article(self) -> str:
         # Only markup can tell a very short article from the other short texts of its page.
         sizes = [3, 5, 8, 14] if self.style == BARE else [0, 1, 1, 3, 8, 14]
-        kinds = [self.paragraph, self.short_line, self.subheading, self.items, self.quote]
-        body = [kind() for kind in self.rng.choices(kinds, [12, 3, 1, 1, 1], k=self.rng.choice(sizes))]
+        rare = [self.subheading, self.items, self.quote, self.table, self.citations]
+        kinds = [self.paragraph] * 12 + [self.short_line] * 3 + rare
+        chosen = self.rng.choices(kinds, k=self.rng.choice(sizes))
+        body = [kind() for kind in chosen]
         if self.style == BARE:
             body += [self.paragraph(), self.paragraph()]
         if len(body) > 2:
@@ -57,7 +61,18 @@ class _Page:
         before, link, after = self.words(6, 50), self.words(1, 6), self.words(4, 40)
         self.main_lines.append(f"{before} {link} {after}")
         tag = self.rng.choice(["a", "em", "b"])
-        return f"<p>{before} <{tag}>{link}</{tag}> {after}</p>"
+        return self.paragraph_form.format(f"{before} <{tag}>{link}</{tag}> {after}")
+
+    def citations(self) -> str:
+        pairs = [(self.words(2, 6), self.words(1, 6)) for _ in range(self.rng.randint(1, 5))]
+        self.main_lines.append(" ".join(map(" ".join, pairs)))
+        return self.paragraph_form.format(" ".join(f"{own} <a>{link}</a>" for own, link in pairs))
+
+    def table(self) -> str:
+        def row() -> str:
+            return "<tr>" + self.main("td", self.words(1, 4)) + self.main("td", self.words(1, 6))
+
+        return f"{self.paragraph()}<table>{self.several(row)}</table>{self.paragraph()}"
 
     def short_line(self) -> str:
         return self.main("p", self.words(1, 9))
@@ -72,11 +87,13 @@ class _Page:
         return self.main("blockquote", self.words(5, 40))
 
     def notice(self) -> str:
-        return self.part("div", "cookie-notice", f"<p>{self.words(8, 35)} {self.some(self.link)}</p>")
+        inner = f"<p>{self.words(8, 35)} {self.some(self.link)}</p>"
+        return self.part("div", "cookie-notice", inner)
 
     def masthead(self) -> str:
         tag = self.rng.choice(["h1", "div"])
-        return self.part("header", "header", f"<{tag}>{self.link()}</{tag}><p>{self.words(2, 9)}</p>")
+        inner = f"<{tag}>{self.link()}</{tag}><p>{self.words(2, 9)}</p>"
+        return self.part("header", "header", inner)
 
     def menu(self) -> str:
         return self.part("nav", "menu", self.link_list(2))
@@ -102,7 +119,8 @@ class _Page:
             signed = f"<p>{self.some(self.link)} {self.words(1, 4)}</p><p>{self.words(3, 45)}</p>"
             return self.part("article", "comment", signed)
 
-        return self.part("section", "comments", f"<h3>{self.words(1, 3)}</h3>{self.several(comment)}")
+        inner = f"<h3>{self.words(1, 3)}</h3>{self.several(comment)}"
+        return self.part("section", "comments", inner)
 
     def form(self) -> str:
         return f"<form><p>{self.words(4, 20)}</p><label>{self.words(1, 2)}</label><input></form>"

@@ -30,8 +30,14 @@ PAGES = {
         <div class="post-body">{BODY}<div class="ad-slot">Buy a boat today</div></div>
         <div id="sidebar">{REMARK}</div></div><div class="comment-list">{REMARK * 9}</div>""",
     "bare": f"<div>{LINKS}</div><div>{BODY}</div><div>{LINKS}</div><div>All of it is ours.</div>",
-    "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>Ours since 1901. <a href=/>About</a></table>",
+    "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>Ours since 1901. <a href=/>About</a>",
     "inside one form": f"<form><div>{LINKS}</div><div>{BODY}</div><div>{LINKS}</div></form>",
+    "misnamed wrapper": f"""<p>Since 1901</p><div class="layout-sidebar-left"><article>{BODY}
+        </article><div class="sidebar">{REMARK}</div></div>""",
+    "lines": f"<div>{LINKS}</div><div>{ARTICLE.replace(chr(10), '<br><br>')}</div><p>Since 1901",
+    "a container for each paragraph": f"""<div>{LINKS}</div><div><h1>Bridge saved</h1>
+        <div>{FIRST}</div><div>{SECOND}</div><div>At last.</div><div>{THIRD}</div></div>
+        <div><div><a href=/u>Kim</a> wrote {REMARK}</div><div><a href=/v>Al</a> wrote {REMARK}""",
     "cut off": f"<nav>{LINKS}</nav><article><p hidden>Not shown</p>{BODY}<a href='/unfinis",
 }
 
@@ -74,7 +80,7 @@ def test_blocks_know_their_neighbours():
     }
 
 
-@given(st.lists(st.sampled_from([*"<>/='\" x&", "<p", "</p>", "<li>", "<a ", "<!--", "<svg", "<tr>"])))
+@given(st.lists(st.sampled_from([*"<>/='\" x&", *"<p </p> <li> <a <!-- <svg <tr>".split()])))
 def test_any_markup_gives_trimmed_blocks(parts):
     blocks = text_blocks("".join(parts))
     assert all(block.text == " ".join(block.text.split()) != "" for block in blocks)

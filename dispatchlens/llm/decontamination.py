@@ -69,8 +69,8 @@ def find_contamination(
     text) whose windows occur, the merged ``spans`` that they cover (in words and in code points,
     from 0, end exclusive) and ``n_hit``, the words in those spans.
 
-    At most ``block_bytes`` of the benchmark, or one item, is broadcast at a time; a larger one takes
-    a pass over the corpus for each block. No result depends on that or on ``shard_bytes``.
+    At most ``block_bytes`` of the benchmark, or one item, is broadcast at a time; a larger one
+    takes a pass over the corpus for each block. No result depends on that or on ``shard_bytes``.
 
     A null or empty text has no words, on either side. Benchmark rows with one id are one item, and
     a null id reads as empty. Repeated documents agree, an empty corpus stays empty and an empty
@@ -90,7 +90,8 @@ def without_spans(text: Column, spans: Column) -> Column:
     """``text`` with the ``spans`` of :func:`find_contamination` cut out; null stays null."""
 
     def rest(cuts: Column) -> Column:
-        starts, ends = F.array_prepend(cuts["end"], 0), F.array_append(cuts["start"], F.length(text))
+        starts = F.array_prepend(cuts["end"], 0)
+        ends = F.array_append(cuts["start"], F.length(text))
         parts = F.zip_with(starts, ends, lambda start, end: text.substr(start + 1, end - start))
         return F.when(F.size(cuts) > 0, F.array_join(parts, "")).otherwise(text)
 

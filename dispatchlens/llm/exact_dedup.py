@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from dispatchlens.llm.expressions import text_or_empty
 from dispatchlens.llm.frames import broadcast_if_few
 from dispatchlens.operators.joins import lookup_join
-from dispatchlens.operators.skew import shuffle_partitions
+from dispatchlens.session import session_with
 from dispatchlens.storage.scratch import materialize, scratch_path
 from dispatchlens.streaming.job import ANY_FILE_AGE
 
@@ -82,9 +81,10 @@ class ExactDeduplicator:
         state = changes.groupBy("digest").agg(
             F.max("keeper").alias("keeper"), F.max("copies").alias("copies")
         )
-        # The state counts different texts together where they share a digest, so those are recounted.
+        # The state counts different texts together if they share a digest, so those are recounted.
         shared = materialize(members.dropna(subset="variant").select("digest").distinct(), "shared")
-        recounted = lookup_join(members, shared, ["digest"], "left_semi").groupBy("digest", "variant")
+        colliding = lookup_join(members, shared, ["digest"], "left_semi")
+        recounted = colliding.groupBy("digest", "variant")
         classes = lookup_join(state, shared, ["digest"], "left_anti").unionByName(
             recounted.agg(*_tallies()), allowMissingColumns=True
         )
@@ -97,19 +97,11 @@ class ExactDeduplicator:
             (F.col("locator") == F.col("keeper.locator")).alias("kept"),
         )
 
-    @cached_property
-    def _stream_session(self) -> SparkSession:
-        """A session of its own, so that the state store's settings do not reach the caller's."""
-        session = self.spark.newSession()
-        session.conf.set("spark.sql.shuffle.partitions", shuffle_partitions(self.spark))
-        for setting, value in STATE_SETTINGS.items():
-            session.conf.set(setting, value)
-        return session
-
     def _events(self) -> DataFrame:
         """A stream of each arriving row, and of the state of each digest that rows arrive for."""
         files = (
-            self._stream_session.readStream.schema(self._stored().select("doc_id", "text").schema)
+            session_with(self.spark, STATE_SETTINGS)
+            .readStream.schema(self._stored().schema)
             .options(maxFileAge=ANY_FILE_AGE, maxBytesPerTrigger=self.batch_bytes)
             .parquet(_as_pattern(self.table))
         )
@@ -124,7 +116,7 @@ class ExactDeduplicator:
         return state.unionByName(arrivals, allowMissingColumns=True)
 
     def _record(self, batch: DataFrame, batch_id: int) -> None:
-        """Store a batch's rows, each with its own text as ``variant`` if that is not the first's."""
+        """Store a batch's rows, each with its text as ``variant`` if that is not the first's."""
         path = f"{self.folder}/events/batch={batch_id}"
         batch.write.mode("overwrite").parquet(path)
         events = self.spark.read.schema(batch.schema).parquet(path)

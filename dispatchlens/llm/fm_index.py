@@ -1,6 +1,7 @@
-"""An FM-index over one shard's words (Ferragina and Manzini, 2000), searched for many phrases at once.
+"""An FM-index (Ferragina and Manzini, 2000) of one shard, searched for many phrases at once.
 
-The text is an array of symbols that ends in ``GAP``. No phrase holds a gap, so none matches across one.
+The text is an array of symbols that ends in ``GAP``. No phrase holds a gap, so none matches across
+one.
 """
 
 from __future__ import annotations

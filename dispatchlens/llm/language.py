@@ -71,7 +71,7 @@ def train_language_model(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add the likeliest language of each whole ``text``, ``lang_pred``, and its posterior ``score``.
+    """Add each whole ``text``'s likeliest language, ``lang_pred``, and its posterior ``score``.
 
     A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows
     no language. Ties go to the language that sorts first. Rows are scored one by one, so repeated

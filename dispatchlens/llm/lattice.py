@@ -1,4 +1,4 @@
-"""All the ways to cut words into vocabulary pieces, laid out to be walked for many words at once."""
+"""All the ways to cut words into vocabulary pieces, laid out to walk many words at once."""
 
 from __future__ import annotations
 
@@ -36,7 +36,7 @@ class Step(NamedTuple):
 
 
 class Lattice:
-    """A node for each place in a word, and an edge from ``source`` to ``target`` for each ``piece``.
+    """A node for each place in a word, and an edge from ``source`` to ``target`` for each piece.
 
     The edges into one node are adjacent, with the longest piece first.
     """

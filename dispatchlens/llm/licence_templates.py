@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A notice and its label. Each key phrase, which a match must hold word for word, is in braces."""
+    """A notice and its label. Key phrases, which a match must hold word for word, are in braces."""
 
     label: str
     text: str
@@ -47,7 +47,8 @@ NOTICES = (
     Template(
         "mit",
         "{Permission is hereby granted, free of charge}, to any person obtaining a copy of this "
-        "software and associated documentation files, {to deal in the Software} without restriction",
+        "software and associated documentation files, {to deal in the Software} without "
+        "restriction",
     ),
     Template("apache-2.0", "Licensed under the {Apache License}, Version {2.0}"),
     Template("apache-2.0", "{SPDX-License-Identifier: Apache-2.0}"),
@@ -63,7 +64,9 @@ NOTICES = (
         "Permission to use, copy, modify, and/or distribute this software {for any purpose with or "
         "without fee is hereby granted}",
     ),
-    Template("unlicense", "This is {free and unencumbered software} released into the public domain"),
+    Template(
+        "unlicense", "This is {free and unencumbered software} released into the public domain"
+    ),
     Template("cc0-1.0", "{CC0 1.0} Universal"),
     *(
         Template(f"cc-{short}-{version}", f"Licensed under {{{name} {version}}}")

@@ -1,9 +1,9 @@
 """Licence scans with a positional index of rare words, in column expressions only.
 
 Each template is indexed under the two words of highest IDF in its first key phrase. A text's
-occurrences of such words are looked up, and each posting proposes a template at a start. Starts that
-both words propose are then verified. A match must hold that phrase, so the IDF decides how much is
-verified, never what is found. No text leaves the task that read it.
+occurrences of such words are looked up, and each posting proposes a template at a start. Starts
+that both words propose are then verified. A match must hold that phrase, so the IDF decides how
+much is verified, never what is found. No text leaves the task that read it.
 """
 
 from __future__ import annotations
@@ -45,9 +45,9 @@ def scan_licences(
     """Add the ``matches`` of ``templates`` in each whole ``text``, and sum them up.
 
     A match has all key phrases of its ``template`` (an index) and at least ``min_coverage`` of its
-    words; ``word`` is where its first key phrase starts, from 0. ``labels`` lists the distinct labels
-    in order, ``score`` is the best coverage or 0, and ``n_words`` counts the text's words. Passing
-    the :func:`document_frequencies` of an earlier scan saves a pass and changes no result.
+    words; ``word`` is where its first key phrase starts, from 0. ``labels`` lists the distinct
+    labels in order, ``score`` is the best coverage or 0, and ``n_words`` counts the text's words.
+    Passing the :func:`document_frequencies` of an earlier scan saves a pass and changes no result.
 
     A null or empty text has no words and no matches. Rows are scanned one by one, so repeated rows
     agree and an empty table stays empty. Other columns pass, unless a result has their name.

@@ -22,7 +22,7 @@ from dispatchlens.llm.substring_dedup import remove_repeated_spans
 from dispatchlens.llm.token_counts import count_tokens
 from dispatchlens.storage.scratch import materialize
 
-# The production mix: source weights in turn, its size as a share of the corpus, and the most epochs.
+# The production mix: source weights in turn, its size relative to the corpus, and the most epochs.
 MIX_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 MIX_EPOCHS = 2
@@ -54,7 +54,7 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the smallest id among its near duplicates."""
     return near_duplicate_groups(_documents(spark, data_dir)).select(
-        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
+        "doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id"
     )
 
 
@@ -103,7 +103,8 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the production mix takes from each document."""
     size = word_count(text_or_empty()).alias("size")
-    sizes = materialize(_documents(spark, data_dir, "source").select("doc_id", "source", size), "sizes")
+    docs = _documents(spark, data_dir, "source")
+    sizes = materialize(docs.select("doc_id", "source", size), "sizes")
     mixed = mix_sources(sizes, cyclic_weights(sizes, MIX_WEIGHTS), MIX_SHARE, MIX_EPOCHS)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "copies")

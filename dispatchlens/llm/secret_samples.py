@@ -27,24 +27,25 @@ NAME_STYLES = ((str.title, [""]), (str.title, ["", *"_-/"]), (str.lower, "_-/"),
 
 # Words that names in programs, paths and addresses are commonly made of.
 IDENTIFIER_WORDS = """
-    abstract access account adapter add address api application archive array async attribute
-    backup base batch bean binary block body box browser bucket buffer build byte cache callback
-    change channel check child class client close column command common component config connection
-    content context controller copy count create current cursor data database date debug default
-    delete device dialog directory dispatch docs document download draw dynamic element empty enable
-    engine entry error event exception execute export factory fetch field file filter find first fix
-    flag flow font form format frame from function get global graph group handler hash header height
+    abstract access account adapter add address api application archive array async attribute backup
+    base batch bean binary block body box browser bucket buffer build byte cache callback change
+    channel check child class client close column command common component config connection content
+    context controller copy count create current cursor data database date debug default delete
+    device dialog directory dispatch docs document download draw dynamic element empty enable engine
+    entry error event exception execute export factory fetch field file filter find first fix flag
+    flow font form format frame from function get global graph group handler hash header height
     helper history home host html http icon id image impl import index info init input instance
     interface invalid is item java job join json key kind label last layout length level lib limit
-    line link list listener load local lock log lookup main manager map match max memory menu message
-    method min mock model module mouse name network new next node null number object of offset on
-    open option order output owner package page parent parse password path payload plugin policy pool
-    post prefix private process project property provider proxy public query queue quick range read
-    record release remove render report request resource response result retry review row run save
-    schema scope search security select server service session set settings should size socket source
-    sql src stack start state static status stream string style support switch sync system table task
-    template test text thread time timeout to token tools type unique update url user utils valid
-    value version view warning web widget width window with worker wrapper write xml year zero zone
+    line link list listener load local lock log lookup main manager map match max memory menu
+    message method min mock model module mouse name network new next node null number object of
+    offset on open option order output owner package page parent parse password path payload plugin
+    policy pool post prefix private process project property provider proxy public query queue quick
+    range read record release remove render report request resource response result retry review row
+    run save schema scope search security select server service session set settings should size
+    socket source sql src stack start state static status stream string style support switch sync
+    system table task template test text thread time timeout to token tools type unique update url
+    user utils valid value version view warning web widget width window with worker wrapper write
+    xml year zero zone
 """.split()
 
 
@@ -54,8 +55,8 @@ def labelled_tokens(
     """A table of ``token`` and ``is_random``.
 
     It holds ``generated`` seeded keys and as many composed identifiers. The distinct plain words of
-    about ``sample_documents`` texts, as written and in capitals, are ordinary too, so that long words
-    of the corpus's own languages raise no alarm.
+    about ``sample_documents`` texts, as written and in capitals, are ordinary too, so that long
+    words of the corpus's own languages raise no alarm.
     """
     rng = random.Random(seed)
     tokens = [make(rng) for make in (random_key, identifier) for _ in range(generated)]

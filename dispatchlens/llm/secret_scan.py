@@ -41,7 +41,8 @@ class Rule(NamedTuple):
 BASE_RULES = (
     Rule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         value_group=2,
         min_value_length=6,
     ),
@@ -52,7 +53,7 @@ BASE_RULES = (
 
 @dataclass(frozen=True)
 class RandomnessModel:
-    """``log_ratios[state, next]``: how much likelier a step is in random than in ordinary tokens."""
+    """``log_ratios[state, next]``: how much likelier a step is in random than in ordinary text."""
 
     log_ratios: np.ndarray
 
@@ -86,8 +87,8 @@ def scan_secrets(
     """Add the ``secrets`` of each whole ``text``, by start and then in the order of ``rules``.
 
     Each has a ``kind``, and the ``start`` and ``end`` of its match and the ``value_start`` of the
-    secret itself, in code points from 0 with the end exclusive. Matches of one kind are leftmost and
-    do not overlap; those of different kinds may. ``random`` comes after the rules' kinds.
+    secret itself, in code points from 0 with the end exclusive. Matches of one kind are leftmost
+    and do not overlap; those of different kinds may. ``random`` comes after the rules' kinds.
 
     A null or empty text has no secrets. Rows are scanned one by one, so repeated rows agree and an
     empty table stays empty. Other columns pass, but for an earlier ``secrets``.
@@ -112,7 +113,8 @@ def _transitions(token: Column) -> Column:
     """Each step through ``token`` as ``state * STATES + next``."""
 
     def steps(states: Column) -> Column:
-        return F.transform(states, lambda own, at: F.zeroifnull(F.get(states, at - 1)) * STATES + own)
+        earlier = F.slice(F.array_prepend(states, 0), 1, F.size(states))
+        return F.zip_with(earlier, states, lambda state, following: state * STATES + following)
 
     characters = F.array_remove(F.split(token, ""), "")
     return let(F.transform(characters, lambda one: F.instr(F.lit(ALPHABET), one)), steps)
@@ -125,7 +127,8 @@ def _matches(text: Column, rule: Rule, order: int) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(matches))
         strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         values = F.regexp_extract_all(text, F.lit(rule.pattern), rule.value_group)
-        parts = F.arrays_zip(running_totals(strides), matches, values if rule.value_group else matches)
+        values = values if rule.value_group else matches
+        parts = F.arrays_zip(running_totals(strides), matches, values)
         parts = parts.cast("array<struct<end: long, match: string, value: string>>")
         long_enough = F.filter(parts, lambda part: F.length(part["value"]) >= rule.min_value_length)
         return F.when(F.size(matches) > 0, F.transform(long_enough, span)).otherwise(F.array())

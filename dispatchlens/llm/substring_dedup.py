@@ -57,8 +57,9 @@ class SpanRule(NamedTuple):
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """Cut from each ``text`` what stands earlier in it, or in a text with a smaller ``doc_id``.
 
-    Sentences are compared exactly but for white space. ``n_sentences`` and ``n_removed`` count them,
-    and ``removed_spans`` tells where the cuts were, in code points from 0 with the end exclusive.
+    Sentences are compared exactly but for white space. ``n_sentences`` and ``n_removed`` count
+    them, and ``removed_spans`` tells where the cuts were, in code points from 0 with the end
+    exclusive.
 
     Null and empty texts come back unchanged. Rows that share an id take nothing from each other,
     and a null id comes after all others. An empty table stays empty. Other columns pass, unless a
@@ -73,7 +74,8 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     @F.arrow_udf(RESULT_TYPE)
     def cut(texts: pa.Array, lost: pa.Array) -> pa.Array:
         pairs = zip(texts, lost)
-        return pa.array((_cut(text.as_py(), own.as_py() or (), rule) for text, own in pairs), RESULT)
+        results = (_cut(text.as_py(), own.as_py() or (), rule) for text, own in pairs)
+        return pa.array(results, RESULT)
 
     hashes = by_shard(F.col("text"), hash_shard, "array<binary>")
     spans = materialize(docs.select(owner, F.explode_outer(hashes).alias("hash")), "spans").dropna()
@@ -113,7 +115,8 @@ def _split_after(end: re.Pattern, text: str) -> list[str]:
 def _span_hashes(parts: list[str], rule: SpanRule) -> list[bytes]:
     normal = [" ".join(part.split()) for part in parts]
     count = max(len(normal) - rule.sentences + 1, bool(normal))
-    return [xxh3_128_digest("\n".join(normal[at : at + rule.sentences]).encode()) for at in range(count)]
+    spans = ("\n".join(normal[first : first + rule.sentences]) for first in range(count))
+    return [xxh3_128_digest(span.encode()) for span in spans]
 
 
 def _cut(text: str | None, lost: list[bytes], rule: SpanRule) -> tuple:

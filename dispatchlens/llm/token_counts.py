@@ -5,7 +5,7 @@ that reaches it and the number of pieces on that path. The rules are the unigram
 
 - of equal scores, the path whose last piece starts first wins;
 - a character that is no piece scores ten below the lowest piece;
-- it counts as its UTF-8 bytes if the vocabulary has byte pieces, and else a run of them counts once.
+- it counts as its UTF-8 bytes if the vocabulary has byte pieces, and else a run of them as one.
 
 Scores add up in double precision, as in the ``tokenizers`` library.
 """

@@ -1,8 +1,8 @@
 """Decontamination and its FM-index against direct search."""
 
-import hashlib
 import random
 import re
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -40,11 +40,15 @@ def direct_search(texts, items, window_words=10):
         yield len(words), sorted(hit), sorted(found)
 
 
-@given(st.lists(st.integers(0, 3), max_size=200), st.lists(st.integers(1, 3), min_size=1, max_size=4))
+@given(
+    symbols=st.lists(st.integers(0, 3), max_size=200),
+    phrase=st.lists(st.integers(1, 3), min_size=1, max_size=4),
+)
 def test_index_locates_every_occurrence(symbols, phrase):
     padded = np.array([phrase + [GAP] * (4 - len(phrase))], np.uint8)
     _, starts = FmIndex(np.array([*symbols, GAP], np.uint8), 3).find(padded)
-    assert sorted(starts) == [i for i in range(len(symbols)) if symbols[i : i + len(phrase)] == phrase]
+    expected = [at for at in range(len(symbols)) if symbols[at : at + len(phrase)] == phrase]
+    assert sorted(starts) == expected
 
 
 @pytest.mark.parametrize("sizes", [{}, {"block_bytes": 300, "shard_bytes": 500}])
@@ -53,7 +57,8 @@ def test_hits_equal_direct_search_however_the_work_is_cut(spark, sizes):
     items = [(number % 12, prose(rng, rng.randint(3, 8), 4)) for number in range(14)]
     items += [(20, None), (21, "?!"), (None, "TWO, words"), (22, "École"), (23, "𝒜stral letters")]
     texts = [*ODD_TEXTS, *(prose(rng, rng.randrange(80), 5) for _ in range(150)), "two", "words"]
-    rows = by_id(find_contamination(documents(spark, texts), table(spark, items, BENCHMARK), 5, **sizes))
+    benchmark = table(spark, items, BENCHMARK)
+    rows = by_id(find_contamination(documents(spark, texts), benchmark, 5, **sizes))
     for row, (n_words, hit, found) in zip(rows, direct_search(texts, items, 5), strict=True):
         covered = [word for span in row.spans for word in range(span.first_word, span.end_word)]
         assert (row.n_words, covered, row.n_hit, row["items"]) == (n_words, hit, len(hit), found)
@@ -79,7 +84,7 @@ def test_sample_documents_match_direct_search(spark, medium_dir):
     docs = by_id(spark.read.parquet(f"{medium_dir}/documents.parquet"))
     items = spark.read.parquet(f"{medium_dir}/benchmark.parquet").collect()
     expected = [
-        (doc.doc_id, n, len(hit), len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), bool(hit))
+        (doc.doc_id, n, len(hit), len(ids), sha256(",".join(ids).encode()).hexdigest(), bool(hit))
         for doc, (n, hit, ids) in zip(docs, direct_search([doc.text for doc in docs], items))
     ]
     assert any(row[-1] for row in expected)

@@ -35,7 +35,8 @@ def test_groups_hold_across_restarts_and_collisions(spark, tmp_path, digest):
         if delivery:
             table(spark, delivery, DOCUMENTS).coalesce(2).write.mode("append").parquet(inbox)
         seen += delivery
-        groups = ExactDeduplicator(spark, inbox, f"{tmp_path}/job", digest=digest).catch_up().groups()
+        job = ExactDeduplicator(spark, inbox, f"{tmp_path}/job", digest=digest)
+        groups = job.catch_up().groups()
         assert by_id(groups.select("doc_id", "keep_id", "group_size", "kept")) == grouped(seen)
 
 

@@ -7,7 +7,6 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from dispatchlens.llm.language import (
     SMOOTHING,
@@ -49,7 +48,8 @@ def test_likelihood_is_the_sum_over_all_segmentations():
     words = ["".join(rng.choices("ab", k=rng.randint(1, 6))) for _ in range(60)]
     texts = [" ".join(rng.sample(words, rng.randint(1, 3))) for _ in range(40)]
     found, _ = log_likelihoods(pa.array(texts), piece_matcher(PIECES), weights)
-    expected = [sum(np.exp(weights[cut].sum(axis=0)) for cut in segmentations(f" {t}")) for t in texts]
+    cuts = [list(segmentations(f" {text}")) for text in texts]
+    expected = [sum(np.exp(weights[cut].sum(axis=0)) for cut in own) for own in cuts]
     assert found == pytest.approx(np.log(expected))
 
 
@@ -97,5 +97,5 @@ def test_a_model_without_labels_determines_nothing(spark):
 def test_held_out_documents_are_identified(spark, medium_dir):
     truth = spark.read.parquet(f"{medium_dir}/documents.parquet")
     held_out = document_languages(spark, medium_dir).where("held_out").join(truth, "doc_id")
-    count, right = held_out.agg(F.count("*"), F.count_if(F.col("lang") == F.col("lang_pred"))).first()
+    count, right = held_out.selectExpr("count(*)", "count_if(lang = lang_pred)").first()
     assert count > 200 and right / count >= 0.98

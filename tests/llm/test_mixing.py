@@ -19,7 +19,8 @@ SIZED = "doc_id long, source string, size long"
 
 def exact_targets(source_sizes):
     names = sorted(source_sizes, key=lambda name: (name is None, name))
-    weights, budget, targets = dict(zip(names, cycle([3, 1, 2]))), Fraction(3, 2) * source_sizes.total(), {}
+    weights, targets = dict(zip(names, cycle([3, 1, 2]))), {}
+    budget = Fraction(3, 2) * source_sizes.total()
     while weights:
         shares = {name: budget * weight / sum(weights.values()) for name, weight in weights.items()}
         over = [name for name in shares if shares[name] > 2 * source_sizes[name]]
@@ -39,7 +40,8 @@ def check_mix(rows, tolerance):
         taken[row.source] += (row.size or 0) * row.copies
     targets = exact_targets(sizes)
     for row in rows:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.copies <= (2 if row.size else 0)
     assert all(abs(taken[source] - targets[source]) <= tolerance for source in sizes)
 

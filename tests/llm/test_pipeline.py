@@ -38,7 +38,8 @@ def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("corpus")
     rows = [(i, text, "en" if i else None, "web" if i else None, i) for i, text in TEXTS.items()]
     table(spark, rows + [rows[3]], DOCUMENTS).write.parquet(f"{path}/documents.parquet")
-    table(spark, [(1, LEAK)], "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
+    benchmark = table(spark, [(1, LEAK)], "item_id long, text string")
+    benchmark.write.parquet(f"{path}/benchmark.parquet")
     return str(path)
 
 

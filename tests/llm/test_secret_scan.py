@@ -22,7 +22,8 @@ KINDS = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "
 ORDINARY = """
     AbstractSingletonProxyFactoryBean getElementsByClassName internationalization x86_64-linux-gnu
     MAX_CONCURRENT_UPLOADS_PER_HOST usr/share/applications/editor Donaudampfschifffahrtsgesellschaft
-    2024-03-10_backup_of_the_photos 4111111111111111 convertUtf8ToBase64String electroencephalography
+    2024-03-10_backup_of_the_photos 4111111111111111 convertUtf8ToBase64String
+    electroencephalography
     NSAttributedStringKey requestAnimationFrame UNCHARACTERISTICALLY test_rejects_negative_amounts
 """.split()
 
@@ -44,7 +45,8 @@ def model(spark):
 
 def test_base_spans_equal_direct_search(spark, small_dir, tmp_path):
     rng = random.Random(9)
-    parts = ["Token", "api_key", "to\u212aen", "=", " : ", "'", "abc", "abcdef012345", "😀", " ", "\n"]
+    parts = ["Token", "api_key", "to\u212aen", "=", " : ", "'", "abc", "abcdef012345"]
+    parts += ["😀", " ", "\n"]
     parts += ["AKIA", "EXAMPLE0", "secret=x", "PASSWD="]
     texts = ["".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(400)] + ODD_TEXTS
     texts += ["é " * 200_000 + "token=madeup " * 5_000, "f" * 100_000]
@@ -61,8 +63,9 @@ def test_log_ratio_follows_the_counted_transitions(spark):
     rows = [("ab", True), ("aa", False), ("", False), (None, True), ("zz", None)]
     fitted = train_randomness_model(table(spark, rows, "token string, is_random boolean"))
     assert fitted.log_ratios.shape == (STATES, STATES)
-    scores = documents(spark, ["ab", "aa", "zz"]).withColumn("score", fitted.log_ratio(F.col("text")))
-    assert [row.score for row in by_id(scores)] == pytest.approx([np.log(3), -np.log(3), 0], abs=1e-3)
+    tokens = documents(spark, ["ab", "aa", "zz"])
+    rows = by_id(tokens.withColumn("score", fitted.log_ratio(F.col("text"))))
+    assert [row.score for row in rows] == pytest.approx([np.log(3), -np.log(3), 0], abs=1e-3)
 
 
 def test_held_out_keys_are_found_and_ordinary_names_are_not(spark, model):

@@ -38,7 +38,8 @@ def components(nodes, edges):
 def clustered(rng, count):
     values = [rng.getrandbits(64) for _ in range(5)]
     while len(values) < count:
-        values.append(rng.choice(values) ^ sum(1 << b for b in rng.sample(range(64), rng.randint(1, 5))))
+        flipped = rng.sample(range(64), rng.randint(1, 5))
+        values.append(rng.choice(values) ^ sum(1 << bit for bit in flipped))
     return list(dict.fromkeys(values))
 
 
@@ -76,11 +77,12 @@ def test_links_connect_what_all_pairs_connect(spark, tile_rows):
 def test_fingerprints_of_odd_and_long_texts(spark, shingle_words):
     texts = [*ODD_TEXTS, "a b c d", prose(random.Random(1), 20_000)]
     rows = by_id(fingerprinted(documents(spark, texts), shingle_words))
-    assert [row.fingerprint % 2**64 for row in rows] == [fingerprint(t, shingle_words) for t in texts]
+    expected = [fingerprint(text, shingle_words) for text in texts]
+    assert [row.fingerprint % 2**64 for row in rows] == expected
 
 
 def test_null_and_repeated_ids(spark):
-    rows = [(7, None), (3, " "), (None, ""), (None, "alone here"), (9, "a b"), (9, "a b"), (7, "A B")]
+    rows = [(7, None), (3, " "), (None, ""), (None, "alone"), (9, "a b"), (9, "a b"), (7, "A B")]
     groups = near_duplicate_groups(table(spark, rows, "doc_id long, text string"))
     found = sorted(map(str, groups.select("doc_id", "component_id").toArrow().to_pylist()))
     expected = [(7, 3), (3, 3), (None, 3), (None, None), (9, 7), (9, 7), (7, 7)]

@@ -9,9 +9,11 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A word that ends only at ASCII white space, and one that also ends at ASCII punctuation.
+# A word that ends only at ASCII white space.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
-PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word that ends at all ASCII but letters and digits. Java tests a class of single characters
+# against one bitmap, whereas each range in a class costs a call.
+PLAIN_WORD = "[^" + "".join(rf"\x{c:02X}" for c in range(128) if not chr(c).isalnum()) + "]+"
 
 
 def text_or_empty(name: str = "text") -> Column:

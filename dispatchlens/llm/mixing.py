@@ -17,18 +17,16 @@ from pyspark.sql import functions as F
 
 from dispatchlens.llm.frames import SEED
 from dispatchlens.operators.joins import lookup_join
+from dispatchlens.operators.skew import shuffle_partitions
 from dispatchlens.operators.sweep import SumBefore, Sweep
 from dispatchlens.storage.scratch import materialize
 
-# Tokens that are left to the knapsack at least. The rest of a budget is filled evenly from all sizes.
+# Tokens left to the knapsack at least. The rest of a budget is filled evenly from all sizes.
 KNAPSACK_TOKENS = 1 << 16
 
-# The documents of one source and size are ranked in this many separate cells.
-CELLS = 4_096
-
 
 def cyclic_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
-    """Each ``source`` with its ``weight``, dealt from ``pattern`` in code point order, null last."""
+    """Each ``source`` with a ``weight``, dealt from ``pattern`` in code point order, null last."""
     sources = docs.select(F.isnull("source").alias("is_null"), "source").distinct()
     ranked = Sweep.over_all(sources, sources.columns).fold(rank=SumBefore(F.lit(1))).rows
     weights = F.lit([float(weight) for weight in pattern])
@@ -40,22 +38,25 @@ def mix_sources(
 ) -> DataFrame:
     """Decide how many ``copies`` of each document, of ``size`` tokens, go into the mix.
 
-    The mix is ``share`` times all tokens, divided by the ``weight`` of each ``source``. A ``target``
-    stops at ``max_epochs`` times the ``source_size``, and the excess is shared out again.
+    The mix is ``share`` times all tokens, divided by the ``weight`` of each ``source``. A
+    ``target`` stops at ``max_epochs`` times the ``source_size``, and the excess is shared out
+    again.
 
     Null is a source like any other, and a source without a weight gives nothing. A null size counts
-    as 0, and a document without tokens is never taken. The draw goes by ``doc_id``, so reruns agree,
-    up to swapping rows that are equal in id, source and size. An empty table stays empty. Other
-    columns pass, unless a result has their name.
+    as 0, and a document without tokens is never taken. The draw goes by ``doc_id``, so reruns
+    agree, up to swapping rows that are equal in id, source and size. An empty table stays empty.
+    Other columns pass, unless a result has their name.
     """
     # Unlike a bare null, a struct around it equals itself in a join.
     origin = F.struct("source").alias("origin")
+    # Cells are equal ranges of the draw, one per task. Their number has no effect on the ranks.
+    cell_width = (2**63 - 1) // shuffle_partitions(docs.sparkSession)
     rows = docs.select(
         origin,
         F.greatest(F.col("size").cast("long"), F.lit(0)).alias("size"),
-        F.xxhash64("doc_id", F.lit(seed)).alias("draw"),
+        F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 1).alias("draw"),
         F.struct("*").alias("doc"),
-    ).withColumn("cell", F.pmod("draw", F.lit(CELLS)))
+    ).withColumn("cell", F.expr(f"draw div {cell_width}"))
     cell = ["origin", "size", "cell"]
     cells = materialize(rows.groupBy(*cell).agg(F.count("*").alias("members")), "size-cells")
     histogram = cells.groupBy("origin", "size").agg(F.sum("members").alias("documents"))

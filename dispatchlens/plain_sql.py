@@ -16,6 +16,8 @@ def plain_sql(job: Callable) -> str | None:
     A line ``-- include <path in the package>`` stands for the shared expressions in that file.
     """
     package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
     file = resources.files(package) / f"{job.__name__}.sql"
     return _expanded(file) if file.is_file() else None
 

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dispatchlens.concurrency import side_by_side
 from dispatchlens.domain import (
     REPORT_WINDOWS,
     error_label,
@@ -39,7 +40,7 @@ from dispatchlens.plans.reports.layout import (
 )
 from dispatchlens.sources.csv_output import write_csv, write_wide_csv
 from dispatchlens.sources.records import ORDERS_CSV, POLLING_CSV, STATUS_CSV
-from dispatchlens.sources.tables import Tables
+from dispatchlens.sources.tables import ORDER_COLUMNS, Tables
 from dispatchlens.storage.scratch import materialize, scratch_path
 
 
@@ -158,15 +159,21 @@ def _packed(
     own = _numbered("own", order_columns.values())
     totals = _numbered("total", probe.totals(F.lit(1), windows).values())
     ties = _numbered("ties", probe.nearest_ties() if compat else ())
-    code_columns = [] if codes is None else codes.columns(windows)
-    declared = _declared_counts(probe, code_columns, windows)
-    rows = probe.attach({**own, **totals, CODE_COUNTS: declared, **nearest, **ties})
 
+    findings = {**own, **totals, **nearest, **ties}
     if codes is None:
-        discovered = discover_code_counts(
-            orders, polls, windows, null_safe=compat, max_columns=max_columns
+        options = {"null_safe": compat, "max_columns": max_columns}
+        needed = [*ORDER_COLUMNS, *findings]
+        rows, discovered = side_by_side(
+            dataset.orders.sparkSession,
+            lambda: materialize(probe.attach(findings).select(*needed), "order-findings"),
+            lambda: discover_code_counts(orders, polls, windows, **options),
         )
         rows, code_columns = discovered.join_to(rows), discovered.columns
+    else:
+        code_columns = codes.columns(windows)
+        declared = _declared_counts(probe, code_columns, windows)
+        rows = probe.attach({**findings, CODE_COUNTS: declared})
     if compat:
         rows = _repeated(zero_nulls(rows, [*own, *nearest]), *ties)
     headers = [*order_columns, *[total_column(window.name) for window in windows]]

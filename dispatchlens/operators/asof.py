@@ -49,6 +49,11 @@ def asof_join(
     events = events.placed(null_safe)
     if ties == "first":
         return _first_match(anchors, events, direction, tolerance, null_safe, into)
+    if direction != "nearest" and tolerance is None and not null_safe:
+        # The sweep that finds the nearest time can keep its rows too, so the events are read once.
+        side = "before" if direction == "backward" else "after"
+        tied = nearest_events(anchors, events, 1, sides=[side], dense=True, how="left")
+        return tied.drop("side", "rank").withColumnRenamed("event", into)
     matched = _first_match(anchors, events.times(), direction, tolerance, null_safe, "_time")
     wanted = materialize(matched.withColumn("_time", F.col("_time")[events.time]), "asof-times")
     candidates = events.rows.select(
@@ -105,11 +110,13 @@ def nearest_events(
     *,
     sides: Sequence[Side] = ("before", "after"),
     dense: bool = False,
+    how: Literal["inner", "left"] = "inner",
 ) -> DataFrame:
     """Pair each anchor with the events of ``rank`` 1 to ``count`` on each ``side`` of it.
 
     If ``dense``, simultaneous events share a rank; otherwise they are numbered by their integer
-    seq. An event at the anchor's time lies on both sides. The event is the struct column ``event``.
+    seq. An event at the anchor's time lies on both sides. The event is the struct column ``event``;
+    ``how="left"`` keeps the ranks that have none.
 
     Events are numbered once along their key. An anchor learns the number at its own place, from
     which the numbers of its neighbours follow, so only the pairs in the result are ever formed.
@@ -117,9 +124,10 @@ def nearest_events(
     if not dense and not events.has_integer_seq():
         raise ValueError("numbering simultaneous events needs an integer seq column")
     if not dense and len(sides) > 1:
-        return stack(nearest_events(anchors, events, count, sides=[side]) for side in sides)
-    numbered = _number_events(anchors.placed(), events, count, sides, dense)
-    number, rank = F.col("_number"), F.col("rank")
+        return stack(nearest_events(anchors, events, count, sides=[s], how=how) for s in sides)
+    anchors = anchors if how == "left" else anchors.placed()
+    numbered = _number_events(anchors, events, count, sides, dense)
+    number, rank = F.when(F.col(ANCHOR)[anchors.time].isNotNull(), F.col("_number")), F.col("rank")
     wanted = (
         numbered.where(F.col("side").isNotNull())
         .withColumn("rank", F.explode(F.sequence(F.lit(1), F.lit(count))))
@@ -133,7 +141,7 @@ def nearest_events(
         )
     )
     candidates = numbered.where(F.col("side").isNull()).select("_key", "_number", "event")
-    pairs = balanced_join(wanted, candidates, [anchors.key, "_wanted"], ["_key", "_number"])
+    pairs = balanced_join(wanted, candidates, [anchors.key, "_wanted"], ["_key", "_number"], how)
     return pairs.drop("_wanted", "_key", "_number")
 
 

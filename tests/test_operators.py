@@ -88,7 +88,8 @@ def test_folds_do_not_depend_on_slicing(spark, split_hot_keys, values, hot_key_r
 
 @pytest.mark.parametrize("direction", ["backward", "forward", "nearest"])
 @pytest.mark.parametrize(
-    "ties, tolerance, null_safe", [("first", None, True), ("first", 20, False), ("all", 30, True)]
+    "ties, tolerance, null_safe",
+    [("first", None, True), ("first", 20, False), ("all", 30, True), ("all", None, False)],
 )
 def test_asof_join(anchors, events, direction, ties, tolerance, null_safe):
     reach = float("inf") if tolerance is None else tolerance

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from dispatchlens.catalog import JOBS
 from dispatchlens.functions.time import TimeWindow, duration, moment
-from dispatchlens.operators.joins import equi_join, fan_out_join, lookup_join
+from dispatchlens.operators.joins import balanced_join, equi_join, fan_out_join, lookup_join
+from dispatchlens.operators.overlap import overlap_graph
 from dispatchlens.operators.probe import JUST_AFTER, Probe
 from dispatchlens.operators.skew import KeyColumn, find_hot_keys
 from dispatchlens.operators.sweep import SumBefore
@@ -95,6 +96,22 @@ def test_many_orders_meet_many_codes_across_tasks(spark):
     assert largest_task_share(pairs) < 0.4
 
 
+def test_a_large_area_of_busy_devices_is_matched_across_tasks(spark, monkeypatch):
+    joins = []
+
+    def noted_join(*sides):
+        joins.append(balanced_join(*sides))
+        return joins[-1]
+
+    monkeypatch.setattr("dispatchlens.operators.overlap.balanced_join", noted_join)
+    # All members share item 0, and each shares one more with exactly two others.
+    items = F.explode(F.array(F.lit(0), 1 + F.floor(F.col("id") / 3))).alias("item")
+    rows = spark.range(1_500).select(F.lit(1).alias("area"), "id", items)
+    degrees = overlap_graph(rows, "area", "id", "item", max_paired_items=1).degrees
+    assert sorted(degrees.collect()) == [(member, 2) for member in range(1_500)]
+    assert largest_task_share(joins[0]) < 0.4
+
+
 def test_a_split_sweep_samples_once_and_pushes_its_filter(odd, plan, split_hot_keys, monkeypatch):
     sampled, sample = [], type(odd.polls).sample
 

@@ -35,7 +35,6 @@ def build_session(
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like ``spark`` but for ``settings``, which then do not reach the caller's jobs."""
     session = spark.newSession()
-    for key, value in {**spark.conf.getAll, **settings}.items():
-        if key in settings or spark.conf.isModifiable(key):
-            session.conf.set(key, value)
+    for key, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
     return session

@@ -10,8 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The text that a task works on at a time. Its working memory is a small multiple of this.
-SHARD_BYTES = 4 << 20
+# The text that a task works on at a time. Its working memory is some tens of times this.
+SHARD_BYTES = 2 << 20
 
 
 def slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
@@ -70,6 +70,9 @@ def by_shard(
 
     @F.arrow_udf(result_type)
     def per_text(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(shard) for shard in shards(texts, shard_bytes)])
+        results = pa.concat_arrays([compute(shard) for shard in shards(texts, shard_bytes)])
+        # Workers outlive their tasks, and would hold on to this memory while other stages run.
+        pa.default_memory_pool().release_unused()
+        return results
 
     return per_text(text.cast("string"))

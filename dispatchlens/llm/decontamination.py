@@ -28,6 +28,7 @@ from dispatchlens.llm.arrays import (
 )
 from dispatchlens.llm.expressions import PLAIN_WORD, let, text_or_empty, total
 from dispatchlens.llm.fm_index import GAP, FmIndex
+from dispatchlens.llm.frames import use_small_arrow_batches
 from dispatchlens.storage.scratch import materialize
 
 SPANS = "array<struct<first_word: long, end_word: long, start: long, end: long>>"
@@ -76,6 +77,7 @@ def find_contamination(
     a null id reads as empty. Repeated documents agree, an empty corpus stays empty and an empty
     benchmark hits nothing. Other columns pass, unless a result has their name.
     """
+    use_small_arrow_batches(docs.sparkSession)
     rows = docs.withColumns(
         {"spans": F.array().cast(SPANS), "items": F.array().cast("array<string>")}
     )

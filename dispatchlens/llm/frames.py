@@ -12,12 +12,24 @@ SEED = 42
 # Rows of two or three integers, so that a broadcast of this many takes some tens of megabytes.
 MAX_BROADCAST_KEYS = 500_000
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 4_000_000
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def use_small_arrow_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in small batches, unless the session already has its own limit.
+
+    Spark's default batch of long texts takes hundreds of megabytes outside an executor's heap.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add each field of the struct ``result`` as a column, replacing any column of its name.
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dispatchlens.llm.arrays import by_shard
-from dispatchlens.llm.frames import SEED
+from dispatchlens.llm.frames import SEED, use_small_arrow_batches
 from dispatchlens.llm.html_blocks import block_features, text_blocks
 from dispatchlens.storage.scratch import materialize, scratch_path
 
@@ -85,6 +85,7 @@ def extract_main_text(pages: DataFrame, tree: BlockTree) -> DataFrame:
     one, so repeated rows agree and an empty table stays empty. Other columns pass, but for an
     earlier ``text``.
     """
+    use_small_arrow_batches(pages.sparkSession)
 
     def extract(shard: pa.Array) -> pa.Array:
         pages = [text_blocks(page) for page in shard.to_pylist()]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from dispatchlens.llm.arrays import by_shard, shards
 from dispatchlens.llm.expressions import constant
-from dispatchlens.llm.frames import in_sample, with_fields
+from dispatchlens.llm.frames import in_sample, use_small_arrow_batches, with_fields
 from dispatchlens.llm.lattice import Lattice, Matcher, lattices, piece_matcher
 from dispatchlens.llm.vocabularies import MULTILINGUAL_RANKS, byte_pieces, tokenizer_file
 from dispatchlens.operators.skew import shuffle_partitions
@@ -77,6 +77,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     no language. Ties go to the language that sorts first. Rows are scored one by one, so repeated
     rows agree and an empty table stays empty. Other columns pass, unless a result has their name.
     """
+    use_small_arrow_batches(docs.sparkSession)
     labels = pa.array([*model.languages, UNDETERMINED])
     log_priors = model.log_priors
     shared = docs.sparkSession.sparkContext.broadcast(

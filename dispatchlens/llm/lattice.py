@@ -12,7 +12,7 @@ import numpy as np
 from dispatchlens.llm.arrays import offsets_of, owners, slices
 
 # Characters in one lattice. Each gives about three edges.
-LATTICE_CHARACTERS = 1 << 17
+LATTICE_CHARACTERS = 1 << 15
 
 # An Aho-Corasick automaton that reports piece numbers, and the length of each piece.
 Matcher = tuple[ahocorasick.Automaton, np.ndarray]

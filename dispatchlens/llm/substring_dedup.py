@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from dispatchlens.llm.arrays import by_shard
-from dispatchlens.llm.frames import with_fields
+from dispatchlens.llm.frames import use_small_arrow_batches, with_fields
 from dispatchlens.operators.joins import lookup_join
 from dispatchlens.storage.scratch import materialize
 
@@ -65,6 +65,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     and a null id comes after all others. An empty table stays empty. Other columns pass, unless a
     result has their name.
     """
+    use_small_arrow_batches(docs.sparkSession)
     owner = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("owner")
 
     def hash_shard(texts: pa.Array) -> pa.Array:

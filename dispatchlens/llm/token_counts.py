@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from dispatchlens.llm.arrays import by_shard, bytes_of, cut_bytes, offsets_of
+from dispatchlens.llm.frames import use_small_arrow_batches
 from dispatchlens.llm.lattice import Lattice, Matcher, lattices, piece_matcher
 from dispatchlens.llm.vocabularies import SCORED_PIECES, tokenizer_file
 
@@ -46,6 +47,7 @@ def count_tokens(docs: DataFrame, model_file: Path | str | None = None) -> DataF
     Null and empty texts count 0. Rows are counted one by one, so repeated rows agree and an empty
     table stays empty. Other columns pass, but for an earlier ``n_tokens``.
     """
+    use_small_arrow_batches(docs.sparkSession)
     vocabulary = _read_vocabulary(model_file or tokenizer_file(SCORED_PIECES))
     shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
 

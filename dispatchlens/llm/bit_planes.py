@@ -35,7 +35,7 @@ def close_pairs(
         low, high = (np.clip(edge[probes] - blocks * LANES, 0, LANES) for edge in (starts, stops))
         lanes = LANES_BELOW[high] & ~LANES_BELOW[low]
         left, lanes = _lanes_within(fingerprints[probes], planes, blocks, lanes, radius, bit_order)
-        found, lane = np.nonzero(_bits(lanes))
+        found, lane = np.nonzero(bits_of(lanes))
         yield probes[left[found]], blocks[left[found]] * LANES + lane
 
 
@@ -73,7 +73,7 @@ def _lanes_within(
     return left, lanes
 
 
-def _bits(words: np.ndarray) -> np.ndarray:
+def bits_of(words: np.ndarray) -> np.ndarray:
     """A row of 64 bits for each word, lowest first."""
     octets = words.astype("<u8").view(np.uint8)
     return np.unpackbits(octets, bitorder="little").reshape(-1, BITS)
@@ -81,5 +81,5 @@ def _bits(words: np.ndarray) -> np.ndarray:
 
 def _planes(fingerprints: np.ndarray) -> np.ndarray:
     """``planes[bit, block]``."""
-    bits = _bits(np.pad(fingerprints, (0, -len(fingerprints) % LANES)))
+    bits = bits_of(np.pad(fingerprints, (0, -len(fingerprints) % LANES)))
     return np.packbits(bits.T.ravel(), bitorder="little").view("<u8").reshape(BITS, -1)

@@ -9,18 +9,19 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations, pairwise
+from itertools import combinations, islice, pairwise, repeat
 from math import comb
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from dispatchlens.llm.arrays import owners, slices
-from dispatchlens.llm.bit_planes import BITS, close_pairs
-from dispatchlens.llm.expressions import SPACED_WORD, constant, lower_words, text_or_empty
+from dispatchlens.llm.arrays import by_shard
+from dispatchlens.llm.bit_planes import BITS, bits_of, close_pairs
+from dispatchlens.llm.expressions import constant
+from dispatchlens.llm.frames import use_small_arrow_batches
 from dispatchlens.operators.components import connected_components
 from dispatchlens.operators.joins import lookup_join
 from dispatchlens.operators.skew import shuffle_partitions
@@ -30,8 +31,7 @@ from dispatchlens.storage.scratch import materialize
 BUCKET_TARGET = 1_024
 MAX_KEYS = 64
 
-HASHES_AT_ONCE = 1 << 18
-BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
+HASH_SEED = 42
 
 
 def near_duplicate_groups(
@@ -67,32 +67,21 @@ def fingerprinted(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
     Repeated shingles all count, and a text with too few words is one shingle.
     """
-    words = F.col("text")
-
-    def shingle_hash(first: Column) -> Column:
-        members = (F.get(words, first + step) for step in range(shingle_words))
-        return F.xxhash64(F.concat_ws(" ", *members))
-
-    firsts = F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0)))
-    hashes = F.when(F.size(words) > 0, F.transform(firsts, shingle_hash)).otherwise(F.array())
-    return (
-        docs.withColumn("text", lower_words(text_or_empty(), SPACED_WORD))
-        .withColumn("fingerprint", F.arrow_udf(_majority_bits, "long")(hashes))
-        .drop("text")
-    )
-
-
-def _majority_bits(hash_lists: pa.Array) -> pa.Array:
-    sizes = pc.list_value_length(hash_lists).to_numpy()
-    fingerprints = np.zeros((len(sizes), 8), np.uint8)
-    for part in slices(sizes + len(BYTE_BITS), HASHES_AT_ONCE):
-        octets = hash_lists[part].flatten().to_numpy().astype("<i8").view(np.uint8).reshape(-1, 8)
-        first_cells, cells = owners(sizes[part]) * 256, len(sizes[part]) * 256
-        for place in range(8):
-            histograms = np.bincount(first_cells + octets[:, place], minlength=cells)
-            majority = 2 * (histograms.reshape(-1, 256) @ BYTE_BITS) > sizes[part, None]
-            fingerprints[part, place] = np.packbits(majority, bitorder="little")
-    return pa.array(fingerprints.view("<i8").ravel())
+    use_small_arrow_batches(docs.sparkSession)
+    fingerprints = by_shard(F.col("text"), partial(_fingerprints, shingle_words), "long")
+    return docs.withColumn("fingerprint", fingerprints).drop("text")
+
+
+def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
+    votes = np.zeros((len(texts), BITS), bool)
+    for row, text in enumerate(texts.cast(pa.large_binary()).to_pylist()):
+        # The methods of bytes know only ASCII letters and ASCII white space.
+        words = text.lower().split()
+        columns = (islice(words, step, None) for step in range(min(shingle_words, len(words))))
+        shingles = map(b" ".join, zip(*columns))
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
+        votes[row] = bits_of(hashes).sum(axis=0, dtype=np.uint32) > len(hashes) // 2
+    return pa.array(np.packbits(votes, bitorder="little").view("<i8"))
 
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:

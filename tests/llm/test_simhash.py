@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from dispatchlens.llm.bit_planes import close_pairs
@@ -81,6 +82,11 @@ def test_fingerprints_of_odd_and_long_texts(spark, shingle_words):
     assert [row.fingerprint % 2**64 for row in rows] == expected
 
 
+def test_a_single_shingle_is_sparks_own_hash_of_it(spark):
+    docs = documents(spark, ["one two three", "é"]).withColumn("expected", F.xxhash64("text"))
+    assert all(row.fingerprint == row.expected for row in fingerprinted(docs).collect())
+
+
 def test_null_and_repeated_ids(spark):
     rows = [(7, None), (3, " "), (None, ""), (None, "alone"), (9, "a b"), (9, "a b"), (7, "A B")]
     groups = near_duplicate_groups(table(spark, rows, "doc_id long, text string"))

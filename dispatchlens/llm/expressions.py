@@ -51,7 +51,7 @@ def total(numbers: Column, data_type: str = "long") -> Column:
 
 
 def running_totals(numbers: Column) -> Column:
-    """The prefix sums of an array. Doubling the reach each round takes n log n steps in all."""
+    """The prefix sums of an array. Doubling the reach with each pass takes n log n steps."""
 
     def add_earlier(sums: Column, power: Column) -> Column:
         reach = F.pow(2, power).cast("int")

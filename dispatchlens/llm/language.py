@@ -2,7 +2,8 @@
 
 A text's likelihood is summed over all the ways to cut it into pieces, by the forward algorithm. No
 piece reaches from one word into the next, so that sum is a product over words, and a task scores
-each distinct word of a shard once. Case and everything but letters are ignored.
+each distinct word of a shard once. Case and everything but letters are ignored, and a run of more
+than ``WORD_CHARACTERS`` without a space is read as several words.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ UNDETERMINED = "und"
 # The share of each language's probability that is spread evenly, so that no piece is impossible.
 SMOOTHING = 0.01
 
+WORD_CHARACTERS = 100
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -46,7 +49,7 @@ def train_language_model(
     labelled: DataFrame,
     rank_file: Path | str | None = None,
     documents_per_language: int = 2_000,
-    rounds: int = 3,
+    iterations: int = 3,
 ) -> LanguageModel:
     """Fit piece probabilities to ``text`` and ``lang`` by expectation maximisation.
 
@@ -65,7 +68,7 @@ def train_language_model(
         sample = labelled.where(in_sample(population, documents_per_language))
         words = materialize(_word_counts(sample.select(language, "text")), "language-words")
         matcher = labelled.sparkSession.sparkContext.broadcast(piece_matcher(pieces))
-        for _ in range(rounds):
+        for _ in range(iterations):
             counts = _expected_counts(words, matcher, _smoothed(counts))
     return LanguageModel(pieces, languages, np.log(populations), _smoothed(counts))
 
@@ -114,6 +117,9 @@ def log_likelihoods(
 def _letter_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     """The distinct words as bytes after a space, and the word and the text of each occurrence."""
     split = pc.ascii_split_whitespace(texts)
+    if pc.binary_length(split.flatten()).to_numpy().max(initial=0) > WORD_CHARACTERS:
+        long_run = rf"[^\s\v]{{{WORD_CHARACTERS}}}"
+        split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, long_run, r"\0 "))
     raw = split.flatten().dictionary_encode()
     spaced = pc.utf8_replace_slice(pc.utf8_lower(raw.dictionary), 0, 0, " ")
     letters = pc.replace_substring_regex(spaced, r"[^\pL\pM]\PL*", " ")

@@ -140,11 +140,14 @@ def _candidates(words: Column, postings: tuple[dict, dict], templates: int) -> C
 
 def _coverage(words: Column, start: Column, entry: Column) -> Column:
     """The share of a template's words around ``start``, or null if a key phrase is missing."""
-    first = F.greatest(start - entry["before"] - SLACK, F.lit(0))
-    end = start - entry["before"] + entry["length"] + SLACK
-    window = F.slice(words, first + 1, end - first)
+
+    def stretch(first: Column, length: Column) -> Column:
+        # Inside an array function, ``F.slice`` would copy all of a long text's words each time.
+        return F.transform(F.sequence(first, first + length - 1), lambda at: F.get(words, at))
+
+    window = stretch(start - entry["before"] - SLACK, entry["length"] + 2 * SLACK)
     spaced = F.concat(F.lit(" "), F.array_join(window, " "), F.lit(" "))
-    is_anchored = F.slice(words, start + 1, F.size(entry["anchor"])) == entry["anchor"]
+    is_anchored = stretch(start, F.size(entry["anchor"])) == entry["anchor"]
     has_phrases = F.forall(entry["key_phrases"], lambda phrase: spaced.contains(phrase))
     share = F.size(F.array_intersect(entry["words"], window)) / F.size(entry["words"])
     return F.when(is_anchored & has_phrases, share)

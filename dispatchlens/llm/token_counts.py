@@ -12,18 +12,20 @@ Scores add up in double precision, as in the ``tokenizers`` library.
 
 from __future__ import annotations
 
+from collections import deque
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from dispatchlens.llm.arrays import by_shard, bytes_of, cut_bytes, offsets_of
 from dispatchlens.llm.frames import use_small_arrow_batches
-from dispatchlens.llm.lattice import Lattice, Matcher, lattices, piece_matcher
+from dispatchlens.llm.lattice import LATTICE_CHARACTERS, Lattice, Matcher, lattices, piece_matcher
 from dispatchlens.llm.vocabularies import SCORED_PIECES, tokenizer_file
 
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -84,9 +86,11 @@ def _count_texts(texts: pa.Array, vocabulary: _Vocabulary) -> np.ndarray:
     cuts = np.flatnonzero(is_cut)
     encoded = cut_bytes(data, cuts).dictionary_encode()
     words = encoded.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-    by_word = np.zeros(len(words), np.int64)
-    for part, lattice in lattices(words, vocabulary.matcher):
-        by_word[part] = _best_path_lengths(lattice, vocabulary)
+    is_huge = pc.binary_length(encoded.dictionary).to_numpy() > LATTICE_CHARACTERS
+    by_word, ordinary = np.zeros(len(words), np.int64), np.flatnonzero(~is_huge)
+    by_word[is_huge] = [_streamed_length(word, vocabulary) for word in words[is_huge]]
+    for part, lattice in lattices(words[ordinary], vocabulary.matcher):
+        by_word[ordinary[part]] = _best_path_lengths(lattice, vocabulary)
     before_word = offsets_of(by_word[encoded.indices.to_numpy()])
     return np.diff(before_word[np.searchsorted(cuts, text_starts)])
 
@@ -111,3 +115,25 @@ def _best_path_lengths(lattice: Lattice, vocabulary: _Vocabulary) -> np.ndarray:
         ends_in_run[nodes] = fuses[winners]
         length[nodes] = length[sources] + tokens[winners] - (fuses[winners] & ends_in_run[sources])
     return length[lattice.last_nodes]
+
+
+def _streamed_length(word: str, vocabulary: _Vocabulary) -> int:
+    """The same search in constant memory, for a word that is too long for a lattice."""
+    automaton, piece_lengths = vocabulary.matcher
+    sizes, scores = piece_lengths.tolist(), vocabulary.scores.tolist()
+    unknown, matches = len(scores) - 1, automaton.iter(word)
+    match, recent = next(matches, None), deque([(0.0, 0, False)], max(sizes))
+    for place, character in enumerate(word):
+        pieces = []
+        while match and match[0] == place:
+            pieces.append(match[1])
+            match = next(matches, None)
+        if not pieces or sizes[pieces[-1]] > 1:
+            pieces.append(unknown)
+        winner = max(pieces, key=lambda piece: recent[-sizes[piece]][0] + scores[piece])
+        score, length, ends_in_run = recent[-sizes[winner]]
+        tokens = 1
+        if winner == unknown:
+            tokens = len(character.encode()) if vocabulary.has_bytes else int(not ends_in_run)
+        recent.append((score + scores[winner], length + tokens, winner == unknown))
+    return recent[-1][1]

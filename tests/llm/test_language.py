@@ -63,7 +63,8 @@ def test_training_counts_pieces_over_all_segmentations(spark, tmp_path):
         weights = np.array([len(counts) ** -len(cut) for cut in cuts])
         for cut, weight in zip(cuts, weights / weights.sum()):
             np.add.at(counts, cut, weight)
-    fitted = train_language_model(table(spark, [(1, text, "xx")], LABELLED), rank_file, rounds=1)
+    labelled = table(spark, [(1, text, "xx")], LABELLED)
+    fitted = train_language_model(labelled, rank_file, iterations=1)
     expected = (1 - SMOOTHING) * counts / counts.sum() + SMOOTHING / len(counts)
     assert np.exp(fitted.log_probabilities[:, 0]) == pytest.approx(expected)
 
@@ -77,7 +78,7 @@ def test_texts_without_a_letter_are_undetermined(spark, model):
 
 
 def test_long_texts_are_scored_to_their_end(spark, model):
-    texts = ["the garden " * 5_000 + "die Kinder " * 50_000, "погода" * 2_000]
+    texts = ["the garden " * 5_000 + "die Kinder " * 50_000, "погода" * 500_000]
     rows = by_id(identify_languages(documents(spark, texts), model))
     assert [row.lang_pred for row in rows] == ["de", "ru"]
     assert all(math.isclose(row.score, 1) for row in rows)

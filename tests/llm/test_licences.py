@@ -29,7 +29,7 @@ def test_base_phrases_equal_direct_search(spark, small_dir, tmp_path):
     rng = random.Random(8)
     parts = ["CC", "by", "cc-by", "General\nPublic", "license", "all rights", "reserved.", "écc"]
     texts = [" ".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(300)] + ODD_TEXTS
-    texts += ["filler " * 100_000 + "cc by " * 5_000]
+    texts += ["filler " * 100_000 + "cc by all rights reserved " * 50_000]
     texts += [doc.text for doc in spark.read.parquet(f"{small_dir}/documents.parquet").collect()]
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     rows = by_id(document_licences(spark, str(tmp_path)))

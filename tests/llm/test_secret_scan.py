@@ -49,7 +49,7 @@ def test_base_spans_equal_direct_search(spark, small_dir, tmp_path):
     parts += ["😀", " ", "\n"]
     parts += ["AKIA", "EXAMPLE0", "secret=x", "PASSWD="]
     texts = ["".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(400)] + ODD_TEXTS
-    texts += ["é " * 200_000 + "token=madeup " * 5_000, "f" * 100_000]
+    texts += ["é " * 200_000 + "token=madeup " * 50_000, "f" * 100_000]
     texts += [doc.text for doc in spark.read.parquet(f"{small_dir}/documents.parquet").collect()]
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     for row, text in zip(by_id(document_secrets(spark, str(tmp_path))), texts, strict=True):

@@ -54,12 +54,13 @@ def test_ties_and_unknown_runs_count_as_in_sentencepiece(spark, tmp_path, across
     (tmp_path / "tied.model").write_bytes(proto)
     rng = random.Random(3)
     texts = ["".join(rng.choices("aaabbb xy", k=rng.randrange(30))) for _ in range(500)]
+    texts.append("".join(rng.choices("aaabbbxy", k=50_000)))
     expected = [len(ids) for ids in SentencePieceProcessor(model_proto=proto).encode(texts)]
     assert counts(spark, texts, tmp_path / "tied.model") == expected
 
 
 def test_odd_and_long_texts_count_as_in_tokenizers(spark, encode):
-    texts = [*ODD_TEXTS, "An ordinary sentence. " * 20_000, "unbroken" * 2_000]
+    texts = [*ODD_TEXTS, "An ordinary sentence. " * 20_000, "unbroken𝒜" * 50_000]
     assert counts(spark, texts) == [len(encode(text or "")) for text in texts]
 
 

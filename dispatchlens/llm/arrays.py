@@ -12,6 +12,25 @@ from pyspark.sql import functions as F
 
 # The text that a task works on at a time. Its working memory is some tens of times this.
 SHARD_BYTES = 2 << 20
+CACHE_BYTES = 16 << 20
+
+
+class WordCache:
+    """Remembers a function of distinct words from shard to shard, until its memory is full."""
+
+    def __init__(self, compute: Callable[[pa.Array], np.ndarray]):
+        self._compute = compute
+        self._words = pa.array([], pa.large_binary())
+        self._values: list[np.ndarray] = []
+
+    def __call__(self, words: pa.Array) -> np.ndarray:
+        places = np.array(pc.index_in(words, self._words).fill_null(-1))
+        new = words.filter(places < 0)
+        values = np.concatenate([*self._values, self._compute(new)])
+        places[places < 0] = np.arange(len(self._words), len(values))
+        if self._words.nbytes + new.nbytes + values.nbytes <= CACHE_BYTES:
+            self._words, self._values = pa.concat_arrays([self._words, new]), [values]
+        return values[places]
 
 
 def slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:

@@ -8,7 +8,7 @@ than ``WORD_CHARACTERS`` without a space is read as several words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dispatchlens.llm.arrays import by_shard, shards
+from dispatchlens.llm.arrays import WordCache, by_shard, shards
 from dispatchlens.llm.expressions import constant
 from dispatchlens.llm.frames import in_sample, use_small_arrow_batches, with_fields
 from dispatchlens.llm.lattice import Lattice, Matcher, lattices, piece_matcher
@@ -87,8 +87,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         (piece_matcher(model.pieces), model.log_probabilities)
     )
 
+    score_words = WordCache(lambda words: word_log_likelihoods(*shared.value, words))
+
     def predict(texts: pa.Array) -> pa.Array:
-        likelihoods, has_letters = log_likelihoods(texts, *shared.value)
+        likelihoods, has_letters = log_likelihoods(texts, score_words)
         choice, score = np.full(len(texts), len(log_priors)), np.zeros(len(texts))
         if len(log_priors):
             joint = likelihoods[has_letters] + log_priors
@@ -100,21 +102,32 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def log_likelihoods(
-    texts: pa.Array, matcher: Matcher, log_probabilities: np.ndarray
+    texts: pa.Array, score_words: Callable[[pa.Array], np.ndarray]
 ) -> tuple[np.ndarray, np.ndarray]:
     """The log likelihood of each text under each language, and whether the text has a letter."""
     words, occurrences, text_of = _letter_words(texts)
-    by_word = np.zeros((log_probabilities.shape[1], len(words)))
-    for part, lattice in lattices(words, matcher):
-        reached = _forward(lattice, log_probabilities[lattice.piece])
-        by_word[:, part] = reached[lattice.last_nodes].T
-    by_text = np.zeros((len(texts), len(by_word)))
-    for language, scores in enumerate(by_word):
+    by_language = score_words(words).T
+    by_text = np.zeros((len(texts), len(by_language)))
+    for language, scores in enumerate(by_language):
         by_text[:, language] = np.bincount(text_of, scores[occurrences], len(texts))
     return by_text, np.bincount(text_of, minlength=len(texts)) > 0
 
 
-def _letter_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+def word_log_likelihoods(
+    matcher: Matcher, log_probabilities: np.ndarray, words: pa.Array
+) -> np.ndarray:
+    """The log likelihood of each word under each language, summed over its segmentations."""
+    by_word = np.zeros((len(words), log_probabilities.shape[1]))
+    for part, lattice in lattices(_as_latin1(words), matcher):
+        by_word[part] = _forward(lattice, log_probabilities[lattice.piece])[lattice.last_nodes]
+    return by_word
+
+
+def _as_latin1(words: pa.Array) -> list[str]:
+    return [word.decode("latin-1") for word in words.to_numpy(zero_copy_only=False)]
+
+
+def _letter_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct words as bytes after a space, and the word and the text of each occurrence."""
     split = pc.ascii_split_whitespace(texts)
     if pc.binary_length(split.flatten()).to_numpy().max(initial=0) > WORD_CHARACTERS:
@@ -126,8 +139,7 @@ def _letter_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     cleaned = pc.ascii_rtrim(letters, " ").cast(pa.large_binary()).dictionary_encode()
     occurrences = cleaned.indices.to_numpy()[raw.indices.to_numpy()]
     filled = (pc.binary_length(cleaned.dictionary).to_numpy() > 0)[occurrences]
-    words = [word.decode("latin-1") for word in cleaned.dictionary.to_numpy(zero_copy_only=False)]
-    return words, occurrences[filled], pc.list_parent_indices(split).to_numpy()[filled]
+    return cleaned.dictionary, occurrences[filled], pc.list_parent_indices(split).to_numpy()[filled]
 
 
 def _forward(lattice: Lattice, weights: np.ndarray) -> np.ndarray:
@@ -160,13 +172,13 @@ def _word_counts(sample: DataFrame) -> DataFrame:
                     words, occurrences, _ = _letter_words(shard)
                     columns = {
                         "language": pa.repeat(language, len(words)),
-                        "word": pa.array(words, pa.string()),
+                        "word": words.cast(pa.binary()),
                         "uses": np.bincount(occurrences, minlength=len(words)),
                     }
                     yield pa.record_batch(columns)
 
     return (
-        sample.mapInArrow(count, "language long, word string, uses long")
+        sample.mapInArrow(count, "language long, word binary, uses long")
         .repartition(shuffle_partitions(sample.sparkSession), "language", "word")
         .groupBy("language", "word")
         .agg(F.sum("uses").alias("uses"))
@@ -183,7 +195,7 @@ def _expected_counts(
         counts = np.zeros(current.value.size)
         for batch in batches:
             languages, uses = batch["language"].to_numpy(), batch["uses"].to_numpy()
-            for part, lattice in lattices(batch["word"].to_pylist(), matcher.value):
+            for part, lattice in lattices(_as_latin1(batch["word"]), matcher.value):
                 cells = lattice.piece * current.value.shape[1] + languages[part][lattice.word]
                 posteriors = _edge_posteriors(lattice, current.value.ravel()[cells])
                 np.add.at(counts, cells, posteriors * uses[part][lattice.word])

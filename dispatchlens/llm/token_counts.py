@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from dispatchlens.llm.arrays import by_shard, bytes_of, cut_bytes, offsets_of
+from dispatchlens.llm.arrays import WordCache, by_shard, bytes_of, cut_bytes, offsets_of
 from dispatchlens.llm.frames import use_small_arrow_batches
 from dispatchlens.llm.lattice import LATTICE_CHARACTERS, Lattice, Matcher, lattices, piece_matcher
 from dispatchlens.llm.vocabularies import SCORED_PIECES, tokenizer_file
@@ -52,9 +52,10 @@ def count_tokens(docs: DataFrame, model_file: Path | str | None = None) -> DataF
     use_small_arrow_batches(docs.sparkSession)
     vocabulary = _read_vocabulary(model_file or tokenizer_file(SCORED_PIECES))
     shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
+    count_words = WordCache(lambda words: _count_words(words, _Vocabulary(*shared.value)))
 
     def count(texts: pa.Array) -> pa.Array:
-        return pa.array(_count_texts(texts, _Vocabulary(*shared.value)))
+        return pa.array(_count_texts(texts, _Vocabulary(*shared.value), count_words))
 
     return docs.withColumn("n_tokens", by_shard(F.col("text"), count, "long"))
 
@@ -74,7 +75,7 @@ def _read_vocabulary(model_file: Path | str) -> _Vocabulary:
     )
 
 
-def _count_texts(texts: pa.Array, vocabulary: _Vocabulary) -> np.ndarray:
+def _count_texts(texts: pa.Array, vocabulary: _Vocabulary, count_words: WordCache) -> np.ndarray:
     """Cut the texts where every path must be cut, and search each distinct word once."""
     normal = vocabulary.normalizer.normalize(texts.to_pylist())
     data, text_starts = bytes_of(pa.array([text.replace(SPACE_MARK, " ") for text in normal]))
@@ -85,14 +86,18 @@ def _count_texts(texts: pa.Array, vocabulary: _Vocabulary) -> np.ndarray:
     is_cut[text_starts] = True
     cuts = np.flatnonzero(is_cut)
     encoded = cut_bytes(data, cuts).dictionary_encode()
-    words = encoded.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-    is_huge = pc.binary_length(encoded.dictionary).to_numpy() > LATTICE_CHARACTERS
+    before_word = offsets_of(count_words(encoded.dictionary)[encoded.indices.to_numpy()])
+    return np.diff(before_word[np.searchsorted(cuts, text_starts)])
+
+
+def _count_words(encoded: pa.Array, vocabulary: _Vocabulary) -> np.ndarray:
+    words = encoded.cast(pa.large_string()).to_numpy(zero_copy_only=False)
+    is_huge = pc.binary_length(encoded).to_numpy() > LATTICE_CHARACTERS
     by_word, ordinary = np.zeros(len(words), np.int64), np.flatnonzero(~is_huge)
     by_word[is_huge] = [_streamed_length(word, vocabulary) for word in words[is_huge]]
     for part, lattice in lattices(words[ordinary], vocabulary.matcher):
         by_word[ordinary[part]] = _best_path_lengths(lattice, vocabulary)
-    before_word = offsets_of(by_word[encoded.indices.to_numpy()])
-    return np.diff(before_word[np.searchsorted(cuts, text_starts)])
+    return by_word
 
 
 def _best_path_lengths(lattice: Lattice, vocabulary: _Vocabulary) -> np.ndarray:

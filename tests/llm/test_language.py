@@ -3,16 +3,19 @@
 import base64
 import math
 import random
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from dispatchlens.llm.arrays import WordCache, shards
 from dispatchlens.llm.language import (
     SMOOTHING,
     identify_languages,
     log_likelihoods,
     train_language_model,
+    word_log_likelihoods,
 )
 from dispatchlens.llm.lattice import piece_matcher
 from dispatchlens.llm.queries import document_languages
@@ -47,7 +50,9 @@ def test_likelihood_is_the_sum_over_all_segmentations():
     weights = np.log(np.random.default_rng(1).dirichlet(np.ones(len(PIECES) + 1), 3).T)
     words = ["".join(rng.choices("ab", k=rng.randint(1, 6))) for _ in range(60)]
     texts = [" ".join(rng.sample(words, rng.randint(1, 3))) for _ in range(40)]
-    found, _ = log_likelihoods(pa.array(texts), piece_matcher(PIECES), weights)
+    score_words = WordCache(partial(word_log_likelihoods, piece_matcher(PIECES), weights))
+    parts = shards(pa.array(texts), 50)
+    found = np.vstack([log_likelihoods(part, score_words)[0] for part in parts])
     cuts = [list(segmentations(f" {text}")) for text in texts]
     expected = [sum(np.exp(weights[cut].sum(axis=0)) for cut in own) for own in cuts]
     assert found == pytest.approx(np.log(expected))

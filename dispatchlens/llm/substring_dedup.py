@@ -91,6 +91,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
         .agg(F.collect_set("hash").alias("lost"))
     )
     rows = lookup_join(docs.select(owner, F.struct("*").alias("doc")), lost, ["owner"], "left")
+    # The result takes the place of the text, where it can clash with no other column.
     rows = rows.select(F.col("doc").withField("text", cut("doc.text", "lost")).alias("doc"))
     return with_fields(rows.select("doc.*"), F.col("text"))
 

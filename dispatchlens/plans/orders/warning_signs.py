@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dispatchlens.domain import (
@@ -53,6 +53,7 @@ def warning_sign_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     tallies = F.count("*").alias("orders"), F.count_if("is_missed").alias("missed")
     devices = orders.groupBy("device_id").agg(F.struct(*tallies).alias("device"))
     exposed = signs.groupBy("device_id", "kind", "sign").agg(*tallies)
+    fleet = orders.agg(*tallies).first()
     strata = _weighted_risks(F.col("device"))
     return (
         lookup_join(exposed, devices, ["device_id"])
@@ -62,19 +63,18 @@ def warning_sign_effects(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("missed").alias("missed"),
             F.try_divide(*map(F.sum, strata)).alias("adjusted_ratio"),
         )
-        .withColumn("fleet", orders.agg(F.struct(*tallies)).scalar())
         .select(
             "kind",
             "sign",
             "orders",
             F.col("missed").alias("missed_orders"),
-            F.try_divide(*_weighted_risks(F.col("fleet"))).alias("crude_ratio"),
+            F.try_divide(*_weighted_risks(fleet)).alias("crude_ratio"),
             "adjusted_ratio",
         )
     )
 
 
-def _weighted_risks(stratum: Column) -> tuple[Column, Column]:
+def _weighted_risks(stratum: Column | Row) -> tuple[Column, Column]:
     """The misses with a sign and those without it, each weighted by the other side's share."""
     orders, missed, everyone = F.col("orders"), F.col("missed"), stratum["orders"]
     share_with, share_without = orders / everyone, (everyone - orders) / everyone

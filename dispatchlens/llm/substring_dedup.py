@@ -1,31 +1,35 @@
 """Removing repeated passages by sliding spans of consecutive sentences.
 
-Every span is hashed to 128 bits and joined across the corpus. The document with the smallest id
-keeps a span's first occurrence, and the sentences under every other occurrence go. Only hashes and
-ids are shuffled to decide that; texts move once, to meet their verdicts.
+Every span is hashed to 128 bits and meets its equals from the whole corpus. The document with the
+smallest id keeps a span's first occurrence, and the sentences under every other occurrence go. A
+task first settles the repeats among its own texts, so a span that a third of all documents hold
+brings only a few rivals from each task. Hashes are shuffled once to decide between those, and texts
+once to meet their verdicts.
 """
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from dispatchlens.llm.arrays import by_shard
+from dispatchlens.llm.arrays import offsets_of, ranges, shards
 from dispatchlens.llm.frames import use_small_arrow_batches, with_fields
+from dispatchlens.llm.sentences import Sentences, split_sentences
 from dispatchlens.operators.joins import lookup_join
-from dispatchlens.storage.scratch import materialize
-
-# What ends a sentence and what ends a clause, with closing marks and the white space that follows.
-SENTENCE_END = re.compile(r"""([.!?…]["'”’)\]]*\s+|[\n。！？]\s*)""")
-CLAUSE_END = re.compile(r"([,;:|]\s+|[，；、]\s*)")
 
 LAST_ID = 2**63 - 1
 
+# Sentences are split over four bytes to a character, so their shards are smaller than others.
+SHARD_BYTES = 1 << 18
+
 RESULT = pa.struct(
     {
         "text": pa.string(),
@@ -44,13 +48,13 @@ class SpanRule(NamedTuple):
     """What counts as a repeat.
 
     A span is ``sentences`` in a row, or all of a shorter text. A sentence of more than
-    ``run_on_words`` counts as its clauses, or a passage quoted from within long sentences would
-    hold no whole span. Repeats that stretch over fewer than ``min_characters`` are stock phrases or
-    chance, and stay.
+    ``run_on_words`` counts as several, so that any ``(sentences + 2) * run_on_words`` words hold a
+    whole span, even if they are quoted from within long sentences or have no punctuation. Repeats
+    that stretch over fewer than ``min_characters`` are stock phrases or chance, and stay.
     """
 
     sentences: int = 3
-    run_on_words: int = 20
+    run_on_words: int = 10
     min_characters: int = 100
 
 
@@ -65,83 +69,123 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     and a null id comes after all others. An empty table stays empty. Other columns pass, unless a
     result has their name.
     """
+    if min(rule.sentences, rule.run_on_words) < 1:
+        raise ValueError("a span needs at least one sentence, and a sentence at least one word")
     use_small_arrow_batches(docs.sparkSession)
     owner = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("owner")
 
-    def hash_shard(texts: pa.Array) -> pa.Array:
-        hashes = (_span_hashes(sentences(text, rule), rule) for text in texts.to_pylist())
-        return pa.array([list(dict.fromkeys(own)) for own in hashes], pa.list_(pa.binary()))
-
     @F.arrow_udf(RESULT_TYPE)
     def cut(texts: pa.Array, lost: pa.Array) -> pa.Array:
-        pairs = zip(texts, lost)
-        results = (_cut(text.as_py(), own.as_py() or (), rule) for text, own in pairs)
-        return pa.array(results, RESULT)
-
-    hashes = by_shard(F.col("text"), hash_shard, "array<binary>")
-    spans = materialize(docs.select(owner, F.explode_outer(hashes).alias("hash")), "spans").dropna()
-    shared = (
-        spans.groupBy("hash")
-        .agg(F.min("owner").alias("first_owner"), F.max("owner").alias("last_owner"))
-        .where("first_owner < last_owner")
+        return pa.array(_cut_texts(texts, lost, rule), RESULT)
+
+    spans = docs.select(owner, F.col("text").cast("string")).mapInArrow(
+        partial(_held_spans, rule), "hash binary, owner long, is_beaten boolean"
     )
+    # A span that its own task has beaten needs no rivals, so its owner serves as a salt.
+    rivals = Window.partitionBy("hash", F.when(F.col("is_beaten"), F.col("owner")))
     lost = (
-        lookup_join(spans, shared, ["hash"], where=F.col("owner") > F.col("first_owner"))
+        spans.withColumn("first_owner", F.min("owner").over(rivals))
+        .where("is_beaten OR owner > first_owner")
         .groupBy("owner")
-        .agg(F.collect_set("hash").alias("lost"))
+        .agg(F.collect_list("hash").alias("lost"))
     )
     rows = lookup_join(docs.select(owner, F.struct("*").alias("doc")), lost, ["owner"], "left")
     # The result takes the place of the text, where it can clash with no other column.
-    rows = rows.select(F.col("doc").withField("text", cut("doc.text", "lost")).alias("doc"))
+    result = cut(F.col("doc.text").cast("string"), "lost")
+    rows = rows.select(F.col("doc").withField("text", result).alias("doc"))
     return with_fields(rows.select("doc.*"), F.col("text"))
 
 
 def sentences(text: str, rule: SpanRule = SpanRule()) -> list[str]:
     """The sentences of ``text``, each with the white space after it, so that they add up to it."""
-    found = []
-    for sentence in _split_after(SENTENCE_END, text):
-        is_run_on = len(sentence.split(None, rule.run_on_words)) > rule.run_on_words
-        found += _split_after(CLAUSE_END, sentence) if is_run_on else [sentence]
-    return found
+    starts = split_sentences([text], rule.run_on_words).starts
+    return [text[start:end] for start, end in pairwise([*starts, len(text)])]
 
 
-def _split_after(end: re.Pattern, text: str) -> list[str]:
-    body = text.lstrip()
-    *parts, rest = end.split(body)
-    pieces = list(map(str.__add__, parts[::2], parts[1::2])) + [rest] * bool(rest)
-    if pieces:
-        pieces[0] = text[: len(text) - len(body)] + pieces[0]
-    return pieces
+def _span_hashes(split: Sentences, rule: SpanRule) -> tuple[list[bytes], np.ndarray]:
+    """The hashes of all spans in order, and how many spans each text has."""
+    sizes = np.diff(split.text_offsets)
+    counts = np.maximum(sizes - rule.sentences + 1, sizes > 0)
+    firsts = ranges(split.text_offsets[:-1], counts)
+    ends = firsts + np.repeat(np.minimum(sizes, rule.sentences), counts)
+    normal, places = split.normal.tobytes(), split.normal_offsets * split.normal.itemsize
+    bounds = zip(places[firsts].tolist(), places[ends].tolist())
+    return [xxh3_128_digest(normal[start:end]) for start, end in bounds], counts
 
 
-def _span_hashes(parts: list[str], rule: SpanRule) -> list[bytes]:
-    normal = [" ".join(part.split()) for part in parts]
-    count = max(len(normal) - rule.sentences + 1, bool(normal))
-    spans = ("\n".join(normal[first : first + rule.sentences]) for first in range(count))
-    return [xxh3_128_digest(span.encode()) for span in spans]
+def _held_spans(rule: SpanRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each owner's spans, marked as beaten if the task knows a smaller owner of them.
 
-
-def _cut(text: str | None, lost: list[bytes], rule: SpanRule) -> tuple:
-    """One row of the result, given the hashes of the spans that earlier documents hold."""
-    parts = sentences(text or "", rule)
+    The task knows the spans of the shard at hand, and those that keep recurring from earlier ones.
+    """
+    recurring, recurring_owners = pa.array([], pa.binary()), np.empty(0, np.int64)
+    for hashes, owners in _spans_by_shard(rule, batches):
+        hashes, owners = pa.concat_arrays([recurring, hashes]), np.append(recurring_owners, owners)
+        spans = hashes.dictionary_encode().indices.to_numpy()
+        order = np.lexsort((owners, spans))
+        leads = np.diff(spans[order], prepend=-1) != 0
+        is_new = (leads | (owners[order] != np.roll(owners[order], 1))) & (order >= len(recurring))
+        held = order[is_new]
+        yield pa.record_batch(
+            {"hash": hashes.take(held), "owner": owners[held], "is_beaten": ~leads[is_new]}
+        )
+        repeated = order[leads & ~np.roll(leads, -1)]
+        recurring, recurring_owners = hashes.take(repeated), owners[repeated]
+
+
+def _spans_by_shard(
+    rule: SpanRule, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    for batch in batches:
+        owners = batch["owner"].to_numpy()
+        for shard in shards(batch["text"], SHARD_BYTES):
+            split = split_sentences(shard.to_pylist(), rule.run_on_words)
+            hashes, counts = _span_hashes(split, rule)
+            yield pa.array(hashes, pa.binary()), np.repeat(owners[: len(shard)], counts)
+            owners = owners[len(shard) :]
+
+
+def _cut_texts(texts: pa.Array, lost: pa.Array, rule: SpanRule) -> Iterator[tuple]:
+    """The rows of the result, given for each text the hashes of the spans that others own."""
+    rows = zip(texts.is_valid().to_pylist(), lost)
+    for shard in (shard.to_pylist() for shard in shards(texts, SHARD_BYTES)):
+        split = split_sentences(shard, rule.run_on_words)
+        hashes, counts = _span_hashes(split, rule)
+        bounds = pairwise(split.text_offsets.tolist()), pairwise(offsets_of(counts).tolist())
+        for text, own_sentences, own_spans, (is_valid, own_lost) in zip(shard, *bounds, rows):
+            starts = split.starts[slice(*own_sentences)]
+            repeats = _repeats(hashes[slice(*own_spans)], own_lost.as_py() or (), rule)
+            rest, removed, cuts = _cut(text, starts, repeats, rule)
+            yield rest if is_valid else None, len(starts), removed, cuts
+
+
+def _repeats(hashes: list[bytes], lost: Sequence[bytes], rule: SpanRule) -> list[list[int]]:
+    """The first sentence and the end of each stretch that repeated spans cover."""
+    if not lost and len(set(hashes)) == len(hashes):
+        return []
     seen, stretches = set(lost), []
-    for first, span in enumerate(_span_hashes(parts, rule)):
+    for first, span in enumerate(hashes):
         if span not in seen:
             seen.add(span)
         elif stretches and first <= stretches[-1][1]:
             stretches[-1][1] = first + rule.sentences
         else:
-            stretches.append([first, min(first + rule.sentences, len(parts))])
-
-    kept, cuts, removed, place, done = [], [], 0, 0, 0
-    for first, end in stretches:
-        before, repeat = "".join(parts[done:first]), "".join(parts[first:end])
-        start, place, done = place + len(before), place + len(before) + len(repeat), end
-        if len(repeat.strip()) >= rule.min_characters:
+            stretches.append([first, first + rule.sentences])
+    return stretches
+
+
+def _cut(
+    text: str, starts: np.ndarray, repeats: list[list[int]], rule: SpanRule
+) -> tuple[str, int, list[tuple[int, int]]]:
+    """``text`` without its long ``repeats``, the number of sentences cut, and the cuts' places."""
+    kept, cuts, removed, done = [], [], 0, 0
+    for first, end in repeats:
+        start, stop = int(starts[first]), int(starts[end]) if end < len(starts) else len(text)
+        if len(text[start:stop].strip()) >= rule.min_characters:
             # A cut that begins within a line leaves that line's break in place.
-            keeps_break = first > 0 and "\n" not in parts[first - 1] and repeat.endswith("\n")
-            repeat = "\n" * keeps_break
-            cuts.append((start, place - keeps_break))
-            removed += end - first
-        kept += [before, repeat]
-    return "".join(kept + parts[done:]) if cuts else text, len(parts), removed, cuts
+            is_within_line = first > 0 and "\n" not in text[starts[first - 1] : start]
+            stop -= is_within_line and text[stop - 1] == "\n"
+            kept.append(text[done:start])
+            cuts.append((start, stop))
+            removed, done = removed + len(starts[first:end]), stop
+    return "".join([*kept, text[done:]]), removed, cuts

@@ -2,12 +2,18 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from dispatchlens.llm.queries import documents_without_repeats
-from dispatchlens.llm.substring_dedup import SpanRule, remove_repeated_spans, sentences
+from dispatchlens.llm.substring_dedup import (
+    SpanRule,
+    _held_spans,
+    remove_repeated_spans,
+    sentences,
+)
 from tests.llm.rows import ODD_TEXTS, by_id, documents, prose, table
 
 
@@ -42,6 +48,49 @@ def test_sentences_add_up_to_the_text(text):
     assert "".join(parts) == (text if text.strip() else "") and all(map(str.strip, parts))
 
 
+def test_marks_and_line_breaks_end_sentences_and_clauses_end_run_ons():
+    parts = [' He said "go."  ', "Pi is 3.14, roughly\n ", "Why?) ", "汉字，没有。", "第二句！"]
+    assert sentences("".join(parts)) == parts
+    clauses = ["one two three, ", "four five six; ", "seven eight"]
+    assert sentences("".join(clauses), SpanRule(run_on_words=4)) == clauses
+
+
+WORDS = st.text("abc", min_size=1, max_size=3).flatmap(
+    lambda word: st.sampled_from([f"{word} "] * 6 + [f"{word}, ", f"{word}. ", f"{word}\n"])
+)
+
+
+@given(st.lists(WORDS, min_size=20, max_size=20), st.lists(st.lists(WORDS), min_size=4, max_size=4))
+def test_a_long_enough_passage_holds_the_same_span_in_any_surroundings(passage, around):
+    def spans(before, after):
+        parts = sentences("".join(before + passage + after), SpanRule(run_on_words=4))
+        assert max(len(part.split()) for part in parts) <= 4
+        return set(zip(parts, parts[1:], parts[2:]))
+
+    assert spans(*around[:2]) & spans(*around[2:])
+
+
+def test_passages_quoted_from_within_unpunctuated_text_go(spark):
+    rng = random.Random(7)
+    words = prose(rng, 51 * 40).split()
+    quotes = [" ".join(words[at : at + 51]) for at in range(0, len(words), 51)]
+    texts = [" ".join(words)] + [f"{prose(rng, 30)} {quote} {prose(rng, 30)}" for quote in quotes]
+    source, *quoting = by_id(remove_repeated_spans(documents(spark, texts)))
+    assert source.text == texts[0]
+    for row, text, quote in zip(quoting, texts[1:], quotes, strict=True):
+        ((start, end),) = row.removed_spans
+        assert text[start:end].strip() in quote and len(text[start:end].split()) > 30
+
+
+def test_a_task_sends_few_rivals_for_a_span_that_all_its_texts_hold():
+    ids = random.Random(8).sample(range(2_000), 2_000)
+    batches = pa.table({"owner": ids, "text": ["One. Two. Three."] * len(ids)}).to_batches(10)
+    held = pa.Table.from_batches(_held_spans(SpanRule(), batches)).to_pylist()
+    rivals = [row["owner"] for row in held if not row["is_beaten"]]
+    assert sorted(row["owner"] for row in held) == sorted(ids)
+    assert 0 in rivals and len(rivals) < 15
+
+
 @pytest.mark.parametrize("rule", [SpanRule(), SpanRule(2, 3, 0), SpanRule(4, 50, 30)])
 def test_cuts_equal_a_sequential_pass(spark, rule):
     rng = random.Random(4)
@@ -58,13 +107,15 @@ def test_cuts_equal_a_sequential_pass(spark, rule):
         assert row.text == text
 
 
-def test_a_quoted_passage_goes_and_stock_phrases_stay(spark):
+@pytest.mark.parametrize("rule, removed", [(SpanRule(run_on_words=20), 8), (SpanRule(), 9)])
+def test_a_quoted_passage_goes_and_stock_phrases_stay(spark, rule, removed):
+    """One of the passage's eight sentences has eleven words, which by default count as two."""
     rng = random.Random(5)
     passage, phrases, filler = paragraph(rng, 8), "Yes. No. Maybe.", paragraph(rng, 20_000)
     texts = [f"{phrases} {passage}", f"{filler} {passage}\nThe end.", f"Own words. {phrases}"]
-    rows = by_id(remove_repeated_spans(documents(spark, texts)))
+    rows = by_id(remove_repeated_spans(documents(spark, texts), rule))
     assert [row.text for row in rows] == [texts[0], f"{filler} \nThe end.", texts[2]]
-    assert [row.n_removed for row in rows] == [0, 8, 0]
+    assert [row.n_removed for row in rows] == [0, removed, 0]
 
 
 def test_equal_ids_take_nothing_from_each_other_and_null_comes_last(spark):
@@ -80,6 +131,6 @@ def test_repeats_of_fifty_words_in_the_sample_documents_are_caught(spark, medium
         words = doc.text.split()
         for window in (tuple(words[at : at + 50]) for at in range(len(words) - 49)):
             if first_holders.setdefault(hash(window), doc.doc_id) != doc.doc_id:
-                repeating |= {doc.doc_id} if len(set(window)) > 10 else set()
+                repeating.add(doc.doc_id)
     cut = documents_without_repeats(spark, medium_dir).where("has_repeats").collect()
-    assert len(repeating & {row.doc_id for row in cut}) >= 0.98 * len(repeating) > 0
+    assert repeating and repeating <= {row.doc_id for row in cut}

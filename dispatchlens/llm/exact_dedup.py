@@ -31,6 +31,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 
+# Hits in more files than this are fetched by scanning the table instead of naming the files.
+MAX_NAMED_FILES = 10_000
+
 
 def sha256(text: Column) -> Column:
     """The 32 bytes of a text's SHA-256."""
@@ -135,10 +138,12 @@ class ExactDeduplicator:
         return pairs.where(differs).select("locator", F.col("text").alias("variant"))
 
     def _texts(self, locators: DataFrame) -> DataFrame:
-        """The texts at ``locators``. Only the files that they name are opened."""
-        files = locators.select(F.xxhash64("locator.file")).distinct().collect()
-        listed = ", ".join(["NULL", *(f"{file}L" for (file,) in files)])
-        rows = self._stored().where(f"xxhash64(_metadata.file_path) IN ({listed})")
+        """The texts at ``locators``. If they name few files, only those are opened."""
+        rows = self._stored()
+        files = locators.select(F.xxhash64("locator.file")).distinct().take(MAX_NAMED_FILES + 1)
+        if len(files) <= MAX_NAMED_FILES:
+            listed = ", ".join(["NULL", *(f"{file}L" for (file,) in files)])
+            rows = rows.where(f"xxhash64(_metadata.file_path) IN ({listed})")
         rows = rows.select(_locator(), text_or_empty().alias("text"))
         wanted = broadcast_if_few(locators.select(F.xxhash64("locator").alias("key")).distinct())
         rows = rows.join(wanted, F.xxhash64("locator") == F.col("key"), "left_semi")

@@ -40,6 +40,14 @@ def test_groups_hold_across_restarts_and_collisions(spark, tmp_path, digest):
         assert by_id(groups.select("doc_id", "keep_id", "group_size", "kept")) == grouped(seen)
 
 
+def test_bytes_are_compared_when_hits_lie_in_too_many_files_to_name(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("dispatchlens.llm.exact_dedup.MAX_NAMED_FILES", 1)
+    rows, inbox = list(enumerate("ababcc")), f"{tmp_path}/inbox"
+    table(spark, rows, DOCUMENTS).write.option("maxRecordsPerFile", 1).parquet(inbox)
+    groups = ExactDeduplicator(spark, inbox, digest=length_parity).catch_up().groups()
+    assert by_id(groups.select("doc_id", "keep_id", "group_size", "kept")) == grouped(rows)
+
+
 def test_a_failed_batch_is_repeated_without_doubling_rows(spark, tmp_path):
     class Failing(ExactDeduplicator):
         def _record(self, batch, batch_id):

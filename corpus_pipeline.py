@@ -16,7 +16,7 @@ from dispatchlens.llm.decontamination import find_contamination
 from dispatchlens.llm.exact_dedup import drop_exact_duplicates
 from dispatchlens.llm.expressions import text_or_empty, word_count
 from dispatchlens.llm.frames import broadcast_if_few, read_table
-from dispatchlens.llm.language import UNDETERMINED, identify_languages, train_language_model
+from dispatchlens.llm.language import identify_languages, train_language_model
 from dispatchlens.llm.mixing import cyclic_weights, mix_sources, repeat_copies
 from dispatchlens.llm.queries import MIX_EPOCHS, MIX_SHARE, MIX_WEIGHTS
 from dispatchlens.llm.simhash import near_duplicate_groups
@@ -25,17 +25,19 @@ from dispatchlens.storage.scratch import scratch_path, write_table
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 MIN_LANGUAGE_SCORE = 0.5
+# Low enough for a short text that is mostly names, code or a quotation in another language.
+MIN_FAMILIARITY = 0.2
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or fit no language better than all the others.
+    """Drop the texts that are null, have no letter, or are not clearly in one known language.
 
     The model learns from the rows that have a ``lang``. If none has, every row stays.
     """
     model = train_language_model(docs)
     if not model.languages:
         return docs
-    is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
+    is_known = (F.col("score") >= MIN_LANGUAGE_SCORE) & (F.col("familiarity") >= MIN_FAMILIARITY)
     return identify_languages(_packed(docs, "text"), model).where(is_known).select("row.*")
 
 

@@ -34,6 +34,9 @@ SMOOTHING = 0.01
 
 WORD_CHARACTERS = 100
 
+# Familiar words that every text is credited with, since a few rare ones prove nothing.
+CREDITED_WORDS = 4
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -76,29 +79,43 @@ def train_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add each whole ``text``'s likeliest language, ``lang_pred``, and its posterior ``score``.
 
-    A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows
-    no language. Ties go to the language that sorts first. Rows are scored one by one, so repeated
-    rows agree and an empty table stays empty. Other columns pass, unless a result has their name.
+    The posterior only weighs the known languages against each other. ``familiarity`` tells text in
+    none of them: it is the share of words that some language explains at least as well as an
+    untrained model does, with ``CREDITED_WORDS`` such words added.
+
+    A text that is null or has no letter gets ``und`` and zeros, as does every text if the model
+    knows no language. Ties go to the language that sorts first. Rows are scored one by one, so
+    repeated rows agree and an empty table stays empty. Other columns pass, unless a result has
+    their name.
     """
     use_small_arrow_batches(docs.sparkSession)
     labels = pa.array([*model.languages, UNDETERMINED])
     log_priors = model.log_priors
+    untrained = _smoothed(np.zeros((len(model.log_probabilities), 1)))
     shared = docs.sparkSession.sparkContext.broadcast(
-        (piece_matcher(model.pieces), model.log_probabilities)
+        (piece_matcher(model.pieces), np.hstack([model.log_probabilities, untrained]))
     )
 
-    score_words = WordCache(lambda words: word_log_likelihoods(*shared.value, words))
+    @WordCache
+    def score_words(words: pa.Array) -> np.ndarray:
+        """Each word's likelihoods, and what it adds to the counts of familiar and of all words."""
+        known, baseline = np.hsplit(word_log_likelihoods(*shared.value, words), [-1])
+        return np.column_stack([known, (known >= baseline).any(axis=1), np.ones(len(words))])
 
     def predict(texts: pa.Array) -> pa.Array:
-        likelihoods, has_letters = log_likelihoods(texts, score_words)
+        sums, has_letters = log_likelihoods(texts, score_words)
+        likelihoods, (familiar, words) = sums[:, :-2], sums[:, -2:].T + CREDITED_WORDS
+        familiarity = has_letters * familiar / words
         choice, score = np.full(len(texts), len(log_priors)), np.zeros(len(texts))
         if len(log_priors):
             joint = likelihoods[has_letters] + log_priors
             choice[has_letters] = joint.argmax(axis=1)
             score[has_letters] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        return pa.StructArray.from_arrays([labels.take(choice), score], ["lang_pred", "score"])
+        columns = {"lang_pred": labels.take(choice), "score": score, "familiarity": familiarity}
+        return pa.record_batch(columns).to_struct_array()
 
-    return with_fields(docs, by_shard(F.col("text"), predict, "lang_pred string, score double"))
+    result_type = "lang_pred string, score double, familiarity double"
+    return with_fields(docs, by_shard(F.col("text"), predict, result_type))
 
 
 def log_likelihoods(

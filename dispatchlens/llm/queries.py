@@ -33,7 +33,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     fold = F.crc32(F.col("doc_id").cast("string")) % 4
     docs = _documents(spark, data_dir, "lang").withColumn("held_out", fold.eqNullSafe(2))
     model = train_language_model(docs.where(~F.col("held_out")))
-    return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+    return identify_languages(docs, model).select(
+        "doc_id", "held_out", "lang_pred", "score", "familiarity"
+    )
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,6 +82,12 @@ def test_texts_without_a_letter_are_undetermined(spark, model):
     assert rows[9].lang_pred in model.languages and 0 < rows[9].score <= 1
 
 
+def test_familiarity_is_the_share_of_words_in_any_known_language(spark, model):
+    texts = ["the Kinder в garden", "the garden καλημέρα κόσμε", "κόσμε " * 96, "汉字", "12", None]
+    rows = by_id(identify_languages(documents(spark, texts), model))
+    assert [row.familiarity for row in rows] == [8 / 8, 6 / 8, 4 / 100, 4 / 5, 0, 0]
+
+
 def test_long_texts_are_scored_to_their_end(spark, model):
     texts = ["the garden " * 5_000 + "die Kinder " * 50_000, "погода" * 500_000]
     rows = by_id(identify_languages(documents(spark, texts), model))

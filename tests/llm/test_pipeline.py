@@ -63,6 +63,14 @@ def test_without_labels_no_language_is_rejected(spark, folder, docs):
     assert dict(STAGES)["language_id"](spark, unlabelled, folder).count() == docs.count()
 
 
+def test_unlearned_languages_go_and_every_sample_document_stays(spark, small_dir):
+    sample = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text", "lang")
+    texts = ["погода хорошая и дети играют в саду ", "xkqzj wvpfk qqzxv jjkwy zzkqp mmvxk "]
+    foreign = table(spark, [(-1, text * 20, None) for text in texts], sample.schema.toDDL())
+    kept = dict(STAGES)["language_id"](spark, sample.union(foreign), small_dir)
+    assert Counter(kept.collect()) == Counter(sample.collect())
+
+
 def test_the_mix_repeats_whole_rows(spark, folder, docs):
     mix = dict(STAGES)["source_mixing"](spark, docs, folder)
     assert mix.columns == [*docs.columns, "epoch"]

@@ -27,7 +27,10 @@ def contamination(docs):
 
 # Each operator with the columns that it writes.
 OPERATORS = {
-    "languages": (lambda d: identify_languages(d, train_language_model(d)), "lang_pred score"),
+    "languages": (
+        lambda d: identify_languages(d, train_language_model(d)),
+        "lang_pred score familiarity",
+    ),
     "licences": (scan_licences, "n_words matches labels score"),
     "near copies": (near_duplicate_groups, "fingerprint component_id"),
     "main text": (

@@ -1,7 +1,7 @@
 """Cutting a shard of texts into sentences of bounded length, at places that the words decide.
 
-A text is cut at every sentence end and line break. Where ``run_on_words`` words pass without one, it
-is also cut at the best place among them: a clause's end, or else the word with the lowest hash
+A text is cut at every sentence end and line break. Where ``run_on_words`` words pass without one,
+it is also cut at the best place among them: a clause's end, or else the word with the lowest hash
 (winnowing; Schleimer et al., 2003). No cut depends on words further away than that, so a passage is
 cut alike wherever it is quoted, except within ``run_on_words`` of its ends.
 """

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import math
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
@@ -21,10 +22,12 @@ TABLES = (
 SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
-def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+def run_sql(
+    sql: str, data_dir: str, tables: Sequence[str] = TABLES
+) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The column names and types, in Spark's terms, and the rows that DuckDB gives."""
     with duckdb.connect() as database:
-        for table in TABLES:
+        for table in tables:
             if table in sql:
                 database.register(table, pq.read_table(Path(data_dir, f"{table}.parquet")))
         result = database.execute(sql)
@@ -32,9 +35,11 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]
         return [(n, SPARK_TYPES.get(kind, kind.lower())) for n, kind in types], result.fetchall()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(
+    result: DataFrame, sql: str, data_dir: str, tables: Sequence[str] = TABLES
+) -> None:
     """Check columns, types and rows, in any row order."""
-    columns, rows = run_sql(sql, data_dir)
+    columns, rows = run_sql(sql, data_dir, tables)
     assert result.dtypes == columns
     assert_same_rows(result, rows)
 

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispatchlens.llm.expressions import text_or_empty
-from dispatchlens.llm.frames import broadcast_if_few
-from dispatchlens.operators.joins import lookup_join
+from dispatchlens.llm.frames import broadcast_if_few, stored_at
+from dispatchlens.operators.joins import SALTS_PER_PARTITION, lookup_join
+from dispatchlens.operators.skew import shuffle_partitions
 from dispatchlens.session import session_with
 from dispatchlens.storage.scratch import materialize, scratch_path
 from dispatchlens.streaming.job import ANY_FILE_AGE
@@ -34,6 +35,9 @@ STATE_SETTINGS = {
 # Hits in more files than this are fetched by scanning the table instead of naming the files.
 MAX_NAMED_FILES = 10_000
 
+# A larger group of copies is compared with its first text by several tasks.
+COPIES_PER_SALT = 250
+
 
 def sha256(text: Column) -> Column:
     """The 32 bytes of a text's SHA-256."""
@@ -124,18 +128,28 @@ class ExactDeduplicator:
         batch.write.mode("overwrite").parquet(path)
         events = self.spark.read.schema(batch.schema).parquet(path)
         arrivals = events.where("copies IS NULL").select("digest", "doc_id", "locator")
-        firsts = events.where("copies > 1").select("digest", F.col("first.locator").alias("first"))
+        firsts = events.where("copies > 1").selectExpr("digest", "copies", "first.locator AS first")
         hits = materialize(lookup_join(arrivals, firsts, ["digest"]), "digest-hits")
         members = arrivals.join(materialize(self._variants(hits), "variants"), "locator", "left")
         members.write.mode("overwrite").parquet(f"{self.folder}/members/batch={batch_id}")
 
     def _variants(self, hits: DataFrame) -> DataFrame:
         """The hits whose bytes differ from those at the ``first`` locator."""
-        hits = hits.where("locator != first").select("locator", "first")
-        texts = self._texts(hits.select(F.explode(F.array("locator", "first")).alias("locator")))
-        pairs = lookup_join(hits.join(texts, "locator"), texts.toDF("first", "known"), ["first"])
         differs = F.col("text").cast("binary") != F.col("known").cast("binary")
-        return pairs.where(differs).select("locator", F.col("text").alias("variant"))
+        return self._paired(hits).where(differs).select("locator", F.col("text").alias("variant"))
+
+    def _paired(self, hits: DataFrame) -> DataFrame:
+        """Each hit's ``text`` beside the ``known`` one at its ``first`` locator.
+
+        Large groups are salted, since copies compress too well for Spark to notice their skew.
+        """
+        most_salts = F.lit(SALTS_PER_PARTITION * shuffle_partitions(self.spark))
+        salts = F.least(F.ceil(F.col("copies") / COPIES_PER_SALT), most_salts)
+        salt = F.pmod(F.xxhash64("locator"), salts).alias("salt")
+        hits = hits.where("locator != first").select("locator", "first", salt)
+        texts = self._texts(hits.select(F.explode(F.array("locator", "first")).alias("locator")))
+        known = hits.select("first", "salt").distinct().join(texts.toDF("first", "known"), "first")
+        return hits.join(texts, "locator").join(known.hint("merge"), ["first", "salt"])
 
     def _texts(self, locators: DataFrame) -> DataFrame:
         """The texts at ``locators``. If they name few files, only those are opened."""
@@ -158,16 +172,19 @@ class ExactDeduplicator:
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows that :class:`ExactDeduplicator` keeps, with all their columns whatever the names.
 
-    A stream needs files to read and to point into, so the rows are first written to the shared
-    folder. Exactly one row of each text stays, even of rows that are equal in every column.
+    A stream needs files to read and to point into. A whole Parquet table is streamed where it lies;
+    other rows are first written to the shared folder. Exactly one row of each text stays, even of
+    rows that are equal in every column.
     """
-    spark, table = docs.sparkSession, scratch_path(docs.sparkSession, "dedup-inbox")
+    spark, table = docs.sparkSession, stored_at(docs)
     names = [n if n in ("doc_id", "text") else f"column_{i}" for i, n in enumerate(docs.columns)]
-    docs.toDF(*names).write.parquet(table)
+    if table is None:
+        table = scratch_path(spark, "dedup-inbox")
+        docs.toDF(*names).write.parquet(table)
     key = F.xxhash64("locator.file"), F.col("locator.row")
     groups = ExactDeduplicator(spark, table).catch_up().groups()
     dropped = materialize(groups.where(~F.col("kept")).select(*key).toDF("file", "row"), "copies")
-    rows = spark.read.parquet(table).select(*names, _locator())
+    rows = spark.read.parquet(table).select("*", _locator()).toDF(*names, "locator")
     is_dropped = (key[0] == F.col("file")) & (key[1] == F.col("row"))
     kept = rows.join(broadcast_if_few(dropped), is_dropped, "left_anti")
     return kept.select(*names).toDF(*docs.columns)

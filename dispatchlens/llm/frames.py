@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import re
+from contextlib import suppress
+from urllib.parse import unquote
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +26,26 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def stored_at(rows: DataFrame) -> str | None:
+    """The Parquet file or folder that ``rows`` provably reads whole and unchanged, or else None.
+
+    A table that has no rows, or a ``_metadata`` column of its own, is not recognised.
+    """
+    if "_metadata" in map(str.lower, rows.columns):
+        return None
+    # Rows that come from no single table have no file to name, and a guessed path may not exist.
+    with suppress(AnalysisException):
+        for (file,) in rows.select(rows.metadataColumn("_metadata")["file_path"]).take(1):
+            if not file.endswith(".parquet"):
+                return None
+            table = re.sub(r"/part-[^/]*$", "", unquote(file))
+            # Spark takes two scans for the same only if they spell their path alike.
+            for path in (table, re.sub(r"^\w+:(//[^/]*)?", "", table)):
+                if rows.sameSemantics(rows.sparkSession.read.parquet(path)):
+                    return path
+    return None
+
+
 def use_small_arrow_batches(spark: SparkSession) -> None:
     """Hand texts to Python in small batches, unless the session already has its own limit.
 

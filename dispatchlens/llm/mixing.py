@@ -3,6 +3,9 @@
 A source gives whole epochs while its target allows. Its documents are then counted by exact size, a
 bounded knapsack decides how many of each size fill the remaining budget, and a seeded draw decides
 which. The knapsack sees only that histogram: ``n`` tokens make fewer than ``sqrt(2n)`` sizes.
+
+The draw is ranked on a narrow table. A document of a common size is then compared with the last
+draw taken of that size, in the task that read it; only the other documents are shuffled.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dispatchlens.llm.frames import SEED
@@ -24,6 +27,13 @@ from dispatchlens.storage.scratch import materialize
 # Tokens left to the knapsack at least. The rest of a budget is filled evenly from all sizes.
 KNAPSACK_TOKENS = 1 << 16
 
+# Bounds on the number of broadcast cutoffs and on a source's name in one: some 40 MB at most.
+MAX_CUTOFFS = 200_000
+MAX_NAME_BYTES = 128
+
+GROUP = ["origin", "size"]
+CELL = [*GROUP, "cell"]
+
 
 def cyclic_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """Each ``source`` with a ``weight``, dealt from ``pattern`` in code point order, null last."""
@@ -57,25 +67,26 @@ def mix_sources(
         F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 1).alias("draw"),
         F.struct("*").alias("doc"),
     ).withColumn("cell", F.expr(f"draw div {cell_width}"))
-    cell = ["origin", "size", "cell"]
-    cells = materialize(rows.groupBy(*cell).agg(F.count("*").alias("members")), "size-cells")
-    histogram = cells.groupBy("origin", "size").agg(F.sum("members").alias("documents"))
+    draws = materialize(rows.drop("doc"), "draws")
+    cells = materialize(draws.groupBy(*CELL).agg(F.count("*").alias("members")), "size-cells")
+    histogram = cells.groupBy(*GROUP).agg(F.sum("members").alias("documents"))
     sources = (
         cells.groupBy("origin")
         .agg(F.sum(F.col("size") * F.col("members")).alias("source_size"))
         .join(weights.groupBy(origin).agg(F.sum("weight").alias("weight")), "origin", "left")
     )
     quotas = _quotas(lookup_join(histogram, _targets(sources, share, max_epochs), ["origin"]), seed)
+    quotas = materialize(quotas, "quotas")
+    earlier = F.sum("members").over(Window.partitionBy(*GROUP).orderBy("cell")) - F.col("members")
+    plan = cells.withColumn("earlier", earlier).join(quotas, GROUP)
 
-    # A size's quota is filled cell by cell, so no task ranks more than one cell of a common size.
-    cells_so_far = Window.partitionBy("origin", "size").orderBy("cell")
-    earlier = F.sum("members").over(cells_so_far) - F.col("members")
-    plan = cells.withColumn("earlier", earlier).join(quotas, ["origin", "size"])
-    rank = F.col("earlier") + F.row_number().over(Window.partitionBy(*cell).orderBy("draw"))
-    copies = F.when(F.col("size") > 0, F.col("epochs") + (rank <= F.col("quota")).cast("long"))
-    doc = F.col("doc").withField("source_size", F.col("source_size"))
-    doc = doc.withField("target", F.col("target")).withField("copies", F.zeroifnull(copies))
-    return rows.join(plan.hint("merge"), cell).select(doc.alias("doc")).select("doc.*")
+    cutoffs = materialize(_cutoffs(_common(quotas), plan, draws), "cutoffs")
+    compared = rows.join(F.broadcast(cutoffs), GROUP)
+    mixed = _with_copies(compared, F.col("draw") <= F.col("last_draw"))
+    if cutoffs.count() == quotas.count():
+        return mixed
+    others = _ranked(rows.join(F.broadcast(cutoffs), GROUP, "left_anti"), plan)
+    return mixed.union(_with_copies(others, F.col("rank") <= F.col("quota")))
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:
@@ -84,6 +95,47 @@ def repeat_copies(mixed: DataFrame) -> DataFrame:
     return taken.withColumn("epoch", F.explode(F.sequence(F.lit(1), "copies")))
 
 
+def _ranked(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add each row's ``rank`` by draw in its source and size. No task ranks more than a cell."""
+    in_cell = F.row_number().over(Window.partitionBy(*CELL).orderBy("draw"))
+    return rows.join(plan.hint("merge"), CELL).withColumn("rank", F.col("earlier") + in_cell)
+
+
+def _common(quotas: DataFrame) -> DataFrame:
+    """At most ``MAX_CUTOFFS`` groups: all, or those with at least that part of the documents."""
+    groups, documents = quotas.agg(F.count("*"), F.sum("documents")).first()
+    fewest = 0 if groups <= MAX_CUTOFFS else documents / MAX_CUTOFFS
+    name_bytes = F.zeroifnull(F.octet_length(F.col("origin.source").cast("string")))
+    return quotas.where((F.col("documents") >= fewest) & (name_bytes <= MAX_NAME_BYTES))
+
+
+def _cutoffs(quotas: DataFrame, plan: DataFrame, draws: DataFrame) -> DataFrame:
+    """The ``last_draw`` that each quota takes, unless it ends among rows that share one draw."""
+    beyond_earlier = F.col("quota") - F.col("earlier")
+    last_cells = plan.where(beyond_earlier.between(1, F.col("members")))
+    is_tied = (F.count("*") == 2) & (F.min("draw") == F.max("draw"))
+    edges = (
+        _ranked(draws, last_cells)
+        .where((F.col("rank") - F.col("quota")).between(0, 1))
+        .groupBy(*GROUP)
+        .agg(F.min("draw").alias("last_draw"), is_tied.alias("is_tied"))
+    )
+    return (
+        quotas.join(edges, GROUP, "left")
+        .fillna({"last_draw": -1, "is_tied": False})
+        .where(~F.col("is_tied"))
+        .select(*GROUP, "source_size", "target", "epochs", "last_draw")
+    )
+
+
+def _with_copies(rows: DataFrame, is_drawn: Column) -> DataFrame:
+    """Each ``doc`` with its results. One that ``is_drawn`` goes in once more than the others."""
+    copies = F.when(F.col("size") > 0, F.col("epochs") + is_drawn.cast("long"))
+    doc = F.col("doc").withField("source_size", F.col("source_size"))
+    doc = doc.withField("target", F.col("target")).withField("copies", F.zeroifnull(copies))
+    return rows.select(doc.alias("doc")).select("doc.*")
+
+
 def _targets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame:
     """Raise the tokens per unit of weight until the sources below their cap absorb the budget."""
     sources = materialize(sources, "source-sizes")

@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from dispatchlens.llm.exact_dedup import ExactDeduplicator, drop_exact_duplicates, sha256
+from dispatchlens.llm.frames import stored_at
 from dispatchlens.llm.queries import document_exact_duplicates
+from dispatchlens.session import session_with
 from tests.llm.rows import ODD_TEXTS, by_id, table
 
 DOCUMENTS = "doc_id long, text string"
@@ -48,6 +50,22 @@ def test_bytes_are_compared_when_hits_lie_in_too_many_files_to_name(spark, tmp_p
     assert by_id(groups.select("doc_id", "keep_id", "group_size", "kept")) == grouped(rows)
 
 
+def test_a_large_group_of_copies_is_compared_by_many_tasks(spark, tmp_path):
+    compared = Counter()
+
+    class Watched(ExactDeduplicator):
+        def _paired(self, hits):
+            pairs = super()._paired(hits)
+            compared.update(pairs.select(F.spark_partition_id(), "text", "known").collect())
+            return pairs
+
+    session = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    table(spark, enumerate(["same"] * 9_000), DOCUMENTS).write.parquet(f"{tmp_path}/in")
+    groups = Watched(session, f"{tmp_path}/in").catch_up().groups()
+    assert groups.where("kept").select("doc_id", "group_size").collect() == [(8_999, 9_000)]
+    assert compared.total() == 8_999 and max(compared.values()) < 0.4 * 9_000
+
+
 def test_a_failed_batch_is_repeated_without_doubling_rows(spark, tmp_path):
     class Failing(ExactDeduplicator):
         def _record(self, batch, batch_id):
@@ -70,6 +88,34 @@ def test_one_row_of_each_text_stays_whatever_its_id(spark):
     assert Counter(map(tuple, kept.collect())) == Counter([rows[0], rows[2], *rows[5:]])
 
 
+def test_a_stored_table_is_streamed_where_it_lies(spark, tmp_path):
+    rows, path = [(1, "a", "x", "y"), (2, "a", "x", "y"), (3, "A", None, "z")], f"{tmp_path}/in box"
+    table(spark, rows, f"{DOCUMENTS}, locator string, `a.b` string").write.parquet(path)
+    stored = spark.read.parquet(path)
+    kept = drop_exact_duplicates(stored)
+    assert by_id(kept) == rows[1:] and kept.columns == stored.columns
+    assert set(stored.inputFiles()) <= set(kept.inputFiles())
+    assert by_id(drop_exact_duplicates(stored.where("doc_id != 2"))) == rows[::2]
+
+
+def test_only_a_whole_and_unchanged_table_counts_as_stored(spark, small_dir, tmp_path):
+    path = f"{small_dir}/documents.parquet"
+    stored = spark.read.parquet(path)
+    stored.write.partitionBy("lang").parquet(f"{tmp_path}/split")
+    stored.write.json(f"{tmp_path}/json")
+    others = [
+        stored.limit(5),
+        stored.withColumn("text", F.lower("text")),
+        stored.union(stored),
+        stored.join(stored.select("doc_id"), "doc_id"),
+        spark.read.parquet(f"{tmp_path}/split"),
+        spark.read.json(f"{tmp_path}/json"),
+        table(spark, [(1, "a")], DOCUMENTS),
+    ]
+    assert stored_at(stored) == path
+    assert [stored_at(rows) for rows in others] == [None] * len(others)
+
+
 def test_sample_documents_match_grouping(spark, medium_dir):
     docs = by_id(spark.read.parquet(f"{medium_dir}/documents.parquet").select("doc_id", "text"))
     digests = (hashlib.sha256(doc.text.encode()).hexdigest() for doc in docs)

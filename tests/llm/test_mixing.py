@@ -95,3 +95,25 @@ def test_sample_documents_meet_their_targets(spark, medium_dir):
     assert [row.size for row in mixed] == [len(doc.text.encode().split()) for doc in docs]
     assert all(row.taken == row.size * row.copies for row in mixed)
     check_mix(mixed, 5)
+
+
+def test_cutoffs_take_the_same_documents_as_ranking_them_all(spark, monkeypatch):
+    rng, names = random.Random(3), ["web", "web", "books", None, "long name " * 20]
+    rows = [(i, rng.choice(names), rng.choice([7, 7, 7, rng.randrange(60)])) for i in range(3_000)]
+    rows += [(None, "anonymous", 5)] * 900
+    docs = table(spark, rows, "doc_id long, source string, size long")
+    mixes = []
+    for most in 10**6, 20, 1:
+        monkeypatch.setattr("dispatchlens.llm.mixing.MAX_CUTOFFS", most)
+        mixes.append(Counter(mix_sources(docs, cyclic_weights(docs, [1, 2]), 0.7, 2).collect()))
+    assert mixes[0] == mixes[1] == mixes[2]
+    tied = [row for row in mixes[0].elements() if row.source == "anonymous"]
+    assert len({row.copies for row in tied}) == 2
+    assert abs(sum(row.size * row.copies for row in tied) - tied[0].target) <= 3
+
+
+def test_documents_of_common_sizes_are_not_shuffled(spark, capsys):
+    docs = spark.range(2_000).selectExpr("id AS doc_id", "string(id % 3) AS source", "id % 50 size")
+    mix_sources(docs, cyclic_weights(docs, [3, 1, 2]), 1.5, 2).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

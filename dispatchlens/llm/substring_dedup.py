@@ -49,13 +49,13 @@ class SpanRule(NamedTuple):
 
     A span is ``sentences`` in a row, or all of a shorter text. A sentence of more than
     ``run_on_words`` counts as several, so that any ``(sentences + 2) * run_on_words`` words hold a
-    whole span, even if they are quoted from within long sentences or have no punctuation. Repeats
-    that stretch over fewer than ``min_characters`` are stock phrases or chance, and stay.
+    whole span, even if they are quoted from within long sentences or have no punctuation. Every
+    repeat is cut, unless ``min_characters`` is set to spare those that stretch over fewer.
     """
 
     sentences: int = 3
     run_on_words: int = 10
-    min_characters: int = 100
+    min_characters: int = 0
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -177,7 +177,7 @@ def _repeats(hashes: list[bytes], lost: Sequence[bytes], rule: SpanRule) -> list
 def _cut(
     text: str, starts: np.ndarray, repeats: list[list[int]], rule: SpanRule
 ) -> tuple[str, int, list[tuple[int, int]]]:
-    """``text`` without its long ``repeats``, the number of sentences cut, and the cuts' places."""
+    """``text`` without its ``repeats``, the number of sentences cut, and the cuts' places."""
     kept, cuts, removed, done = [], [], 0, 0
     for first, end in repeats:
         start, stop = int(starts[first]), int(starts[end]) if end < len(starts) else len(text)

@@ -108,16 +108,33 @@ def test_cuts_equal_a_sequential_pass(spark, rule):
 
 
 @pytest.mark.parametrize("rule, removed", [(SpanRule(run_on_words=20), 8), (SpanRule(), 9)])
-def test_a_quoted_passage_goes_and_stock_phrases_stay(spark, rule, removed):
+def test_a_quoted_passage_goes_and_stock_phrases_stay_only_on_request(spark, rule, removed):
     """One of the passage's eight sentences has eleven words, which by default count as two."""
     rng = random.Random(5)
     passage, phrases, filler = paragraph(rng, 8), "Yes. No. Maybe.", paragraph(rng, 20_000)
     texts = [f"{phrases} {passage}", f"{filler} {passage}\nThe end.", f"Own words. {phrases}"]
     rows = by_id(remove_repeated_spans(documents(spark, texts), rule))
+    assert [row.text for row in rows] == [texts[0], f"{filler} \nThe end.", "Own words. "]
+    assert [row.n_removed for row in rows] == [0, removed, 3]
+    rows = by_id(remove_repeated_spans(documents(spark, texts), rule._replace(min_characters=100)))
     assert [row.text for row in rows] == [texts[0], f"{filler} \nThe end.", texts[2]]
     assert [row.n_removed for row in rows] == [0, removed, 0]
 
 
+def test_short_footers_and_short_copies_are_cut_and_counted(spark, tmp_path):
+    # The texts are made up for this test.
+    footer = "Home. About us. Contact. All rights reserved."
+    texts = [f"First story.\n{footer}", f"Second story.\n{footer}", "Thanks!", "Thanks!"]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = by_id(documents_without_repeats(spark, str(tmp_path)))
+    assert [(row.text, row.n_removed, row.removed_chars, row.has_repeats) for row in rows] == [
+        (texts[0], 0, 0, False),
+        ("Second story.\n", 4, len(footer), True),
+        ("Thanks!", 0, 0, False),
+        ("", 1, len("Thanks!"), True),
+    ]
+
+
 def test_equal_ids_take_nothing_from_each_other_and_null_comes_last(spark):
     text = paragraph(random.Random(6), 5)
     docs = table(spark, [(None, text), (5, text), (5, text), (6, text)], "doc_id long, text string")

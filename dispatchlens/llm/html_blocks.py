@@ -59,9 +59,8 @@ LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*", re.ASCII)
 # What the markup around a block says of it. The nearest element that says anything decides.
 FURNITURE, UNMARKED, NAMED_ARTICLE, ARTICLE = -1, 0, 1, 2
 
-# The fewest words in a wrapper that only looks like furniture, and how many may be nested.
+# The fewest words in a wrapper that only looks like furniture.
 ARTICLE_WORDS = 30
-MAX_WRAPPERS = 3
 
 FEATURES = (
     "words",
@@ -83,7 +82,7 @@ class Element(NamedTuple):
     """An open element, with what it passes on to its text. Elements are numbered as they open.
 
     ``container`` is the nearest one that groups blocks, ``outer_container`` the nearest around
-    that, and ``furniture`` the outermost one that is marked as standing beside the article, or 0.
+    that, and ``furniture`` the nearest block-level one if it stands beside the article, or else 0.
     """
 
     tag: str = ""
@@ -109,17 +108,21 @@ def text_blocks(page: str) -> list[Block]:
 
     Some sites put a whole page into a form, or into an element named after its sidebar. What looks
     like furniture but holds the title and most running text is read as a plain wrapper instead.
+    One reading finds all wrappers, however deeply they nest, so no page is read more than twice.
     """
-    wrappers: set[int] = set()
-    while True:
-        blocks, running = _read_blocks(page, wrappers), Counter()
-        for block in blocks:
-            running[block.element.furniture] += block.words - block.linked_words
-        titled = {block.element.furniture for block in blocks if block.element.block_tag == "h1"}
-        found = {n for n in titled - {0} if running[n] > max(running.total() / 2, ARTICLE_WORDS)}
-        if not found or len(wrappers) == MAX_WRAPPERS:
-            return blocks
-        wrappers |= found
+    blocks, parents = _read_blocks(page, set())
+    running = Counter()
+    for block in blocks:
+        running[block.element.furniture] += block.words - block.linked_words
+    titled = {block.element.furniture for block in blocks if block.element.block_tag == "h1"}
+    most = max(running.total() / 2, ARTICLE_WORDS)
+    # Children open after their parents, so going backwards each total is whole when passed on.
+    for number, parent in reversed(parents.items()):
+        running[parent] += running[number]
+        if number in titled:
+            titled.add(parent)
+    wrappers = {number for number in titled - {0} if running[number] > most}
+    return _read_blocks(page, wrappers)[0] if wrappers else blocks
 
 
 def block_features(blocks: list[Block]) -> np.ndarray:
@@ -150,9 +153,10 @@ def block_features(blocks: list[Block]) -> np.ndarray:
     return np.array([*shapes, *markup]).T
 
 
-def _read_blocks(page: str, wrappers: set[int]) -> list[Block]:
+def _read_blocks(page: str, wrappers: set[int]) -> tuple[list[Block], dict[int, int]]:
+    """The blocks, and for each element of the furniture the one that it lies directly in, or 0."""
     blocks, parts, linked_words = [], [], 0
-    stack, open_tags = [Element()], Counter()
+    stack, open_tags, parents = [Element()], Counter(), {}
 
     def close(tag: str) -> None:
         while open_tags[tag]:
@@ -177,7 +181,9 @@ def _read_blocks(page: str, wrappers: set[int]) -> list[Block]:
                     close(ended)
             stack.append(_opened(stack[-1], tag, attributes, number, number in wrappers))
             open_tags[tag] += 1
-    return blocks
+            if stack[-1].furniture == number:
+                parents[number] = stack[-2].furniture
+    return blocks, parents
 
 
 def _tokens(page: str) -> Iterator[tuple[str, str | None, str | None]]:
@@ -206,10 +212,11 @@ def _opened(parent: Element, tag: str, attributes: str, number: int, is_wrapper:
     is_unread = parent.is_unread or is_hidden or tag in UNREAD_TAGS
     if tag not in BLOCK_TAGS:
         return Element(tag, *parent[1:-1], is_unread)
-    is_plain = is_wrapper or tag in ("html", "body")
-    region = parent.region if is_plain else _region(parent.region, tag, names)
+    region = _region(parent.region, tag, names)
+    if tag in ("html", "body") or (is_wrapper and region == FURNITURE):
+        region = parent.region
     containers = (number,) * (tag in CONTAINER_TAGS) + (parent.container, parent.outer_container)
-    furniture = (parent.furniture or number) if region == FURNITURE else 0
+    furniture = number if region == FURNITURE else 0
     return Element(tag, tag, region, *containers[:2], furniture, is_unread)
 
 

@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from dispatchlens.llm.html_blocks import FEATURES, block_features, text_blocks
+from dispatchlens.llm.html_blocks import FEATURES, FURNITURE, block_features, text_blocks
 from dispatchlens.llm.html_extraction import extract_main_text, train_block_tree
 from dispatchlens.llm.labelled_pages import labelled_pages
 from dispatchlens.llm.queries import page_main_texts
@@ -91,6 +91,17 @@ def test_the_article_is_found_in_every_layout(spark, tree):
     assert dict(zip(PAGES, extracted(spark, tree, PAGES.values()))) == dict.fromkeys(PAGES, ARTICLE)
 
 
+@pytest.mark.parametrize("depth", [4, 5, 20_000])
+def test_the_article_is_found_inside_any_number_of_wrappers(spark, tree, depth):
+    wrappers = ["<form>", "<div class=sidebar>", "<div class=widget-wrap>", "<div class=widget>"]
+    content = f"<article>{BODY}</article><aside>{REMARK}</aside>"
+    page = "".join(wrappers[level % 4] for level in range(depth)) + content
+    regions = [block.element.region for block in text_blocks(page)]
+    assert regions == [block.element.region for block in text_blocks(content)]
+    assert regions.count(FURNITURE) == 1
+    assert extracted(spark, tree, [page]) == [ARTICLE]
+
+
 def test_odd_and_huge_pages(spark, tree):
     deep = "<article>" + "<div><b>" * 30_000 + f"<p>{FIRST}</p></i>" * 20_000
     pages = [None, "", f"<nav>{LINKS}</nav>", "<a " * 100_000, deep]

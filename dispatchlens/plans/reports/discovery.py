@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +14,7 @@ from dispatchlens.functions.time import TimeWindow
 from dispatchlens.operators.interval import category_counts
 from dispatchlens.operators.joins import lookup_join
 from dispatchlens.operators.pivot import MAX_DISCOVERED_COLUMNS, discover_columns
+from dispatchlens.operators.sweep import SumBefore, Sweep
 from dispatchlens.operators.timeline import Timeline
 from dispatchlens.plans.reports.layout import BREAKDOWNS, CodeColumn, code_headers
 from dispatchlens.sources.csv_output import write_csv
@@ -68,11 +68,14 @@ def discover_code_counts(
     """
     counts = category_counts(orders.times(), polls, windows, list(BREAKDOWNS), null_safe=null_safe)
     counts = materialize(counts, "code-counts")
-    found = discover_columns(_cells(counts).select("cell"), "code", max_columns)
-    numbering = found.append_column("index", pa.array(range(len(found)), pa.int32()))
+    numbering = _numbered_cells(counts)
+    # The cells are fetched only to name the columns.
+    if max_columns is None:
+        found = numbering.toArrow().sort_by("index")
+    else:
+        found = discover_columns(numbering, "code", max_columns)
     sparse = (
-        _cells(counts.repartition(*_PLACE))
-        .join(F.broadcast(counts.sparkSession.createDataFrame(numbering)), "cell")
+        lookup_join(_cells(counts.repartition(*_PLACE)), numbering, ["cell"])
         .groupBy(*_PLACE, "index")
         .agg(F.sum("polls").alias("polls"))
         .groupBy(*_PLACE)
@@ -98,6 +101,13 @@ def _cells(counts: DataFrame) -> DataFrame:
     )
 
 
+def _numbered_cells(counts: DataFrame) -> DataFrame:
+    """Each distinct ``cell`` with its column's ``index``. Free-text codes can make any number."""
+    cells = Sweep.over_all(_cells(counts).select("cell").distinct(), ["cell"])
+    numbered = cells.fold(index=SumBefore(F.lit(1))).rows
+    return materialize(numbered.select(F.col("index").cast("int"), "cell"), "code-cells")
+
+
 def _code_column(cell: dict, windows: Sequence[TimeWindow]) -> CodeColumn:
     breakdown = "error_code" if cell["is_error"] else "status_code"
     return CodeColumn(breakdown, windows[cell["window"]].name, cell[breakdown])

@@ -1,11 +1,14 @@
 """Properties of the physical plans that decide whether jobs hold up at scale."""
 
 import re
+from contextlib import redirect_stdout
+from io import StringIO
 
 import pytest
 from pyspark.sql import functions as F
 
 from dispatchlens.catalog import JOBS
+from dispatchlens.domain import REPORT_WINDOWS, log_timeline, order_timeline
 from dispatchlens.functions.time import TimeWindow, duration, moment
 from dispatchlens.operators.joins import balanced_join, equi_join, fan_out_join, lookup_join
 from dispatchlens.operators.overlap import overlap_graph
@@ -15,6 +18,7 @@ from dispatchlens.operators.sweep import SumBefore
 from dispatchlens.operators.timeline import Timeline
 from dispatchlens.plans.exports.uploads import uploaded_lines
 from dispatchlens.plans.reports.connectivity import Dataset, connectivity_report
+from dispatchlens.plans.reports.discovery import CODE_COUNTS, discover_code_counts
 from dispatchlens.sources.tables import ORDER_COLUMNS, Tables
 from dispatchlens.storage.scratch import materialize
 from tests.made_up import HOT_DEVICE
@@ -44,6 +48,30 @@ def test_report_shuffles_once_and_joins_nothing(odd, plan):
     assert "PushedFilters: [IsNotNull(creation_time), IsNotNull(device_id)]" in text
 
 
+def test_discovered_codes_are_numbered_in_order_without_a_forced_broadcast(spark, split_hot_keys):
+    noon, device = moment("2024-01-01 12:00:00"), F.lit(1).alias("device_id")
+    orders = spark.range(1).select(device, noon.alias("order_creation_time"))
+    polls = spark.range(1_500).select(
+        device,
+        noon.alias("creation_time"),
+        F.lit(500).alias("status_code"),
+        F.concat(F.lit("E"), F.col("id") % 1_000).alias("error_code"),
+    )
+    counts = discover_code_counts(order_timeline(orders), log_timeline(polls), max_columns=None)
+    errors = sorted((f"E{number}", 2 if number < 500 else 1) for number in range(1_000))
+    expected = [
+        ((breakdown, window.name, code), count)
+        for breakdown, codes in (("status_code", [(500, 1_500)]), ("error_code", errors))
+        for window in REPORT_WINDOWS
+        for code, count in codes
+    ]
+    dense = counts.join_to(orders).first()[CODE_COUNTS]
+    assert list(zip(counts.columns, dense, strict=True)) == expected
+    with redirect_stdout(StringIO()) as plans:
+        counts.sparse.explain("extended")
+    assert "Join" in plans.getvalue() and "strategy=broadcast" not in plans.getvalue()
+
+
 @pytest.mark.parametrize("name", ORDER_JOBS)
 def test_order_jobs_need_no_cross_join_single_task_or_python(spark, odd_dir, plan, name):
     text = plan(JOBS[name](spark, odd_dir))

@@ -3,21 +3,45 @@
 from __future__ import annotations
 
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dispatchlens.operators.skew import KeyColumn, find_hot_keys, hot_key_rows, shuffle_partitions
 from dispatchlens.sources.tables import Tables
 
 
+def _instants(rows: DataFrame, time: str, payload: list[str]) -> DataFrame:
+    """Per device and time, null or not: how many ``rows`` it has, and whether they ``differ``.
+
+    Most instants have one row, so combining them before the shuffle would only fill memory. They
+    are shuffled first, to more tasks the larger the table is. The rows of a hot instant, as under
+    a frozen clock, are instead combined where they are read, so that no task gets them all.
+    """
+    spark = rows.sparkSession
+    # Time leads because it nearly always decides the order, which makes sorting cheap.
+    instant, content = [time, "device_id"], F.struct(*payload)
+    tasks = max(shuffle_partitions(spark), ceil(rows.count() / hot_key_rows(spark)))
+    keyed = rows.withColumn("_instant", F.xxhash64(*instant))
+    hot = find_hot_keys(KeyColumn(keyed.select("_instant")))
+
+    def summary(part: DataFrame) -> DataFrame:
+        return part.groupBy(*instant).agg(
+            F.count("*").alias("rows"), (F.min(content) != F.max(content)).alias("differ")
+        )
+
+    is_hot = hot.holds("_instant")
+    ordinary = summary(keyed.where(~is_hot).repartition(tasks, *instant))
+    return ordinary.union(summary(keyed.where(is_hot))) if hot else ordinary
+
+
 def profile_table(rows: DataFrame, name: str, time: str, payload: list[str]) -> DataFrame:
     """One row on a table's nulls, and on its instants: pairs of device and time.
 
     An instant is tied if it has several rows, and conflicting if these differ in ``payload``.
     """
-    instants = rows.groupBy("device_id", time).agg(
-        F.count("*").alias("rows"), F.count_distinct(F.struct(*payload)).alias("payloads")
-    )
+    instants = _instants(rows, time, payload)
     no_device, no_time = F.col("device_id").isNull(), F.col(time).isNull()
     placed = ~no_device & ~no_time
     counts = {"row_count": F.lit(True), "null_devices": no_device, "null_times": no_time}
@@ -28,7 +52,7 @@ def profile_table(rows: DataFrame, name: str, time: str, payload: list[str]) ->
             for count, which in counts.items()
         ],
         F.count_if(placed & (F.col("rows") > 1)).alias("tied_instants"),
-        F.count_if(placed & (F.col("payloads") > 1)).alias("conflicting_instants"),
+        F.count_if(placed & F.col("differ")).alias("conflicting_instants"),
         F.min(time).alias("first_time"),
         F.max(time).alias("last_time"),
     )

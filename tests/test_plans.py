@@ -17,11 +17,12 @@ from dispatchlens.operators.skew import KeyColumn, find_hot_keys
 from dispatchlens.operators.sweep import SumBefore
 from dispatchlens.operators.timeline import Timeline
 from dispatchlens.plans.exports.uploads import uploaded_lines
+from dispatchlens.plans.quality.profiles import profile_table
 from dispatchlens.plans.reports.connectivity import Dataset, connectivity_report
 from dispatchlens.plans.reports.discovery import CODE_COUNTS, discover_code_counts
 from dispatchlens.sources.tables import ORDER_COLUMNS, Tables
 from dispatchlens.storage.scratch import materialize
-from tests.made_up import HOT_DEVICE
+from tests.made_up import HOT_DEVICE, HOT_KEY_ROWS, START, frame
 
 ORDER_JOBS = [name for name, job in JOBS.items() if ".plans.orders." in job.__module__]
 
@@ -158,6 +159,37 @@ def test_a_hot_key_is_found_however_well_its_rows_compress(spark):
     assert find_hot_keys(KeyColumn(rows)).values == (7,)
 
 
+@pytest.mark.parametrize("count", [3_000, 9_000])
+def test_a_larger_table_is_profiled_by_more_tasks(spark, plan, split_hot_keys, count):
+    time = moment("2024-01-01") + F.col("id") * duration(1)
+    rows = spark.range(count).select("id", (F.col("id") * 0).alias("device_id"), time.alias("time"))
+    profile = profile_table(materialize(rows, "one-device"), "log", "time", ["id"])
+    text = plan(profile)
+    widths = re.findall(r"hashpartitioning\(.*, (\d+)\)", text)
+    assert [count / int(width) for width in widths] == [HOT_KEY_ROWS]
+    assert re.search(r"\(\d+\) (Exchange|Sort|\w*Aggregate)", text)[1] == "Exchange"
+    assert profile.first()[:6] == ("log", count, 0, 0, 0, 0)
+
+
+def test_a_frozen_clock_is_profiled_without_gathering_its_rows(spark, plan, split_hot_keys):
+    polls = materialize(frozen_clock(spark, 0, 900).polls, "frozen-clock")
+    profile = profile_table(polls, "log", "creation_time", ["status_code", "error_code"])
+    assert profile.collect()[0][:6] == ("log", 900, 0, 0, 1, 1)
+    assert set(re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", plan(profile))) == {"1"}
+
+
+@pytest.mark.parametrize("copies", [1, HOT_KEY_ROWS], ids=["ordinary instants", "hot instants"])
+def test_a_profile_compares_nulls_and_texts_exactly(spark, split_hot_keys, copies):
+    alike = [[(None, None), (None, None)], [(500, "a"), (500, "a")]]
+    unlike = [[(None, None), (0, None)], [(0, None), (0, "")], [(0, "a"), (0, "A")]]
+    placed = [(device, START, *row) for device, pair in enumerate(alike + unlike) for row in pair]
+    unplaced = [(*instant, code, None) for instant in [(None, START), (1, None)] for code in (0, 1)]
+    schema = "device_id long, time timestamp_ntz, code int, error string"
+    rows = frame(spark, (placed + unplaced) * copies, schema)
+    profile = profile_table(rows, "log", "time", ["code", "error"])
+    assert profile.collect() == [("log", 14 * copies, 2 * copies, 2 * copies, 5, 3, START, START)]
+
+
 @pytest.fixture
 def eager_skew_handling(spark):
     """A session that treats a few kilobytes as skew and broadcasts nothing."""

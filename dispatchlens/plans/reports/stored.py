stream_order_report: compute a batch's small results once

Symptom: Each micro-batch was read in full once per feed, and the stored rows around it were looked up again every time the sweep read its input.
Evidence: For 8.7 million input rows the job read 99.2 million; seven passes over the two batches took 29.7 million, and the second batch's hot-key sample and report write each ran 27 stages over the same 12.9 million rows.
Fix: Write the small intermediate results to the shared folder once and read them from there: the batch's orders and statuses, and the stored orders, poll bounds and statuses that the lookups find.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1759 -> 1543 s, shuffle 4.44 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 11.83 -> 9.06 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 755 -> 755 MB; at 6 GB of input CPU 7155 -> 5612 s, shuffle 30.51 -> 29.03 GB, spill 0.00 -> 0.00 GB, read 75.90 -> 56.04 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1015 -> 1497 s, shuffle 4.29 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 11.82 -> 9.06 GB, longest task 9 -> 15 s, peak JVM execution memory of a task 789 -> 805 MB.

@@ -35,7 +35,7 @@ from dispatchlens.plans.reports.layout import (
 from dispatchlens.sources.tables import ORDER_COLUMNS, TIME, Tables
 from dispatchlens.storage.calendars import Calendar, days_of
 from dispatchlens.storage.merging import on_dates
-from dispatchlens.storage.scratch import scratch_path
+from dispatchlens.storage.scratch import materialize, scratch_path
 from dispatchlens.storage.store import Store, Table
 
 TOTALS = [total_column(window.name) for window in REPORT_WINDOWS]
@@ -149,16 +149,25 @@ class StoredReport:
         spans = by_polls.select("device_id", "previous", "next")
         spans = spans.union(by_statuses.select("device_id", "date", "next"))
         near = on_dates(new.orders, "order_creation_time", REPORT_REACH)
-        stored, near_polls, bounds, statuses = side_by_side(
+
+        def open_orders() -> DataFrame:
+            stored = _ORDER_DATES.between(earlier, spans).join(new.orders, "order_id", "left_anti")
+            return _within_reach(stored, new.polls, new.statuses)
+
+        def kept(found: DataFrame) -> DataFrame:
+            # A sweep reads its input several times, and would repeat the lookup's joins each time.
+            return materialize(found, "looked-up") if earlier.has_rows(_REPORT) else found
+
+        orders, near_polls, bounds, statuses = side_by_side(
             earlier.spark,
-            lambda: _ORDER_DATES.between(earlier, spans).join(new.orders, "order_id", "left_anti"),
+            lambda: kept(open_orders()),
             lambda: earlier.read(POLL_TIMES, near),
-            lambda: _POLL_DATES.around(earlier, order_days),
-            lambda: _STATUS_DATES.around(earlier, order_days, last="date"),
+            lambda: kept(_POLL_DATES.around(earlier, order_days)),
+            lambda: kept(_STATUS_DATES.around(earlier, order_days, last="date")),
         )
         far_polls = bounds.where(~near(F.col("creation_time").cast("date")))
         return Dataset(
-            stack([new.orders, _within_reach(stored, new.polls, new.statuses)]),
+            stack([new.orders, orders]),
             with_history(new.polls, stack([near_polls, far_polls]), new.orders),
             stack([new.statuses, statuses]),
         )

@@ -22,6 +22,7 @@ from dispatchlens.plans.reports.stored import (
 )
 from dispatchlens.sources.tables import ORDER_COLUMNS, POLL_COLUMNS, Tables
 from dispatchlens.storage.merging import on_dates
+from dispatchlens.storage.scratch import materialize
 from dispatchlens.storage.store import Table
 from dispatchlens.streaming.job import StreamJob, feed_rows, replay
 
@@ -42,7 +43,10 @@ class OrderReport(StreamJob):
     feeds = ("orders", "polls", "statuses")
 
     def merge(self, batch: DataFrame) -> None:
-        StoredReport(self.store).merge(Dataset(*[feed_rows(batch, feed) for feed in self.feeds]))
+        # Each use of a batch reads the files of all its feeds, so the small feeds share one pass.
+        rest = materialize(batch.where(F.col("feed") != "polls"), "orders-and-statuses")
+        orders, statuses = feed_rows(rest, "orders"), feed_rows(rest, "statuses")
+        StoredReport(self.store).merge(Dataset(orders, feed_rows(batch, "polls"), statuses))
 
     def result(self) -> DataFrame:
         return StoredReport(self.store).read().drop("merge_action")

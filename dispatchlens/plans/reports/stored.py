@@ -73,10 +73,13 @@ def first_and_last_polls(polls: DataFrame) -> DataFrame:
     )
 
 
-def unseen_polls(store: Store, polls: DataFrame) -> DataFrame:
-    """The placed ``polls`` that ``POLL_TIMES`` lacks, so that a row delivered twice counts once."""
+def unseen_polls(store: Store, polls: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
+    """The placed ``polls`` that ``POLL_TIMES`` lacks, so that a row delivered twice counts once.
+
+    Giving their ``first_and_last_polls`` as ``bounds`` spares reading them to list their dates.
+    """
     polls = log_timeline(polls).placed().rows
-    stored = store.read(POLL_TIMES, on_dates(polls, "creation_time"))
+    stored = store.read(POLL_TIMES, on_dates(polls if bounds is None else bounds, "creation_time"))
     return polls.join(stored, list(POLL_TIMES.columns), "left_anti")
 
 
@@ -109,18 +112,19 @@ class StoredReport:
     def merge(self, delivery: Dataset) -> None:
         """Upsert a delivery by ``order_id``, as part of one of the store's batches."""
         store = self._store
-        new = Dataset._make(
-            store.write_all(
+        (orders, statuses), (polls, bounds) = side_by_side(
+            store.spark,
+            lambda: store.write_all(
                 (ORDERS, delivery.orders),
-                (POLL_TIMES, unseen_polls(store, delivery.polls)),
                 (_STATUSES, log_timeline(delivery.statuses).placed().rows),
-            )
+            ),
+            lambda: self._add_polls(delivery.polls),
         )
-        bounds = first_and_last_polls(new.polls)
+        new, version = Dataset(orders, polls, statuses), store.version
         side_by_side(
             store.spark,
-            lambda: store.write(_REPORT, _changed_rows(self._affected_by(new), store.version)),
-            lambda: _POLL_DATES.record(store, store.write(_DAILY_BOUNDS, bounds)),
+            lambda: store.write(_REPORT, _changed_rows(self._affected_by(new, bounds), version)),
+            lambda: _POLL_DATES.record(store, bounds),
             lambda: _STATUS_DATES.record(store, new.statuses),
             lambda: _ORDER_DATES.record(store, new.orders),
         )
@@ -137,14 +141,28 @@ class StoredReport:
         report = top_rows(self._store.read(_REPORT), ["order_id"], [F.desc("inserted_in")], 1)
         return report.select("order_id", *REPORT_VALUES, action.alias("merge_action"))
 
-    def _affected_by(self, new: Dataset) -> Dataset:
+    def _add_polls(self, delivered: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Store a delivery's unseen polls and its daily bounds, and return both.
+
+        The bounds have the polls' devices, dates and earliest times, so lookups read them instead.
+        """
+        store = self._store
+        if not store.has_rows(POLL_TIMES):
+            # No dates are needed beforehand, and the stored copy is the cheaper one to read.
+            polls = store.write(POLL_TIMES, unseen_polls(store, delivered))
+            return polls, store.write(_DAILY_BOUNDS, first_and_last_polls(polls))
+        placed = log_timeline(delivered).placed().rows
+        bounds = store.write(_DAILY_BOUNDS, first_and_last_polls(placed))
+        return store.write(POLL_TIMES, unseen_polls(store, delivered, bounds)), bounds
+
+    def _affected_by(self, new: Dataset, new_bounds: DataFrame) -> Dataset:
         """The new orders and the report rows that may change, with the log rows that they need.
 
         Of the dates that no new order's windows reach, only the first and last polls are read.
         """
         earlier = self._store.published()
         order_days = days_of(new.orders, "order_creation_time")
-        by_polls = _POLL_DATES.reach(earlier, days_of(new.polls, "creation_time"))
+        by_polls = _POLL_DATES.reach(earlier, days_of(new_bounds, "creation_time"))
         by_statuses = _STATUS_DATES.reach(earlier, days_of(new.statuses, "creation_time"))
         spans = by_polls.select("device_id", "previous", "next")
         spans = spans.union(by_statuses.select("device_id", "date", "next"))
@@ -152,7 +170,7 @@ class StoredReport:
 
         def open_orders() -> DataFrame:
             stored = _ORDER_DATES.between(earlier, spans).join(new.orders, "order_id", "left_anti")
-            return _within_reach(stored, new.polls, new.statuses)
+            return _within_reach(stored, new_bounds, new.statuses)
 
         def kept(found: DataFrame) -> DataFrame:
             # A sweep reads its input several times, and would repeat the lookup's joins each time.

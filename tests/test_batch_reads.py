@@ -4,11 +4,13 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dispatchlens.plans.deliveries import split_deliveries
 from dispatchlens.plans.reports.connectivity import Dataset
-from dispatchlens.plans.reports.stored import StoredReport
+from dispatchlens.plans.reports.stored import POLL_TIMES, StoredReport
 from dispatchlens.sources.tables import Tables
 from dispatchlens.storage.store import Store
 from dispatchlens.streaming.orders import OrderReport
@@ -41,6 +43,13 @@ ODD_BATCHES = [
         "connectivity_status": [(3, 1, at(-3), None, at(0)), (4, 1, None, "OFFLINE", at(0))],
     },
 ]
+ODD_REPORT = [
+    (1, 2, 1, 2, at(-2), at(1), at(-3), "UNKNOWN"),
+    (2, 0, 0, 0, None, None, None, "UNKNOWN"),
+    (3, 0, 0, 0, None, None, None, "UNKNOWN"),
+    (4, 0, 0, 3, at(9), None, None, "UNKNOWN"),
+    (5, 0, 0, 0, at(1), None, at(-3), "UNKNOWN"),
+]
 
 
 def deliver(job, tables: Tables) -> int:
@@ -59,6 +68,17 @@ def after_odd_batches(spark, job_type, folder: Path):
     return job
 
 
+def tallied(rows: DataFrame, tally: Accumulator) -> DataFrame:
+    """The same rows, each of which adds 1 to ``tally`` whenever it is read."""
+
+    @F.udf("boolean")
+    def is_read() -> bool:
+        tally.add(1)
+        return True
+
+    return rows.where(is_read.asNondeterministic()())
+
+
 @pytest.fixture
 def deliveries(odd) -> list[Dataset]:
     return [Dataset(*each) for each in zip(*map(split_deliveries, Dataset.from_tables(odd)))]
@@ -84,14 +104,37 @@ def test_the_sweep_does_not_repeat_calendar_lookups(spark, deliveries, tmp_path,
     assert not any("_dates/" in file for file in files_behind["report"])
 
 
+def test_lookups_leave_the_new_polls_unread(spark, deliveries, tmp_path, monkeypatch):
+    store, (first, second) = Store(spark, str(tmp_path)), deliveries
+    write, reads = store.write, spark.sparkContext.accumulator(0)
+
+    def tally_polls(table, rows: DataFrame) -> DataFrame:
+        written = write(table, rows)
+        return tallied(written, reads) if table is POLL_TIMES else written
+
+    StoredReport(store).apply("first", first)
+    monkeypatch.setattr(store, "write", tally_polls)
+    StoredReport(store).apply("second", second._replace(polls=tallied(second.polls, reads)))
+    # Once each to summarize them, to store them, to look for hot devices and to sweep them.
+    assert 0 < reads.value <= 4 * second.polls.count()
+
+
 def test_the_streamed_report_takes_odd_batches(spark, tmp_path):
-    assert_same_rows(
-        after_odd_batches(spark, OrderReport, tmp_path).result(),
-        [
-            (1, 2, 1, 2, at(-2), at(1), at(-3), "UNKNOWN"),
-            (2, 0, 0, 0, None, None, None, "UNKNOWN"),
-            (3, 0, 0, 0, None, None, None, "UNKNOWN"),
-            (4, 0, 0, 3, at(9), None, None, "UNKNOWN"),
-            (5, 0, 0, 0, at(1), None, at(-3), "UNKNOWN"),
-        ],
-    )
+    assert_same_rows(after_odd_batches(spark, OrderReport, tmp_path).result(), ODD_REPORT)
+
+
+def test_odd_deliveries_update_only_the_orders_that_they_change(spark, tmp_path):
+    report = StoredReport(Store(spark, f"{tmp_path}/store"))
+
+    def assert_actions(*actions: str) -> None:
+        assert_same_rows(report.read(), [(*row, each) for row, each in zip(ODD_REPORT, actions)])
+
+    def apply(name: str, **rows: list[tuple]) -> None:
+        report.apply(name, Dataset.from_tables(Tables(spark, write_tables(tmp_path, **rows))))
+
+    for number, batch in enumerate(ODD_BATCHES):
+        apply(str(number), **batch)
+    assert_actions("updated", "unchanged", "unchanged", "updated", "inserted")
+    polls = [row for batch in ODD_BATCHES for row in batch.get("polling_events", [])]
+    apply("all polls again", polling_events=polls)
+    assert_actions(*["unchanged"] * len(ODD_REPORT))

@@ -16,6 +16,7 @@ from dispatchlens.plans.reports.stored import (
     POLL_TIMES,
     TOTALS,
     StoredReport,
+    first_and_last_polls,
     merged_totals,
     unseen_polls,
     with_history,
@@ -62,21 +63,31 @@ class OrderPollCounts(StreamJob):
     feeds = ("orders", "polls")
 
     def merge(self, batch: DataFrame) -> None:
-        store, polls = self.store, feed_rows(batch, "polls")
+        store = self.store
         is_late = F.col("received_time") > F.col("creation_time") + duration(ALLOWED_LATENESS)
+        # Each use of a batch reads the files of all its feeds, so the small parts share one pass.
+        rest = materialize(batch.where((F.col("feed") != "polls") | is_late), "orders-and-late")
+        in_time = log_timeline(feed_rows(batch, "polls").where(~is_late)).placed().rows
+        bounds = first_and_last_polls(in_time)
+        if store.has_rows(POLL_TIMES):
+            # They only serve lookups in the stored tables, so the first batch never computes them.
+            bounds = materialize(bounds, "poll-bounds")
         orders, polls, _ = store.write_all(
-            (ORDERS, feed_rows(batch, "orders")),
-            (POLL_TIMES, unseen_polls(store, polls.where(~is_late))),
-            (LATE_POLLS, polls.where(is_late)),
+            (ORDERS, feed_rows(rest, "orders")),
+            (POLL_TIMES, unseen_polls(store, in_time, bounds)),
+            (LATE_POLLS, feed_rows(rest, "polls")),
         )
-        store.write(ORDER_COUNTS, self._changed_counts(orders, polls))
+        store.write(ORDER_COUNTS, self._changed_counts(orders, polls, bounds))
 
-    def _changed_counts(self, orders: DataFrame, polls: DataFrame) -> DataFrame:
-        """The counts of new ``orders``, and of the stored ones that new ``polls`` add to."""
+    def _changed_counts(self, orders: DataFrame, polls: DataFrame, bounds: DataFrame) -> DataFrame:
+        """The counts of new ``orders``, and of the stored ones that new ``polls`` add to.
+
+        The polls' daily ``bounds`` reach the same devices and dates as all of them do.
+        """
         earlier = self.store.published()
         towards_orders = TimeWindow("orders", -REPORT_REACH.end, -REPORT_REACH.start)
-        counted = earlier.read(ORDER_COUNTS, on_dates(polls, "creation_time", towards_orders))
-        polling_devices = polls.select("device_id").distinct()
+        counted = earlier.read(ORDER_COUNTS, on_dates(bounds, "creation_time", towards_orders))
+        polling_devices = bounds.select("device_id").distinct()
         anchors = stack([orders, lookup_join(counted, polling_devices, ["device_id"], "left_semi")])
         history = earlier.read(POLL_TIMES, on_dates(orders, "order_creation_time", REPORT_REACH))
         probe = Probe(order_timeline(anchors), log_timeline(with_history(polls, history, orders)))

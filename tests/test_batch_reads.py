@@ -13,7 +13,7 @@ from dispatchlens.plans.reports.connectivity import Dataset
 from dispatchlens.plans.reports.stored import POLL_TIMES, StoredReport
 from dispatchlens.sources.tables import Tables
 from dispatchlens.storage.store import Store
-from dispatchlens.streaming.orders import OrderReport
+from dispatchlens.streaming.orders import LATE_POLLS, OrderPollCounts, OrderReport
 from tests.compare import assert_same_rows
 from tests.made_up import write_tables
 
@@ -52,7 +52,7 @@ ODD_REPORT = [
 ]
 
 
-def deliver(job, tables: Tables) -> int:
+def deliver(job, tables: Tables | Dataset) -> int:
     """Run ``tables`` through a stream as one batch, and return the rows that it read of them."""
     for feed in job.feeds:
         getattr(tables, feed).write.mode("append").parquet(f"{job.inbox}/{feed}")
@@ -84,9 +84,12 @@ def deliveries(odd) -> list[Dataset]:
     return [Dataset(*each) for each in zip(*map(split_deliveries, Dataset.from_tables(odd)))]
 
 
-def test_the_streamed_report_reads_its_first_batch_twice(spark, odd, tmp_path):
-    job = OrderReport(spark, f"{tmp_path}/in", f"{tmp_path}/job")
-    assert deliver(job, odd) == 2 * sum(getattr(odd, feed).count() for feed in job.feeds)
+@pytest.mark.parametrize("job_type", [OrderReport, OrderPollCounts])
+def test_a_first_batch_is_read_twice_and_a_later_one_three_times(spark, odd, tmp_path, job_type):
+    job = job_type(spark, f"{tmp_path}/in", f"{tmp_path}/job")
+    rows = sum(getattr(odd, feed).count() for feed in job.feeds)
+    assert deliver(job, odd) == 2 * rows
+    assert deliver(job, odd) == 3 * rows
 
 
 def test_the_sweep_does_not_repeat_calendar_lookups(spark, deliveries, tmp_path, monkeypatch):
@@ -119,6 +122,29 @@ def test_lookups_leave_the_new_polls_unread(spark, deliveries, tmp_path, monkeyp
     assert 0 < reads.value <= 4 * second.polls.count()
 
 
+def test_the_counts_scan_the_new_polls_once(spark, deliveries, tmp_path, monkeypatch):
+    job = OrderPollCounts(spark, f"{tmp_path}/in", f"{tmp_path}/job")
+    write, scanned = job.store.write, {}
+
+    def note_scans(table, rows: DataFrame) -> DataFrame:
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        scanned[table.name] = plan.count("Relation [seq#")
+        return write(table, rows)
+
+    deliver(job, deliveries[0])
+    monkeypatch.setattr(job.store, "write", note_scans)
+    deliver(job, deliveries[1])
+    # One scan is of the new polls, and one of the stored polls near new orders.
+    assert scanned["order_counts"] == 2
+
+
+def test_the_streamed_counts_take_odd_batches(spark, tmp_path):
+    job = after_odd_batches(spark, OrderPollCounts, tmp_path)
+    without_polls = [(order, 0, 0, 0) for order in (2, 3, 5)]
+    assert_same_rows(job.result(), [(1, 2, 1, 2), (4, 0, 0, 1), *without_polls])
+    assert_same_rows(job.store.read(LATE_POLLS), [poll(5, 2, at(9), 11)] * 2)
+
+
 def test_the_streamed_report_takes_odd_batches(spark, tmp_path):
     assert_same_rows(after_odd_batches(spark, OrderReport, tmp_path).result(), ODD_REPORT)
 
